@@ -34,6 +34,5 @@ def at_least_zero(column: Column | str) -> Column:
 
 
 def clamp(column: Column | str, low: Column | float, high: Column | float) -> Column:
-    """Keep a value within bounds that rounding errors could otherwise overstep. Null stays null."""
-    value = as_column(column)
-    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    """Keep a non-null value within bounds that rounding errors could otherwise overstep."""
+    return F.least(F.greatest(as_column(column), F.lit(low)), F.lit(high))

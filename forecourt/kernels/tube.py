@@ -17,6 +17,7 @@ import numpy as np
 STEP_SIZES = 2.0 ** np.arange(-12, 5, 0.5)
 # Beyond this many monomials the cubic kernel is approximated through landmarks instead.
 MAX_MONOMIALS = 1_600
+PROPOSALS = 48
 
 BlockSum = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -88,11 +89,17 @@ def choose_landmarks(sample: np.ndarray, kernel: str, gamma: float, most: int, s
     negligible = 1e-7 * unexplained.sum()
     factor, chosen = np.empty((min(most, len(sample)), len(sample))), []
     while len(chosen) < len(factor) and unexplained.sum() > negligible:
-        pick, done = rng.choice(len(sample), p=unexplained / unexplained.sum()), len(chosen)
-        column = similarity(kernel, gamma, sample[[pick]] @ sample.T, sample[[pick]], sample)[0]
-        factor[done] = (column - factor[:done, pick] @ factor[:done]) / np.sqrt(unexplained[pick])
-        unexplained = np.maximum(unexplained - factor[done] ** 2, 0)
-        chosen.append(pick)
+        # Points are proposed in bulk, and accepted as far as they are still unexplained.
+        proposed = rng.choice(len(sample), PROPOSALS, p=unexplained / unexplained.sum())
+        hurdles, known = rng.random(PROPOSALS) * unexplained[proposed], len(chosen)
+        rests = similarity(kernel, gamma, sample[proposed] @ sample.T, sample[proposed], sample)
+        rests -= factor[:known, proposed].T @ factor[:known]
+        for pick, rest, hurdle in zip(proposed, rests, hurdles):
+            if unexplained[pick] > hurdle and (done := len(chosen)) < len(factor):
+                rest -= factor[known:done, pick] @ factor[known:done]
+                factor[done] = rest / np.sqrt(unexplained[pick])
+                unexplained = np.maximum(unexplained - factor[done] ** 2, 0)
+                chosen.append(pick)
     return sample[chosen]
 
 

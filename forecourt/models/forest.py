@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.draws import DEFAULT_SEED
 from forecourt.functions.numeric import clamp
@@ -96,7 +97,7 @@ def _merge_copies(examples: DataFrame) -> DataFrame:
     """No split parts equal vectors, so they become one weighted point before any shuffle."""
     points = examples.groupBy("features", "fold").agg(
         F.count("*").alias("n_rows"),
-        F.avg("label").alias("label"),
+        clamp(F.avg("label"), F.min("label"), F.max("label")).alias("label"),
         F.var_pop("label").alias("variance"),
         F.min("label").alias("lowest"),
         F.max("label").alias("highest"),
@@ -205,7 +206,8 @@ class ForestModel(RegressionModel):
                     total += values
             return visitors.select(["_probe"]).append_column("total", [total])
 
-        totals = meet_in_cells(probes, self.subtrees, add_leaves, "_probe bigint, total double")
+        schema = StructType.fromDDL("_probe bigint, total double")
+        totals = meet_in_cells(probes, self.subtrees, add_leaves, schema)
         if n_trees > self.shape["grove_trees"]:
             # Adding the groves in a fixed order gives equal rows exactly equal predictions.
             in_order = "aggregate(sort_array(collect_list(total)), 0D, (a, b) -> a + b) AS total"
@@ -217,6 +219,8 @@ class ForestModel(RegressionModel):
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's squared-error reduction, averaged over the trees."""
         width, n_trees, tops = self.shape["width"], self.shape["n_trees"], self.tops
+        if len(set(self.shape["label_range"])) == 1:
+            return np.zeros(width)
         in_tops = np.zeros((tops.root.max() + 1, width))
         np.add.at(in_tops, (tops.root, tops.axis), tops.gain)
         gains = in_tops[np.arange(n_trees) // self.shape["grove_trees"]]
@@ -324,7 +328,7 @@ class ForestRegressor(Regressor):
             return chosen._finish(chosen._grow(points, totals))
 
         if len(totals.fold) < 2:
-            return CrossValidation([], refit)
+            return super()._cross_validate(examples, candidates)
         forests = [self.with_settings(candidate)._forest(totals.width) for candidate in candidates]
         planting = self._plant(points, totals, forests, totals.fold.tolist())
         errors = (

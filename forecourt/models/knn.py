@@ -6,10 +6,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numeric import clamp
+from forecourt.kernels.arrays import to_lists
 from forecourt.models.base import (
     CrossValidation,
     FoldError,
@@ -26,27 +29,45 @@ from forecourt.sources.store import Artifact
 WEIGHTINGS = ("uniform", "distance")
 
 
-def neighbor_mean(k: int, weights: str) -> Column:
-    """The mean label of the first ``k`` of a row's ``neighbors``; null if it has none.
+def neighbor_prediction(weights: str) -> Column:
+    """The mean label of a row's ``neighbors``; null if it has none.
 
     'distance' weighs each by 1 / distance, or takes only those at distance 0 if there are any.
     """
-    if weights not in WEIGHTINGS:
-        raise ValueError(f"weights must be one of {WEIGHTINGS}")
 
     def mean(weight: str) -> str:
-        total = f"aggregate(slice(neighbors, 1, {k}), 0D, (total, n) -> total + {{}})".format
+        total = "aggregate(neighbors, 0D, (total, n) -> total + {})".format
         return f"try_divide({total(f'n.label * {weight}')}, {total(weight)})"
 
-    if weights == "uniform":
-        return F.expr(mean("1D"))
-    return F.expr(f"coalesce({mean('double(n.distance = 0)')}, {mean('try_divide(1, n.distance)')})")
+    coincident, inverse = mean("double(n.distance = 0)"), mean("1 / n.distance")
+    by_distance = f"if(array_contains(neighbors.distance, 0D), {coincident}, {inverse})"
+    labels = F.col("neighbors.label")
+    unclamped = F.expr(by_distance if weights == "distance" else mean("1D"))
+    return clamp(unclamped, F.array_min(labels), F.array_max(labels))
 
 
-def neighbor_prediction(k: int, weights: str) -> Column:
-    """``neighbor_mean``, guarded against rounding past the neighbours' own labels."""
-    labels = F.col("neighbors.label")
-    return clamp(neighbor_mean(k, weights), F.array_min(labels), F.array_max(labels))
+def _predictions_per_setting(settings: Sequence[tuple[int, str]]) -> Column:
+    """``neighbor_prediction`` for many (k, weights) at once, from running sums over ``neighbors``."""
+    most = max(k for k, _ in settings)
+
+    def predict(distances: pa.Array, labels: pa.Array) -> pa.Array:
+        present = np.arange(most) < distances.value_lengths().to_numpy()[:, None]
+        distance, label = np.full(present.shape, np.inf), np.zeros(present.shape)
+        distance[present], label[present] = distances.flatten(), labels.flatten()
+
+        def running_mean(weight: np.ndarray) -> np.ndarray:
+            return np.cumsum(weight * label, axis=1) / np.cumsum(weight, axis=1)
+
+        with np.errstate(divide="ignore", invalid="ignore"):
+            coincident = running_mean(distance == 0)
+            means = {
+                "uniform": running_mean(present),
+                "distance": np.where(np.isnan(coincident), running_mean(1 / distance), coincident),
+            }
+        chosen = np.column_stack([means[weights][:, k - 1] for k, weights in settings])
+        return to_lists(pa.array(chosen.ravel(), from_pandas=True), np.full(len(chosen), len(settings)))
+
+    return F.arrow_udf(predict, "array<double>")("neighbors.distance", "neighbors.label")
 
 
 class KnnModel(RegressionModel):
@@ -62,7 +83,7 @@ class KnnModel(RegressionModel):
         return self.index.search(rows, self.settings["n_neighbors"], self.settings["metric"], vectors)
 
     def _predict(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
-        predicted = neighbor_prediction(self.settings["n_neighbors"], self.settings["weights"])
+        predicted = neighbor_prediction(self.settings["weights"])
         return self.with_neighbors(rows, features).withColumn(output, predicted).drop("neighbors")
 
     def _contents(self) -> tuple[dict[str, Any], dict[str, DataFrame]]:
@@ -91,9 +112,13 @@ class KnnRegressor(Regressor):
     def _weighted(self, examples: DataFrame) -> DataFrame:
         return examples.withColumn("features", feature_weight("features", self["feature_weights"]))
 
+    def _settings(self) -> Settings:
+        if self["weights"] not in WEIGHTINGS:
+            raise ValueError(f"weights must be one of {WEIGHTINGS}")
+        return {name: self[name] for name in self.model_defaults}
+
     def _model(self, index: NeighborIndex) -> KnnModel:
-        settings = {name: self[name] for name in self.model_defaults}
-        return KnnModel(index, settings, self["feature_weights"])
+        return KnnModel(index, self._settings(), self["feature_weights"])
 
     def _train(self, examples: DataFrame) -> KnnModel:
         return self._model(NeighborIndex.build(self._weighted(examples), self["n_neighbors"]))
@@ -109,17 +134,15 @@ class KnnRegressor(Regressor):
         index = NeighborIndex.build(examples, most, fold="fold")
 
         def fold_errors(metric: str) -> list[FoldError]:
-            errors = {
-                number: F.col("label") - neighbor_mean(each["n_neighbors"], each["weights"])
-                for number, each in enumerate(regressors)
-                if each["metric"] == metric
-            }
-            found = index.search(examples.drop("key"), most, metric, out_of_fold=True)
-            folds = found.groupBy("fold").agg(F.count("*"), *(F.avg(e**2) for e in errors.values()))
+            chosen = {n: each._settings() for n, each in enumerate(regressors) if each["metric"] == metric}
+            settings = [(each["n_neighbors"], each["weights"]) for each in chosen.values()]
+            found = index.search(examples.drop("key"), max(settings)[0], metric, out_of_fold=True)
+            mses = (F.expr(f"avg(pow(label - predicted[{at}], 2))") for at in range(len(chosen)))
+            scored = found.withColumn("predicted", _predictions_per_setting(settings))
             return [
                 FoldError(number, fold, n, mse)
-                for fold, n, *mses in folds.collect()
-                for number, mse in zip(errors, mses)
+                for fold, n, *of_fold in scored.groupBy("fold").agg(F.count("*"), *mses).collect()
+                for number, mse in zip(chosen, of_fold)
             ]
 
         def refit(settings: Settings) -> RegressionModel:

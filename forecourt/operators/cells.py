@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.kernels.arrays import starts_of, to_matrix
 from forecourt.operators.lookup import Lookup
@@ -40,7 +41,7 @@ def meet_in_cells(
     probes: DataFrame,
     contents: DataFrame,
     answer: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType,
 ) -> DataFrame:
     """Call ``answer`` with some probes of one ``cell`` and all the contents of that cell.
 
@@ -49,12 +50,14 @@ def meet_in_cells(
     """
     spark = probes.sparkSession
     loads = probes.groupBy("cell").count().toArrow().sort_by([("count", "descending")])
+    if not loads.num_rows:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
     load, cores = loads["count"].to_numpy(), parallelism(spark)
     per_lane = np.clip(load.sum() / cores, MIN_LANE_PROBES, MAX_LANE_PROBES)
     n_lanes = np.ceil(load / per_lane).astype(np.int64)
     table = pa.table({"cell": loads["cell"], "_first": starts_of(n_lanes), "_lanes": n_lanes})
     layout = Lookup.from_arrow(spark, table, ["cell"])
-    n_tasks = int(max(min(cores, n_lanes.sum()), math.ceil(n_lanes.sum() / LANES_PER_TASK), 1))
+    n_tasks = int(max(min(cores, n_lanes.sum()), math.ceil(n_lanes.sum() / LANES_PER_TASK)))
 
     def by_lane(rows: DataFrame, lane: str):
         dealt = layout.join(rows).selectExpr("*", f"{lane} AS _lane").drop("_first", "_lanes")
@@ -62,4 +65,5 @@ def meet_in_cells(
 
     one_lane = "int(_first + pmod(xxhash64(_probe), _lanes))"
     every_lane = "explode(sequence(int(_first), int(_first + _lanes - 1)))"
-    return by_lane(probes, one_lane).cogroup(by_lane(contents, every_lane)).applyInArrow(answer, schema)
+    lanes = by_lane(probes, one_lane).cogroup(by_lane(contents, every_lane))
+    return lanes.applyInArrow(answer, schema)

@@ -6,17 +6,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.categories import category, level_rank
 from forecourt.functions.dates import parse_date
 from forecourt.functions.names import as_column, quoted
 from forecourt.functions.numeric import finite
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import Lookup, collect_if_small
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.validation import Levels, Screened, invalid_levels, require_columns, screen
-from forecourt.runtime import local_table
 
 CALENDAR = ("year", "month")
 FEATURE_NAMES = "feature_names"
@@ -59,12 +60,16 @@ class OneHot:
     column: str
     vocabulary: Sequence[str]
 
+    @classmethod
+    def of(cls, column: str, categories: Sequence[str]) -> OneHot:
+        if len(categories) > MAX_ONE_HOT_VALUES:
+            raise ValueError(f"{column} has over {MAX_ONE_HOT_VALUES} values; use label codes")
+        return cls(column, sorted(categories))
+
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> OneHot:
         seen = rows.select(category(column)).distinct().take(MAX_ONE_HOT_VALUES + 1)
-        if len(seen) > MAX_ONE_HOT_VALUES:
-            raise ValueError(f"{column} has over {MAX_ONE_HOT_VALUES} values; use label codes")
-        return cls(column, sorted(value for (value,) in seen))
+        return cls.of(column, [value for (value,) in seen])
 
     @property
     def names(self) -> list[str]:
@@ -88,17 +93,19 @@ class LabelCodes:
     codes: Lookup
     size: int
 
+    @classmethod
+    def of(cls, spark: SparkSession, column: str, categories: Sequence[str]) -> LabelCodes:
+        texts = pa.array(sorted(categories), pa.string())
+        table = pa.table({"_category": texts, "_code": np.arange(len(texts), dtype=np.int32)})
+        return cls(column, Lookup.from_arrow(spark, table, ["_category"]), len(texts))
+
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> LabelCodes:
-        keys = ["_category"]
-        seen = Lookup.of(rows.select(category(column).alias("_category")).distinct(), keys)
-        if seen.is_small:
-            values = sorted(value for (value,) in seen.table.collect())
-            table = local_table(rows.sparkSession, enumerate(values), "_code int, _category string")
-            return cls(column, Lookup(table, keys, is_small=True), len(values))
-        code = (F.col("position") - 1).cast("int").alias("_code")
-        table = number_rows(seen.table, keys).select(code, *keys)
-        return cls(column, Lookup(table, keys, is_small=False), seen.table.count())
+        seen = rows.select(category(column).alias("_category")).distinct()
+        if (few := collect_if_small(seen)) is not None:
+            return cls.of(rows.sparkSession, column, few["_category"].to_pylist())
+        table = number_rows(seen, ["_category"]).selectExpr("_category", "int(position - 1) AS _code")
+        return cls(column, Lookup(table, ["_category"], is_small=False), table.count())
 
     @property
     def fallback(self) -> int:

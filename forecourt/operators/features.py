@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.categories import category, level_rank
@@ -23,10 +23,10 @@ from forecourt.operators.encoding import (
     date_parts,
     has_calendar,
 )
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import Lookup, collect_if_small
 from forecourt.operators.sampling import TEST, TEST_SHARE, TRAIN, train_test_split
 from forecourt.operators.validation import Checks, Levels, Screened, require_columns, screen
-from forecourt.runtime import concurrently, materialize
+from forecourt.runtime import materialize, spread
 from forecourt.sources.store import load_artifact, save_artifact
 
 ENCODER_KIND = "feature encoder"
@@ -87,24 +87,26 @@ class FeatureEncoder(Estimator):
         spec = self.spec
         texts = {name: category(name) for name in (spec.one_hot, spec.coded)}
         scalings = F.array(*map(Scaling.aggregate, spec.scaled))
-        summary = materialize(
+        summary = (
             date_parts(dataset, spec.date)
             .withColumns(texts)
             .groupingSets([[spec.one_hot], [spec.coded], []], *texts)
             .agg(F.count("*").alias("n_rows"), scalings.alias("scalings"))
         )
-        overall, one_hot, codes = concurrently(
-            dataset.sparkSession,
-            [
-                summary.where(F.isnull(spec.one_hot) & F.isnull(spec.coded)).first,
-                lambda: OneHot.fit(summary.dropna(subset=spec.one_hot), spec.one_hot),
-                lambda: LabelCodes.fit(summary.dropna(subset=spec.coded), spec.coded),
-            ],
-        )
-        if overall is None:
+        if (few := collect_if_small(summary)) is not None:
+            seen = {name: few[name].drop_null().to_pylist() for name in texts}
+            overall = [row for row in few.to_pylist() if all(row[name] is None for name in texts)]
+            one_hot = OneHot.of(spec.one_hot, seen[spec.one_hot])
+            codes = LabelCodes.of(dataset.sparkSession, spec.coded, seen[spec.coded])
+        else:
+            summary = materialize(summary)
+            overall = summary.where(F.isnull(spec.one_hot) & F.isnull(spec.coded)).collect()
+            one_hot = OneHot.fit(summary.dropna(subset=spec.one_hot), spec.one_hot)
+            codes = LabelCodes.fit(summary.dropna(subset=spec.coded), spec.coded)
+        if not overall:
             raise ValueError("No usable training row remains")
-        scaling = {name: Scaling(*fields) for name, fields in zip(spec.scaled, overall.scalings)}
-        return FittedEncoder(spec, one_hot, codes, scaling, overall.n_rows)
+        learned = (Scaling(each["mean"], each["deviation"]) for each in overall[0]["scalings"])
+        return FittedEncoder(spec, one_hot, codes, dict(zip(spec.scaled, learned)), overall[0]["n_rows"])
 
 
 class FittedEncoder(Model):
@@ -125,6 +127,7 @@ class FittedEncoder(Model):
         super().__init__()
         self.spec, self.one_hot, self.codes, self.scaling = spec, one_hot, codes, scaling
         self.n_train = n_train
+        self._outputs = self._output_columns()
 
     @property
     def feature_names(self) -> list[str]:
@@ -135,7 +138,7 @@ class FittedEncoder(Model):
         """The place of the label code in the feature vector."""
         return self.feature_names.index(self.spec.coded)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _output_columns(self) -> tuple[Column, Column]:
         spec, flags = self.spec, self.one_hot.flags()
         values = {name: level_rank(name, levels) for name, levels in spec.ordinals.items()}
         values[spec.coded] = F.col("_label_code")
@@ -146,9 +149,12 @@ class FittedEncoder(Model):
             *(value.alias(name) for name, value in values.items()),
         )
         features = assemble_features(dict(zip(self.one_hot.names, flags)) | values)
-        rows = date_parts(dataset.drop("encoded", "features"), spec.date)
-        coded = self.codes.apply(rows, "_label_code", f"unseen_{spec.coded}")
-        return coded.select("*", encoded.alias("encoded"), features).drop("_label_code")
+        return encoded.alias("encoded"), features
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rows = date_parts(dataset.drop("encoded", "features"), self.spec.date)
+        coded = self.codes.apply(rows, "_label_code", f"unseen_{self.spec.coded}")
+        return coded.select("*", *self._outputs).drop("_label_code")
 
     def save(self, folder: str) -> str:
         """Save the state and return the name of the saved version."""
@@ -193,10 +199,6 @@ class Design:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == TEST)
 
-    def materialized(self) -> Design:
-        """The same design, computed once for jobs that read it many times."""
-        return replace(self, rows=materialize(self.rows.drop("encoded")))
-
 
 def screen_and_split(
     rows: DataFrame, spec: FeatureSpec, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
@@ -210,10 +212,19 @@ def screen_and_split(
 
 
 def fit_features(
-    rows: DataFrame, spec: FeatureSpec, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    spec: FeatureSpec,
+    test_share: float = TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+    checkpoint: bool = False,
 ) -> Design:
-    """Check and split raw rows, fit the encoder on the training side and encode both sides."""
-    usable, unusable = screen_and_split(rows, spec, test_share, seed)
+    """Check and split raw rows, fit the encoder on the training side and encode both sides.
+
+    With ``checkpoint`` the rows are checked and split only once, which pays off for training.
+    """
+    usable, unusable = screen_and_split(spread(rows) if checkpoint else rows, spec, test_share, seed)
+    if checkpoint:
+        usable = materialize(date_parts(usable, spec.date))
     encoder = FeatureEncoder(spec).fit(usable.where(F.col("split") == TRAIN))
     return Design(encoder, encoder.transform(usable), unusable)
 

@@ -20,6 +20,12 @@ def _is_small(table: pa.Table) -> bool:
     return table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES
 
 
+def collect_if_small(table: DataFrame) -> pa.Table | None:
+    """All rows of a table within the broadcast limits; None for a larger one."""
+    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    return head.combine_chunks() if _is_small(head) else None
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A computed table that is broadcast if it proved small, and joined with a salt if not.
@@ -33,11 +39,9 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if _is_small(head):
-            local = table.sparkSession.createDataFrame(head.combine_chunks(), table.schema)
-            return cls(local, keys, True)
-        return cls(materialize(table), keys, False)
+        if (rows := collect_if_small(table)) is None:
+            return cls(materialize(table), keys, is_small=False)
+        return cls(table.sparkSession.createDataFrame(rows, table.schema), keys, is_small=True)
 
     @classmethod
     def from_arrow(cls, spark: SparkSession, table: pa.Table, keys: Sequence[str]) -> Lookup:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.names import as_column, quoted
 from forecourt.kernels.arrays import descend, spans, to_lists, to_matrix
@@ -126,19 +127,25 @@ class NeighborIndex:
         roomy = self.boxes.around(self.sizes >= min(2 * k, self.sizes.max()))
         width, vector = roomy.low.shape[1], F.col("_vector")
         home = on_vectors(lambda x: closest_leaf(roomy, x, metric), vector, width, "bigint")
-        rows = queries.withColumn("_vector", as_column(features)).withColumn("_home", home)
-        rows = number_probes(rows)
-
-        own_fold = (F.col(self.fold) if out_of_fold else F.lit(None)).cast("int").alias("_fold")
-        unbounded = F.lit(np.inf).alias("_radius")
-        probes = rows.select("_probe", "_vector", own_fold, unbounded, F.col("_home").alias("cell"))
+        probes = queries.select(
+            F.struct("*").alias("_row"),
+            as_column(features).alias("_vector"),
+            F.expr(f"int({quoted(self.fold) if out_of_fold else 'NULL'}) AS _fold"),
+            F.expr("double('Infinity') AS _radius"),
+        )
+        probes = number_probes(probes.withColumn("cell", home))
         at_home = materialize(self._visit(probes, k, metric, out_of_fold, reach))
-        probes = at_home.drop("neighbors").withColumn("cell", F.explode("_onward")).drop("_onward")
-        elsewhere = self._visit(probes, k, metric, out_of_fold, reach=None)
-
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
-        merged = at_home.unionByName(elsewhere).groupBy("_probe").agg(best.alias("neighbors"))
-        return rows.join(merged.hint("merge"), "_probe").drop("_probe", "_vector", "_home")
+        settled = at_home.where("size(_onward) = 0").select("_row", "neighbors")
+
+        onward = at_home.withColumnRenamed("neighbors", "_at_home")
+        onward = onward.withColumn("cell", F.explode("_onward")).drop("_onward")
+        found = "concat(first(_at_home), flatten(collect_list(neighbors)))"
+        travelled = (
+            self._visit(onward, k, metric, out_of_fold, reach=None)
+            .groupBy("_probe")
+            .agg(F.first("_row"), F.expr(f"slice(sort_array({found}), 1, {k})"))
+        )
+        return settled.union(travelled.drop("_probe")).select("_row.*", "neighbors")
 
     def _visit(
         self, probes: DataFrame, k: int, metric: str, out_of_fold: bool, reach: float | None
@@ -146,7 +153,7 @@ class NeighborIndex:
         """Search each probe's cell. Given a ``reach``, also list the cells it must visit next."""
         fold, shards, boxes = self.fold, self.shards, self.boxes.around(self.sizes > 0)
         carried = dict(self.points.drop("cell", "features", *([fold] if fold else [])).dtypes)
-        width, n_nodes = boxes.low.shape[1], len(shards)
+        width, n_nodes, kept = boxes.low.shape[1], len(shards), probes.drop("cell", "_radius").schema
 
         def onward_cells(vectors: np.ndarray, radius: np.ndarray, here: int) -> pa.Array:
             query = cell = np.empty(0, dtype=np.int64)
@@ -174,18 +181,18 @@ class NeighborIndex:
             }
             neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
             return (
-                visitors.select(["_probe", "_vector", "_fold"])
+                visitors.select(kept.names)
                 .append_column("_radius", [radius])
                 .append_column("neighbors", to_lists(neighbors, n_found))
                 .append_column("_onward", onward_cells(vectors, radius, points["cell"][0].as_py()))
             )
 
         neighbor = ", ".join(f"{quoted(name)} {kind}" for name, kind in carried.items())
-        schema = (
-            "_probe bigint, _vector array<double>, _fold int, _radius double, neighbors "
-            f"array<struct<rounded double, {neighbor}, distance double>>, _onward array<bigint>"
+        added = StructType.fromDDL(
+            f"_radius double, neighbors array<struct<rounded double, {neighbor}, distance double>>, "
+            "_onward array<bigint>"
         )
-        return meet_in_cells(probes, self.points, search_cell, schema)
+        return meet_in_cells(probes, self.points, search_cell, StructType([*kept, *added]))
 
     def cells_table(self) -> DataFrame:
         """The boxes and sizes as a table, from which ``restore`` rebuilds the index."""

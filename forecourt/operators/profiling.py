@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from forecourt.functions.categories import category
 from forecourt.functions.dates import parse_date
 from forecourt.functions.names import as_column, quoted
-from forecourt.functions.numeric import clamp, finite, is_finite, round_half_even
+from forecourt.functions.numeric import finite, is_finite, round_half_even
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordering import (
     QUARTILES,
@@ -258,13 +258,17 @@ def correlation(a: str, b: str) -> Column:
     a, b = quoted(a), quoted(b)
     varies = "min(nvl2({1}, {0}, NULL)) < max(nvl2({1}, {0}, NULL))".format
     ratio = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b})))"
-    return clamp(F.expr(f"if({varies(a, b)} AND {varies(b, a)}, {ratio}, NULL)"), -1.0, 1.0)
+    defined = f"{varies(a, b)} AND {varies(b, a)} AND abs({ratio}) < 2"
+    return F.expr(f"if({defined}, least(greatest({ratio}, -1), 1), NULL)")
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The strict lower triangle of correlations, each over the rows where both values are finite."""
-    pairs = [(later, earlier) for earlier, later in combinations(columns, 2)]
-    stacked = ", ".join(f"{number}, {quoted(a)}, {quoted(b)}" for number, (a, b) in enumerate(pairs))
+    pairs = [(number, b, a) for number, (a, b) in enumerate(combinations(columns, 2))]
+    names = "column_a string, column_b string"
+    if not pairs:
+        return local_table(rows.sparkSession, [], f"{names}, n bigint, correlation double")
+    stacked = ", ".join(f"{number}, {quoted(a)}, {quoted(b)}" for number, a, b in pairs)
     measured = (
         rows.select(*(as_column(name).cast("double").alias(name) for name in columns))
         .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
@@ -272,8 +276,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("pair")
         .agg(F.count("*").alias("n"), correlation("a", "b").alias("correlation"))
     )
-    names = [(number, *pair) for number, pair in enumerate(pairs)]
-    named = local_table(rows.sparkSession, names, "pair int, column_a string, column_b string")
+    named = local_table(rows.sparkSession, pairs, f"pair int, {names}")
     return named.join(measured, "pair", "left").fillna({"n": 0}).drop("pair")
 
 

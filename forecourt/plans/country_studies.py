@@ -54,7 +54,7 @@ def _evaluate(design: Design, rows: DataFrame) -> DataFrame:
     )
     scored = NeighborIndex.build(train, k).search(test, k, model["metric"]).select(
         F.col("label").alias("actual"),
-        neighbor_prediction(k, model["weights"]).alias("predicted"),
+        neighbor_prediction(model["weights"]).alias("predicted"),
         F.exists("neighbors", lambda neighbor: neighbor["code"] != F.col("code")).alias("leaking"),
     )
     return regression_metrics(scored, by=(), also={"n_leaking": "count_if(leaking)"})

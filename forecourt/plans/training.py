@@ -7,7 +7,7 @@ import logging
 import math
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -19,10 +19,10 @@ from forecourt.operators import registry
 from forecourt.operators.features import Design, fit_features
 from forecourt.operators.metrics import METRICS, regression_metrics, residuals
 from forecourt.plans.ingest import load_prices
-from forecourt.plans.model_folder import OWN_REGISTRY, SHORT_NAMES, ModelFolder, score_all_models
+from forecourt.plans.model_folder import OWN_REGISTRY, SHORT_NAMES, ModelFolder
 from forecourt.plans.overview import write_overview
-from forecourt.plans.searches import Tuning, fit_model
-from forecourt.prices import FOREST, KEY, MODEL_NAMES, PRICE_FEATURES
+from forecourt.plans.searches import Tuning, fit_model, holdout_predictions
+from forecourt.prices import FOREST, MODEL_NAMES, PRICE_FEATURES
 from forecourt.runtime import concurrently, local_table, materialize
 from forecourt.sources.registry_json import read_entries, to_documents
 from forecourt.sources.store import write_table
@@ -34,14 +34,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """A trained model with its unrounded test ``metrics``; ``seconds`` covers search and refit."""
+    """A trained model; ``seconds`` covers search and refit. Evaluation adds unrounded ``metrics``."""
 
     name: str
     model: RegressionModel
     seconds: float
     finished: datetime
-    n_test: int
-    metrics: Mapping[str, float | None]
+    n_test: int = 0
+    metrics: Mapping[str, float | None] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -52,32 +52,38 @@ class Training:
     documents: DataFrame | None
 
 
-def train_and_evaluate(
-    design: Design, names: Sequence[str], tuning: Tuning, folder: ModelFolder
-) -> list[Run]:
-    """Train and save the named models, and write each one's test predictions with residuals."""
-    encoder_version = folder.save_design(design)
+def fit_models(design: Design, names: Sequence[str], tuning: Tuning = Tuning.NONE) -> list[Run]:
+    """Fit the named models. Searches run one at a time so that their durations can be compared."""
 
-    def finish(name: str, model: RegressionModel, seconds: float, finished: datetime) -> Run:
-        scored = score_all_models({name: model}, design.test.select(KEY, "features", "label"))
-        path = folder.path("reports", f"{SHORT_NAMES[name]}_predictions")
-        written = write_table(residuals(scored.drop("features")), path)
-        n_test, *measures = regression_metrics(written, by=()).first()
-        if name == FOREST:
-            importances = model.feature_importance(design.encoder.feature_names)
-            write_table(importances, folder.path("reports", "feature_importance"))
-        folder.save_model(name, model, encoder_version)
-        return Run(name, model, seconds, finished, n_test, dict(zip(METRICS, measures)))
-
-    # Models are fitted one at a time so that their training times can be compared.
-    finishing = []
-    for name in names:
+    def fit(name: str) -> Run:
         started = time.perf_counter()
         model = fit_model(name, design, tuning)
         seconds = time.perf_counter() - started
         log.info("Trained %s in %.1f s with %s", name, seconds, model.record.settings)
-        finishing.append(partial(finish, name, model, seconds, datetime.now(UTC)))
-    return concurrently(folder.spark, finishing)
+        return Run(name, model, seconds, datetime.now(UTC))
+
+    if tuning == Tuning.NONE:
+        return concurrently(design.rows.sparkSession, [partial(fit, name) for name in names])
+    return [fit(name) for name in names]
+
+
+def evaluate_and_save(runs: Sequence[Run], design: Design, folder: ModelFolder) -> list[Run]:
+    """Write each model's test predictions with residuals, then save the design and the models."""
+
+    def evaluate(run: Run) -> Run:
+        path = folder.path("reports", f"{SHORT_NAMES[run.name]}_predictions")
+        written = write_table(residuals(holdout_predictions(run.model, design)), path)
+        if run.name == FOREST:
+            importances = run.model.feature_importance(design.encoder.feature_names)
+            write_table(importances, folder.path("reports", "feature_importance"))
+        n_test, *measures = regression_metrics(written, by=()).first()
+        return replace(run, n_test=n_test, metrics=dict(zip(METRICS, measures)))
+
+    steps = [partial(folder.save_design, design), *(partial(evaluate, run) for run in runs)]
+    encoder_version, *runs = concurrently(folder.spark, steps)
+    saves = [partial(folder.save_model, run.name, run.model, encoder_version) for run in runs]
+    concurrently(folder.spark, saves)
+    return runs
 
 
 def as_registry_runs(runs: Sequence[Run], registries: DataFrame) -> DataFrame:
@@ -141,21 +147,18 @@ def train_models(
         raise ValueError(f"Unknown selection {selection!r}; choose one of {', '.join(SELECTIONS)}")
     folder = ModelFolder(spark, output)
     reports = load_prices(spark, source, folder.path("upload"))
-    design = fit_features(reports, PRICE_FEATURES).materialized()
-    runs = train_and_evaluate(design, SELECTIONS[selection], Tuning(tuning), folder)
-    feature_names = design.encoder.feature_names
+    design = fit_features(reports, PRICE_FEATURES, checkpoint=True)
+    fitted = fit_models(design, SELECTIONS[selection], Tuning(tuning))
 
-    def record_here() -> DataFrame:
+    def record() -> Training:
+        runs, feature_names = evaluate_and_save(fitted, design, folder), design.encoder.feature_names
         entries = materialize(_merged(folder.load_registry(), runs, own_registry(spark)))
         folder.save_registry(entries, feature_names)
-        return _summary(runs, design.encoder.n_train, entries)
-
-    def record_elsewhere() -> DataFrame | None:
-        if other_registries is None:
-            return None
-        entries = _merged(read_entries(other_registries), runs, other_registries)
-        return write_table(to_documents(entries, F.lit(feature_names)), folder.path("registries"))
-
-    overview = partial(write_overview, reports, folder.path("overview"))
-    summary, documents, _ = concurrently(spark, [record_here, record_elsewhere, overview])
-    return Training(summary, documents)
+        documents = None
+        if other_registries is not None:
+            others = _merged(read_entries(other_registries), runs, other_registries)
+            documents = to_documents(others, F.lit(feature_names))
+            documents = write_table(documents, folder.path("registries"))
+        return Training(_summary(runs, design.encoder.n_train, entries), documents)
+
+    return concurrently(spark, [record, partial(write_overview, reports, folder.path("overview"))])[0]

@@ -24,8 +24,13 @@ from forecourt.runtime import scratch_folder
 from forecourt.sources.store import write_table
 
 
-def price_design(spark: SparkSession, data_dir: str) -> Design:
+def training_design(spark: SparkSession, data_dir: str) -> Design:
     """The usable reports, split and encoded. All model queries start from it."""
+    return features.fit_features(observations(spark, data_dir), PRICE_FEATURES, checkpoint=True)
+
+
+def price_design(spark: SparkSession, data_dir: str) -> Design:
+    """The same design without a checkpoint, for queries that read it only once more."""
     return features.fit_features(observations(spark, data_dir), PRICE_FEATURES)
 
 

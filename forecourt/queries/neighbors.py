@@ -16,7 +16,7 @@ from forecourt.plans import country_studies
 from forecourt.plans.searches import fit_model, price_regressor, search_report, tune
 from forecourt.prices import COUNTRY_WEIGHT, KEY, KNN
 from forecourt.queries.errors import MEASURES
-from forecourt.queries.features import STANDARDISED, WITH_DESIGN, price_design
+from forecourt.queries.features import STANDARDISED, WITH_DESIGN, training_design
 from forecourt.runtime import concurrently
 
 N_NEIGHBORS = 4
@@ -26,7 +26,7 @@ APPROXIMATE_REACH = 0.75
 
 def _weighted_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The test rows and the training rows, with the country amplified."""
-    design = price_design(spark, data_dir)
+    design = training_design(spark, data_dir)
     weighted = feature_weight("features", {design.encoder.code_index: COUNTRY_WEIGHT})
     columns = KEY, "label", weighted.alias("features")
     return design.test.select(*columns), design.train.select(*columns)
@@ -93,13 +93,13 @@ SELECT row_id, actual, predicted, predicted_uniform FROM {TEST_PREDICTIONS}"""
 
 def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out price from its four nearest training reports, weighted and unweighted."""
-    design = price_design(spark, data_dir)
+    design = training_design(spark, data_dir)
     found = fit_model(KNN, design).with_neighbors(design.test.select(KEY, "label", "features"))
     return found.select(
         KEY,
         F.col("label").alias("actual"),
-        neighbor_prediction(N_NEIGHBORS, "distance").alias("predicted"),
-        neighbor_prediction(N_NEIGHBORS, "uniform").alias("predicted_uniform"),
+        neighbor_prediction("distance").alias("predicted"),
+        neighbor_prediction("uniform").alias("predicted_uniform"),
     )
 
 
@@ -111,7 +111,7 @@ FROM (SELECT coalesce(region, 'nan') AS region, {MEASURES} FROM {TEST_PREDICTION
 
 def knn_region_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw reports to an answer: in which regions does the model miss most?"""
-    design = price_design(spark, data_dir)
+    design = training_design(spark, data_dir)
     held_out = design.test.selectExpr("region", "label AS actual", "features")
     return worst_segments(fit_model(KNN, design).transform(held_out), "region")
 
@@ -129,7 +129,7 @@ FROM (
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error estimated by five-fold cross-validation on the training rows."""
-    design = price_design(spark, data_dir)
+    design = training_design(spark, data_dir)
     return tuning.cross_validate(price_regressor(KNN, design), design.train)
 
 
@@ -167,7 +167,7 @@ FROM settings JOIN validated USING (candidate) JOIN tested USING (candidate)"""
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 32 settings cross-validated, and the winner's test error."""
-    design = price_design(spark, data_dir)
+    design = training_design(spark, data_dir)
     settings = "metric string, n_neighbors int, weights string"
     return search_report(tune(KNN, design), settings, design, "rmse")
 
@@ -202,7 +202,7 @@ ENCODING_ERRORS_SQL = f"{WITH_DESIGN} SELECT encoding, n, mae, rmse, r2 FROM ({E
 
 def knn_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors under three ways of presenting the country to the model."""
-    return country_studies.compare_encodings(price_design(spark, data_dir))
+    return country_studies.compare_encodings(training_design(spark, data_dir))
 
 
 WEIGHT_VARIANTS = " UNION ALL ".join(
@@ -219,4 +219,4 @@ SELECT country_weight, n, n_leaking, rmse FROM ({WEIGHT_VARIANTS})"""
 
 def knn_country_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the country must be amplified before foreign neighbours stop leaking in."""
-    return country_studies.sweep_country_weight(price_design(spark, data_dir))
+    return country_studies.sweep_country_weight(training_design(spark, data_dir))

@@ -8,7 +8,7 @@ from forecourt.plans import scoring
 from forecourt.plans.model_folder import ModelFolder, SavedModel
 from forecourt.plans.searches import fit_model
 from forecourt.prices import KNN
-from forecourt.queries.features import NEW_REPORTS, VALID_SCENARIOS, price_design
+from forecourt.queries.features import NEW_REPORTS, VALID_SCENARIOS, training_design
 from forecourt.queries.neighbors import AMPLIFIED, MANHATTAN, NEAREST, WEIGHTED_MEAN, WITH_POINTS
 from forecourt.queries.profile import FINITE_PRICES
 from forecourt.queries.quality import INPUT_PROBLEMS
@@ -39,7 +39,7 @@ LEFT JOIN new_reports USING (row_id) LEFT JOIN priced USING (row_id)"""
 
 def score_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated price for every new report, from a saved encoder and neighbour model."""
-    design, folder = price_design(spark, data_dir), ModelFolder(spark, scratch_folder(spark, "models"))
+    design, folder = training_design(spark, data_dir), ModelFolder(spark, scratch_folder(spark, "models"))
     folder.save_model(KNN, fit_model(KNN, design), folder.save_encoder(design.encoder))
     reports = table(spark, data_dir, "new_observations")
     return scoring.score_new_reports(reports, folder.root, scratch_folder(spark, "priced"))
@@ -57,7 +57,7 @@ SELECT *, round(if(kind = 'region_mean', round(price, 4), price), 3) AS shown_pr
 
 def baseline_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid scenario's nearest-neighbour price beside its region's and the global mean."""
-    design = price_design(spark, data_dir)
+    design = training_design(spark, data_dir)
     model = SavedModel(design.encoder, fit_model(KNN, design))
     baselines = scoring.Baselines.of(observations(spark, data_dir))
     return scoring.baseline_compare(table(spark, data_dir, "scenarios"), model, baselines)

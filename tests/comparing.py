@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,23 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the given columns of them, as sorted tuples."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: _order(list(row)))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def within_rank_error(estimate: float, values, share: float, error: float = 0.001) -> bool:
+    """Whether an estimated quantile lies within ``error`` of all values from the exact one."""
+    ordered, n = sorted(values), len(values)
+    ranks = math.floor((share - error) * n), math.ceil((share + error) * n + 1)
+    low, high = (ordered[min(max(rank, 1), n) - 1] for rank in ranks)
+    return low <= estimate <= high

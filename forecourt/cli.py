@@ -9,7 +9,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import analysis, ingest, overview, registries, scoring, startup, study, training
+from forecourt.plans import (
+    analysis,
+    ingest,
+    overview,
+    registries,
+    scoring,
+    startup,
+    study,
+    training,
+)
 from forecourt.plans.searches import Tuning
 from forecourt.prices import KNN, MODEL_NAMES
 from forecourt.session import build_session

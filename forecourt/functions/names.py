@@ -1,4 +1,4 @@
-"""Safe references to columns whose names may hold spaces, dots or quotes."""
+"""Columns by their exact names, which may hold spaces, dots or quotes."""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +37,19 @@ def at_least_zero(column: Column | str) -> Column:
 def clamp(column: Column | str, low: Column | float, high: Column | float) -> Column:
     """Keep a non-null value within bounds that rounding errors could otherwise overstep."""
     return F.least(F.greatest(as_column(column), F.lit(low)), F.lit(high))
+
+
+def bin_number(value_sql: str, cuts: Sequence[float]) -> Column:
+    """How many of the ascending ``cuts`` a SQL value has reached, found by bisection.
+
+    Dividing by a bin width instead would misplace some values that lie exactly on a cut.
+    """
+
+    def bisect(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        lower, upper = bisect(first, middle), bisect(middle + 1, last)
+        return f"if({value_sql} < double('{float(cuts[middle])!r}'), {lower}, {upper})"
+
+    return F.expr(bisect(0, len(cuts)))

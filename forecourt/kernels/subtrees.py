@@ -13,7 +13,7 @@ from forecourt.kernels.arrays import descend, interleave, midpoint, spans, start
 FIELD_BITS = 18
 MAX_POINTS = 1 << FIELD_BITS
 # Trees of a small cell grow side by side until they sort about this many values per level.
-VALUES_PER_LEVEL = 60_000
+VALUES_PER_LEVEL = 120_000
 
 
 class Rules(NamedTuple):

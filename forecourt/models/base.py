@@ -127,9 +127,10 @@ class Regressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
 
     def cross_validate(self, rows: DataFrame, candidates: Sequence[Settings]) -> CrossValidation:
         """Predict each value of the ``fold`` column from the others, under every candidate."""
-        return self._cross_validate(self._examples(rows, "fold"), candidates)
+        examples = self._examples(rows, F.col("fold").cast("int"))
+        return self._cross_validate(examples, candidates)
 
-    def _examples(self, rows: DataFrame, *extra: str) -> DataFrame:
+    def _examples(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
         return rows.select(
             as_column(self["keyCol"]).alias("key"),
             as_column(self.getLabelCol()).cast("double").alias("label"),
@@ -151,7 +152,7 @@ class Regressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
     def _cross_validate(
         self, examples: DataFrame, candidates: Sequence[Settings]
     ) -> CrossValidation:
-        """One distributed fit per candidate and fold. Regressors that can share work override it."""
+        """One distributed fit per candidate and fold. Regressors that share work override it."""
         examples = materialize(examples)
         sizes = dict(examples.groupBy("fold").count().collect())
 
@@ -159,7 +160,8 @@ class Regressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
             if len(sizes) == 1:
                 return FoldError(number, fold, sizes[fold], None)
             held_out = F.col("fold") == fold
-            model = self.with_settings(candidates[number])._train(examples.where(~held_out).drop("fold"))
+            regressor = self.with_settings(candidates[number])
+            model = regressor._train(examples.where(~held_out).drop("fold"))
             scored = model._predict(examples.where(held_out), F.col("features"), "predicted")
             (mse,) = scored.selectExpr("avg(pow(label - predicted, 2))").first()
             return FoldError(number, fold, sizes[fold], mse)

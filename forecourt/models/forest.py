@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.draws import DEFAULT_SEED
-from forecourt.functions.numeric import clamp
+from forecourt.functions.numeric import bin_number, clamp
 from forecourt.kernels.arrays import descend, to_matrix, unpack
 from forecourt.kernels.subtrees import MAX_POINTS, Rules, Subtrees, grow, loosest
 from forecourt.models.base import (
@@ -33,6 +33,7 @@ from forecourt.models.base import (
 from forecourt.models.tree_tops import Tops, Totals, cells_reached, grow_tops
 from forecourt.operators.cells import meet_in_cells, number_probes
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.sampling import sample_vectors
 from forecourt.runtime import local_table, materialize
 from forecourt.sources.store import Artifact
 
@@ -47,6 +48,11 @@ VOTES = (
     "label double, variance double, share double"
 )
 
+# A feature with at most this many values in a sample of that size is discrete and never binned.
+MAX_DISCRETE_VALUES, SAMPLED_FOR_CUTS = 256, 20_000
+
+Cuts = Sequence[Sequence[float] | None]
+
 
 class Member(NamedTuple):
     """A forest of ``size`` trees, ``n_trees`` of which it takes from one grove."""
@@ -93,6 +99,30 @@ def plan_groves(
     return groves
 
 
+def _quantile_cuts(examples: DataFrame, max_bins: int | None, seed: int) -> Cuts:
+    """Cuts at the quantiles of each continuous feature; None for one that keeps all its values."""
+    if max_bins is None or not (n_rows := examples.count()):
+        return []
+    shares = np.arange(1, max_bins) / max_bins
+    distinct = np.unique(sample_vectors(examples, n_rows, SAMPLED_FOR_CUTS, seed), axis=0)
+    return [
+        np.unique(np.quantile(values, shares)).tolist()
+        if len(np.unique(values)) > max(MAX_DISCRETE_VALUES, max_bins)
+        else None
+        for values in distinct.T
+    ]
+
+
+def _binned(rows: DataFrame, vector: str, cuts: Cuts) -> DataFrame:
+    if not any(cuts):
+        return rows
+    values = [
+        bin_number(f"{vector}[{at}]", own) if own else F.col(vector)[at]
+        for at, own in enumerate(cuts)
+    ]
+    return rows.withColumn(vector, F.array(*values).cast("array<double>"))
+
+
 def _merge_copies(examples: DataFrame) -> DataFrame:
     """No split parts equal vectors, so they become one weighted point before any shuffle."""
     points = examples.groupBy("features", "fold").agg(
@@ -105,6 +135,25 @@ def _merge_copies(examples: DataFrame) -> DataFrame:
     return materialize(points.withColumn("point", F.monotonically_increasing_id()))
 
 
+def _merge_folds(points: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A cell's distinct vectors with mean labels and row counts, in a repeatable order."""
+    vectors = to_matrix(points["features"], width)
+    order = np.lexsort([points["fold"].to_numpy(), *vectors.T])
+    vectors = vectors[order]
+    labels, counts = (points[name].to_numpy()[order] for name in ("label", "n_rows"))
+    is_first = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
+    first, owner = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+    n_rows = np.add.reduceat(counts, first)
+    excess = np.add.reduceat(counts * (labels - labels[first][owner]), first)
+    return vectors[first], labels[first] + excess / n_rows, n_rows
+
+
+class _Prepared(NamedTuple):
+    points: DataFrame
+    totals: Totals
+    cuts: Cuts
+
+
 class _Planting(NamedTuple):
     """Grown tops, and the steps that finish one of their cells inside a task."""
 
@@ -120,14 +169,11 @@ class _Planting(NamedTuple):
     def _subtrees(self, points: pa.Table) -> Iterator[Subtrees]:
         cell, grove = self._grove(points)
         points = points.filter(points["fold"].to_numpy() != grove.held_out)
-        vectors, labels = to_matrix(points["features"], self.width), points["label"].to_numpy()
-        order = np.lexsort([points["fold"].to_numpy(), *vectors.T])
-        final = self.tops.final_value(cell, loosest(grove.family))
-        if final is not None:
-            order, labels = order[:1], np.full_like(labels, final)
-        counts, depth = points["n_rows"].to_numpy()[order], self.tops.depth[cell]
-        rng = np.random.default_rng([self.seed, cell])
-        return grow(vectors[order], labels[order], counts, grove.n_trees, depth, grove.family, rng)
+        vectors, labels, counts = _merge_folds(points, self.width)
+        if (final := self.tops.final_value(cell, loosest(grove.family))) is not None:
+            vectors, labels, counts = vectors[:1], np.array([final]), counts[:1]
+        depth, rng = self.tops.depth[cell], np.random.default_rng([self.seed, cell])
+        return grow(vectors, labels, counts, grove.n_trees, depth, grove.family, rng)
 
     def keep_subtrees(self, points: pa.Table) -> pa.Table:
         """One row per batch of subtrees. ``number`` is a node's cut, or a leaf's value."""
@@ -192,8 +238,9 @@ class ForestModel(RegressionModel):
 
     def _predict(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
         width, n_trees = self.shape["width"], self.shape["n_trees"]
-        rows = rows.withColumn("_vector", features)
-        rows = number_probes(rows.withColumn("_cells", cells_reached(self.tops, rows["_vector"], width)))
+        rows = _binned(rows.withColumn("_vector", features), "_vector", self.shape["cuts"])
+        cells = cells_reached(self.tops, F.col("_vector"), width)
+        rows = number_probes(rows.withColumn("_cells", cells))
         probes = rows.select("_probe", "_vector", F.explode("_cells").alias("cell"))
 
         def add_leaves(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
@@ -263,9 +310,10 @@ class ForestRegressor(Regressor):
     max_depth = param("max_depth", "greatest depth of a leaf, or None for no limit")
     min_samples_split = param("min_samples_split", "fewest rows in a node that is split")
     min_samples_leaf = param("min_samples_leaf", "fewest rows in a leaf")
-    max_features = param("max_features", "features drawn per split: 'sqrt', 'log2', 'all' or a count")
+    max_features = param("max_features", "features per split: 'sqrt', 'log2', 'all' or a count")
     bootstrap = param("bootstrap", "whether each tree sees a resample of the rows")
     seed = param("seed", "seed for drawing rows and features")
+    max_bins = param("max_bins", "quantile bins per continuous feature, or None for every value")
     cell_points = param("cell_points", "most distinct training vectors that one task splits")
     trees_per_top = param("trees_per_top", "trees that share the splits of larger nodes")
 
@@ -277,7 +325,12 @@ class ForestRegressor(Regressor):
         "max_features": "all",
         "bootstrap": False,
     }
-    other_defaults = {"seed": DEFAULT_SEED, "cell_points": 65_536, "trees_per_top": 50}
+    other_defaults = {
+        "seed": DEFAULT_SEED,
+        "max_bins": None,
+        "cell_points": 65_536,
+        "trees_per_top": 50,
+    }
 
     def _forest(self, width: int) -> tuple[int, Rules]:
         """The number of different trees and their rules. Without randomness all trees are equal."""
@@ -290,29 +343,38 @@ class ForestRegressor(Regressor):
         size = self["n_estimators"] if self["bootstrap"] or n_drawn < width else 1
         return size, Rules(depth, *limits, n_drawn, bool(self["bootstrap"]))
 
-    def _plant(self, points: DataFrame, totals: Totals, forests, folds) -> _Planting:
-        if self["cell_points"] > MAX_POINTS:
+    def _prepare(self, examples: DataFrame) -> _Prepared:
+        cuts = _quantile_cuts(examples.drop("fold"), self["max_bins"], self["seed"])
+        points = _merge_copies(_binned(examples, "features", cuts))
+        return _Prepared(points, Totals.of(points), cuts)
+
+    def _plant(
+        self, data: _Prepared, forests: Sequence[tuple[int, Rules]], folds: Sequence[int]
+    ) -> _Planting:
+        cell_points, seed = self["cell_points"], self["seed"]
+        if cell_points > MAX_POINTS:
             raise ValueError(f"cell_points must not exceed {MAX_POINTS}")
         groves = plan_groves(forests, folds, self["trees_per_top"])
         held_out, rules = zip(*((grove.held_out, loosest(grove.family)) for grove in groves))
-        tops = grow_tops(points, totals, held_out, rules, self["cell_points"], self["seed"])
-        return _Planting(tops, groves, totals.width, self["seed"])
+        tops = grow_tops(data.points, data.totals, held_out, rules, cell_points, seed)
+        return _Planting(tops, groves, data.totals.width, seed)
 
-    def _grow(self, points: DataFrame, totals: Totals) -> ForestModel:
+    def _grow(self, data: _Prepared) -> ForestModel:
+        points, totals, cuts = data
         size, rules = self._forest(totals.width)
-        planting = self._plant(points, totals, [(size, rules)], [NO_FOLD])
+        planting = self._plant(data, [(size, rules)], [NO_FOLD])
         subtrees = materialize(_in_every_cell(points, planting, planting.keep_subtrees, SUBTREES))
         shape = {
             "width": totals.width,
             "n_trees": size,
             "grove_trees": self["trees_per_top"],
             "label_range": [float(totals.lowest_label.min()), float(totals.highest_label.max())],
+            "cuts": cuts,
         }
         return ForestModel(planting.tops, subtrees, shape)
 
     def _train(self, examples: DataFrame) -> ForestModel:
-        points = _merge_copies(examples.withColumn("fold", F.lit(0)))
-        return self._grow(points, Totals.of(points))
+        return self._grow(self._prepare(examples.withColumn("fold", F.lit(0))))
 
     def _cross_validate(
         self, examples: DataFrame, candidates: Sequence[Settings]
@@ -320,17 +382,16 @@ class ForestRegressor(Regressor):
         """Grow the trees of all candidates and folds in one job, and score them where they grow."""
         if any(set(candidate) - set(self.model_defaults) for candidate in candidates):
             return super()._cross_validate(examples, candidates)
-        points = _merge_copies(examples.withColumn("fold", F.col("fold").cast("int")))
-        totals = Totals.of(points)
+        points, totals, _ = data = self._prepare(examples)
+        if len(totals.fold) < 2:
+            return super()._cross_validate(examples, candidates)
 
         def refit(settings: Settings) -> RegressionModel:
             chosen = self.with_settings(settings)
-            return chosen._finish(chosen._grow(points, totals))
+            return chosen._finish(chosen._grow(data))
 
-        if len(totals.fold) < 2:
-            return super()._cross_validate(examples, candidates)
         forests = [self.with_settings(candidate)._forest(totals.width) for candidate in candidates]
-        planting = self._plant(points, totals, forests, totals.fold.tolist())
+        planting = self._plant(data, forests, totals.fold.tolist())
         errors = (
             _in_every_cell(points, planting, planting.predict_held_out, VOTES)
             .groupBy("candidate", "point", "fold", "n_rows")

@@ -47,7 +47,7 @@ def neighbor_prediction(weights: str) -> Column:
 
 
 def _predictions_per_setting(settings: Sequence[tuple[int, str]]) -> Column:
-    """``neighbor_prediction`` for many (k, weights) at once, from running sums over ``neighbors``."""
+    """``neighbor_prediction`` for many (k, weights) at once, from running sums."""
     most = max(k for k, _ in settings)
 
     def predict(distances: pa.Array, labels: pa.Array) -> pa.Array:
@@ -65,7 +65,8 @@ def _predictions_per_setting(settings: Sequence[tuple[int, str]]) -> Column:
                 "distance": np.where(np.isnan(coincident), running_mean(1 / distance), coincident),
             }
         chosen = np.column_stack([means[weights][:, k - 1] for k, weights in settings])
-        return to_lists(pa.array(chosen.ravel(), from_pandas=True), np.full(len(chosen), len(settings)))
+        nan_as_null = pa.array(chosen.ravel(), from_pandas=True)
+        return to_lists(nan_as_null, np.full(len(chosen), len(settings)))
 
     return F.arrow_udf(predict, "array<double>")("neighbors.distance", "neighbors.label")
 
@@ -80,7 +81,8 @@ class KnnModel(RegressionModel):
     def with_neighbors(self, rows: DataFrame, features: Column | str = "features") -> DataFrame:
         """Add the ``neighbors`` on which each row's prediction rests."""
         vectors = feature_weight(features, self.scales)
-        return self.index.search(rows, self.settings["n_neighbors"], self.settings["metric"], vectors)
+        k, metric = self.settings["n_neighbors"], self.settings["metric"]
+        return self.index.search(rows, k, metric, vectors)
 
     def _predict(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
         predicted = neighbor_prediction(self.settings["weights"])
@@ -134,7 +136,7 @@ class KnnRegressor(Regressor):
         index = NeighborIndex.build(examples, most, fold="fold")
 
         def fold_errors(metric: str) -> list[FoldError]:
-            chosen = {n: each._settings() for n, each in enumerate(regressors) if each["metric"] == metric}
+            chosen = {n: r._settings() for n, r in enumerate(regressors) if r["metric"] == metric}
             settings = [(each["n_neighbors"], each["weights"]) for each in chosen.values()]
             found = index.search(examples.drop("key"), max(settings)[0], metric, out_of_fold=True)
             mses = (F.expr(f"avg(pow(label - predicted[{at}], 2))") for at in range(len(chosen)))

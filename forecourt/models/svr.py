@@ -28,6 +28,7 @@ from forecourt.models.base import (
     param,
 )
 from forecourt.operators.cells import on_vectors
+from forecourt.operators.sampling import sample_vectors
 from forecourt.runtime import spread
 from forecourt.sources.store import Artifact
 
@@ -91,7 +92,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch["values"].slice(at, BLOCK_ROWS)
             block = to_matrix(rows, len(rows[0]))
             n_rows, n_values = block.shape
-            yield pa.record_batch({"n": [n_rows], "width": [n_values - 1], "block": [block.tobytes()]})
+            packed = {"n": [n_rows], "width": [n_values - 1], "block": [block.tobytes()]}
+            yield pa.record_batch(packed)
 
 
 def _sum_blocks(blocks: DataFrame, n_parts: int, basis: Basis, of_block: BlockSum) -> np.ndarray:
@@ -199,14 +201,16 @@ class SupportVectorRegressor(Regressor):
         blocks = values.mapInArrow(_pack, "n bigint, width bigint, block binary").persist()
         try:
             placed = blocks.withColumn("part", F.spark_partition_id())
-            n_rows, width, n_parts = placed.selectExpr("sum(n)", "max(width)", "max(part) + 1").first()
+            shape = placed.selectExpr("sum(n)", "max(width)", "max(part) + 1")
+            n_rows, width, n_parts = shape.first()
             if not n_rows:
                 raise ValueError("There are no rows to train on")
             variance = sample = None
             if fit.kernel != "linear" and fit.gamma == "scale":
                 variance = cell_variance(examples)
             if needs_landmarks(fit.kernel, width):
-                sample = self._landmark_candidates(examples, n_rows, width)
+                wanted = SAMPLED_PER_LANDMARK * fit.n_landmarks
+                sample = sample_vectors(examples, n_rows, wanted, fit.seed)
             basis = fit.basis(width, variance, sample)
             solution = fit.solve(partial(_sum_blocks, blocks, n_parts, basis), basis.penalty())
         finally:
@@ -215,15 +219,6 @@ class SupportVectorRegressor(Regressor):
             log.warning("The support-vector fit has not converged after %d steps", fit.max_steps)
         return SupportVectorModel(basis, solution.weights)
 
-    def _landmark_candidates(self, examples: DataFrame, n_rows: int, width: int) -> np.ndarray:
-        wanted = SAMPLED_PER_LANDMARK * self["n_landmarks"]
-        drawn = F.pmod(F.xxhash64(F.lit(self["seed"]), "key", "features"), F.lit(n_rows))
-        lowest = examples.where(drawn < 2 * wanted).orderBy(drawn, "key").limit(wanted)
-        sample = lowest.select("features").toArrow()
-        if not sample.num_rows:
-            sample = examples.select("features").distinct().limit(wanted).toArrow()
-        return to_matrix(sample["features"], width)
-
     def _cross_validate(
         self, examples: DataFrame, candidates: Sequence[Settings]
     ) -> CrossValidation:
@@ -261,4 +256,5 @@ class SupportVectorRegressor(Regressor):
             .applyInArrow(validate, "candidate bigint, fold bigint, n bigint, mse double")
             .withColumn("mse", F.expr("nanvl(mse, NULL)"))
         )
-        return CrossValidation([FoldError(*e) for e in errors.collect()], partial(self._refit, examples))
+        refit = partial(self._refit, examples)
+        return CrossValidation([FoldError(*error) for error in errors.collect()], refit)

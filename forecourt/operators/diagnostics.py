@@ -84,7 +84,9 @@ def _residuals_of(scored: DataFrame, model: str | None) -> DataFrame:
     return residuals(scored.where(F.col("model") == F.lit(model)))
 
 
-def residual_histogram(scored: DataFrame, model: str | None, bins: int = RESIDUAL_BINS) -> DataFrame:
+def residual_histogram(
+    scored: DataFrame, model: str | None, bins: int = RESIDUAL_BINS
+) -> DataFrame:
     counts = histogram(_residuals_of(scored, model), "residual", bins)
     return counts.select("bin", F.lit(model).cast("string").alias("model"), *counts.columns[1:])
 

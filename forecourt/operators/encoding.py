@@ -104,7 +104,8 @@ class LabelCodes:
         seen = rows.select(category(column).alias("_category")).distinct()
         if (few := collect_if_small(seen)) is not None:
             return cls.of(rows.sparkSession, column, few["_category"].to_pylist())
-        table = number_rows(seen, ["_category"]).selectExpr("_category", "int(position - 1) AS _code")
+        ranked = number_rows(seen, ["_category"])
+        table = ranked.selectExpr("_category", "int(position - 1) AS _code")
         return cls(column, Lookup(table, ["_category"], is_small=False), table.count())
 
     @property

@@ -1,4 +1,4 @@
-"""From raw rows to a design matrix: checks, split and all encoders, fitted on training rows only."""
+"""From raw rows to a design matrix: checks, a split, and encoders fitted on training rows only."""
 
 from __future__ import annotations
 
@@ -106,7 +106,8 @@ class FeatureEncoder(Estimator):
         if not overall:
             raise ValueError("No usable training row remains")
         learned = (Scaling(each["mean"], each["deviation"]) for each in overall[0]["scalings"])
-        return FittedEncoder(spec, one_hot, codes, dict(zip(spec.scaled, learned)), overall[0]["n_rows"])
+        scaling = dict(zip(spec.scaled, learned))
+        return FittedEncoder(spec, one_hot, codes, scaling, overall[0]["n_rows"])
 
 
 class FittedEncoder(Model):
@@ -174,10 +175,11 @@ class FittedEncoder(Model):
     def load(cls, spark: SparkSession, folder: str, version: str | None = None) -> FittedEncoder:
         saved = load_artifact(spark, folder, ENCODER_KIND, version)
         state, spec = saved.state, FeatureSpec(**saved.state["spec"])
+        codes = Lookup.of(saved.table("codes"), ["_category"])
         return cls(
             spec,
             OneHot(spec.one_hot, state["one_hot_vocabulary"]),
-            LabelCodes(spec.coded, Lookup.of(saved.table("codes"), ["_category"]), state["n_codes"]),
+            LabelCodes(spec.coded, codes, state["n_codes"]),
             {name: Scaling(**fields) for name, fields in state["scaling"].items()},
             state["n_train"],
         )
@@ -222,7 +224,8 @@ def fit_features(
 
     With ``checkpoint`` the rows are checked and split only once, which pays off for training.
     """
-    usable, unusable = screen_and_split(spread(rows) if checkpoint else rows, spec, test_share, seed)
+    rows = spread(rows) if checkpoint else rows
+    usable, unusable = screen_and_split(rows, spec, test_share, seed)
     if checkpoint:
         usable = materialize(date_parts(usable, spec.date))
     encoder = FeatureEncoder(spec).fit(usable.where(F.col("split") == TRAIN))

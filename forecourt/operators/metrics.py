@@ -30,7 +30,9 @@ def residuals(scored: DataFrame) -> DataFrame:
 
 
 def regression_metrics(
-    scored: DataFrame, by: Sequence[Column | str] = ("model",), also: Mapping[str, str] | None = None
+    scored: DataFrame,
+    by: Sequence[Column | str] = ("model",),
+    also: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """``n`` and the five error measures per group, in one aggregation. ``scored`` may be a stream.
 

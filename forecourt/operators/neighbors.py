@@ -27,6 +27,7 @@ from forecourt.kernels.boxes import (
 )
 from forecourt.operators.cells import meet_in_cells, number_probes, on_vectors
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.sampling import sample_vectors
 from forecourt.runtime import materialize, parallelism
 
 METRICS = ("euclidean", "manhattan")
@@ -59,9 +60,7 @@ def _plan_cells(points: DataFrame) -> Boxes:
         raise ValueError("There are no rows to find neighbours among")
     n_cells = n_points / np.clip(n_points / (2 * parallelism(points.sparkSession)), *CELL_POINTS)
     n_sampled = int(min(max(n_cells, 1) * SAMPLED_PER_CELL, MAX_SAMPLED_VALUES / width))
-    drawn = F.pmod(F.xxhash64("*"), F.lit(n_points)) < n_sampled
-    sample = points.where(drawn).select("features").limit(2 * n_sampled).toArrow()
-    vectors = to_matrix(sample["features"], width) if sample.num_rows else np.zeros((1, width))
+    vectors = sample_vectors(points, n_points, n_sampled)
     return split_space(vectors, max(int(n_sampled / n_cells), SAMPLED_PER_CELL // 4))[0]
 
 
@@ -153,14 +152,16 @@ class NeighborIndex:
         """Search each probe's cell. Given a ``reach``, also list the cells it must visit next."""
         fold, shards, boxes = self.fold, self.shards, self.boxes.around(self.sizes > 0)
         carried = dict(self.points.drop("cell", "features", *([fold] if fold else [])).dtypes)
-        width, n_nodes, kept = boxes.low.shape[1], len(shards), probes.drop("cell", "_radius").schema
+        width, n_nodes = boxes.low.shape[1], len(shards)
+        kept = probes.drop("cell", "_radius").schema
 
         def onward_cells(vectors: np.ndarray, radius: np.ndarray, here: int) -> pa.Array:
             query = cell = np.empty(0, dtype=np.int64)
             if reach is not None:
                 query, leaf = leaves_within(boxes, vectors, radius * reach, metric)
                 shard = spans(np.zeros_like(leaf), shards[leaf])
-                query, cell = query.repeat(shards[leaf]), leaf.repeat(shards[leaf]) + shard * n_nodes
+                query = query.repeat(shards[leaf])
+                cell = leaf.repeat(shards[leaf]) + shard * n_nodes
                 query, cell = query[cell != here], cell[cell != here]
             return to_lists(cell[np.argsort(query)], np.bincount(query, minlength=len(vectors)))
 
@@ -189,7 +190,8 @@ class NeighborIndex:
 
         neighbor = ", ".join(f"{quoted(name)} {kind}" for name, kind in carried.items())
         added = StructType.fromDDL(
-            f"_radius double, neighbors array<struct<rounded double, {neighbor}, distance double>>, "
+            "_radius double, "
+            f"neighbors array<struct<rounded double, {neighbor}, distance double>>, "
             "_onward array<bigint>"
         )
         return meet_in_cells(probes, self.points, search_cell, StructType([*kept, *added]))
@@ -229,4 +231,5 @@ def knn_join(
 ) -> DataFrame:
     """Pair each query with its ``k`` nearest candidates by ``features``; ties go to lower keys."""
     index = NeighborIndex.build(candidates.select(key, "features"), k)
-    return neighbor_pairs(index.search(queries.select(key, "features"), k, metric, reach=reach), key)
+    found = index.search(queries.select(key, "features"), k, metric, reach=reach)
+    return neighbor_pairs(found, key)

@@ -19,24 +19,20 @@ from forecourt.runtime import materialize
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # An approximate quantile is at most 1 / ACCURACY of the rows away from the exact one.
 ACCURACY = 5_000
-_SLICE_COLUMNS = ("_slice", "_place", "_first_place", "_earlier")
 
 
-def _sorted_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: Column
-) -> DataFrame:
-    """Add to each row its group's ``total`` weight and the group's weight in earlier slices."""
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``_slice`` and a ``_place`` that counts up by one within the slice."""
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(rows.orderBy(*by, *order).withColumns(marks))
+    return materialize(rows.orderBy(*order).withColumns(marks))
+
+
+def _with_offsets(slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From a ``_size`` per slice and group, the group's ``total`` and its ``_earlier`` rows."""
     group = Window.partitionBy(*by)
-    offsets = (
-        sliced.groupBy("_slice", *by)
-        .agg(F.sum(weight).alias("_weight"), F.min("_place").alias("_first_place"))
-        .withColumn("_earlier", F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight"))
-        .withColumn("total", F.sum("_weight").over(group))
-        .drop("_weight")
-    )
-    return Lookup.of(offsets, ["_slice", *by]).join(sliced)
+    earlier = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
+    offsets = {"_earlier": earlier, "total": F.sum("_size").over(group)}
+    return slices.withColumns(offsets).drop("_size")
 
 
 def number_rows(
@@ -46,28 +42,41 @@ def number_rows(
 
     The ``by`` columns must not be null.
     """
-    position = F.col("_earlier") + F.col("_place") - F.col("_first_place") + 1
-    sliced = _sorted_slices(rows, by, order, F.lit(1))
-    return sliced.withColumn("position", position).drop(*_SLICE_COLUMNS)
+    sliced, keys = _sorted_slices(rows, [*by, *order]), ["_slice", *by]
+    slices = sliced.groupBy(*keys).agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    return (
+        Lookup.of(_with_offsets(slices, by), keys)
+        .join(sliced)
+        .withColumn("position", F.expr("_earlier + _place - _first + 1"))
+        .drop("_slice", "_place", "_first", "_earlier")
+    )
 
 
 def distribution(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per non-null group and finite ``value``: its count ``n``, the count ``below`` it, ``total``."""
+    """One row per non-null group and finite ``value``: its count ``n`` and the count ``below``.
+
+    Each row also carries its group's ``total`` count and ``mean``.
+    """
     counts = (
         rows.dropna(subset=list(by))
         .where(is_finite(column))
         .groupBy(*by, as_column(column).cast("double").alias("value"))
         .agg(F.count("*").alias("n"))
     )
-    so_far = F.sum("n").over(Window.partitionBy("_slice", *by).orderBy("value"))
-    sliced = _sorted_slices(counts, by, ["value"], F.col("n"))
-    return sliced.withColumn("below", F.col("_earlier") + so_far - F.col("n")).drop(*_SLICE_COLUMNS)
+    sliced, keys = _sorted_slices(counts, [*by, "value"]), ["_slice", *by]
+    slices = sliced.groupBy(*keys).agg(F.expr("sum(n) AS _size"), F.expr("sum(n * value) AS _sum"))
+    mean = F.sum("_sum").over(Window.partitionBy(*by)) / F.col("total")
+    so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy("value"))
+    return (
+        Lookup.of(_with_offsets(slices, by).withColumn("mean", mean), keys)
+        .join(sliced)
+        .withColumn("below", F.col("_earlier") + so_far - F.col("n"))
+        .drop("_slice", "_place", "_sum", "_earlier")
+    )
 
 
-def exact_quantiles(
-    values: DataFrame, by: Sequence[str] = (), shares: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Per group of a ``distribution``, the values interpolated at rank ``share * (total - 1)``."""
+def quantile_aggregates(shares: Mapping[str, float] = QUARTILES) -> list[Column]:
+    """Aggregates over a ``distribution``: the values interpolated at ``share * (total - 1)``."""
 
     def quantile(name: str, share: float) -> Column:
         rank = f"{share!r}D * (total - 1)"
@@ -77,7 +86,14 @@ def exact_quantiles(
         )
         return F.expr(f"{low} + ({high} - {low}) * max({rank} - floor({rank}))").alias(name)
 
-    return values.groupBy(*by).agg(*(quantile(name, share) for name, share in shares.items()))
+    return [quantile(name, share) for name, share in shares.items()]
+
+
+def exact_quantiles(
+    values: DataFrame, by: Sequence[str] = (), shares: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """The named quantiles of each group of a ``distribution``."""
+    return values.groupBy(*by).agg(*quantile_aggregates(shares))
 
 
 def approximate_quantiles(column: Column | str, shares: Sequence[float]) -> Column:

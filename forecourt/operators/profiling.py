@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from forecourt.functions.categories import category
 from forecourt.functions.dates import parse_date
 from forecourt.functions.names import as_column, quoted
-from forecourt.functions.numeric import finite, is_finite, round_half_even
+from forecourt.functions.numeric import bin_number, finite, is_finite, round_half_even
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordering import (
     QUARTILES,
@@ -20,6 +20,7 @@ from forecourt.operators.ordering import (
     distribution,
     exact_quantiles,
     number_rows,
+    quantile_aggregates,
 )
 from forecourt.runtime import local_table, materialize
 
@@ -88,27 +89,24 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_numeric(rows: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """Per ``feature``: count, mean, sample deviation, range and quartiles.
 
-    With ``exact=False`` the quartiles are estimated, and the table is scanned once, not twice.
+    Exact quartiles cost a sort of the distinct values. With ``exact=False`` they are estimated.
     """
     values = (
         rows.select(*(as_column(name).cast("double").alias(name) for name in columns))
         .unpivot([], list(map(quoted, columns)), "feature", "value")
         .where(is_finite("value"))
     )
-    moments = [
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
     if exact:
-        quartiles = exact_quantiles(distribution(values, "value", ["feature"]), ["feature"])
-        described = values.groupBy("feature").agg(*moments).join(quartiles, "feature")
+        values, quartiles = distribution(values, "value", ["feature"]), quantile_aggregates()
+        std = "sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1)) AS std"
+        moments = ["sum(n) AS n", "first(mean) AS mean", std]
     else:
-        described = values.groupBy("feature").agg(*moments, *_estimated_quartiles("value"))
+        quartiles = _estimated_quartiles("value")
+        moments = ["count(*) AS n", "avg(value) AS mean", "stddev_samp(value) AS std"]
+    extremes = ["min(value) AS min_value", "max(value) AS max_value"]
+    described = values.groupBy("feature").agg(*map(F.expr, moments + extremes), *quartiles)
     features = local_table(rows.sparkSession, zip(columns), "feature string")
-    return features.join(described, "feature", "left").fillna({"n": 0}).select("feature", *STATISTICS)
+    return features.join(described, "feature", "left").fillna({"n": 0})[["feature", *STATISTICS]]
 
 
 def _estimated_quartiles(column: str) -> list[Column]:
@@ -130,9 +128,10 @@ def center_stats(rows: DataFrame, column: str) -> DataFrame:
 def group_means(rows: DataFrame, group: str, column: str) -> tuple[DataFrame, float | None]:
     """``n`` and ``mean`` per non-null group, and from the same scan the mean of all rows."""
     value = finite(column)
-    totals = materialize(rows.groupBy(group).agg(F.count(value).alias("n"), F.sum(value).alias("_sum")))
+    sums = F.count(value).alias("n"), F.sum(value).alias("_sum")
+    totals = materialize(rows.groupBy(group).agg(*sums))
     overall = totals.agg(F.try_divide(F.sum("_sum"), F.sum("n"))).first()[0]
-    means = totals.dropna(subset=[group]).select(group, "n", F.try_divide("_sum", "n").alias("mean"))
+    means = totals.dropna(subset=group).select(group, "n", F.try_divide("_sum", "n").alias("mean"))
     return means, overall
 
 
@@ -146,15 +145,6 @@ def monthly_mean(rows: DataFrame, date: str, column: str) -> DataFrame:
     )
 
 
-def _bin_search(edges: Sequence[float], first: int, last: int) -> str:
-    """SQL that bisects the edges. Dividing by the bin width would misplace values on an edge."""
-    if first == last:
-        return str(first)
-    middle = (first + last + 1) // 2
-    lower, upper = _bin_search(edges, first, middle - 1), _bin_search(edges, middle, last)
-    return f"if(value < double('{edges[middle]!r}'), {lower}, {upper})"
-
-
 def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts in equal-width bins over the column's range, empty bins included.
 
@@ -170,7 +160,7 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
         low, high = low - 0.5, high + 0.5
     step = (high - low) / bins
     edges = [number * step + low for number in range(bins)] + [high]
-    binned = values.groupBy(F.expr(_bin_search(edges, 0, bins - 1)).alias("bin"))
+    binned = values.groupBy(bin_number("value", edges[1:-1]).alias("bin"))
     return (
         local_table(spark, zip(range(bins), edges, edges[1:]), layout)
         .join(binned.agg(F.count("*").alias("n")), "bin", "left")
@@ -263,7 +253,7 @@ def correlation(a: str, b: str) -> Column:
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The strict lower triangle of correlations, each over the rows where both values are finite."""
+    """The strict lower triangle of correlations, each over the rows where both are finite."""
     pairs = [(number, b, a) for number, (a, b) in enumerate(combinations(columns, 2))]
     names = "column_a string, column_b string"
     if not pairs:
@@ -281,7 +271,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def category_variance_share(rows: DataFrame, categories: Sequence[str], column: str) -> DataFrame:
-    """The share of the column's variance that lies between the groups of each categorical column."""
+    """The share of the column's variance that lies between the groups of each category column."""
     groups = materialize(
         _stack_categories(rows.where(is_finite(column)), categories, [column])
         .groupBy("column_name", "value")

@@ -41,7 +41,8 @@ def from_document_entries(entries: DataFrame) -> DataFrame:
 def from_runs(runs: DataFrame, *carried: str) -> DataFrame:
     """Finished training runs as entries, ready to merge. ``runs`` may be a stream."""
     moment = _moment(F.unix_micros("trained_at"), "run_id")
-    measured = {name: F.col("metrics")[name] for name in METRICS} | {"train_seconds": "train_seconds"}
+    measured = {name: F.col("metrics")[name] for name in METRICS}
+    measured["train_seconds"] = F.col("train_seconds")
     named = F.filter("best_params", lambda setting: setting["name"].isNotNull())
     added = {
         **{name: finite(round_half_even(measured[name], n)) for name, n in STORED_DECIMALS.items()},

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import DEFAULT_SEED, draw, draw_bound, fold_of
+from forecourt.functions.names import quoted
+from forecourt.kernels.arrays import to_matrix
 from forecourt.runtime import materialize
 
 TRAIN, TEST = "train", "test"
@@ -54,12 +57,14 @@ def exact_train_test_split(
             break
     last = candidates.orderBy("draw", "key").offset(wanted - 1).first()
     last_key = F.lit(last.key).cast(rows.schema[key].dataType)
-    return _with_split(rows, place <= F.struct(F.lit(last.draw).alias("draw"), last_key.alias("key")))
+    last_place = F.struct(F.lit(last.draw).alias("draw"), last_key.alias("key"))
+    return _with_split(rows, place <= last_place)
 
 
 def lowest_draws(rows: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """The first ``n`` rows in sampling order. Their other values order rows that share a key."""
-    return rows.orderBy(draw(key, "sample", seed), key, F.xxhash64(*rows.columns)).limit(n)
+    content = F.xxhash64(*map(quoted, rows.columns))
+    return rows.orderBy(draw(key, "sample", seed), key, content).limit(n)
 
 
 def sample_n(
@@ -86,3 +91,17 @@ def kfold_assign(
 ) -> DataFrame:
     """Add ``fold``, from 0. Folds are about equally large and independent of the split."""
     return rows.withColumn("fold", fold_of(key, n_folds, seed))
+
+
+def sample_vectors(
+    rows: DataFrame, n_rows: int, wanted: int, seed: int = DEFAULT_SEED
+) -> np.ndarray:
+    """About ``wanted``, and at most twice as many, ``features`` of a non-empty table, as a matrix.
+
+    Such a sample only steers how all the rows are partitioned or represented.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *map(quoted, rows.columns)), F.lit(n_rows)) < wanted
+    sample = rows.where(drawn).select("features").limit(2 * wanted).toArrow()
+    if not sample.num_rows:
+        sample = rows.select("features").limit(1).toArrow()
+    return to_matrix(sample["features"], len(sample["features"][0]))

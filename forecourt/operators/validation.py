@@ -41,7 +41,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 def select_required(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Keep the named columns as the given types. A value that does not convert becomes null."""
     require_columns(rows, types)
-    return rows.select(*(as_column(name).try_cast(kind).alias(name) for name, kind in types.items()))
+    return rows.select(*(as_column(name).try_cast(types[name]).alias(name) for name in types))
 
 
 def numeric_names(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:

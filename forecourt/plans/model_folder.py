@@ -26,7 +26,7 @@ OWN_REGISTRY = 0
 
 
 class SavedModel(NamedTuple):
-    """A model and the encoder it was trained with, which a later partial retraining leaves valid."""
+    """A model with the encoder it was trained with, so that retraining another leaves it valid."""
 
     encoder: FittedEncoder
     model: RegressionModel
@@ -36,7 +36,9 @@ class SavedModel(NamedTuple):
         return self.model.transform(self.encoder.transform(rows).drop("encoded")).drop("features")
 
 
-def score_all_models(models: Mapping[str, RegressionModel | SavedModel], rows: DataFrame) -> DataFrame:
+def score_all_models(
+    models: Mapping[str, RegressionModel | SavedModel], rows: DataFrame
+) -> DataFrame:
     """The rows once per ``model``, with their ``label`` as ``actual`` beside ``predicted``."""
 
     def score(name: str) -> DataFrame:

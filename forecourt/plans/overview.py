@@ -28,7 +28,9 @@ def price_trend(reports: DataFrame) -> DataFrame:
     return profiling.monthly_mean(reports, "date", PRICE).withColumnRenamed("mean", "mean_price")
 
 
-def _long_form(table: DataFrame, section: str, item: Column, statistics: Sequence[str]) -> DataFrame:
+def _long_form(
+    table: DataFrame, section: str, item: Column, statistics: Sequence[str]
+) -> DataFrame:
     wide = table.select(
         F.lit(section).alias("section"),
         item.cast("string").alias("item"),

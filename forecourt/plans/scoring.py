@@ -51,7 +51,8 @@ class Baselines:
     @classmethod
     def of(cls, history: DataFrame) -> Baselines:
         means, overall = group_means(history, "region", PRICE)
-        return cls(Lookup.of(means.selectExpr("region", "mean AS region_mean"), ["region"]), overall)
+        by_region = means.selectExpr("region", "mean AS region_mean")
+        return cls(Lookup.of(by_region, ["region"]), overall)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         overall = F.lit(self.global_mean).cast("double")
@@ -73,7 +74,8 @@ class ScenarioScorer:
         def test_metrics() -> Lookup:
             return Lookup.of(folder.load_registry().select("model", "r2", "mape"), ["model"])
 
-        return cls(*concurrently(spark, [folder.load_models, test_metrics, partial(Baselines.of, history)]))
+        loads = [folder.load_models, test_metrics, partial(Baselines.of, history)]
+        return cls(*concurrently(spark, loads))
 
     def answer(self, scenarios: DataFrame) -> DataFrame:
         """Price each scenario with the model it asks for. An invalid one only gets an ``error``."""
@@ -97,7 +99,8 @@ def load_scorer(
     folder = ModelFolder(spark, model_folder)
     if not folder.has_all_artifacts():
         train_models(spark, source, model_folder, tuning=tuning)
-    return ScenarioScorer.load(spark, model_folder, load_prices(spark, source, folder.path("upload")))
+    history = load_prices(spark, source, folder.path("upload"))
+    return ScenarioScorer.load(spark, model_folder, history)
 
 
 def score_scenarios(
@@ -135,5 +138,6 @@ def score_new_reports(
     spec = saved.encoder.spec
     usable, unusable = screen(reports, spec.checks(reports, for_training=False))
     priced = _priced(saved, usable.select(KEY, *spec.time_columns(reports), *INPUT_TYPES))
-    scored = priced.unionByName(unusable.selectExpr(KEY, "problems AS error"), allowMissingColumns=True)
+    refused = unusable.selectExpr(KEY, "problems AS error")
+    scored = priced.unionByName(refused, allowMissingColumns=True)
     return write_table(scored.select(KEY, "error", "predicted", "unseen_country"), output)

@@ -37,6 +37,8 @@ FOREST_SPACE = {
     "bootstrap": (True, False),
 }
 FOREST_DRAWS = 30
+# A search grows thousands of trees. With binned features their cost stops growing with the rows.
+FOREST_SEARCH_BINS = 32
 KNN_TIE_DECIMALS = 12
 
 
@@ -76,7 +78,9 @@ def tune(name: str, design: Design, tuning: Tuning = Tuning.FULL) -> Search:
     rows = design.train.select(design.encoder.spec.key, "features", "label")
     if name == SVM:
         return tune_then_refit(regressor, candidates, rows)
-    return search(regressor, candidates, rows, tie_decimals=KNN_TIE_DECIMALS if name == KNN else None)
+    if name == KNN:
+        return search(regressor, candidates, rows, tie_decimals=KNN_TIE_DECIMALS)
+    return search(regressor.with_settings({"max_bins": FOREST_SEARCH_BINS}), candidates, rows)
 
 
 def fit_model(name: str, design: Design, tuning: Tuning = Tuning.NONE) -> RegressionModel:
@@ -99,4 +103,5 @@ def search_report(found: Search, settings_schema: str, design: Design, measure:
         for at, (settings, score) in enumerate(zip(found.candidates, found.scores))
     ]
     scores = f"cv_mse double, is_best boolean, test_{measure} double"
-    return local_table(design.rows.sparkSession, rows, f"candidate int, {settings_schema}, {scores}")
+    schema = f"candidate int, {settings_schema}, {scores}"
+    return local_table(design.rows.sparkSession, rows, schema)

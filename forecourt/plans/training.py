@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """A trained model; ``seconds`` covers search and refit. Evaluation adds unrounded ``metrics``."""
+    """A trained model. ``seconds`` covers search and refit; evaluation adds the ``metrics``."""
 
     name: str
     model: RegressionModel
@@ -93,7 +93,10 @@ def as_registry_runs(runs: Sequence[Run], registries: DataFrame) -> DataFrame:
         record = run.model.record
         metrics = (F.lit(value).cast("double").alias(name) for name, value in run.metrics.items())
         texts = {name: None if v is None else str(v) for name, v in record.settings.items()}
-        settings = (F.struct(F.lit(n).alias("name"), F.lit(v).alias("value")) for n, v in texts.items())
+        settings = (
+            F.struct(F.lit(name).alias("name"), F.lit(text).alias("value"))
+            for name, text in texts.items()
+        )
         return F.struct(
             F.lit(number).cast("bigint").alias("run_id"),
             F.lit(run.name).alias("model"),
@@ -151,7 +154,8 @@ def train_models(
     fitted = fit_models(design, SELECTIONS[selection], Tuning(tuning))
 
     def record() -> Training:
-        runs, feature_names = evaluate_and_save(fitted, design, folder), design.encoder.feature_names
+        runs = evaluate_and_save(fitted, design, folder)
+        feature_names = design.encoder.feature_names
         entries = materialize(_merged(folder.load_registry(), runs, own_registry(spark)))
         folder.save_registry(entries, feature_names)
         documents = None
@@ -161,4 +165,6 @@ def train_models(
             documents = write_table(documents, folder.path("registries"))
         return Training(_summary(runs, design.encoder.n_train, entries), documents)
 
-    return concurrently(spark, [record, partial(write_overview, reports, folder.path("overview"))])[0]
+    overview = partial(write_overview, reports, folder.path("overview"))
+    training, _ = concurrently(spark, [record, overview])
+    return training

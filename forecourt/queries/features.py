@@ -81,11 +81,13 @@ VALID_SCENARIOS = f"""valid_scenarios AS MATERIALIZED (
 NAMED_FEATURES = """region_flags, x_income AS income_level, x_subsidy AS subsidy_level,
     x_country AS country, x_crude AS brent_crude_usd, x_tax AS tax_percentage,
     x_year AS year, x_month AS month"""
-VECTOR = "region_flags::DOUBLE[] || [x_income, x_subsidy, x_country, x_crude, x_tax, x_year, x_month]"
+VECTOR = """region_flags::DOUBLE[]
+    || [x_income, x_subsidy, x_country, x_crude, x_tax, x_year, x_month]"""
 WEIGHTED_VECTOR = VECTOR.replace("x_country", "10 * x_country")
 FEATURE_NAMES = """list_concat(
     (SELECT list('region_' || name ORDER BY place) FROM regions WHERE place > 0),
-    ['income_level', 'subsidy_level', 'country', 'brent_crude_usd', 'tax_percentage', 'year', 'month']
+    ['income_level', 'subsidy_level', 'country'],
+    ['brent_crude_usd', 'tax_percentage', 'year', 'month']
 )"""
 
 DATE_PARTS_SQL = f"""
@@ -113,7 +115,7 @@ SELECT row_id, [(name = own)::INT FOR name IN kept] AS region_flags,
     if(list_contains(kept, own), 'region_' || own, NULL) AS hot_feature
 FROM (
     SELECT row_id, coalesce(region, 'nan') AS own,
-        (SELECT coalesce(list_sort(list(DISTINCT coalesce(region, 'nan')))[2:], []) FROM observations)
+        (SELECT list_sort(list(DISTINCT coalesce(region, 'nan')))[2:] FROM observations)
             AS kept
     FROM new_observations
 )"""
@@ -171,7 +173,8 @@ FROM (SELECT *, {CALENDAR} FROM new_observations)"""
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reports' crude price, tax, year and month, standardised by the history."""
     outputs = dict(zip(PRICE_FEATURES.scaled, ["crude_z", "tax_z", "year_z", "month_z"]))
-    learned = encoding.fit_scaling(encoding.date_parts(observations(spark, data_dir)), list(outputs))
+    history = encoding.date_parts(observations(spark, data_dir))
+    learned = encoding.fit_scaling(history, list(outputs))
     scores = (learned[name].apply(name).alias(output) for name, output in outputs.items())
     return encoding.date_parts(table(spark, data_dir, "new_observations")).select(KEY, *scores)
 
@@ -225,7 +228,8 @@ def feature_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         design.train.select(F.inline(cells).alias("feature", "plain", "weighted"))
         .groupBy("feature")
-        .agg(F.stddev_pop("plain").alias("spread"), F.stddev_pop("weighted").alias("weighted_spread"))
+        .agg(F.stddev_pop("plain"), F.stddev_pop("weighted"))
+        .toDF("feature", "spread", "weighted_spread")
     )
 
 
@@ -235,7 +239,8 @@ SELECT row_id, {NAMED_FEATURES} FROM new_reports"""
 
 def apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, unpriced reports encoded with the frozen training state."""
-    reports, encoder = table(spark, data_dir, "new_observations"), price_design(spark, data_dir).encoder
+    reports = table(spark, data_dir, "new_observations")
+    encoder = price_design(spark, data_dir).encoder
     encoded = encode_new_reports(reports, encoder, scratch_folder(spark, "quarantine"))
     return encoded.select(KEY, "encoded.*")
 
@@ -262,13 +267,16 @@ def train_test_split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NESTED_SAMPLES_SQL = f"""{WITH_DESIGN}
 SELECT row_id, place <= 1500 AS in_tuning, label
-FROM (SELECT *, row_number() OVER (ORDER BY md5('42:sample:' || row_id), row_id) AS place FROM train)
+FROM (
+    SELECT *, row_number() OVER (ORDER BY md5('42:sample:' || row_id), row_id) AS place FROM train
+)
 WHERE place <= 10000"""
 
 
 def sample_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support-vector search's fitting sample, with the tuning sample inside it marked."""
-    fitting = sampling.sample_n(_training_reports(spark, data_dir).select(KEY, "label"), KEY, FIT_SIZE)
+    train = _training_reports(spark, data_dir).select(KEY, "label")
+    fitting = sampling.sample_n(train, KEY, FIT_SIZE)
     tuning = sampling.lowest_draws(fitting.select(KEY), KEY, TUNE_SIZE)
     marked = fitting.join(tuning.withColumn("in_tuning", F.lit(True)), KEY, "left")
     return marked.fillna({"in_tuning": False}).select(KEY, "in_tuning", "label")
@@ -303,7 +311,8 @@ def holdout_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows, saved and then loaded from the saved copy alone."""
     folder = ModelFolder(spark, scratch_folder(spark, "holdout"))
     folder.save_holdout(price_design(spark, data_dir))
-    return folder.load_holdout().select(KEY, "date", *INPUT_TYPES, "features", "feature_names", "label")
+    columns = KEY, "date", *INPUT_TYPES, "features", "feature_names", "label"
+    return folder.load_holdout().select(*columns)
 
 
 ENCODED_SCENARIOS_SQL = f"""{WITH_DESIGN}, {VALID_SCENARIOS}
@@ -315,4 +324,5 @@ def encoder_store(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ModelFolder(spark, scratch_folder(spark, "encoder"))
     folder.save_encoder(price_design(spark, data_dir).encoder)
     valid = validate_scenarios(table(spark, data_dir, "scenarios")).where("valid")
-    return folder.load_encoder().transform(valid).select("scenario_id", "features", "unseen_country")
+    encoded = folder.load_encoder().transform(valid)
+    return encoded.select("scenario_id", "features", "unseen_country")

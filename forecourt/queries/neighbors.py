@@ -54,7 +54,8 @@ NEAREST = """(
 TEST_POINTS = "FROM points WHERE split = 'test'"
 TEST_NEIGHBORS = NEAREST.format(distance=MANHATTAN, k=4, queries=TEST_POINTS, only="")
 WEIGHTED_MEAN = """coalesce(
-    avg(neighbor_label) FILTER (distance = 0), sum(neighbor_label / distance) / sum(1 / distance))"""
+    avg(neighbor_label) FILTER (distance = 0), sum(neighbor_label / distance) / sum(1 / distance)
+)"""
 WITH_POINTS = f"{WITH_DESIGN}, points AS (SELECT {AMPLIFIED.format(10)} FROM design)"
 TEST_PREDICTIONS = f"""(
     SELECT row_id, region, label AS actual, {WEIGHTED_MEAN} AS predicted,
@@ -145,8 +146,10 @@ GRID_SCORES_SQL = f"""{WITH_POINTS}, settings AS (
     FROM range(32) AS numbers(number)
 ), validated AS (
     WITH found AS (
-        SELECT 'euclidean' AS metric, * FROM {NEAREST.format(distance=EUCLIDEAN, k=20, **OUT_OF_FOLD)}
-        UNION ALL SELECT 'manhattan', * FROM {NEAREST.format(distance=MANHATTAN, k=20, **OUT_OF_FOLD)}
+        SELECT 'euclidean' AS metric, *
+        FROM {NEAREST.format(distance=EUCLIDEAN, k=20, **OUT_OF_FOLD)}
+        UNION ALL SELECT 'manhattan', *
+        FROM {NEAREST.format(distance=MANHATTAN, k=20, **OUT_OF_FOLD)}
     )
     SELECT candidate, avg(mse) AS cv_mse
     FROM (SELECT candidate, avg(error ^ 2) AS mse FROM ({SETTING_ERRORS}) GROUP BY candidate, fold)
@@ -177,7 +180,8 @@ WITH known AS (FROM design WHERE split = 'train')
 SELECT design.* REPLACE ({", ".join(f"{STANDARDISED.format(a, 'known')} AS {a}" for a in AXES)}),
     x_country AS code, if(flag = 0, 0, 1 / sqrt(share * (1 - share))) AS flag_size
 FROM design
-JOIN (SELECT flag, count(*) / sum(count(*)) OVER () AS share FROM known GROUP BY flag) USING (flag)"""
+JOIN (SELECT flag, count(*) / sum(count(*)) OVER () AS share FROM known GROUP BY flag)
+    USING (flag)"""
 TARGET_ENCODED_POINTS = """
 SELECT design.* REPLACE (coalesce(mean, (SELECT avg(label) FROM train)) AS x_country),
     x_country AS code, sign(flag) AS flag_size

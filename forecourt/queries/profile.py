@@ -37,7 +37,8 @@ def dataset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 COLUMN_PROFILE_SQL = """
 WITH present AS (
     UNPIVOT (
-        SELECT count(if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan', NULL, COLUMNS(*)))
+        SELECT count(COLUMNS(*))
+            FILTER (typeof(COLUMNS(*)) != 'DOUBLE' OR COLUMNS(*)::TEXT NOT LIKE '%nan')
         FROM observations
     ) ON COLUMNS(*) INTO NAME column_name VALUE n_present
 )
@@ -237,7 +238,8 @@ def category_variance_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LONG_FORM = """
-SELECT '{0}' AS section, * FROM (SELECT ({1})::TEXT AS item, COLUMNS(* EXCLUDE ({2}))::DOUBLE FROM ({3}))
+SELECT '{0}' AS section, *
+FROM (SELECT ({1})::TEXT AS item, COLUMNS(* EXCLUDE ({2}))::DOUBLE FROM ({3}))
 UNPIVOT INCLUDE NULLS (value FOR statistic IN (COLUMNS(* EXCLUDE item)))"""
 OVERVIEW_SQL = " UNION ALL ".join([
     LONG_FORM.format("snapshot", "'all'", "n_columns, first_date, last_date", SNAPSHOT_SQL),

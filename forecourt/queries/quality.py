@@ -27,7 +27,7 @@ INPUT_PROBLEMS = f"""
 CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 WITH_CSV_HEADERS = f"""
 WITH records AS (
-    SELECT *, CASE WHEN line != '' AND regexp_full_match(line, '{CSV_FIELD}(?:,{CSV_FIELD})*') THEN [
+    SELECT *, CASE WHEN line != '' AND regexp_full_match(line, '{CSV_FIELD}(,{CSV_FIELD})*') THEN [
         if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
         FOR field IN regexp_extract_all(line || ',', '({CSV_FIELD}),', 1)
     ] END AS fields

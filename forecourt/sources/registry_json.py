@@ -1,4 +1,4 @@
-"""Model comparison documents: one JSON text per registry, in a table of ``registry_id, content``."""
+"""Model comparison documents: a table of ``registry_id`` and one JSON text, ``content``."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ def to_documents(entries: DataFrame, feature_names: Column) -> DataFrame:
     metrics = F.struct(*(F.col(name).alias(key) for name, key in METRIC_KEYS.items()))
     settings = F.map_from_entries("best_params")
     entry = F.struct(metrics.alias("metrics"), settings.alias("best_params"), *ENTRY_FIELDS[2:])
-    best = F.struct(F.col("model").alias("name"), F.lit("RMSE").alias("by"), F.col("rmse").alias("RMSE"))
+    best = F.expr("named_struct('name', model, 'by', 'RMSE', 'RMSE', rmse)")
     registries = entries.groupBy("registry_id").agg(
         F.collect_list(F.struct("model_order", "model", entry.alias("entry"))).alias("listed"),
         F.max(F.when(F.col("is_best"), best)).alias("best_model"),

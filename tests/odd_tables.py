@@ -91,7 +91,8 @@ def _document(rng: random.Random) -> str | None:
 
     names = rng.sample([*MODELS, 'Forêt "2"', "", "knn"], rng.randrange(5))
     text = json.dumps({"models": {name: _mostly(rng, entry(), [None, 7]) for name in names}})
-    broken = [None, "", text[:-1], f"[{text}]", f"{text} x", '{"models": []}', '{"Models": {"A": {}}}']
+    broken = [None, "", text[:-1], f"[{text}]", f"{text} x"]
+    broken += ['{"models": []}', '{"Models": {"A": {}}}']
     return rng.choice(broken) if rng.random() < 0.3 else text
 
 

@@ -27,11 +27,12 @@ SPEC = FeatureSpec(
 def flats(frame):
     towns, kinds = [" Öl, upper", "b", None, "A"], ["loft", "villa", None]
     rows = [
-        (n, f"202{n % 3}-0{1 + n % 4}-01", kinds[n % 3], "ABC"[n % 3], towns[n % 4], 20 + n, 5.0 * n)
+        (n, f"202{n % 3}-0{1 + n % 4}-01", kinds[n % 3], "ABC"[n % 3], towns[n % 4], 20 + n, 5 * n)
         for n in range(60)
     ]
-    rows += [(60, "junk", "loft", "a", "A", None, nan), (None, "2020-01-01", "loft", "A", "A", 1, 1)]
-    columns = "id bigint, listed string, kind string, grade string, town string, area int, rent double"
+    rows.append((60, "junk", "loft", "a", "A", None, nan))
+    rows.append((None, "2020-01-01", "loft", "A", "A", 1, 1))
+    columns = "id int, listed string, kind string, grade string, town string, area int, rent double"
     return frame(rows, columns)
 
 
@@ -103,7 +104,8 @@ def test_features_follow_the_spec_of_any_table(flats):
     names = ["kind_nan", "kind_villa", "grade", "town", "area", "year", "month"]
     assert design.encoder.feature_names == encoding.feature_names(design.rows) == names
     assert design.rows.where("id = 1").first().features[:4] == [0, 1, 1, 2]
-    assert tuples(design.unusable, "id", "problems") == [(None, "id"), (60, "listed,grade,area,rent")]
+    unusable = tuples(design.unusable, "id", "problems")
+    assert unusable == [(None, "id"), (60, "listed,grade,area,rent")]
     assert design.train.count() + design.test.count() == 60
 
 
@@ -111,7 +113,9 @@ def test_test_rows_never_affect_the_fitted_state(flats):
     design = fit_features(flats, SPEC)
     held_out = F.col("id").isin([row.id for row in design.test.collect()])
     changes = {"area": 9999, "town": "!", "kind": "!"}
-    changed = flats.withColumns({n: F.when(held_out, v).otherwise(F.col(n)) for n, v in changes.items()})
+    changed = flats.withColumns(
+        {name: F.when(held_out, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
     assert tuples(fit_features(changed, SPEC).train, "features") == tuples(design.train, "features")
 
 

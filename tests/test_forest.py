@@ -5,7 +5,7 @@ import pytest
 from pytest import approx
 
 from forecourt.kernels.subtrees import Rules, grow
-from forecourt.models import ForestRegressor
+from forecourt.models import ForestModel, ForestRegressor
 from forecourt.models.forest import plan_groves
 from tests.comparing import tuples
 from tests.examples import curved, examples, predictions, r2
@@ -45,7 +45,8 @@ def test_a_subtree_equals_the_plain_tree(limits):
     vectors, labels = coarse(150)
     rules, ones = Rules(*limits, n_drawn=4, bootstrap=False), np.ones(150, dtype=int)
     (trees,) = grow(vectors, labels, ones, 2, 0, [rules], np.random.default_rng(0))
-    assert trees.total(vectors, 2, rules) / 2 == approx(plain_tree(vectors, labels, vectors, *limits))
+    expected = plain_tree(vectors, labels, vectors, *limits)
+    assert trees.total(vectors, 2, rules) / 2 == approx(expected)
 
 
 def test_drawing_goes_on_past_constant_features():
@@ -124,9 +125,21 @@ def test_shared_trees_score_each_candidate_as_its_own_would(spark):
 def test_smaller_forests_are_prefixes_of_larger_ones(spark):
     rules = Rules(10, 2, 1, 3, True)
     groves = plan_groves([(120, rules), (60, rules._replace(max_depth=5))], [0], grove_trees=50)
-    assert [[member.n_trees for member in grove.members] for grove in groves] == [[50, 50], [50, 10], [20]]
+    taken = [[member.n_trees for member in grove.members] for grove in groves]
+    assert taken == [[50, 50], [50, 10], [20]]
     regressor = ForestRegressor(bootstrap=True, trees_per_top=8)
     sizes = [{"n_estimators": 1}, {"n_estimators": 20}]
     errors, _ = regressor.cross_validate(examples(spark, *curved(600)), sizes)
     one_tree, twenty = (np.mean([e.mse for e in errors if e.candidate == n]) for n in (0, 1))
     assert twenty < 0.7 * one_tree < 0.3
+
+
+def test_binning_bounds_the_points_but_spares_discrete_features(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    vectors = np.column_stack([rng.uniform(size=6000), rng.integers(0, 40, 6000)])
+    labels = vectors[:, 0] + vectors[:, 1] % 2
+    rows = examples(spark, vectors, labels)
+    ForestRegressor(max_bins=8).fit(rows).save(str(tmp_path))
+    model = ForestModel.load(spark, str(tmp_path))
+    assert (model.tops.n_points[0], model.tops.n_rows[0]) == (8 * 40, 6000)
+    assert r2(labels, predictions(model, rows)) > 0.99

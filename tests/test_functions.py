@@ -18,7 +18,8 @@ from forecourt.functions.numeric import at_least_zero, finite, round_half_even
 @pytest.fixture
 def evaluate(frame):
     def apply(function, values, kind):
-        return [value for (value,) in frame(zip(values), f"x {kind}").select(function("x")).collect()]
+        results = frame(zip(values), f"x {kind}").select(function("x"))
+        return [value for (value,) in results.collect()]
 
     return apply
 
@@ -55,7 +56,8 @@ def test_missing_numbers_stay_missing(evaluate):
 
 
 def test_categories_match_exactly(evaluate):
-    ranks = evaluate(lambda x: level_rank(x, ["Low", "High"]), ["High", "Low", "low", None], "string")
+    values = ["High", "Low", "low", None]
+    ranks = evaluate(lambda x: level_rank(x, ["Low", "High"]), values, "string")
     assert ranks == [1, 0, None, None]
     assert evaluate(category, [None, "", " a"], "string") == ["nan", "", " a"]
 

@@ -73,7 +73,7 @@ def test_training_refuses_unusable_requests(spark, history, data_dir, tmp_path):
         train_models(spark, f"{data_dir}/new_observations.parquet", str(tmp_path))
 
 
-def test_retraining_one_model_on_other_data_leaves_the_rest_valid(spark, history, own_copy, tmp_path):
+def test_retraining_one_model_leaves_the_others_valid(spark, history, own_copy, tmp_path):
     folder, before = ModelFolder(spark, str(own_copy)), comparison(own_copy)
     rows = folder.load_holdout().drop("features")
 
@@ -162,7 +162,7 @@ def test_scenarios_are_answered_by_the_model_they_ask_for(spark, history, data_d
         assert answer.accuracy_mape == approx(100 - metrics["MAPE"], abs=0.0051)
 
 
-def test_a_study_counts_repeated_lines_and_merges_nothing(spark, history, trained, own_copy, tmp_path):
+def test_a_study_counts_repeats_and_merges_nothing(spark, history, trained, own_copy, tmp_path):
     reports = spark.read.parquet(history).drop("note").coalesce(1)
     for _ in range(2):
         reports.write.csv(f"{tmp_path}/csv", "append", **VERBATIM_CSV)
@@ -175,13 +175,15 @@ def test_a_study_counts_repeated_lines_and_merges_nothing(spark, history, traine
     assert [row for row in rows if row.is_fastest] == [min(rows, key=lambda row: row.train_seconds)]
     assert list(comparison(own_copy)["models"]) == list(MODEL_NAMES)
     sizes = {"best_per_metric": 5, "split_summary": 2, "column_profile": 11, "correlations": 10}
-    assert {name: read_table(spark, f"{own_copy}/reports/{name}").count() for name in sizes} == sizes
+    for name, size in sizes.items():
+        assert read_table(spark, f"{own_copy}/reports/{name}").count() == size
 
 
 def test_the_command_line_runs_jobs(spark, history, data_dir, trained, tmp_path, capsys):
     new_reports, runs = f"{data_dir}/new_observations.parquet", f"{data_dir}/training_runs.parquet"
     assert cli.main(["validate", history, f"{tmp_path}/a"]) == 0
-    assert cli.main(["score-reports", new_reports, trained[0], f"{tmp_path}/b", "--using", SVM]) == 0
+    scoring = ["score-reports", new_reports, trained[0], f"{tmp_path}/b", "--using", SVM]
+    assert cli.main(scoring) == 0
     assert cli.main(["write-registries", runs, f"{tmp_path}/c"]) == 0
     assert cli.main(["merge-runs", runs, f"{tmp_path}/c", f"{tmp_path}/d"]) == 0
     assert "unseen_country" in capsys.readouterr().out

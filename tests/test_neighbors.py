@@ -55,7 +55,8 @@ def tiny_cells(monkeypatch):
 def test_the_search_inside_a_cell_is_exact(n, k, metric, seed):
     points, vectors = awkward_points(n, seed), awkward_points(20, seed + 1)
     found = nearest(points, vectors, np.full(20, np.inf), k, metric)
-    assert list(zip(*found)) == [(q, n, d) for q, _, n, d in brute_force(points, vectors, k, metric)]
+    expected = brute_force(points, vectors, k, metric)
+    assert list(zip(*found)) == [(query, point, d) for query, _, point, d in expected]
 
 
 @pytest.mark.parametrize("metric", METRICS)
@@ -77,7 +78,8 @@ def test_neighbours_can_be_kept_out_of_the_own_fold(spark, tiny_cells):
 
 def test_too_few_candidates_or_queries(spark):
     two, none = examples(spark, [[0], [3]]), examples(spark, [])
-    assert tuples(knn_join(two.limit(1), two, "row_id", 4, "manhattan")) == [(0, 1, 0, 0), (0, 2, 1, 3)]
+    pairs = knn_join(two.where("row_id = 0"), two, "row_id", 4, "manhattan")
+    assert tuples(pairs) == [(0, 1, 0, 0), (0, 2, 1, 3)]
     assert tuples(knn_join(none, two, "row_id", 4, "manhattan")) == []
     with pytest.raises(ValueError, match="no rows"):
         knn_join(two, none, "row_id", 4, "manhattan")
@@ -112,7 +114,8 @@ def test_shared_cross_validation_equals_separate_fits(spark):
     rows, regressor = examples(spark, *curved(90)).where("fold < 2"), KnnRegressor()
     candidates = [{"n_neighbors": 40, "weights": "uniform"}, {"metric": "euclidean"}]
     shared, _ = regressor.cross_validate(rows, candidates)
-    separate, _ = Regressor._cross_validate(regressor, regressor._examples(rows, "fold"), candidates)
+    prepared = regressor._examples(rows, "fold")
+    separate, _ = Regressor._cross_validate(regressor, prepared, candidates)
     assert np.array(sorted(shared)) == approx(np.array(sorted(separate)))
 
 

@@ -18,7 +18,8 @@ def by_draw(keys, purpose: str) -> list[int]:
 
 
 def test_a_small_lookup_is_broadcast(spark, frame):
-    joined = Lookup.of(frame([(1, "a")], "id bigint, name string"), ["id"]).join(spark.range(3), "left")
+    names = Lookup.of(frame([(1, "a")], "id bigint, name string"), ["id"])
+    joined = names.join(spark.range(3), "left")
     assert "BroadcastHashJoin" in physical_plan(joined)
     assert tuples(joined) == [(0, None), (1, "a"), (2, None)]
 
@@ -35,7 +36,8 @@ def test_a_large_lookup_spreads_a_hot_key(spark, frame, no_broadcasts, many_part
 def test_positions_run_across_partitions(spark, many_partitions, lookups, request):
     request.getfixturevalue(lookups)
     rows = spark.range(600).selectExpr("id", "if(id % 10 = 0, 'rare', 'hot') AS g", "id % 3 AS tie")
-    numbered = tuples(number_rows(rows, ["tie", "id"], ["g"]), "g", "tie", "id", "position", "total")
+    numbered = number_rows(rows, ["tie", "id"], ["g"])
+    numbered = tuples(numbered, "g", "tie", "id", "position", "total")
     expected = [(at, size) for size in (540, 60) for at in range(1, size + 1)]
     assert [row[3:] for row in numbered] == expected
 
@@ -46,7 +48,8 @@ def test_quantiles_match_numpy_with_a_hot_value(frame, many_partitions):
     rows = [(group, x) for group, values in groups.items() for x in values]
     rows += [("one", math.nan), ("two", None), ("two", math.inf), (None, 1.0), ("none", None)]
     shares = {"least": 0.0, "low": 0.1, "median": 0.5, "high": 0.93, "most": 1.0}
-    found = exact_quantiles(distribution(frame(rows, "g string, x double"), "x", ["g"]), ["g"], shares)
+    counted = distribution(frame(rows, "g string, x double"), "x", ["g"])
+    found = exact_quantiles(counted, ["g"], shares)
     assert {group: values for group, *values in found.collect()} == {
         group: pytest.approx(np.quantile(values, list(shares.values())))
         for group, values in groups.items()

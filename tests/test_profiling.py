@@ -44,13 +44,15 @@ def test_estimated_quartiles_are_within_their_rank_error(frame):
 
 def test_whiskers_end_at_values_but_never_inside_the_box(frame):
     groups = {"a": [1, 2, 3, 4, 100], "on fence": [-1, 2, 3, 4, 7], "thin": [-50, 0, 0, 0]}
-    rows = frame([(g, x) for g, xs in groups.items() for x in [*xs, nan, inf]] + [(None, 9)], GROUPED)
+    values = [(group, x) for group, xs in groups.items() for x in [*xs, nan, inf]]
+    rows = frame([*values, (None, 9)], GROUPED)
     assert tuples(profiling.box_stats(rows, "g", "x")) == [
         ("a", 2, 5, 2, 3, 4, 1, 4, 1),
         ("on fence", 3, 5, 2, 3, 4, -1, 7, 0),
         ("thin", 1, 4, -12.5, 0, 0, -12.5, 0, 1),
     ]
-    assert tuples(profiling.box_outliers(rows, "g", "x")) == [("a", 100, "high"), ("thin", -50, "low")]
+    outliers = profiling.box_outliers(rows, "g", "x")
+    assert tuples(outliers) == [("a", 100, "high"), ("thin", -50, "low")]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +60,8 @@ def test_whiskers_end_at_values_but_never_inside_the_box(frame):
     [([0, 1, 2, 3, 4], 4), ([1, 1], 40), ([k / 1000 for k in range(736, 4297)], 40), ([-3, 8], 1)],
 )
 def test_histogram_matches_numpy(frame, values, bins):
-    found = tuples(profiling.histogram(frame(zip([*values, nan, inf, None]), "x double"), "x", bins))
+    rows = frame(zip([*values, nan, inf, None]), "x double")
+    found = tuples(profiling.histogram(rows, "x", bins))
     counts, edges = np.histogram(values, bins)
     assert found == list(zip(range(bins), edges, edges[1:], counts))
 
@@ -68,7 +71,8 @@ def test_histogram_of_nothing_has_no_rows(frame):
 
 
 def test_months_without_reports_are_left_out(frame):
-    rows = [("2020-01-06", 1), ("2020-01-27", 3), ("2020-03-02", 5), ("junk", 9), ("2020-02-03", nan)]
+    rows = [("2020-01-06", 1), ("2020-01-27", 3), ("2020-03-02", 5)]
+    rows += [("junk", 9), ("2020-02-03", nan)]
     assert tuples(profiling.monthly_mean(frame(rows, GROUPED), "g", "x")) == [
         (date(2020, 1, 31), 2, 2),
         (date(2020, 3, 31), 1, 5),
@@ -76,7 +80,8 @@ def test_months_without_reports_are_left_out(frame):
 
 
 def test_correlations_use_pairwise_complete_rows(frame):
-    rows = [(1, 2, 0.1, None), (2, 1, 0.1, 5), (4, 7, 0.1, nan), (nan, 9, nan, None), (8, inf, 0.1, None)]
+    rows = [(1, 2, 0.1, None), (2, 1, 0.1, 5), (4, 7, 0.1, nan)]
+    rows += [(nan, 9, nan, None), (8, inf, 0.1, None)]
     table = frame(rows, "a double, b double, flat double, lone double")
     assert tuples(profiling.correlation_matrix(table, table.columns)) == [
         ("b", "a", 3, approx(np.corrcoef([1, 2, 4], [2, 1, 7])[0, 1])),

@@ -56,8 +56,13 @@ def test_damaged_documents_are_read_exactly_when_python_reads_them(documents):
         except (ValueError, KeyError, TypeError, AttributeError):
             return []
 
-    expected = [(n, *entry) for n, text in enumerate(texts) for entry in enumerate(model_names(text), 1)]
-    assert tuples(read_entries(documents(*texts)), "registry_id", "model_order", "model") == expected
+    expected = [
+        (number, order, name)
+        for number, text in enumerate(texts)
+        for order, name in enumerate(model_names(text), start=1)
+    ]
+    entries = read_entries(documents(*texts))
+    assert tuples(entries, "registry_id", "model_order", "model") == expected
 
 
 def test_a_repeated_name_keeps_its_first_place_and_last_value(documents):
@@ -73,9 +78,17 @@ def test_a_repeated_name_keeps_its_first_place_and_last_value(documents):
 
 def test_settings_read_as_they_were_written(documents):
     settings = '"a": 0, "a": 100, "b": 0.10, "c": 1e-05, "d": false, "e": "true", "f": "", "g": [1]'
-    entries = read_entries(documents('{"models": {"M": {"best_params": {%s, "h": null}}}}' % settings))
+    text = '{"models": {"M": {"best_params": {' + settings + ', "h": null}}}}'
+    entries = read_entries(documents(text))
     assert dict(tuples(registry.best_params(entries), "param", "value")) == {
-        "a": "100", "b": "0.10", "c": "1e-05", "d": "False", "e": "true", "f": "", "g": None, "h": None,
+        "a": "100",
+        "b": "0.10",
+        "c": "1e-05",
+        "d": "False",
+        "e": "true",
+        "f": "",
+        "g": None,
+        "h": None,
     }
 
 
@@ -100,7 +113,8 @@ def test_runs_may_be_merged_in_any_order_and_again(frame, documents, tmp_path):
     late = [run(1, "New", 0.9, day=1), run(2, "A", 0.1, day=2)]
     early = [run(3, "A", 0.3, day=2), run(4, "Other", None, day=2), run(5, "New", 0.3, day=3)]
     for runs in (early, late, late + early):
-        merged = upsert_runs(frame(runs, RUN_SCHEMA), documents(document(A=0.5, B=0.4)), str(tmp_path))
+        start = documents(document(A=0.5, B=0.4))
+        merged = upsert_runs(frame(runs, RUN_SCHEMA), start, str(tmp_path))
         if runs is not early:
             assert tuples(merged, "model_order", "model", "run_id", "rmse", "is_best") == [
                 (1, "A", 3, 0.3, True),

@@ -46,7 +46,8 @@ def test_the_objective_is_near_its_proven_minimum(spark, kernel, c, epsilon, sla
     dots, gaps = vectors @ vectors.T, ((vectors[:, None] - vectors) ** 2).sum(axis=2)
     gram = {"linear": dots, "poly": (dots / 4) ** 3, "rbf": np.exp(-gaps / 4)}[kernel]
     rows = examples(spark, vectors, labels)
-    objective = SupportVectorRegressor(kernel=kernel, C=c, epsilon=epsilon).fit(rows).objective(rows)
+    model = SupportVectorRegressor(kernel=kernel, C=c, epsilon=epsilon).fit(rows)
+    objective = model.objective(rows)
     assert 1 <= objective / dual_bound(gram, labels, c, epsilon) <= 1 + slack
 
 
@@ -57,7 +58,9 @@ def test_the_linear_solver_copes_with_odd_labels(seed):
     noise = [0, 1e-3, 1, 30][seed % 4] * rng.standard_cauchy(len(vectors))
     labels, basis = vectors @ [1, -2, 0] + noise + 1e3 * (seed % 2), tube.Basis("linear", 0, 3)
     values, penalty = basis.expand(vectors), basis.penalty()
-    weights, converged = tube.minimise(lambda sums: sums(values, labels), penalty, 3, 0.01, 1e-3, 100)
+    weights, converged = tube.minimise(
+        lambda sums: sums(values, labels), penalty, c=3, epsilon=0.01, tolerance=1e-3, max_steps=100
+    )
     loss = np.maximum(np.abs(labels - values @ weights) - 0.01, 0).sum()
     bound = dual_bound(vectors @ vectors.T, labels, 3, 0.01)
     assert converged and weights @ penalty @ weights / 2 + 3 * loss <= 1.005 * bound
@@ -77,7 +80,8 @@ def test_landmarks_are_not_wasted_on_copies():
 
 def test_few_landmarks_and_merged_sums_learn_a_curve(spark, monkeypatch):
     monkeypatch.setattr(svr, "SUMS_PER_MERGE", 3)
-    model = SupportVectorRegressor(n_landmarks=80).fit(examples(spark, *curved(3000)).repartition(10))
+    train = examples(spark, *curved(3000)).repartition(10)
+    model = SupportVectorRegressor(n_landmarks=80).fit(train)
     vectors, labels = curved(300, seed=1)
     predicted = predictions(model, examples(spark, [*vectors, *vectors[:7]]))
     assert len(model.basis.landmarks) == 80
@@ -95,7 +99,8 @@ def test_a_constant_label_or_a_single_row_is_predicted(spark):
 
 def test_kernel_widths(spark):
     variance = svr.cell_variance(examples(spark, [[0, 2], [4, 6]]))
-    assert [svr.gamma_value(mode, 2, variance) for mode in ("auto", "scale", 3)] == approx([0.5, 0.1, 3])
+    gammas = [svr.gamma_value(mode, 2, variance) for mode in ("auto", "scale", 3)]
+    assert gammas == approx([0.5, 0.1, 3])
     assert svr.gamma_value("scale", 2, 0.0) == 1
 
 

@@ -6,13 +6,15 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """View an Arrow column of equally long lists as a matrix with one row per list."""
+def to_matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """View an Arrow column of equally long lists, by default as long as the first, as a matrix."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     values = column.flatten().to_numpy(zero_copy_only=False)
-    if len(values) != len(column) * width or not np.isfinite(values).all():
-        raise ValueError(f"Every feature vector must hold {width} finite numbers")
+    sizes = column.value_lengths().fill_null(-1).to_numpy()
+    width = sizes[0] if width is None else width
+    if (sizes != max(width, 1)).any() or not np.isfinite(values).all():
+        raise ValueError("Feature vectors must be equally long and hold only finite numbers")
     return values.reshape(len(column), width)
 
 

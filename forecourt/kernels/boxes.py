@@ -15,7 +15,8 @@ from forecourt.kernels.arrays import interleave, midpoint, spans, starts_of
 # Distances are compared at nine decimals, so a search looks slightly beyond its radius.
 DISTANCE_SCALE = 1e9
 LEAF_POINTS = 24
-QUERIES_PER_STEP = 512
+# Queries are taken so many at a time that even without any pruning their pairs fit in memory.
+QUERIES_PER_STEP, MAX_PAIRS_HELD = 512, 1 << 23
 PAIRS_PER_STEP = 2048
 
 
@@ -154,8 +155,9 @@ def nearest(
     window = min(len(points), LEAF_POINTS + 2 * k)
     home = closest_leaf(boxes, queries, metric)
     first = np.clip(start[home] + (size[home] - window) // 2, 0, len(points) - window)
-    for at in range(0, len(queries), QUERIES_PER_STEP):
-        step = np.arange(at, min(at + QUERIES_PER_STEP, len(queries)))
+    per_step = min(QUERIES_PER_STEP, MAX_PAIRS_HELD // len(points) + 1)
+    for at in range(0, len(queries), per_step):
+        step = np.arange(at, min(at + per_step, len(queries)))
         reach = radius[step]
         if window >= k:
             around = (first[step, None] + np.arange(window)).ravel()

@@ -113,9 +113,11 @@ def _best_splits(ranks, tally, residuals, start, size, node, feature, row_bits,
     below, above = below.take(allowed) >> row_bits, above.take(allowed) >> row_bits
     gain = np.square(np.cumsum(residuals.take(places)).take(at)) * (1 / below + 1 / above)
 
-    owner, best = node.take(run), np.zeros(len(size))
-    np.maximum.at(best, owner, gain)
-    won = np.flatnonzero(gain == best.take(owner))
+    # Gains are compared in single precision, so that the first of equally good splits wins and
+    # not the one that rounding errors happen to favour.
+    owner, merit, best = node.take(run), gain.astype(np.float32), np.zeros(len(size), np.float32)
+    np.maximum.at(best, owner, merit)
+    won = np.flatnonzero(merit == best.take(owner))
     won = won[owner[won] != np.concatenate([[-1], owner[won[:-1]]])[: len(won)]]
     split, first = owner[won], run_start[run[won]]
     ordered = places.take(spans(first, size[split]))

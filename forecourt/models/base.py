@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.names import as_column
 from forecourt.runtime import concurrently, materialize
-from forecourt.sources.store import Artifact, load_artifact, save_artifact
+from forecourt.sources.store import Artifact, SavedWithPipeline, load_artifact, save_artifact
 
 Settings = Mapping[str, Any]
 
@@ -60,7 +60,7 @@ class TrainingRecord:
     encoder_version: str | None = None
 
 
-class RegressionModel(Model, HasFeaturesCol, HasPredictionCol):
+class RegressionModel(Model, HasFeaturesCol, HasPredictionCol, SavedWithPipeline):
     """A trained regressor. ``transform`` keeps all rows and columns and adds the prediction."""
 
     kind: ClassVar[str]
@@ -91,8 +91,8 @@ class RegressionModel(Model, HasFeaturesCol, HasPredictionCol):
         save_artifact(SparkSession.active(), folder, self.kind, state, tables)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        saved = load_artifact(spark, folder, cls.kind)
+    def load(cls, folder: str) -> Self:
+        saved = load_artifact(SparkSession.active(), folder, cls.kind)
         model = cls._restore(saved)._set(**saved.state["columns"])
         model.record = TrainingRecord(**saved.state["record"])
         return model

@@ -3,13 +3,13 @@
 MLlib's forest stops at depth 30, has no minimum size for splitting a node, and gathers every node
 on one machine although full-depth trees grow with the data. Here the tops of the trees are grown by
 aggregation, the rows are shuffled to the cells below them, and the subtrees grown there remain a
-table. Trees are planted in groves, and the trees of one grove share their top.
+table.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from forecourt.functions.draws import DEFAULT_SEED
 from forecourt.functions.numeric import bin_number, clamp
 from forecourt.kernels.arrays import descend, to_matrix, unpack
-from forecourt.kernels.subtrees import MAX_POINTS, Rules, Subtrees, grow, loosest
+from forecourt.kernels.subtrees import MAX_POINTS, Rules, loosest
 from forecourt.models.base import (
     CrossValidation,
     FoldError,
@@ -30,87 +30,34 @@ from forecourt.models.base import (
     Settings,
     param,
 )
+from forecourt.models.groves import Planting, fold_errors, grow_subtrees, plan_groves
 from forecourt.models.tree_tops import Tops, Totals, cells_reached, grow_tops
 from forecourt.operators.cells import meet_in_cells, number_probes
-from forecourt.operators.lookup import Lookup
-from forecourt.operators.sampling import sample_vectors
-from forecourt.runtime import local_table, materialize
+from forecourt.operators.sampling import sample_features
+from forecourt.runtime import local_table, materialize, spread
 from forecourt.sources.store import Artifact
 
 NO_FOLD = -1
 UNLIMITED_DEPTH = 1 << 30
-SUBTREES = (
-    "cell bigint, first_tree bigint, n_trees bigint, "
-    "axis binary, left binary, number binary, gains array<double>"
-)
-VOTES = (
-    "candidate bigint, point bigint, fold int, n_rows bigint, "
-    "label double, variance double, share double"
-)
-
 # A feature with at most this many values in a sample of that size is discrete and never binned.
 MAX_DISCRETE_VALUES, SAMPLED_FOR_CUTS = 256, 20_000
 
 Cuts = Sequence[Sequence[float] | None]
 
 
-class Member(NamedTuple):
-    """A forest of ``size`` trees, ``n_trees`` of which it takes from one grove."""
-
-    candidate: int
-    size: int
-    n_trees: int
-    rules: Rules
-
-
-class Grove(NamedTuple):
-    """Trees that share a top and a held-out fold, and the forests they serve."""
-
-    held_out: int
-    first_tree: int
-    members: Sequence[Member]
-
-    @property
-    def n_trees(self) -> int:
-        return max(member.n_trees for member in self.members)
-
-    @property
-    def family(self) -> list[Rules]:
-        return [member.rules for member in self.members]
-
-
-def plan_groves(
-    forests: Sequence[tuple[int, Rules]], folds: Sequence[int], grove_trees: int
-) -> list[Grove]:
-    """Plant each tree once for all the (size, rules) forests that can be cut from it.
-
-    A smaller forest is a prefix of a larger one, and a tree with a lower depth limit or a higher
-    split limit is a pruned copy of a freer one. A search thus needs far fewer trees than it scores.
-    """
-    families: dict[tuple, list[Member]] = {}
-    for number, (size, rules) in enumerate(forests):
-        shared = rules.n_drawn, rules.bootstrap, -rules.min_leaf
-        families.setdefault(shared, []).append(Member(number, size, 0, rules))
-    groves = []
-    for _, family in sorted(families.items(), reverse=True):
-        for first in range(0, max(member.size for member in family), grove_trees):
-            members = [m._replace(n_trees=min(m.size - first, grove_trees)) for m in family]
-            groves += [Grove(fold, first, [m for m in members if m.n_trees > 0]) for fold in folds]
-    return groves
-
-
 def _quantile_cuts(examples: DataFrame, max_bins: int | None, seed: int) -> Cuts:
     """Cuts at the quantiles of each continuous feature; None for one that keeps all its values."""
     if max_bins is None or not (n_rows := examples.count()):
         return []
-    shares = np.arange(1, max_bins) / max_bins
-    distinct = np.unique(sample_vectors(examples, n_rows, SAMPLED_FOR_CUTS, seed), axis=0)
-    return [
-        np.unique(np.quantile(values, shares)).tolist()
-        if len(np.unique(values)) > max(MAX_DISCRETE_VALUES, max_bins)
-        else None
-        for values in distinct.T
-    ]
+    shares = ", ".join(f"{step}D / {max_bins}" for step in range(1, max_bins))
+    continuous = f"size(collect_set(value)) > {max(MAX_DISCRETE_VALUES, max_bins)}"
+    per_feature = (
+        sample_features(examples, n_rows, SAMPLED_FOR_CUTS, seed)
+        .select(F.posexplode("features").alias("place", "value"))
+        .groupBy("place")
+        .agg(F.expr(f"if({continuous}, array_distinct(percentile(value, array({shares}))), NULL)"))
+    )
+    return [cuts for _, cuts in sorted(per_feature.collect())]
 
 
 def _binned(rows: DataFrame, vector: str, cuts: Cuts) -> DataFrame:
@@ -135,98 +82,22 @@ def _merge_copies(examples: DataFrame) -> DataFrame:
     return materialize(points.withColumn("point", F.monotonically_increasing_id()))
 
 
-def _merge_folds(points: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A cell's distinct vectors with mean labels and row counts, in a repeatable order."""
-    vectors = to_matrix(points["features"], width)
-    order = np.lexsort([points["fold"].to_numpy(), *vectors.T])
-    vectors = vectors[order]
-    labels, counts = (points[name].to_numpy()[order] for name in ("label", "n_rows"))
-    is_first = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
-    first, owner = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-    n_rows = np.add.reduceat(counts, first)
-    excess = np.add.reduceat(counts * (labels - labels[first][owner]), first)
-    return vectors[first], labels[first] + excess / n_rows, n_rows
-
-
 class _Prepared(NamedTuple):
     points: DataFrame
     totals: Totals
     cuts: Cuts
 
 
-class _Planting(NamedTuple):
-    """Grown tops, and the steps that finish one of their cells inside a task."""
-
-    tops: Tops
-    groves: Sequence[Grove]
-    width: int
-    seed: int
-
-    def _grove(self, points: pa.Table) -> tuple[int, Grove]:
-        cell = points["cell"][0].as_py()
-        return cell, self.groves[self.tops.root[cell]]
-
-    def _subtrees(self, points: pa.Table) -> Iterator[Subtrees]:
-        cell, grove = self._grove(points)
-        points = points.filter(points["fold"].to_numpy() != grove.held_out)
-        vectors, labels, counts = _merge_folds(points, self.width)
-        if (final := self.tops.final_value(cell, loosest(grove.family))) is not None:
-            vectors, labels, counts = vectors[:1], np.array([final]), counts[:1]
-        depth, rng = self.tops.depth[cell], np.random.default_rng([self.seed, cell])
-        return grow(vectors, labels, counts, grove.n_trees, depth, grove.family, rng)
-
-    def keep_subtrees(self, points: pa.Table) -> pa.Table:
-        """One row per batch of subtrees. ``number`` is a node's cut, or a leaf's value."""
-        cell, grove = self._grove(points)
-        rows, first_tree = [], grove.first_tree
-        for trees in self._subtrees(points):
-            slots = trees.tree * self.width + trees.axis
-            rows.append({
-                "cell": cell,
-                "first_tree": first_tree,
-                "n_trees": trees.n_trees,
-                "axis": trees.axis.astype(np.int16).tobytes(),
-                "left": trees.left.astype(np.int32).tobytes(),
-                "number": np.where(trees.left < 0, trees.value, trees.cut).tobytes(),
-                "gains": np.bincount(slots, trees.gain, trees.n_trees * self.width),
-            })
-            first_tree += trees.n_trees
-        return pa.Table.from_pylist(rows)
-
-    def predict_held_out(self, points: pa.Table) -> pa.Table:
-        """Each member's share of its prediction for each held-out point. No tree is kept."""
-        cell, grove = self._grove(points)
-        unseen = points.filter(points["fold"].to_numpy() == grove.held_out)
-        vectors = to_matrix(unseen["features"], self.width)
-        totals, grown = np.zeros((len(grove.members), len(vectors))), 0
-        for trees in self._subtrees(points) if len(vectors) else ():
-            for total, member in zip(totals, grove.members):
-                if (n_used := min(trees.n_trees, member.n_trees - grown)) > 0:
-                    total += trees.total(vectors, n_used, member.rules)
-            grown += trees.n_trees
-        votes, known = [], unseen.select(["point", "fold", "n_rows", "label", "variance"])
-        for total, member in zip(totals, grove.members):
-            if (final := self.tops.final_value(cell, member.rules)) is not None:
-                total[:] = final * member.n_trees
-            numbered = known.add_column(0, "candidate", [np.full(len(total), member.candidate)])
-            votes.append(numbered.append_column("share", [total / member.size]))
-        return pa.concat_tables(votes)
-
-
-def _in_every_cell(points: DataFrame, planting: _Planting, finish, schema: str) -> DataFrame:
-    """Shuffle the points to the cells of all tops and run ``finish`` on each in its own task."""
-    tops = planting.tops
-    cells = np.flatnonzero(tops.left < 0)
-    cells = cells[np.lexsort([-tops.n_points[cells], tops.root[cells]])]
-    tasks = pa.table({"cell": cells, "task": np.arange(len(cells), dtype=np.int32)})
-    reached = cells_reached(tops, F.col("features"), planting.width)
-    return (
-        Lookup.from_arrow(points.sparkSession, tasks, ["cell"])
-        .join(points.drop("lowest", "highest").withColumn("cell", F.explode(reached)))
-        .repartitionById(len(cells), "task")
-        .groupBy("task")
-        .applyInArrow(lambda cell_points: finish(cell_points), schema)
-    )
+def _add_leaves(probes: pa.Table, subtrees: pa.Table) -> pa.Table:
+    """For each probe, the ``total`` of the leaves it reaches in one cell's subtrees."""
+    vectors, total = to_matrix(probes["_vector"]), np.zeros(probes.num_rows)
+    stored = subtrees.sort_by("first_tree").select(["n_trees", "axis", "left", "number"])
+    for n_trees, axis, left, number in zip(*stored.columns):
+        axis, left, number = unpack(axis, np.int16), unpack(left, np.int32), unpack(number)
+        leaves = descend(axis, number, left.astype(np.int64), vectors, n_trees.as_py())
+        for values in number[leaves].reshape(n_trees.as_py(), -1):
+            total += values
+    return probes.select(["_probe"]).append_column("total", [total])
 
 
 class ForestModel(RegressionModel):
@@ -242,19 +113,8 @@ class ForestModel(RegressionModel):
         cells = cells_reached(self.tops, F.col("_vector"), width)
         rows = number_probes(rows.withColumn("_cells", cells))
         probes = rows.select("_probe", "_vector", F.explode("_cells").alias("cell"))
-
-        def add_leaves(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
-            vectors, total = to_matrix(visitors["_vector"], width), np.zeros(visitors.num_rows)
-            stored = zip(*subtrees.select(["n_trees", "axis", "left", "number"]).columns)
-            for count, axis, left, number in stored:
-                axis, left, number = unpack(axis, np.int16), unpack(left, np.int32), unpack(number)
-                leaves = descend(axis, number, left.astype(np.int64), vectors, count.as_py())
-                for values in number[leaves].reshape(count.as_py(), -1):
-                    total += values
-            return visitors.select(["_probe"]).append_column("total", [total])
-
         schema = StructType.fromDDL("_probe bigint, total double")
-        totals = meet_in_cells(probes, self.subtrees, add_leaves, schema)
+        totals = meet_in_cells(probes, self.subtrees, _add_leaves, schema)
         if n_trees > self.shape["grove_trees"]:
             # Adding the groves in a fixed order gives equal rows exactly equal predictions.
             in_order = "aggregate(sort_array(collect_list(total)), 0D, (a, b) -> a + b) AS total"
@@ -350,20 +210,20 @@ class ForestRegressor(Regressor):
 
     def _plant(
         self, data: _Prepared, forests: Sequence[tuple[int, Rules]], folds: Sequence[int]
-    ) -> _Planting:
+    ) -> Planting:
         cell_points, seed = self["cell_points"], self["seed"]
         if cell_points > MAX_POINTS:
             raise ValueError(f"cell_points must not exceed {MAX_POINTS}")
         groves = plan_groves(forests, folds, self["trees_per_top"])
         held_out, rules = zip(*((grove.held_out, loosest(grove.family)) for grove in groves))
         tops = grow_tops(data.points, data.totals, held_out, rules, cell_points, seed)
-        return _Planting(tops, groves, data.totals.width, seed)
+        return Planting(tops, groves, data.totals.width, seed)
 
     def _grow(self, data: _Prepared) -> ForestModel:
         points, totals, cuts = data
         size, rules = self._forest(totals.width)
         planting = self._plant(data, [(size, rules)], [NO_FOLD])
-        subtrees = materialize(_in_every_cell(points, planting, planting.keep_subtrees, SUBTREES))
+        subtrees = materialize(grow_subtrees(points, planting))
         shape = {
             "width": totals.width,
             "n_trees": size,
@@ -382,7 +242,9 @@ class ForestRegressor(Regressor):
         """Grow the trees of all candidates and folds in one job, and score them where they grow."""
         if any(set(candidate) - set(self.model_defaults) for candidate in candidates):
             return super()._cross_validate(examples, candidates)
-        points, totals, _ = data = self._prepare(examples)
+        data = self._prepare(examples)
+        # Every point is about to be copied for each grove, which is work for all cores.
+        points, totals, _ = data = data._replace(points=spread(data.points))
         if len(totals.fold) < 2:
             return super()._cross_validate(examples, candidates)
 
@@ -392,11 +254,5 @@ class ForestRegressor(Regressor):
 
         forests = [self.with_settings(candidate)._forest(totals.width) for candidate in candidates]
         planting = self._plant(data, forests, totals.fold.tolist())
-        errors = (
-            _in_every_cell(points, planting, planting.predict_held_out, VOTES)
-            .groupBy("candidate", "point", "fold", "n_rows")
-            .agg(F.expr("pow(sum(share) - first(label), 2) + first(variance) AS mse"))
-            .groupBy("candidate", "fold")
-            .agg(F.sum("n_rows"), F.expr("sum(n_rows * mse) / sum(n_rows)"))
-        )
+        errors = fold_errors(points, planting)
         return CrossValidation([FoldError(*error) for error in errors.collect()], refit)

@@ -7,7 +7,8 @@ size depends on the features or the number of landmarks, never on the number of
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -18,7 +19,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.draws import DEFAULT_SEED
 from forecourt.kernels.arrays import to_matrix, unpack
-from forecourt.kernels.tube import Basis, BlockSum, choose_landmarks, minimise, needs_landmarks
+from forecourt.kernels.tube import (
+    Basis,
+    BlockSum,
+    Solution,
+    choose_landmarks,
+    minimise,
+    needs_landmarks,
+)
 from forecourt.models.base import (
     CrossValidation,
     FoldError,
@@ -81,7 +89,7 @@ class _Fit(NamedTuple):
         landmarks = choose_landmarks(sample, self.kernel, gamma, self.n_landmarks, self.seed)
         return Basis(self.kernel, gamma, width, landmarks)
 
-    def solve(self, total, penalty: np.ndarray):
+    def solve(self, total: Callable[[BlockSum], np.ndarray], penalty: np.ndarray) -> Solution:
         return minimise(total, penalty, self.C, self.epsilon, self.tolerance, self.max_steps)
 
 
@@ -89,8 +97,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows into matrices, label last, which later passes read without converting them."""
     for batch in batches:
         for at in range(0, batch.num_rows, BLOCK_ROWS):
-            rows = batch["values"].slice(at, BLOCK_ROWS)
-            block = to_matrix(rows, len(rows[0]))
+            block = to_matrix(batch["values"].slice(at, BLOCK_ROWS))
             n_rows, n_values = block.shape
             packed = {"n": [n_rows], "width": [n_values - 1], "block": [block.tobytes()]}
             yield pa.record_batch(packed)
@@ -118,10 +125,28 @@ def _sum_blocks(blocks: DataFrame, n_parts: int, basis: Basis, of_block: BlockSu
     while n_parts > SUMS_PER_MERGE:
         merging = parts.groupBy(F.floor(F.col("part") / SUMS_PER_MERGE))
         parts = merging.applyInArrow(merge, "part bigint, sums binary")
-        n_parts = -(-n_parts // SUMS_PER_MERGE)
+        n_parts = math.ceil(n_parts / SUMS_PER_MERGE)
     return sum(map(unpack, parts.toArrow()["sums"]))
 
 
+def _validate_in_task(rows: pa.Table, fits: Mapping[int, _Fit], fold: int) -> pa.Table:
+    """The errors on one fold of numbered fits that all have the same basis settings."""
+    rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
+    vectors, labels = to_matrix(rows["features"]), rows["label"].to_numpy()
+    known = rows["fold"].to_numpy() != fold
+    basis = next(iter(fits.values())).basis(vectors.shape[1], vectors[known].var(), vectors[known])
+    values, unseen = basis.expand(vectors[known]), basis.expand(vectors[~known])
+    penalty, errors = basis.penalty(), []
+    for number, fit in fits.items():
+        try:
+            weights, _ = fit.solve(lambda sums: sums(values, labels[known]), penalty)
+            mse = float(np.mean((labels[~known] - unseen @ weights) ** 2))
+        except np.linalg.LinAlgError:
+            mse = np.nan
+        errors.append(FoldError(number, fold, len(unseen), mse)._asdict())
+    return pa.Table.from_pylist(errors)
+
+
 class SupportVectorModel(RegressionModel):
     kind = "support-vector model"
 
@@ -223,31 +248,17 @@ class SupportVectorRegressor(Regressor):
         self, examples: DataFrame, candidates: Sequence[Settings]
     ) -> CrossValidation:
         """On a tuning sample, one task per basis and fold fits all candidates of that basis."""
-        folds = examples.groupBy("fold").agg(F.count("*"), F.max(F.size("features"))).collect()
-        if len(folds) < 2 or sum(n for _, n, _ in folds) > MAX_ROWS_FOR_TASK_FITS:
+        sizes = dict(examples.groupBy("fold").count().collect())
+        if len(sizes) < 2 or sum(sizes.values()) > MAX_ROWS_FOR_TASK_FITS:
             return super()._cross_validate(examples, candidates)
         sharing: dict[tuple, dict[int, _Fit]] = {}
         for number, candidate in enumerate(candidates):
             fit = self.with_settings(candidate)._as_fit()
             sharing.setdefault(fit.basis_settings, {})[number] = fit
-        tasks = [(fits, fold, width) for fits in sharing.values() for fold, _, width in folds]
+        tasks = [(fits, fold) for fits in sharing.values() for fold in sizes]
 
         def validate(rows: pa.Table) -> pa.Table:
-            fits, fold, width = tasks[rows["task"][0].as_py()]
-            rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
-            vectors, labels = to_matrix(rows["features"], width), rows["label"].to_numpy()
-            known = rows["fold"].to_numpy() != fold
-            basis = next(iter(fits.values())).basis(width, vectors[known].var(), vectors[known])
-            values, unseen = basis.expand(vectors[known]), basis.expand(vectors[~known])
-            penalty, errors = basis.penalty(), []
-            for number, fit in fits.items():
-                try:
-                    weights, _ = fit.solve(lambda sums: sums(values, labels[known]), penalty)
-                    mse = float(np.mean((labels[~known] - unseen @ weights) ** 2))
-                except np.linalg.LinAlgError:
-                    mse = np.nan
-                errors.append(FoldError(number, fold, len(unseen), mse)._asdict())
-            return pa.Table.from_pylist(errors)
+            return _validate_in_task(rows, *tasks[rows["task"][0].as_py()])
 
         errors = (
             examples.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(tasks) - 1))))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.kernels.arrays import descend, interleave, midpoint, to_lists, to_matrix
 from forecourt.kernels.subtrees import Rules
-from forecourt.operators.cells import on_vectors
+from forecourt.operators.cells import corners, on_vectors
 from forecourt.operators.lookup import Lookup
 
 BINS = 256
@@ -47,8 +47,8 @@ WITH sides AS (
 )
 SELECT cell,
     max(struct(
-        possible, permitted, -turn AS drawn_early, gain,
-        axis, high, next_low, left_points, left_rows, left_excess
+        possible, permitted, -turn AS drawn_early, float(gain) AS merit,
+        axis, high, next_low, gain, left_points, left_rows, left_excess
     )) AS best,
     sort_array(
         collect_list(struct(axis, lowest, high, fullest.low AS zoom_low, fullest.high AS zoom_high))
@@ -125,11 +125,9 @@ class Totals(NamedTuple):
             raise ValueError("There are no rows to train on")
         (width,) = first
         sums = ["count(*)", "sum(n_rows)", "sum(n_rows * label)", "min(lowest)", "max(highest)"]
-        for end in ("min", "max"):
-            sums.append(f"array({', '.join(f'{end}(features[{i}])' for i in range(width))})")
-        table = points.groupBy("fold").agg(*map(F.expr, sums)).toArrow().sort_by("fold")
-        *numbers, low, high = table.columns
-        return cls(*(n.to_numpy() for n in numbers), to_matrix(low, width), to_matrix(high, width))
+        table = points.groupBy("fold").agg(*map(F.expr, sums), *corners(width)).toArrow()
+        *numbers, low, high = table.sort_by("fold").columns
+        return cls(*(column.to_numpy() for column in numbers), to_matrix(low), to_matrix(high))
 
     @property
     def width(self) -> int:
@@ -219,7 +217,7 @@ def grow_tops(
         }
         found = _best_splits(points, tops, width, pa.table(plan))
         low, high, zoom_low, zoom_high = (
-            to_matrix(found[name], width) for name in ("lowest", "highest", "zoom_low", "zoom_high")
+            to_matrix(found[name]) for name in ("lowest", "highest", "zoom_low", "zoom_high")
         )
         crowded = (zoom_low < zoom_high).any(axis=1) & (zooms < MAX_ZOOMS)
         again = crowded & ~found["permitted"].to_numpy()

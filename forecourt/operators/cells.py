@@ -32,6 +32,14 @@ def on_vectors(
     return F.arrow_udf(on_batch, returns)(vectors)
 
 
+def corners(width: int) -> list[Column]:
+    """The aggregates ``low`` and ``high``: the corners of the box around a group's ``features``."""
+    return [
+        F.expr(f"array({', '.join(f'{end}(features[{at}])' for at in range(width))}) AS {name}")
+        for name, end in {"low": "min", "high": "max"}.items()
+    ]
+
+
 def number_probes(rows: DataFrame) -> DataFrame:
     """Add a unique ``_probe`` to join answers back on. The checkpoint fixes it against retries."""
     return materialize(rows.withColumn("_probe", F.monotonically_increasing_id()))
@@ -66,4 +74,6 @@ def meet_in_cells(
     one_lane = "int(_first + pmod(xxhash64(_probe), _lanes))"
     every_lane = "explode(sequence(int(_first), int(_first + _lanes - 1)))"
     lanes = by_lane(probes, one_lane).cogroup(by_lane(contents, every_lane))
-    return lanes.applyInArrow(answer, schema)
+    return lanes.applyInArrow(
+        lambda asking, held: answer(asking.drop_columns("_lane"), held), schema
+    )

@@ -27,7 +27,7 @@ from forecourt.operators.lookup import Lookup, collect_if_small
 from forecourt.operators.sampling import TEST, TEST_SHARE, TRAIN, train_test_split
 from forecourt.operators.validation import Checks, Levels, Screened, require_columns, screen
 from forecourt.runtime import materialize, spread
-from forecourt.sources.store import load_artifact, save_artifact
+from forecourt.sources.store import SavedWithPipeline, load_artifact, save_artifact
 
 ENCODER_KIND = "feature encoder"
 
@@ -110,7 +110,7 @@ class FeatureEncoder(Estimator):
         return FittedEncoder(spec, one_hot, codes, scaling, overall[0]["n_rows"])
 
 
-class FittedEncoder(Model):
+class FittedEncoder(Model, SavedWithPipeline):
     """Frozen training state. ``transform`` keeps the raw columns of checked rows and adds three.
 
     ``features`` is the vector that models take, ``encoded`` holds the same values as named
@@ -172,8 +172,8 @@ class FittedEncoder(Model):
         return save_artifact(codes.sparkSession, folder, ENCODER_KIND, state, {"codes": codes})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, version: str | None = None) -> FittedEncoder:
-        saved = load_artifact(spark, folder, ENCODER_KIND, version)
+    def load(cls, folder: str, version: str | None = None) -> FittedEncoder:
+        saved = load_artifact(SparkSession.active(), folder, ENCODER_KIND, version)
         state, spec = saved.state, FeatureSpec(**saved.state["spec"])
         codes = Lookup.of(saved.table("codes"), ["_category"])
         return cls(

@@ -7,7 +7,9 @@ box lies within that radius, which for most queries is none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from forecourt.kernels.boxes import (
     nearest,
     split_space,
 )
-from forecourt.operators.cells import meet_in_cells, number_probes, on_vectors
+from forecourt.operators.cells import corners, meet_in_cells, number_probes, on_vectors
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.sampling import sample_vectors
 from forecourt.runtime import materialize, parallelism
@@ -61,7 +63,57 @@ def _plan_cells(points: DataFrame) -> Boxes:
     n_cells = n_points / np.clip(n_points / (2 * parallelism(points.sparkSession)), *CELL_POINTS)
     n_sampled = int(min(max(n_cells, 1) * SAMPLED_PER_CELL, MAX_SAMPLED_VALUES / width))
     vectors = sample_vectors(points, n_points, n_sampled)
-    return split_space(vectors, max(int(n_sampled / n_cells), SAMPLED_PER_CELL // 4))[0]
+    boxes, _, _ = split_space(vectors, max(int(n_sampled / n_cells), SAMPLED_PER_CELL // 4))
+    return boxes
+
+
+class _CellSearch(NamedTuple):
+    """What a task does with the probes that visit one cell.
+
+    A probe is a query with its ``_vector``, ``_fold`` and the ``_radius`` known so far. Shard ``s``
+    of the box ``b`` counts as the cell ``b + s * len(shards)``.
+    """
+
+    boxes: Boxes
+    shards: np.ndarray
+    carried: Sequence[str]
+    k: int
+    metric: str
+    fold: str | None
+    reach: float | None
+
+    def __call__(self, probes: pa.Table, points: pa.Table) -> pa.Table:
+        points = points.sort_by([(name, "ascending") for name in self.carried])
+        vectors, radius = to_matrix(probes["_vector"]), probes["_radius"].to_numpy().copy()
+        folds = (points[self.fold].to_numpy(), probes["_fold"].to_numpy()) if self.fold else None
+        probe, point, distance = nearest(
+            to_matrix(points["features"]), vectors, radius, self.k, self.metric, folds
+        )
+        n_found = np.bincount(probe, minlength=len(vectors))
+        full = n_found == self.k
+        radius[full] = distance[np.cumsum(n_found)[full] - 1]
+        fields = {
+            "rounded": np.rint(distance * DISTANCE_SCALE),
+            **{name: points[name].combine_chunks().take(point) for name in self.carried},
+            "distance": distance,
+        }
+        neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return (
+            probes.drop_columns(["cell", "_radius"])
+            .append_column("_radius", [radius])
+            .append_column("neighbors", to_lists(neighbors, n_found))
+            .append_column("_onward", self._onward(vectors, radius, points["cell"][0].as_py()))
+        )
+
+    def _onward(self, vectors: np.ndarray, radius: np.ndarray, here: int) -> pa.Array:
+        """The other cells that each probe must visit; none on its last visit, without a reach."""
+        if self.reach is None:
+            return pa.nulls(len(vectors), pa.list_(pa.int64()))
+        probe, box = leaves_within(self.boxes, vectors, radius * self.reach, self.metric)
+        n_shards = self.shards[box]
+        cell = box.repeat(n_shards) + spans(np.zeros_like(box), n_shards) * len(self.shards)
+        probe, cell = probe.repeat(n_shards)[cell != here], cell[cell != here]
+        return to_lists(cell[np.argsort(probe)], np.bincount(probe, minlength=len(vectors)))
 
 
 @dataclass(frozen=True)
@@ -83,27 +135,24 @@ class NeighborIndex:
         ``fold`` column, a search can leave out each query's own fold.
         """
         points = materialize(_drop_spare_copies(candidates, max_k, fold))
-        axis, cut, left, low, high = _plan_cells(points)
+        axis, cut, left, low, high = boxes = _plan_cells(points)
         width = low.shape[1]
         cell = on_vectors(lambda x: descend(axis, cut, left, x), F.col("features"), width, "bigint")
         points = materialize(points.withColumn("cell", cell))
 
-        corners = (
-            F.expr(f"array({', '.join(f'{end}(features[{i}])' for i in range(width))}) AS {end}")
-            for end in ("min", "max")
-        )
-        found = points.groupBy("cell").agg(F.count("*").alias("size"), *corners).toArrow()
+        # The sample only placed the cuts. Exactness rests on these boxes around all the points.
+        found = points.groupBy("cell").agg(F.count("*").alias("size"), *corners(width)).toArrow()
         filled, sizes = found["cell"].to_numpy(), np.zeros(len(left), dtype=np.int64)
         sizes[filled] = found["size"].to_numpy()
-        low[filled], high[filled] = to_matrix(found["min"], width), to_matrix(found["max"], width)
+        low[filled], high[filled] = to_matrix(found["low"]), to_matrix(found["high"])
 
-        shards = -(-sizes // MAX_CELL_POINTS)
+        shards = np.ceil(sizes / MAX_CELL_POINTS).astype(np.int64)
         if shards.max() > 1:
             counts = pa.table({"cell": filled, "_shards": shards[filled]})
             shard = F.pmod(F.xxhash64(*points.columns), "_shards")
             points = Lookup.from_arrow(points.sparkSession, counts, ["cell"]).join(points)
             points = points.withColumn("cell", F.col("cell") + shard * len(left)).drop("_shards")
-        return cls(points, Boxes(axis, cut, left, low, high), sizes, shards, max_k, fold)
+        return cls(points, boxes.around(sizes > 0), sizes, shards, max_k, fold)
 
     def search(
         self,
@@ -118,83 +167,51 @@ class NeighborIndex:
 
         They are ordered by distance at nine decimals, then by the candidates' other columns. A
         ``reach`` below 1 makes the search approximate: other cells are only visited if they lie
-        within that share of the query's radius.
+        within that share of the query's radius, so no distance exceeds the true one over ``reach``.
         """
-        if metric not in METRICS or not 1 <= k <= self.max_k:
-            raise ValueError(f"Search needs one of {METRICS} and 1 to {self.max_k} neighbours")
-        # Starting in a cell with too few points would leave a query without a radius.
-        roomy = self.boxes.around(self.sizes >= min(2 * k, self.sizes.max()))
-        width, vector = roomy.low.shape[1], F.col("_vector")
-        home = on_vectors(lambda x: closest_leaf(roomy, x, metric), vector, width, "bigint")
-        probes = queries.select(
-            F.struct("*").alias("_row"),
-            as_column(features).alias("_vector"),
-            F.expr(f"int({quoted(self.fold) if out_of_fold else 'NULL'}) AS _fold"),
-            F.expr("double('Infinity') AS _radius"),
-        )
-        probes = number_probes(probes.withColumn("cell", home))
-        at_home = materialize(self._visit(probes, k, metric, out_of_fold, reach))
+        if metric not in METRICS or not 1 <= k <= self.max_k or reach <= 0:
+            raise ValueError(f"Need one of {METRICS}, k up to {self.max_k} and a positive reach")
+        if out_of_fold and not self.fold:
+            raise ValueError("The index was built without folds")
+        fold = self.fold if out_of_fold else None
+        visit = _CellSearch(self.boxes, self.shards, list(self._carried), k, metric, fold, reach)
+        at_home = materialize(self._visit(self._probes(queries, features, visit), visit))
         settled = at_home.where("size(_onward) = 0").select("_row", "neighbors")
 
         onward = at_home.withColumnRenamed("neighbors", "_at_home")
         onward = onward.withColumn("cell", F.explode("_onward")).drop("_onward")
         found = "concat(first(_at_home), flatten(collect_list(neighbors)))"
         travelled = (
-            self._visit(onward, k, metric, out_of_fold, reach=None)
+            self._visit(onward, visit._replace(reach=None))
             .groupBy("_probe")
             .agg(F.first("_row"), F.expr(f"slice(sort_array({found}), 1, {k})"))
         )
         return settled.union(travelled.drop("_probe")).select("_row.*", "neighbors")
 
-    def _visit(
-        self, probes: DataFrame, k: int, metric: str, out_of_fold: bool, reach: float | None
-    ) -> DataFrame:
-        """Search each probe's cell. Given a ``reach``, also list the cells it must visit next."""
-        fold, shards, boxes = self.fold, self.shards, self.boxes.around(self.sizes > 0)
-        carried = dict(self.points.drop("cell", "features", *([fold] if fold else [])).dtypes)
-        width, n_nodes = boxes.low.shape[1], len(shards)
-        kept = probes.drop("cell", "_radius").schema
-
-        def onward_cells(vectors: np.ndarray, radius: np.ndarray, here: int) -> pa.Array:
-            query = cell = np.empty(0, dtype=np.int64)
-            if reach is not None:
-                query, leaf = leaves_within(boxes, vectors, radius * reach, metric)
-                shard = spans(np.zeros_like(leaf), shards[leaf])
-                query = query.repeat(shards[leaf])
-                cell = leaf.repeat(shards[leaf]) + shard * n_nodes
-                query, cell = query[cell != here], cell[cell != here]
-            return to_lists(cell[np.argsort(query)], np.bincount(query, minlength=len(vectors)))
-
-        def search_cell(visitors: pa.Table, points: pa.Table) -> pa.Table:
-            points = points.sort_by([(name, "ascending") for name in carried])
-            vectors = to_matrix(visitors["_vector"], width)
-            radius = visitors["_radius"].to_numpy().copy()
-            folds = (points[fold].to_numpy(), visitors["_fold"].to_numpy()) if out_of_fold else None
-            query, point, distance = nearest(
-                to_matrix(points["features"], width), vectors, radius, k, metric, folds
-            )
-            n_found = np.bincount(query, minlength=len(vectors))
-            radius[n_found == k] = distance[np.cumsum(n_found)[n_found == k] - 1]
-            fields = {
-                "rounded": np.rint(distance * DISTANCE_SCALE),
-                **{name: points[name].combine_chunks().take(point) for name in carried},
-                "distance": distance,
-            }
-            neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-            return (
-                visitors.select(kept.names)
-                .append_column("_radius", [radius])
-                .append_column("neighbors", to_lists(neighbors, n_found))
-                .append_column("_onward", onward_cells(vectors, radius, points["cell"][0].as_py()))
-            )
-
-        neighbor = ", ".join(f"{quoted(name)} {kind}" for name, kind in carried.items())
-        added = StructType.fromDDL(
-            "_radius double, "
-            f"neighbors array<struct<rounded double, {neighbor}, distance double>>, "
-            "_onward array<bigint>"
+    @property
+    def _carried(self) -> dict[str, str]:
+        own = "cell", "features", self.fold
+        return {name: kind for name, kind in self.points.dtypes if name not in own}
+
+    def _probes(self, queries: DataFrame, features: Column | str, visit: _CellSearch) -> DataFrame:
+        # Starting in a cell with too few points would leave a query without a radius.
+        roomy = self.boxes.around(self.sizes >= min(2 * visit.k, self.sizes.max()))
+        metric, width = visit.metric, roomy.low.shape[1]
+        home = on_vectors(lambda x: closest_leaf(roomy, x, metric), F.col("_vector"), width, "long")
+        probes = queries.select(
+            F.struct("*").alias("_row"),
+            as_column(features).alias("_vector"),
+            F.expr(f"int({quoted(visit.fold) if visit.fold else 'NULL'}) AS _fold"),
+            F.expr("double('Infinity') AS _radius"),
         )
-        return meet_in_cells(probes, self.points, search_cell, StructType([*kept, *added]))
+        return number_probes(probes.withColumn("cell", home))
+
+    def _visit(self, probes: DataFrame, visit: _CellSearch) -> DataFrame:
+        carried = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._carried.items())
+        neighbors = f"array<struct<rounded double, {carried}, distance double>>"
+        added = StructType.fromDDL(f"_radius double, neighbors {neighbors}, _onward array<bigint>")
+        schema = StructType([*probes.drop("cell", "_radius").schema, *added])
+        return meet_in_cells(probes, self.points, visit, schema)
 
     def cells_table(self) -> DataFrame:
         """The boxes and sizes as a table, from which ``restore`` rebuilds the index."""
@@ -212,8 +229,8 @@ class NeighborIndex:
         axis, cut, left, sizes, shards = (
             nodes[name].to_numpy() for name in ("axis", "cut", "left", "size", "shards")
         )
-        low, high = (to_matrix(nodes[name], len(nodes[name][0])) for name in ("low", "high"))
-        return cls(points, Boxes(axis, cut, left, low, high), sizes, shards, max_k, fold)
+        boxes = Boxes(axis, cut, left, to_matrix(nodes["low"]), to_matrix(nodes["high"]))
+        return cls(points, boxes, sizes, shards, max_k, fold)
 
 
 def neighbor_pairs(found: DataFrame, key: str) -> DataFrame:

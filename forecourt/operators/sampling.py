@@ -93,15 +93,25 @@ def kfold_assign(
     return rows.withColumn("fold", fold_of(key, n_folds, seed))
 
 
-def sample_vectors(
+def sample_features(
     rows: DataFrame, n_rows: int, wanted: int, seed: int = DEFAULT_SEED
-) -> np.ndarray:
-    """About ``wanted``, and at most twice as many, ``features`` of a non-empty table, as a matrix.
+) -> DataFrame:
+    """The distinct ``features`` of about ``wanted`` of ``n_rows`` rows; at most twice as many.
 
-    Such a sample only steers how all the rows are partitioned or represented.
+    Such a sample only steers how all the rows are partitioned or represented. Features enter the
+    draw in single precision, so that rounding noise in a fitted mean does not change the sample.
     """
-    drawn = F.pmod(F.xxhash64(F.lit(seed), *map(quoted, rows.columns)), F.lit(n_rows)) < wanted
-    sample = rows.where(drawn).select("features").limit(2 * wanted).toArrow()
+    others = map(quoted, rows.drop("features").columns)
+    content = F.xxhash64(F.lit(seed), F.col("features").cast("array<float>"), *others)
+    drawn = rows.where(F.pmod(content, F.lit(n_rows)) < wanted)
+    return drawn.select("features").distinct().limit(2 * wanted)
+
+
+def sample_vectors(
+    rows: DataFrame, n_rows: int, wanted: int, seed: int = DEFAULT_SEED
+) -> np.ndarray:
+    """``sample_features`` as a matrix. A table of a few much-copied rows may escape the draw."""
+    sample = sample_features(rows, n_rows, wanted, seed).toArrow()
     if not sample.num_rows:
-        sample = rows.select("features").limit(1).toArrow()
-    return to_matrix(sample["features"], len(sample["features"][0]))
+        sample = rows.select("features").distinct().limit(wanted).toArrow()
+    return to_matrix(sample["features"])

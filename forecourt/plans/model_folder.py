@@ -77,7 +77,7 @@ class ModelFolder:
         return encoder.save(self.path("encoder"))
 
     def load_encoder(self, version: str | None = None) -> FittedEncoder:
-        return FittedEncoder.load(self.spark, self.path("encoder"), version)
+        return FittedEncoder.load(self.path("encoder"), version)
 
     def save_holdout(self, design: Design) -> None:
         """Keep the test rows, raw and encoded, so that every model is judged on the same ones."""
@@ -94,7 +94,7 @@ class ModelFolder:
 
     def load_models(self, names: Sequence[str] = MODEL_NAMES) -> dict[str, SavedModel]:
         """Load the named models with their encoders. It is an error if one is missing."""
-        loads = [partial(MODEL_CLASSES[n].load, self.spark, self.model_path(n)) for n in names]
+        loads = [partial(MODEL_CLASSES[name].load, self.model_path(name)) for name in names]
         models = concurrently(self.spark, loads)
         versions = {model.record.encoder_version for model in models}
         encoders = {version: self.load_encoder(version) for version in versions}

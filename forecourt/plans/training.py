@@ -39,7 +39,6 @@ class Run:
     name: str
     model: RegressionModel
     seconds: float
-    finished: datetime
     n_test: int = 0
     metrics: Mapping[str, float | None] = field(default_factory=dict)
 
@@ -60,7 +59,7 @@ def fit_models(design: Design, names: Sequence[str], tuning: Tuning = Tuning.NON
         model = fit_model(name, design, tuning)
         seconds = time.perf_counter() - started
         log.info("Trained %s in %.1f s with %s", name, seconds, model.record.settings)
-        return Run(name, model, seconds, datetime.now(UTC))
+        return Run(name, model, seconds)
 
     if tuning == Tuning.NONE:
         return concurrently(design.rows.sparkSession, [partial(fit, name) for name in names])
@@ -86,8 +85,8 @@ def evaluate_and_save(runs: Sequence[Run], design: Design, folder: ModelFolder)
     return runs
 
 
-def as_registry_runs(runs: Sequence[Run], registries: DataFrame) -> DataFrame:
-    """The runs, addressed to each ``registry_id`` in turn."""
+def as_registry_runs(runs: Sequence[Run], finished: datetime, registries: DataFrame) -> DataFrame:
+    """The runs, addressed to each ``registry_id``. Sharing one time keeps them in their order."""
 
     def describe(number: int, run: Run):
         record = run.model.record
@@ -103,7 +102,7 @@ def as_registry_runs(runs: Sequence[Run], registries: DataFrame) -> DataFrame:
             F.struct(*metrics).alias("metrics"),
             F.array(*settings).alias("best_params"),
             F.lit(run.seconds).alias("train_seconds"),
-            F.lit(run.finished).alias("trained_at"),
+            F.lit(finished).alias("trained_at"),
             F.lit(record.sampling_note).cast("string").alias("subsample_info"),
         )
 
@@ -115,11 +114,6 @@ def own_registry(spark: SparkSession) -> DataFrame:
     return local_table(spark, [(OWN_REGISTRY,)], "registry_id bigint")
 
 
-def _merged(entries: DataFrame, runs: Sequence[Run], registries: DataFrame) -> DataFrame:
-    stored = registry.from_document_entries(entries)
-    return registry.registry_upsert(stored, as_registry_runs(runs, registries))
-
-
 def _summary(runs: Sequence[Run], n_train: int, entries: DataFrame) -> DataFrame:
     def facts(run: Run) -> tuple:
         record = run.model.record
@@ -154,16 +148,21 @@ def train_models(
     fitted = fit_models(design, SELECTIONS[selection], Tuning(tuning))
 
     def record() -> Training:
-        runs = evaluate_and_save(fitted, design, folder)
+        finished, runs = datetime.now(UTC), evaluate_and_save(fitted, design, folder)
         feature_names = design.encoder.feature_names
-        entries = materialize(_merged(folder.load_registry(), runs, own_registry(spark)))
-        folder.save_registry(entries, feature_names)
+
+        def merged(entries: DataFrame, registries: DataFrame) -> DataFrame:
+            stored = registry.from_document_entries(entries)
+            return registry.registry_upsert(stored, as_registry_runs(runs, finished, registries))
+
+        own = materialize(merged(folder.load_registry(), own_registry(spark)))
+        folder.save_registry(own, feature_names)
         documents = None
         if other_registries is not None:
-            others = _merged(read_entries(other_registries), runs, other_registries)
+            others = merged(read_entries(other_registries), other_registries)
             documents = to_documents(others, F.lit(feature_names))
             documents = write_table(documents, folder.path("registries"))
-        return Training(_summary(runs, design.encoder.n_train, entries), documents)
+        return Training(_summary(runs, design.encoder.n_train, own), documents)
 
     overview = partial(write_overview, reports, folder.path("overview"))
     training, _ = concurrently(spark, [record, overview])

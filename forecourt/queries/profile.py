@@ -37,8 +37,9 @@ def dataset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 COLUMN_PROFILE_SQL = """
 WITH present AS (
     UNPIVOT (
-        SELECT count(COLUMNS(*))
-            FILTER (typeof(COLUMNS(*)) != 'DOUBLE' OR COLUMNS(*)::TEXT NOT LIKE '%nan')
+        SELECT count(
+            if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan', NULL, COLUMNS(*))
+        )
         FROM observations
     ) ON COLUMNS(*) INTO NAME column_name VALUE n_present
 )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from pyspark.ml.util import DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import concurrently
@@ -166,3 +167,16 @@ def load_artifact(
     if description["kind"] != kind:
         raise TypeError(f"{folder} holds a saved {description['kind']}, not a saved {kind}")
     return Artifact(spark, path, kind, description["state"])
+
+
+class _StageWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.save(path)
+
+
+class SavedWithPipeline(MLWritable):
+    """Lets a ``PipelineModel`` store a stage through the stage's own ``save`` and ``load``."""
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)

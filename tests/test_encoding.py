@@ -3,9 +3,11 @@ from __future__ import annotations
 from math import inf, nan
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
+from forecourt.models import SupportVectorRegressor
 from forecourt.operators import encoding
 from forecourt.operators.features import FeatureEncoder, FeatureSpec, FittedEncoder, fit_features
 from forecourt.operators.validation import MissingColumnsError, flag_unseen, select_required
@@ -119,11 +121,11 @@ def test_test_rows_never_affect_the_fitted_state(flats):
     assert tuples(fit_features(changed, SPEC).train, "features") == tuples(design.train, "features")
 
 
-def test_a_large_vocabulary_gives_the_same_features(flats, tmp_path, spark, request):
+def test_a_large_vocabulary_gives_the_same_features(flats, tmp_path, request):
     expected = tuples(fit_features(flats, SPEC).rows, "id", "features")
     request.getfixturevalue("no_broadcasts")
     fit_features(flats, SPEC).encoder.save(str(tmp_path))
-    loaded = FittedEncoder.load(spark, str(tmp_path))
+    loaded = FittedEncoder.load(str(tmp_path))
     assert not loaded.codes.codes.is_small
     assert tuples(loaded.transform(flats.where("id < 60")), "id", "features") == expected
 
@@ -140,4 +142,12 @@ def test_another_kind_of_artifact_is_not_an_encoder(spark, flats, tmp_path):
     write_table(flats, f"{tmp_path}/table")
     for folder in ("model", "table"):
         with pytest.raises(TypeError, match="not a saved feature encoder"):
-            FittedEncoder.load(spark, f"{tmp_path}/{folder}")
+            FittedEncoder.load(f"{tmp_path}/{folder}")
+
+
+def test_encoder_and_model_are_saved_as_one_ml_pipeline(flats, tmp_path):
+    rows, regressor = flats.where("id < 60"), SupportVectorRegressor(keyCol="id", labelCol="rent")
+    pipeline = Pipeline(stages=[FeatureEncoder(SPEC), regressor])
+    pipeline.fit(rows, {regressor.kernel: "linear"}).save(f"{tmp_path}/pipeline")
+    scored = PipelineModel.load(f"{tmp_path}/pipeline").transform(rows.drop("rent"))
+    assert tuples(scored, "id", "predicted") == [(n, approx(5 * n, abs=0.02)) for n in range(60)]

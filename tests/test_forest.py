@@ -140,6 +140,6 @@ def test_binning_bounds_the_points_but_spares_discrete_features(spark, tmp_path)
     labels = vectors[:, 0] + vectors[:, 1] % 2
     rows = examples(spark, vectors, labels)
     ForestRegressor(max_bins=8).fit(rows).save(str(tmp_path))
-    model = ForestModel.load(spark, str(tmp_path))
+    model = ForestModel.load(str(tmp_path))
     assert (model.tops.n_points[0], model.tops.n_rows[0]) == (8 * 40, 6000)
     assert r2(labels, predictions(model, rows)) > 0.99

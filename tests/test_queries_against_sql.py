@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from forecourt.queries import (
@@ -14,6 +16,7 @@ from forecourt.queries import (
     registries,
     serving,
 )
+from forecourt.runtime import concurrently
 from tests.comparing import assert_matches_sql, physical_plan
 from tests.odd_tables import write_odd_tables
 
@@ -96,16 +99,17 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, tmp_path_factory) -> dict[str, str]:
-    odd = tmp_path_factory.mktemp("odd")
-    write_odd_tables(odd, data_dir)
-    return {"ordinary": data_dir, "odd": str(odd)}
+def odd_dir(data_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, data_dir)
+    return str(folder)
 
 
-@pytest.mark.parametrize("tables", ["ordinary", "odd"])
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folders, query, tables):
-    result = query(spark, folders[tables])
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_matches_sql(result, SQL_OF[query], folders[tables])
+def test_query_matches_its_sql(spark, data_dir, odd_dir, query):
+    folders = data_dir, odd_dir
+    results = concurrently(spark, [partial(query, spark, folder) for folder in folders])
+    for result, folder in zip(results, folders):
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_sql(result, SQL_OF[query], folder)

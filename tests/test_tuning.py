@@ -68,9 +68,9 @@ def test_a_loaded_model_predicts_exactly_the_same(spark, tmp_path, regressor):
         regressor.save(str(tmp_path))
     model = search(regressor, [{}], examples(spark, *curved(120))).model
     model.save(str(tmp_path))
-    loaded, unseen = type(model).load(spark, str(tmp_path)), examples(spark, *curved(50, seed=1))
+    loaded, unseen = type(model).load(str(tmp_path)), examples(spark, *curved(50, seed=1))
     assert loaded.record == model.record and loaded.record.cv_mse > 0
     assert list(predictions(loaded, unseen)) == list(predictions(model, unseen))
     if not isinstance(model, KnnModel):
         with pytest.raises(TypeError, match="not a saved nearest-neighbour model"):
-            KnnModel.load(spark, str(tmp_path))
+            KnnModel.load(str(tmp_path))

@@ -14,6 +14,7 @@ FIELD_BITS = 18
 MAX_POINTS = 1 << FIELD_BITS
 # Trees of a small cell grow side by side until they sort about this many values per level.
 VALUES_PER_LEVEL = 120_000
+FEATURE_ORDERS = 4_096
 
 
 class Rules(NamedTuple):
@@ -58,73 +59,117 @@ class _Cell:
     """A cell's points, with each feature and the label also held as a rank."""
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, rng: np.random.Generator):
-        self.features, self.labels, self.rng = features, labels, rng
-        self.width = features.shape[1]
+        self.features, self.labels, self.width = features, labels, features.shape[1]
         # Rows of ranks are padded to whole 64-bit words so that they compare word by word.
         rank_type = np.uint16 if len(labels) <= 1 << 16 else np.uint32
         self.ranks = np.zeros((len(labels), (self.width + 4) // 4 * 4), dtype=rank_type)
         for place, column in enumerate((*features.T, labels)):
             self.ranks[:, place] = np.unique(column, return_inverse=True)[1]
-        turns = np.tile(np.arange(self.width, dtype=np.int16)[:, None], 4096)
+        # Each column is one random order of the features. Nodes pick from this stock.
+        turns = np.tile(np.arange(self.width, dtype=np.int16)[:, None], FEATURE_ORDERS)
         self.turns = rng.permuted(turns, axis=0)
 
-    def features_to_try(self, ranks, start, nodes, n_drawn) -> tuple[np.ndarray, np.ndarray]:
-        """(node, feature) pairs: the drawn features that vary, drawing on until one does."""
+    def varying(self, ranks: np.ndarray, start: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Features by ``nodes``: whether the feature, and the label too, varies in the node."""
         words = ranks.view(np.uint64)
         changes = np.empty_like(words)
         np.bitwise_xor(words[1:], words[:-1], out=changes[1:])
         changes[start] = 0
-        varies = np.bitwise_or.reduceat(changes, start).take(nodes, axis=0).view(ranks.dtype)
-        varies = np.ascontiguousarray((varies != 0).T)
-        tried = varies[: self.width] & varies[self.width]
-        if n_drawn < self.width:
-            turn = self.turns.take(self.rng.integers(self.turns.shape[1], size=len(nodes)), axis=1)
-            first_varying = (turn + ~tried * np.int16(self.width)).min(axis=0)
-            tried &= turn <= np.maximum(first_varying, n_drawn - 1)
-        node, feature = np.nonzero(tried.T)
-        return nodes[node], feature
+        changed = np.bitwise_or.reduceat(changes, start).take(nodes, axis=0).view(ranks.dtype)
+        varies = np.ascontiguousarray((changed != 0).T)
+        return varies[: self.width] & varies[self.width]
+
+    def draw(self, varying: np.ndarray, n_drawn: int, rng: np.random.Generator) -> np.ndarray:
+        """Keep the varying among ``n_drawn`` random features per node, or else the next that is."""
+        if n_drawn == self.width:
+            return varying
+        turn = self.turns.take(rng.integers(FEATURE_ORDERS, size=varying.shape[1]), axis=1)
+        first_varying = (turn + ~varying * np.int16(self.width)).min(axis=0)
+        return varying & (turn <= np.maximum(first_varying, n_drawn - 1))
+
+
+class _Level(NamedTuple):
+    """One level's points in node order, and the ``start`` and ``size`` of each node's places."""
+
+    ranks: np.ndarray
+    tally: np.ndarray
+    residuals: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+
+class _Splits(NamedTuple):
+    """The nodes that split, and their points' ``places``, those of the left child first."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    gain: np.ndarray
+    n_left: np.ndarray
+    places: np.ndarray
+
 
+def _sorted_runs(
+    level: _Level, node: np.ndarray, feature: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One run per (node, feature) of the node's places in feature order, all in a single sort.
 
-def _best_splits(ranks, tally, residuals, start, size, node, feature, row_bits, min_leaf):
-    """For each node that can split: its feature, gain, left size and places in feature order."""
-    # One run per tried (node, feature) holds the node's places, sorted by that feature.
-    run_size = size[node]
-    run_start = starts_of(run_size)
-    shift, count = start[node] - run_start, np.arange(run_size.sum())
+    Also returns each place's (run, value rank) as one number.
+    """
+    run_size, row_length = level.size[node], level.ranks.shape[1]
+    shift, work = level.start[node] - starts_of(run_size), np.arange(run_size.sum())
     keys = np.repeat((np.arange(len(node)) << 2 * FIELD_BITS) + shift, run_size)
-    keys += count
-    count *= ranks.shape[1]
-    count += np.repeat(shift * ranks.shape[1] + feature, run_size)
-    keys |= np.left_shift(ranks.ravel().take(count), FIELD_BITS, dtype=np.int64, out=count)
+    keys += work
+    work *= row_length
+    work += np.repeat(shift * row_length + feature, run_size)
+    keys |= np.left_shift(level.ranks.ravel().take(work), FIELD_BITS, dtype=np.int64, out=work)
     keys.sort()
-    places = np.bitwise_and(keys, MAX_POINTS - 1, out=count)
+    places = np.bitwise_and(keys, MAX_POINTS - 1, out=work)
     keys >>= FIELD_BITS
+    return places, keys
+
+
+def _best_splits(
+    level: _Level, node: np.ndarray, feature: np.ndarray, row_bits: int, min_leaf: int
+) -> _Splits:
+    """Each node's best permitted split on the features that it is paired with."""
+    places, values = _sorted_runs(level, node, feature)
+    run_start = starts_of(level.size[node])
 
-    # A split can follow the last place of each value. Residuals sum to zero within every run.
-    at = np.flatnonzero(keys[1:] != keys[:-1])
-    run = keys.take(at) >> FIELD_BITS
-    running = np.cumsum(tally.take(places), out=keys)
-    bounds = np.concatenate([[0], running.take(run_start + run_size - 1)])
+    # A split can follow the last place of each value, if it leaves enough rows on both sides.
+    at = np.flatnonzero(values[1:] != values[:-1])
+    run = values.take(at) >> FIELD_BITS
+    running = np.cumsum(level.tally.take(places), out=values)
+    bounds = np.concatenate([[0], running.take(run_start + level.size[node] - 1)])
     running = running.take(at)
     below, above = running - bounds.take(run), bounds[1:].take(run) - running
     row_mask = (1 << row_bits) - 1
     allowed = np.flatnonzero(np.minimum(below & row_mask, above & row_mask) >= min_leaf)
     at, run = at.take(allowed), run.take(allowed)
+
+    # Residuals sum to zero within every run, so their running sum never needs resetting.
     below, above = below.take(allowed) >> row_bits, above.take(allowed) >> row_bits
-    gain = np.square(np.cumsum(residuals.take(places)).take(at)) * (1 / below + 1 / above)
+    gain = np.square(np.cumsum(level.residuals.take(places)).take(at)) * (1 / below + 1 / above)
 
     # Gains are compared in single precision, so that the first of equally good splits wins and
     # not the one that rounding errors happen to favour.
-    owner, merit, best = node.take(run), gain.astype(np.float32), np.zeros(len(size), np.float32)
+    owner, merit = node.take(run), gain.astype(np.float32)
+    best = np.zeros(len(level.size), np.float32)
     np.maximum.at(best, owner, merit)
     won = np.flatnonzero(merit == best.take(owner))
-    won = won[owner[won] != np.concatenate([[-1], owner[won[:-1]]])[: len(won)]]
+    won = won[owner[won] != np.concatenate([[-1], owner[won]])[:-1]]
     split, first = owner[won], run_start[run[won]]
-    ordered = places.take(spans(first, size[split]))
-    return split, feature[run[won]], gain[won], at[won] + 1 - first, ordered
+    ordered = places.take(spans(first, level.size[split]))
+    return _Splits(split, feature[run[won]], gain[won], at[won] + 1 - first, ordered)
 
 
-def _grow_batch(cell: _Cell, tallies: np.ndarray, row_bits: int, depth: int, rules: Rules):
+def _grow_batch(
+    cell: _Cell,
+    tallies: np.ndarray,
+    row_bits: int,
+    depth: int,
+    rules: Rules,
+    rng: np.random.Generator,
+) -> Subtrees:
     """Grow one tree per row of ``tallies``, a level of all of them per step."""
     members = np.nonzero(tallies)[1]
     tally, size = tallies[tallies > 0], np.count_nonzero(tallies, axis=1)
@@ -142,14 +187,15 @@ def _grow_batch(cell: _Cell, tallies: np.ndarray, row_bits: int, depth: int, rul
 
         ranks = cell.ranks.take(members, axis=0)
         large = np.flatnonzero(n_rows >= max(rules.min_split, 2 * rules.min_leaf))
-        node, feature = cell.features_to_try(ranks, start, large, rules.n_drawn)
+        tried = cell.draw(cell.varying(ranks, start, large), rules.n_drawn, rng)
+        node, feature = np.nonzero(tried.T)
         if depth > rules.max_depth or not len(node):
             break
-        residuals = weight * (label - np.repeat(value, size))
-        split, on, gained, n_left, ordered = _best_splits(
-            ranks, tally, residuals, start, size, node, feature, row_bits, rules.min_leaf
+        level = _Level(ranks, tally, weight * (label - np.repeat(value, size)), start, size)
+        split, on, gained, n_left, places = _best_splits(
+            level, large[node], feature, row_bits, rules.min_leaf
         )
-        members, tally = members.take(ordered), tally.take(ordered)
+        members, tally = members.take(places), tally.take(places)
         right = starts_of(size[split]) + n_left
         cut[split] = midpoint(*cell.features[members[[right - 1, right]], on])
         axis[split], gain[split], left[split] = on, gained, n_nodes + 2 * np.arange(len(split))
@@ -164,23 +210,28 @@ def grow(
     n_trees: int,
     depth: int,
     family: Sequence[Rules],
-    rng: np.random.Generator,
-) -> Iterator[Subtrees]:
+    seed: Sequence[int],
+    batches: slice = slice(None),
+) -> Iterator[tuple[int, Subtrees]]:
     """Grow ``n_trees`` squared-error subtrees from ``depth`` on, deep enough for all of ``family``.
 
+    They come in batches, each with the number of its first tree. A batch depends only on that
+    number and the ``seed``, so several tasks can share the work by taking different ``batches``.
+
     A point stands for ``counts`` rows. A bootstrap draws as many rows as the cell has, with
     replacement; the size limits then count the different rows drawn, not the draws.
     """
-    rules, cell = loosest(family), _Cell(features, labels, rng)
+    rules, cell = loosest(family), _Cell(features, labels, np.random.default_rng(seed))
     # A tally holds a point's weight in its high bits and, as far as any size limit can tell,
     # its number of rows in the low bits, so that one running sum serves both.
     enough = max(max(each.min_split, 2 * each.min_leaf) for each in family)
     n_rows = np.minimum(counts, enough)
     row_bits = int(n_rows.sum()).bit_length()
     together = max(VALUES_PER_LEVEL // (len(labels) * rules.n_drawn), 1)
-    for done in range(0, n_trees, together):
-        weights = np.tile(counts, (min(together, n_trees - done), 1))
+    for first in range(0, n_trees, together)[batches]:
+        rng = np.random.default_rng([*seed, first + 1])
+        weights = np.tile(counts, (min(together, n_trees - first), 1))
         if rules.bootstrap:
             weights = rng.multinomial(counts.sum(), counts / counts.sum(), size=len(weights))
         tallies = weights << row_bits | np.minimum(n_rows, weights)
-        yield _grow_batch(cell, tallies, row_bits, depth, rules)
+        yield first, _grow_batch(cell, tallies, row_bits, depth, rules, rng)

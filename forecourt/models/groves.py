@@ -6,6 +6,7 @@ each top, and one task per cell grows that grove's subtrees there.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from forecourt.kernels.arrays import to_matrix
 from forecourt.kernels.subtrees import Rules, Subtrees, grow, loosest
 from forecourt.models.tree_tops import Tops, cells_reached
 from forecourt.operators.lookup import Lookup
+from forecourt.runtime import parallelism
 
 # A row holds the node arrays of a few subtrees of one cell. `number` is a cut, or a leaf's value.
 SUBTREES = (
@@ -105,22 +107,22 @@ class Planting(NamedTuple):
     def _grove(self, cell: int) -> Grove:
         return self.groves[self.tops.root[cell]]
 
-    def _grow(self, cell: int, points: pa.Table) -> Iterator[Subtrees]:
+    def _grow(self, cell: int, points: pa.Table, batches: slice) -> Iterator[tuple[int, Subtrees]]:
         grove = self._grove(cell)
         known = points.filter(points["fold"].to_numpy() != grove.held_out)
         vectors, labels, counts = _merge_folds(known)
         if (final := self.tops.final_value(cell, loosest(grove.family))) is not None:
             vectors, labels, counts = vectors[:1], np.array([final]), counts[:1]
-        depth, rng = self.tops.depth[cell], np.random.default_rng([self.seed, cell])
-        return grow(vectors, labels, counts, grove.n_trees, depth, grove.family, rng)
+        depth, seed = self.tops.depth[cell], [self.seed, cell]
+        return grow(vectors, labels, counts, grove.n_trees, depth, grove.family, seed, batches)
 
-    def pack_subtrees(self, cell: int, points: pa.Table) -> pa.Table:
-        rows, first_tree = [], self._grove(cell).first_tree
-        for trees in self._grow(cell, points):
+    def pack_subtrees(self, cell: int, points: pa.Table, batches: slice) -> pa.Table:
+        rows = []
+        for first, trees in self._grow(cell, points, batches):
             slots = trees.tree * self.width + trees.axis
             packed = {
                 "cell": cell,
-                "first_tree": first_tree,
+                "first_tree": self._grove(cell).first_tree + first,
                 "n_trees": trees.n_trees,
                 "axis": trees.axis.astype(np.int16).tobytes(),
                 "left": trees.left.astype(np.int32).tobytes(),
@@ -128,19 +130,17 @@ class Planting(NamedTuple):
                 "gains": np.bincount(slots, trees.gain, trees.n_trees * self.width),
             }
             rows.append(packed)
-            first_tree += trees.n_trees
         return pa.Table.from_pylist(rows)
 
-    def predict_held_out(self, cell: int, points: pa.Table) -> pa.Table:
+    def predict_held_out(self, cell: int, points: pa.Table, batches: slice) -> pa.Table:
         grove = self._grove(cell)
         unseen = points.filter(points["fold"].to_numpy() == grove.held_out)
         vectors = to_matrix(unseen["features"], self.width)
-        totals, grown = np.zeros((len(grove.members), len(vectors))), 0
-        for trees in self._grow(cell, points) if len(vectors) else ():
+        totals = np.zeros((len(grove.members), len(vectors)))
+        for first, trees in self._grow(cell, points, batches) if len(vectors) else ():
             for total, member in zip(totals, grove.members):
-                if (n_used := min(trees.n_trees, member.n_trees - grown)) > 0:
+                if (n_used := min(trees.n_trees, member.n_trees - first)) > 0:
                     total += trees.total(vectors, n_used, member.rules)
-            grown += trees.n_trees
         shares, facts = [], unseen.select(["point", "fold", "n_rows", "label", "variance"])
         for total, member in zip(totals, grove.members):
             if (final := self.tops.final_value(cell, member.rules)) is not None:
@@ -151,25 +151,37 @@ class Planting(NamedTuple):
 
 
 def _in_every_cell(
-    points: DataFrame, planting: Planting, finish: Callable[[int, pa.Table], pa.Table], schema: str
+    points: DataFrame,
+    planting: Planting,
+    finish: Callable[[int, pa.Table, slice], pa.Table],
+    schema: str,
+    tasks_per_cell: int = 1,
 ) -> DataFrame:
-    """Shuffle the points to the cells of all tops, and give each cell a task of its own."""
+    """Shuffle the points to the cells of all tops. A cell's tasks take turns at its trees."""
     tops = planting.tops
     cells = np.flatnonzero(tops.left < 0)
-    cells = cells[np.lexsort([-tops.n_points[cells], tops.root[cells]])]
+    cells = cells[np.lexsort([-tops.n_points[cells], tops.root[cells]])].repeat(tasks_per_cell)
     tasks = pa.table({"cell": cells, "task": np.arange(len(cells), dtype=np.int32)})
+
+    def run(rows: pa.Table) -> pa.Table:
+        turn = rows["task"][0].as_py() % tasks_per_cell
+        return finish(rows["cell"][0].as_py(), rows, slice(turn, None, tasks_per_cell))
+
     reached = cells_reached(tops, F.col("features"), planting.width)
     return (
         Lookup.from_arrow(points.sparkSession, tasks, ["cell"])
         .join(points.drop("lowest", "highest").withColumn("cell", F.explode(reached)))
-        .repartitionById(len(cells), "task")
+        .repartitionById(tasks.num_rows, "task")
         .groupBy("task")
-        .applyInArrow(lambda rows: finish(rows["cell"][0].as_py(), rows), schema)
+        .applyInArrow(run, schema)
     )
 
 
 def grow_subtrees(points: DataFrame, planting: Planting) -> DataFrame:
-    return _in_every_cell(points, planting, planting.pack_subtrees, SUBTREES)
+    """All subtrees as a table. If there are fewer cells than cores, tasks share a cell."""
+    cores_per_cell = parallelism(points.sparkSession) / (planting.tops.left < 0).sum()
+    sharing = min(math.ceil(cores_per_cell), planting.groves[0].n_trees)
+    return _in_every_cell(points, planting, planting.pack_subtrees, SUBTREES, sharing)
 
 
 def fold_errors(points: DataFrame, planting: Planting) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.categories import category
@@ -15,7 +15,7 @@ from forecourt.functions.normal import normal_quantile
 from forecourt.functions.numeric import at_least_zero, round_half_even
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.metrics import regression_metrics, residuals
-from forecourt.operators.ordering import approximate_quantiles, number_rows
+from forecourt.operators.ordering import approximate_quantiles, number_rows, number_summary
 from forecourt.operators.profiling import correlation, histogram
 from forecourt.operators.validation import Levels, stack_levels
 
@@ -36,15 +36,16 @@ def actual_vs_predicted(scored: DataFrame) -> DataFrame:
         "model_low": "min(least(actual, predicted))",
         "model_high": "max(greatest(actual, predicted))",
     }
-    all_models = Window.partitionBy()
-    models = regression_metrics(scored, also=ends).select(
-        "model",
+    metrics = regression_metrics(scored, also=ends)
+    models = Lookup.of(metrics.select("model", *ends, "r2"), ["model"])
+    low, high = models.table.agg(F.min("model_low"), F.max("model_high")).first()
+    return models.join(scored).select(
+        *scored.columns,
         *ends,
-        F.min("model_low").over(all_models).alias("shared_low"),
-        F.max("model_high").over(all_models).alias("shared_high"),
+        F.lit(low).cast("double").alias("shared_low"),
+        F.lit(high).cast("double").alias("shared_high"),
         "r2",
     )
-    return Lookup.of(models, ["model"]).join(scored).select(*scored.columns, *models.columns[1:])
 
 
 def _per_model(scored: DataFrame, by: Sequence[str], models: Mapping[str, str], error: Column):
@@ -76,8 +77,7 @@ def segment_errors(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def worst_segments(scored: DataFrame, group: str) -> DataFrame:
     """One model's measures per group, numbered from the highest RMSE down."""
     metrics = regression_metrics(scored, [category(group).alias(group)])
-    position = F.row_number().over(Window.orderBy(round_half_even("rmse", 9).desc(), group))
-    return metrics.select(group, position.alias("position"), *metrics.drop(group).columns)
+    return number_summary(metrics, [round_half_even("rmse", 9).desc(), group])
 
 
 def _residuals_of(scored: DataFrame, model: str | None) -> DataFrame:
@@ -93,7 +93,8 @@ def residual_histogram(
 
 def qq_points(scored: DataFrame, model: str | None, key: str) -> DataFrame:
     """All of a model's residuals in order, each with the normal quantile expected at its place."""
-    ranked = number_rows(_residuals_of(scored, model).select(key, "residual"), ["residual", key])
+    own = _residuals_of(scored, model).select("model", key, "residual")
+    ranked = number_rows(own, ["residual", key], by=["model"])
     i, n = F.col("position"), F.col("total")
 
     def probability(place: Column) -> Column:
@@ -105,7 +106,7 @@ def qq_points(scored: DataFrame, model: str | None, key: str) -> DataFrame:
     lower = F.abs(normal_quantile("_lower"))
     return ranked.withColumn("_lower", probability(F.least(i, n + 1 - i))).select(
         "position",
-        F.lit(model).cast("string").alias("model"),
+        "model",
         key,
         "residual",
         probability(i).alias("probability"),
@@ -142,10 +143,10 @@ def worst_predictions(
     """A model's ``k`` largest errors at three decimals, with the columns of ``rows`` if present."""
     order, numbers = [F.desc("abs_error"), key], ["actual", "predicted", "abs_error"]
     errors = _residuals_of(scored, model).select("model", key, *numbers)
-    worst = Lookup.of(errors.orderBy(*order).limit(k), [key]).table
+    worst = number_summary(errors.orderBy(*order).limit(k), order)
     details = rows.where(F.col(key).isin([row[key] for row in worst.collect()]))
     return worst.join(details, key, "left").select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
+        "position",
         "model",
         key,
         *rows.drop(key).columns,

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.categories import level_rank
 from forecourt.functions.numeric import is_finite, round_half_even
+from forecourt.operators.ordering import number_summary
 
 METRICS = ("mae", "mse", "rmse", "r2", "mape")
 # Percentage errors divide by at least this, so that an actual value of zero stays measurable.
@@ -70,8 +71,7 @@ def best_model_name(metrics: DataFrame, preferred: Sequence[str]) -> str | None:
 def model_ranking(metrics: DataFrame, preferred: Sequence[str], decimals: int = 4) -> DataFrame:
     """The models numbered by their RMSE as shown, with the first one recommended."""
     shown = metrics.withColumns({name: round_half_even(name, decimals) for name in METRICS})
-    position = F.row_number().over(Window.orderBy("rmse", *_tie_order(preferred)))
-    ranked = shown.select("model", position.alias("position"), *METRICS)
+    ranked = number_summary(shown.select("model", *METRICS), ["rmse", *_tie_order(preferred)])
     return ranked.withColumn("recommended", F.col("position") == 1)
 
 

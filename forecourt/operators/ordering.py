@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.names import as_column
+from forecourt.functions.names import as_column, quoted
 from forecourt.functions.numeric import is_finite
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import Lookup, collect_if_small
 from forecourt.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -52,6 +53,17 @@ def number_rows(
     )
 
 
+def number_summary(summary: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Insert ``position``, from 1, after the first column of a table that is usually small."""
+    if (few := collect_if_small(summary.orderBy(*order))) is None:
+        numbered = number_rows(summary, order)
+    else:
+        positions = pa.array(range(1, few.num_rows + 1), pa.int64())
+        numbered = summary.sparkSession.createDataFrame(few.append_column("position", positions))
+    first, *others = map(quoted, summary.columns)
+    return numbered.select(first, F.col("position").cast("int"), *others)
+
+
 def distribution(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per non-null group and finite ``value``: its count ``n`` and the count ``below``.
 

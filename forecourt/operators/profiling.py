@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from forecourt.operators.ordering import (
     distribution,
     exact_quantiles,
     number_rows,
+    number_summary,
     quantile_aggregates,
 )
 from forecourt.runtime import local_table, materialize
@@ -194,8 +195,7 @@ def _boxes(values: DataFrame, quartiles: DataFrame, group: str, reach: float) ->
 
 
 def _by_median(summary: DataFrame, group: str) -> DataFrame:
-    position = F.row_number().over(Window.orderBy(round_half_even("median", 9), group))
-    return summary.select(group, position.alias("position"), *summary.drop(group).columns)
+    return number_summary(summary, [round_half_even("median", 9), group])
 
 
 def group_median_order(rows: DataFrame, group: str, column: str) -> DataFrame:

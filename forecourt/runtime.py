@@ -35,8 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def _temporary_folder(master: str) -> str:
-    if master.partition("[")[0] != "local":
+    if not is_local(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="forecourt-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

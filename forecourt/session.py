@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from forecourt.runtime import is_local, parallelism
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,4 +31,8 @@ def build_session(
 ) -> SparkSession:
     """A session with the library's preferred settings. The library also runs on any other."""
     builder = SparkSession.builder.appName("forecourt").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # A stream keeps one state store per shuffle partition, and Spark's 200 swamp a single machine.
+    if is_local(spark.sparkContext.master) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, parallelism(spark))
+    return spark

@@ -44,7 +44,7 @@ def coarse(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
 def test_a_subtree_equals_the_plain_tree(limits):
     vectors, labels = coarse(150)
     rules, ones = Rules(*limits, n_drawn=4, bootstrap=False), np.ones(150, dtype=int)
-    (trees,) = grow(vectors, labels, ones, 2, 0, [rules], np.random.default_rng(0))
+    ((_, trees),) = grow(vectors, labels, ones, 2, 0, [rules], seed=[0])
     expected = plain_tree(vectors, labels, vectors, *limits)
     assert trees.total(vectors, 2, rules) / 2 == approx(expected)
 
@@ -52,7 +52,7 @@ def test_a_subtree_equals_the_plain_tree(limits):
 def test_drawing_goes_on_past_constant_features():
     vectors, labels = np.column_stack([np.zeros((50, 9)), np.arange(50)]), np.arange(50.0)
     rules, ones = Rules(99, 2, 1, n_drawn=1, bootstrap=False), np.ones(50, dtype=int)
-    (trees,) = grow(vectors, labels, ones, 5, 0, [rules], np.random.default_rng(0))
+    ((_, trees),) = grow(vectors, labels, ones, 5, 0, [rules], seed=[0])
     assert trees.total(vectors, 5, rules) / 5 == approx(labels)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import sampling
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.ordering import distribution, exact_quantiles, number_rows
+from forecourt.operators.ordering import distribution, exact_quantiles, number_rows, number_summary
 from tests.comparing import physical_plan, tuples
 
 
@@ -86,3 +86,11 @@ def test_folds_are_balanced_within_the_training_side(spark):
     train = sampling.train_test_split(spark.range(10_000), "id").where("split = 'train'")
     sizes = dict(sampling.kfold_assign(train, "id").groupBy("fold").count().collect())
     assert sizes == {fold: pytest.approx(1600, rel=0.1) for fold in range(5)}
+
+
+@pytest.mark.parametrize("size", ["many_partitions", "no_broadcasts"])
+def test_a_summary_is_numbered_whatever_its_size(frame, size, request):
+    request.getfixturevalue(size)
+    summary = frame([("a", 1.0), ("b", None), ("c", 3.0)], "name string, x double")
+    numbered = number_summary(summary, [F.desc_nulls_last("x")])
+    assert tuples(numbered) == [("a", 2, 1), ("b", 3, None), ("c", 1, 3)]

@@ -125,6 +125,14 @@ def leaves_within(
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _first_k(query: np.ndarray, point: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """The pairs that are among their query's first ``k`` by rounded distance and point number."""
+    _, nearness = np.unique(np.rint(distance * DISTANCE_SCALE), return_inverse=True)
+    ranked = np.argsort((query * len(query) + nearness) * (point.max(initial=0) + 1) + point)
+    counts = np.bincount(query)
+    return ranked[spans(starts_of(counts), np.minimum(counts, k))]
+
+
 def nearest(
     points: np.ndarray,
     queries: np.ndarray,
@@ -138,7 +146,9 @@ def nearest(
     Pairs are ordered by query, rounded distance and point number. ``folds`` holds the folds of
     the points and of the queries; a query then skips the points of its own fold.
     """
-    boxes, order, extent = split_space(points, LEAF_POINTS)
+    # Fine boxes only repay the work of building them if there are many queries.
+    leaf_points = max(LEAF_POINTS, len(points) // len(queries))
+    boxes, order, extent = split_space(points, leaf_points)
     start, size = extent.T
     boxed = points[order]
 
@@ -151,8 +161,8 @@ def nearest(
             result[folds[0][order[place]] == folds[1][query]] = np.nan
         return result
 
-    found = []
-    window = min(len(points), LEAF_POINTS + 2 * k)
+    # The points stored around a query's closest box give it a first radius.
+    found, window = [], min(len(points), leaf_points + 2 * k)
     home = closest_leaf(boxes, queries, metric)
     first = np.clip(start[home] + (size[home] - window) // 2, 0, len(points) - window)
     per_step = min(QUERIES_PER_STEP, MAX_PAIRS_HELD // len(points) + 1)
@@ -167,10 +177,6 @@ def nearest(
         local, place = np.repeat(local, size[leaf]), spans(start[leaf], size[leaf])
         distance = distances(local + at, place)
         close = np.flatnonzero(distance <= _padded(reach)[local])
-        local, point, distance = local[close], order[place[close]], distance[close]
-        _, nearness = np.unique(np.rint(distance * DISTANCE_SCALE), return_inverse=True)
-        ranked = np.argsort((local * len(close) + nearness) * len(points) + point)
-        counts = np.bincount(local, minlength=len(step))
-        best = ranked[spans(starts_of(counts), np.minimum(counts, k))]
-        found.append((local[best] + at, point[best], distance[best]))
+        best = close[_first_k(local[close], order[place[close]], distance[close], k)]
+        found.append((local[best] + at, order[place[best]], distance[best]))
     return tuple(map(np.concatenate, zip(*found)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -47,6 +47,7 @@ SUMS_PER_MERGE = 32
 SAMPLED_PER_LANDMARK = 5
 # Up to this many rows, a search gives each task whole fits instead of a share of every fit.
 MAX_ROWS_FOR_TASK_FITS = 5_000
+FITS_PER_TASK = 6
 
 log = logging.getLogger(__name__)
 
@@ -129,15 +130,19 @@ def _sum_blocks(blocks: DataFrame, n_parts: int, basis: Basis, of_block: BlockSu
     return sum(map(unpack, parts.toArrow()["sums"]))
 
 
-def _validate_in_task(rows: pa.Table, fits: Mapping[int, _Fit], fold: int) -> pa.Table:
+def _validate_in_task(rows: pa.Table, fits: Sequence[tuple[int, _Fit]], fold: int) -> pa.Table:
     """The errors on one fold of numbered fits that all have the same basis settings."""
     rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
     vectors, labels = to_matrix(rows["features"]), rows["label"].to_numpy()
     known = rows["fold"].to_numpy() != fold
-    basis = next(iter(fits.values())).basis(vectors.shape[1], vectors[known].var(), vectors[known])
-    values, unseen = basis.expand(vectors[known]), basis.expand(vectors[~known])
-    penalty, errors = basis.penalty(), []
-    for number, fit in fits.items():
+    _, any_fit = fits[0]
+    basis = any_fit.basis(vectors.shape[1], vectors[known].var(), vectors[known])
+    expanded = basis.expand(vectors)
+    # Products of flags that exclude each other are zero in every row, and would get no weight.
+    used = np.flatnonzero(expanded[known].any(axis=0))
+    values, unseen = expanded[np.ix_(known, used)], expanded[np.ix_(~known, used)]
+    penalty, errors = basis.penalty()[np.ix_(used, used)], []
+    for number, fit in fits:
         try:
             weights, _ = fit.solve(lambda sums: sums(values, labels[known]), penalty)
             mse = float(np.mean((labels[~known] - unseen @ weights) ** 2))
@@ -247,15 +252,20 @@ class SupportVectorRegressor(Regressor):
     def _cross_validate(
         self, examples: DataFrame, candidates: Sequence[Settings]
     ) -> CrossValidation:
-        """On a tuning sample, one task per basis and fold fits all candidates of that basis."""
+        """On a tuning sample, each task fits a few candidates that share a basis to one fold."""
         sizes = dict(examples.groupBy("fold").count().collect())
         if len(sizes) < 2 or sum(sizes.values()) > MAX_ROWS_FOR_TASK_FITS:
             return super()._cross_validate(examples, candidates)
-        sharing: dict[tuple, dict[int, _Fit]] = {}
+        sharing: dict[tuple, list[tuple[int, _Fit]]] = {}
         for number, candidate in enumerate(candidates):
             fit = self.with_settings(candidate)._as_fit()
-            sharing.setdefault(fit.basis_settings, {})[number] = fit
-        tasks = [(fits, fold) for fits in sharing.values() for fold in sizes]
+            sharing.setdefault(fit.basis_settings, []).append((number, fit))
+        tasks = [
+            (fits[at : at + FITS_PER_TASK], fold)
+            for fits in sharing.values()
+            for at in range(0, len(fits), FITS_PER_TASK)
+            for fold in sizes
+        ]
 
         def validate(rows: pa.Table) -> pa.Table:
             return _validate_in_task(rows, *tasks[rows["task"][0].as_py()])

@@ -80,7 +80,7 @@ class _CellSearch(NamedTuple):
     k: int
     metric: str
     fold: str | None
-    reach: float | None
+    is_last: bool
 
     def __call__(self, probes: pa.Table, points: pa.Table) -> pa.Table:
         points = points.sort_by([(name, "ascending") for name in self.carried])
@@ -106,10 +106,10 @@ class _CellSearch(NamedTuple):
         )
 
     def _onward(self, vectors: np.ndarray, radius: np.ndarray, here: int) -> pa.Array:
-        """The other cells that each probe must visit; none on its last visit, without a reach."""
-        if self.reach is None:
+        """The other cells that lie within each probe's radius."""
+        if self.is_last:
             return pa.nulls(len(vectors), pa.list_(pa.int64()))
-        probe, box = leaves_within(self.boxes, vectors, radius * self.reach, self.metric)
+        probe, box = leaves_within(self.boxes, vectors, radius, self.metric)
         n_shards = self.shards[box]
         cell = box.repeat(n_shards) + spans(np.zeros_like(box), n_shards) * len(self.shards)
         probe, cell = probe.repeat(n_shards)[cell != here], cell[cell != here]
@@ -161,28 +161,32 @@ class NeighborIndex:
         metric: str,
         features: Column | str = "features",
         out_of_fold: bool = False,
-        reach: float = 1.0,
+        exact: bool = True,
     ) -> DataFrame:
         """Add ``neighbors``: an array of each query's nearest candidates with their ``distance``.
 
-        They are ordered by distance at nine decimals, then by the candidates' other columns. A
-        ``reach`` below 1 makes the search approximate: other cells are only visited if they lie
-        within that share of the query's radius, so no distance exceeds the true one over ``reach``.
+        They are ordered by distance at nine decimals, then by the candidates' other columns.
+        Unless ``exact``, a query stays in its own cell. That saves the second shuffle and errs only
+        close to a cell's edge. An index with sharded cells is always searched exactly.
         """
-        if metric not in METRICS or not 1 <= k <= self.max_k or reach <= 0:
-            raise ValueError(f"Need one of {METRICS}, k up to {self.max_k} and a positive reach")
+        if metric not in METRICS or not 1 <= k <= self.max_k:
+            raise ValueError(f"A search needs one of {METRICS} and 1 to {self.max_k} neighbours")
         if out_of_fold and not self.fold:
             raise ValueError("The index was built without folds")
         fold = self.fold if out_of_fold else None
-        visit = _CellSearch(self.boxes, self.shards, list(self._carried), k, metric, fold, reach)
-        at_home = materialize(self._visit(self._probes(queries, features, visit), visit))
+        stay = not exact and self.shards.max() == 1 and self.sizes.max() >= k
+        visit = _CellSearch(self.boxes, self.shards, list(self._carried), k, metric, fold, stay)
+        at_home = self._visit(self._probes(queries, features, visit), visit)
+        if stay:
+            return at_home.select("_row.*", "neighbors")
+        at_home = materialize(at_home)
         settled = at_home.where("size(_onward) = 0").select("_row", "neighbors")
 
         onward = at_home.withColumnRenamed("neighbors", "_at_home")
         onward = onward.withColumn("cell", F.explode("_onward")).drop("_onward")
         found = "concat(first(_at_home), flatten(collect_list(neighbors)))"
         travelled = (
-            self._visit(onward, visit._replace(reach=None))
+            self._visit(onward, visit._replace(is_last=True))
             .groupBy("_probe")
             .agg(F.first("_row"), F.expr(f"slice(sort_array({found}), 1, {k})"))
         )
@@ -244,9 +248,9 @@ def neighbor_pairs(found: DataFrame, key: str) -> DataFrame:
 
 
 def knn_join(
-    queries: DataFrame, candidates: DataFrame, key: str, k: int, metric: str, reach: float = 1.0
+    queries: DataFrame, candidates: DataFrame, key: str, k: int, metric: str, exact: bool = True
 ) -> DataFrame:
     """Pair each query with its ``k`` nearest candidates by ``features``; ties go to lower keys."""
     index = NeighborIndex.build(candidates.select(key, "features"), k)
-    found = index.search(queries.select(key, "features"), k, metric, reach=reach)
+    found = index.search(queries.select(key, "features"), k, metric, exact=exact)
     return neighbor_pairs(found, key)

@@ -14,7 +14,7 @@ from forecourt.operators.features import FittedEncoder
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.metrics import accuracy_scores, confidence_band
 from forecourt.operators.profiling import group_means
-from forecourt.operators.validation import problems, screen, select_required
+from forecourt.operators.validation import problems, require_columns, screen, select_required
 from forecourt.plans.ingest import load_prices
 from forecourt.plans.model_folder import ModelFolder, SavedModel
 from forecourt.plans.searches import Tuning
@@ -96,17 +96,16 @@ def load_scorer(
     spark: SparkSession, source: str, model_folder: str, tuning: Tuning = Tuning.NONE
 ) -> ScenarioScorer:
     """Load the scorer, first training on the price history at ``source`` if a model is missing."""
-    folder = ModelFolder(spark, model_folder)
-    if not folder.has_all_artifacts():
+    if not ModelFolder(spark, model_folder).has_all_artifacts():
         train_models(spark, source, model_folder, tuning=tuning)
-    history = load_prices(spark, source, folder.path("upload"))
-    return ScenarioScorer.load(spark, model_folder, history)
+    return ScenarioScorer.load(spark, model_folder, load_prices(spark, source))
 
 
 def score_scenarios(
     scenarios: DataFrame, source: str, model_folder: str, output: str, tuning: Tuning = Tuning.NONE
 ) -> DataFrame:
     """Write one answer per scenario to ``output`` and return the table as read back."""
+    require_columns(scenarios, SCENARIO_TYPES)
     scorer = load_scorer(scenarios.sparkSession, source, model_folder, tuning)
     return write_table(scorer.answer(scenarios), output)
 

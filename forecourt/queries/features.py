@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import parse_date
 from forecourt.models.tuning import FIT_SIZE, TUNE_SIZE
 from forecourt.operators import encoding, features, sampling
-from forecourt.operators.features import Design
+from forecourt.operators.features import Design, FeatureEncoder
+from forecourt.operators.validation import screen
 from forecourt.plans.model_folder import ModelFolder
 from forecourt.plans.scoring import encode_new_reports, validate_scenarios
 from forecourt.prices import COUNTRY_WEIGHT, INPUT_TYPES, KEY, LEVELS, PRICE_FEATURES
@@ -326,3 +328,17 @@ def encoder_store(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = validate_scenarios(table(spark, data_dir, "scenarios")).where("valid")
     encoded = folder.load_encoder().transform(valid)
     return encoded.select("scenario_id", "features", "unseen_country")
+
+
+NEW_REPORT_VECTORS_SQL = f"""{WITH_DESIGN}, {NEW_REPORTS}
+SELECT row_id, {VECTOR} AS features, unseen_country FROM new_reports"""
+
+
+def ml_stage_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New reports, encoded by a ``pyspark.ml`` pipeline that was saved and loaded again."""
+    folder = scratch_folder(spark, "stages")
+    pipeline = Pipeline(stages=[FeatureEncoder(PRICE_FEATURES)])
+    pipeline.fit(_training_reports(spark, data_dir)).save(folder)
+    reports = table(spark, data_dir, "new_observations")
+    usable, _ = screen(reports, PRICE_FEATURES.checks(reports, for_training=False))
+    return PipelineModel.load(folder).transform(usable).select(KEY, "features", "unseen_country")

@@ -20,8 +20,6 @@ from forecourt.queries.features import STANDARDISED, WITH_DESIGN, training_desig
 from forecourt.runtime import concurrently
 
 N_NEIGHBORS = 4
-# The share of its radius within which an approximate query looks beyond its own cell.
-APPROXIMATE_REACH = 0.75
 
 
 def _weighted_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -83,9 +81,9 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the nearest training reports, found without visiting the less promising cells."""
+    """Nearly the nearest training reports, found by searching only each query's own cell."""
     queries, candidates = _weighted_sides(spark, data_dir)
-    return neighbors.knn_join(queries, candidates, KEY, N_NEIGHBORS, "manhattan", APPROXIMATE_REACH)
+    return neighbors.knn_join(queries, candidates, KEY, N_NEIGHBORS, "manhattan", exact=False)
 
 
 NEIGHBOR_PREDICTIONS_SQL = f"""{WITH_POINTS}

@@ -63,6 +63,7 @@ SQL_OF = {
     features.split_summary: features.SPLIT_SUMMARY_SQL,
     features.holdout_store: features.HOLDOUT_SQL,
     features.encoder_store: features.ENCODED_SCENARIOS_SQL,
+    features.ml_stage_store: features.NEW_REPORT_VECTORS_SQL,
     errors.regression_metrics: errors.MODEL_METRICS_SQL,
     errors.model_ranking: errors.MODEL_RANKING_SQL,
     errors.attach_predictions: errors.ATTACHED_PREDICTIONS_SQL,

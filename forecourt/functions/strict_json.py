@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 LITERAL_TOKEN = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false)(?!\s*:)"
+SCALAR_TOKEN = rf'(?=[-"0-9tf])(?:{STRING_TOKEN}|{LITERAL_TOKEN})'
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,16 +26,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def parse(text: Column) -> Column:
     """The tagged value of a text that is exactly one valid JSON value, else null."""
-    tagged = F.regexp_replace(text, f"{STRING_TOKEN}|{LITERAL_TOKEN}", '"$2:$1"')
+    tagged = F.regexp_replace(text, SCALAR_TOKEN, '"$2:$1"')
     # The untagged end mark is the second element only if the text was a single complete value.
     listed = F.from_json(F.concat(F.lit("["), tagged, F.lit(',"end"]')), "array<string>", STRICT)
     return once(listed, lambda values: F.when(F.get(values, 1) == "end", F.get(values, 0)))
 
 
 def fields(value: Column, names: Sequence[str]) -> Column:
-    """A struct of an object's named members; null if the value is not an object."""
+    """A struct of an object's named members, which are null if the value is not an object."""
     tagged, plain = (", ".join(f"`{tag}{name}` string" for name in names) for tag in (":", ""))
-    return F.from_json(F.when(value.startswith("{"), value), tagged).cast(f"struct<{plain}>")
+    return F.from_json(value, tagged).cast(f"struct<{plain}>")
 
 
 def last_per_name(pairs: Column) -> Column:
@@ -52,7 +53,7 @@ def last_per_name(pairs: Column) -> Column:
 
 def members(value: Column) -> Column:
     """An object's members in order, as (name, value) structs; null if it is not an object."""
-    parsed = F.from_json(F.when(value.startswith("{"), value), "map<string, string>")
+    parsed = F.from_json(value, "map<string, string>")
     pairs = F.transform(
         F.map_entries(parsed),
         lambda pair: F.struct(as_text(pair["key"]).alias("name"), pair["value"].alias("value")),
@@ -61,7 +62,7 @@ def members(value: Column) -> Column:
 
 
 def elements(value: Column) -> Column:
-    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+    return F.from_json(value, "array<string>")
 
 
 def as_text(value: Column) -> Column:

@@ -6,6 +6,7 @@ The same boxes route rows to cells across the cluster and prune comparisons insi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +76,9 @@ def length(offsets: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
 
 
-def _in_steps(measure, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _in_steps(
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray], first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
     """Apply ``measure`` to index pairs in slices small enough to stay in the processor cache."""
     result = np.empty(len(first))
     for at in range(0, len(first), PAIRS_PER_STEP):
@@ -84,8 +87,12 @@ def _in_steps(measure, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return result
 
 
-def _gaps(boxes: Boxes, queries: np.ndarray, query: np.ndarray, node: np.ndarray, metric: str):
-    def gap(some_queries, some_nodes):
+def _gaps(
+    boxes: Boxes, queries: np.ndarray, query: np.ndarray, node: np.ndarray, metric: str
+) -> np.ndarray:
+    """For each (query, node) pair, the distance from the query to the node's box."""
+
+    def gap(some_queries: np.ndarray, some_nodes: np.ndarray) -> np.ndarray:
         at = queries.take(some_queries, axis=0)
         inside = np.maximum(at, boxes.low.take(some_nodes, axis=0))
         return length(np.minimum(inside, boxes.high.take(some_nodes, axis=0)) - at, metric)
@@ -152,10 +159,10 @@ def nearest(
     start, size = extent.T
     boxed = points[order]
 
-    def between(query, place):
+    def between(query: np.ndarray, place: np.ndarray) -> np.ndarray:
         return length(queries.take(query, axis=0) - boxed.take(place, axis=0), metric)
 
-    def distances(query, place):
+    def distances(query: np.ndarray, place: np.ndarray) -> np.ndarray:
         result = _in_steps(between, query, place)
         if folds is not None:
             result[folds[0][order[place]] == folds[1][query]] = np.nan

@@ -18,11 +18,14 @@ STEP_SIZES = 2.0 ** np.arange(-12, 5, 0.5)
 # Beyond this many monomials the cubic kernel is approximated through landmarks instead.
 MAX_MONOMIALS = 1_600
 PROPOSALS = 48
+MAX_CAUTION = 0.3
 
 BlockSum = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def similarity(kernel: str, gamma: float, dots: np.ndarray, rows: np.ndarray, others: np.ndarray):
+def similarity(
+    kernel: str, gamma: float, dots: np.ndarray, rows: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """Kernel values, computed in place from the dot products of ``rows`` with ``others``."""
     if kernel == "poly":
         dots *= gamma
@@ -77,7 +80,9 @@ def needs_landmarks(kernel: str, width: int) -> bool:
     return kernel == "rbf" or (kernel == "poly" and n_monomials > MAX_MONOMIALS)
 
 
-def choose_landmarks(sample: np.ndarray, kernel: str, gamma: float, most: int, seed: int):
+def choose_landmarks(
+    sample: np.ndarray, kernel: str, gamma: float, most: int, seed: int
+) -> np.ndarray:
     """Draw sample points in proportion to how poorly those drawn so far represent them.
 
     This is randomly pivoted Cholesky (Chen, Epperly, Tropp and Webber, 2023). Unlike a plain
@@ -108,11 +113,19 @@ def _least_squares_sums(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (joint.T @ joint).ravel()
 
 
-def _edge_distances(residuals: np.ndarray, epsilon: float, softness: float):
+def _edge_distances(residuals: np.ndarray, epsilon: float, softness: float) -> list[np.ndarray]:
+    """Softened distances to the tube's two edges. Their mean, less epsilon, is the soft loss."""
     return [np.sqrt(np.square(residuals + edge) + softness**2) for edge in (-epsilon, epsilon)]
 
 
-def _newton_sums(values, labels, *, weights, epsilon, softness, caution) -> np.ndarray:
+def _newton_sums(
+    values: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    epsilon: float,
+    softness: float,
+    caution: float,
+) -> np.ndarray:
     """The exact loss, the error due to rounding it off, its gradient and its curvature.
 
     ``caution`` blends in an upper bound on the curvature, which makes steps shorter but safer.
@@ -127,7 +140,14 @@ def _newton_sums(values, labels, *, weights, epsilon, softness, caution) -> np.n
     return np.concatenate([[loss, blur], pull @ values, (scaled.T @ scaled).ravel()])
 
 
-def _step_sums(values, labels, *, weights, direction, epsilon, softness) -> np.ndarray:
+def _step_sums(
+    values: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    epsilon: float,
+    softness: float,
+    direction: np.ndarray,
+) -> np.ndarray:
     """How much each of ``STEP_SIZES`` along ``direction`` would change the rounded-off loss."""
     steps = np.concatenate([[0], STEP_SIZES])[:, None]
     residuals = labels - values @ weights - steps * (values @ direction)
@@ -142,6 +162,19 @@ def _solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return scale * np.linalg.solve(balanced, target * scale)
 
 
+def _ridge_start(
+    total: Callable[[BlockSum], np.ndarray], penalty: np.ndarray, c: float, epsilon: float
+) -> tuple[np.ndarray, float, float]:
+    """Least-squares weights of about the right stiffness, their typical error and the row count."""
+    moments = total(_least_squares_sums).reshape(len(penalty) + 1, -1)
+    (n_rows, label_sum), (_, label_squares) = moments[-2:, -2:]
+    spread = np.sqrt(max(label_squares / n_rows - (label_sum / n_rows) ** 2, 1e-18))
+    stiffness = c / (spread + epsilon)
+    weights = _solve(penalty + stiffness * moments[:-1, :-1], stiffness * moments[-1, :-1])
+    misfit = np.append(weights, -1)
+    return weights, np.sqrt(max(misfit @ moments @ misfit / n_rows, 1e-6 * spread**2)), n_rows
+
+
 class Solution(NamedTuple):
     weights: np.ndarray
     converged: bool
@@ -160,15 +193,8 @@ def minimise(
     It stops once neither another step nor sharper edges would lower the objective by more than
     ``tolerance`` of its value.
     """
-    size = len(penalty)
-    moments = total(_least_squares_sums).reshape(size + 1, size + 1)
-    (n_rows, label_sum), (_, label_squares) = moments[-2:, -2:]
-    spread = np.sqrt(max(label_squares / n_rows - (label_sum / n_rows) ** 2, 1e-18))
-    stiffness = c / (spread + epsilon)
-    weights = _solve(penalty + stiffness * moments[:-1, :-1], stiffness * moments[-1, :-1])
-    misfit = np.append(weights, -1)
-    softness = (np.sqrt(max(misfit @ moments @ misfit / n_rows, 1e-6 * spread**2)) + epsilon) / 5
-    caution = 0.3
+    weights, typical_error, n_rows = _ridge_start(total, penalty, c, epsilon)
+    size, softness, caution = len(penalty), (typical_error + epsilon) / 5, MAX_CAUTION
     for _ in range(max_steps):
         at = {"weights": weights, "epsilon": epsilon, "softness": softness}
         sums = c * total(partial(_newton_sums, caution=caution, **at))
@@ -184,7 +210,8 @@ def minimise(
             weights = weights + step * direction
         if max(4 * saving, blur) <= allowance and step <= 2:
             return Solution(weights, True)
+        # Sharpen the edges when they are the larger error, and grow bolder after a full step.
         if blur > max(saving / 4, allowance):
             softness /= 3
-        caution = min(caution / (2 * step), 0.3) if step >= 0.7 else min(caution * 2, 0.3)
+        caution = min(caution / (2 * step) if step >= 0.7 else caution * 2, MAX_CAUTION)
     return Solution(weights, False)

@@ -39,8 +39,9 @@ from forecourt.sources.store import Artifact
 
 NO_FOLD = -1
 UNLIMITED_DEPTH = 1 << 30
-# A feature with at most this many values in a sample of that size is discrete and never binned.
-MAX_DISCRETE_VALUES, SAMPLED_FOR_CUTS = 256, 20_000
+SAMPLED_FOR_CUTS = 20_000
+# A feature with at most this many sampled values is discrete, like a code, and is never binned.
+MAX_DISCRETE_VALUES = 256
 
 Cuts = Sequence[Sequence[float] | None]
 

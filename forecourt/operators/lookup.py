@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.runtime import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 16
 

@@ -87,7 +87,9 @@ def _standing(value: Column, order: str = "model_order") -> Column:
 
 
 def best_params(entries: DataFrame) -> DataFrame:
-    return entries.select(*ENTRY_KEY, F.inline("best_params").alias("param", "value"))
+    """One row per entry and setting. A plain ``inline`` would add a filter that parses twice."""
+    settings = entries.select(*ENTRY_KEY, F.inline_outer("best_params").alias("param", "value"))
+    return settings.dropna(subset="param")
 
 
 def best_model(entries: DataFrame) -> DataFrame:

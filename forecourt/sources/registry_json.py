@@ -11,7 +11,8 @@ from forecourt.runtime import local_table
 from forecourt.sources.store import exists
 
 # The layout of a document: its top level, the fields of an entry and each metric's spelling.
-DOCUMENT_FIELDS = ("generated_at", "models", "best_model", "feature_names")
+HEADER = ("best_model", "feature_names")
+DOCUMENT_FIELDS = ("generated_at", "models", *HEADER)
 ENTRY_FIELDS = ("metrics", "best_params", "train_seconds", "trained_at", "subsample_info")
 METRIC_KEYS = {"mae": "MAE", "mse": "MSE", "rmse": "RMSE", "r2": "R2", "mape": "MAPE"}
 
@@ -32,43 +33,41 @@ def _setting(member: Column) -> Column:
     return F.struct(member["name"].alias("name"), text.alias("value"))
 
 
-def _entry(member: Column, place: Column) -> Column:
-    def describe(entry: Column, metrics: Column) -> Column:
-        return F.struct(
-            member["name"].alias("model"),
-            (place + 1).alias("model_order"),
+def read_with_headers(documents: DataFrame) -> DataFrame:
+    """One row per entry, beside its document's ``best_model`` and ``feature_names``.
+
+    A document that is broken or has no entries gives one row of nulls. A field that is absent or
+    of the wrong JSON type is null and leaves the rest of its entry alone.
+    """
+    top, entry, metrics = F.col("top"), F.col("entry"), F.col("metrics")
+    return (
+        documents.withColumn("top", json.fields(json.parse(F.col("content")), DOCUMENT_FIELDS))
+        .select(
+            "registry_id",
+            json.as_text(json.fields(top["best_model"], ["name"])["name"]).alias("best_model"),
+            F.transform(json.elements(top["feature_names"]), json.as_text).alias("feature_names"),
+            json.members(top["models"]).alias("members"),
+        )
+        .select("registry_id", *HEADER, F.posexplode_outer("members").alias("place", "member"))
+        .withColumn("entry", json.fields(F.col("member.value"), ENTRY_FIELDS))
+        .withColumn("metrics", json.fields(entry["metrics"], list(METRIC_KEYS.values())))
+        .select(
+            "registry_id",
+            *HEADER,
+            F.col("member.name").alias("model"),
+            (F.col("place") + 1).alias("model_order"),
             *(json.as_number(metrics[key]).alias(name) for name, key in METRIC_KEYS.items()),
             json.as_number(entry["train_seconds"]).alias("train_seconds"),
             json.as_text(entry["trained_at"]).alias("trained_at"),
             json.as_text(entry["subsample_info"]).alias("subsample_info"),
             F.transform(json.members(entry["best_params"]), _setting).alias("best_params"),
         )
-
-    def with_metrics(entry: Column) -> Column:
-        metrics = json.fields(entry["metrics"], list(METRIC_KEYS.values()))
-        return json.once(metrics, lambda parsed: describe(entry, parsed))
-
-    return json.once(json.fields(member["value"], ENTRY_FIELDS), with_metrics)
-
-
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """One row per document, with its ``entries`` in order. A broken document has none.
-
-    A field that is absent or of the wrong JSON type is null and leaves the rest of its entry alone.
-    """
-    top = json.fields(json.parse(F.col("content")), DOCUMENT_FIELDS)
-    return documents.select("registry_id", top.alias("top")).select(
-        "registry_id",
-        json.as_text(F.col("top.generated_at")).alias("generated_at"),
-        F.transform(json.members(F.col("top.models")), _entry).alias("entries"),
-        json.as_text(json.fields(F.col("top.best_model"), ["name"])["name"]).alias("best_model"),
-        F.transform(json.elements(F.col("top.feature_names")), json.as_text).alias("feature_names"),
     )
 
 
 def read_entries(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per registry and model; with ``keep_empty``, a row of nulls for an empty registry."""
-    entries = parse_documents(documents).select("registry_id", F.inline_outer("entries"))
+    entries = read_with_headers(documents).drop(*HEADER)
     return entries if keep_empty else entries.where(F.col("model_order").isNotNull())
 
 
@@ -87,7 +86,7 @@ def to_documents(entries: DataFrame, feature_names: Column) -> DataFrame:
     document = F.struct(
         utc_seconds_text(F.current_timestamp()).alias("generated_at"),
         F.map_from_arrays(in_order["model"], in_order["entry"]).alias("models"),
-        *DOCUMENT_FIELDS[2:],
+        *HEADER,
     )
     content = F.to_json(document, {"ignoreNullFields": "false", "pretty": "true"})
     return registries.select("registry_id", content.alias("content"))

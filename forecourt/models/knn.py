@@ -91,7 +91,8 @@ class KnnModel(RegressionModel):
     def _contents(self) -> tuple[dict[str, Any], dict[str, DataFrame]]:
         index = self.index
         state = {"scales": list(self.scales.items()), "max_k": index.max_k, "fold": index.fold}
-        return state, {"points": index.points, "cells": index.cells_table()}
+        by_cell = index.points.repartition("cell").sortWithinPartitions("cell")
+        return state, {"points": by_cell, "cells": index.cells_table()}
 
     @classmethod
     def _restore(cls, saved: Artifact) -> KnnModel:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from forecourt.runtime import materialize, parallelism
 MIN_LANE_PROBES = 2_000
 MAX_LANE_PROBES = 100_000
 LANES_PER_TASK = 16
+# Naming the cells in a filter lets a small batch read only its part of a large saved model.
+MAX_LISTED_CELLS = 1_000
 
 
 def on_vectors(
@@ -45,6 +47,19 @@ def number_probes(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("_probe", F.monotonically_increasing_id()))
 
 
+def _plan_lanes(loads: pa.Table, cores: int) -> tuple[pa.Table, int]:
+    """Each cell's ``_first`` lane and number of ``_lanes``, and how many tasks should run them.
+
+    Lanes are numbered from the busiest cell down, so dealing them out in turn balances the tasks.
+    """
+    loads = loads.sort_by([("count", "descending")])
+    load = loads["count"].to_numpy()
+    per_lane = np.clip(load.sum() / cores, MIN_LANE_PROBES, MAX_LANE_PROBES)
+    lanes = np.ceil(load / per_lane).astype(np.int64)
+    n_tasks = max(min(cores, int(lanes.sum())), math.ceil(lanes.sum() / LANES_PER_TASK))
+    return pa.table({"cell": loads["cell"], "_first": starts_of(lanes), "_lanes": lanes}), n_tasks
+
+
 def meet_in_cells(
     probes: DataFrame,
     contents: DataFrame,
@@ -56,24 +71,20 @@ def meet_in_cells(
     The number of cells and the contents of each must be bounded. The probes need not be: those of
     a busy cell are dealt to several lanes, each of which gets its own copy of the contents.
     """
-    spark = probes.sparkSession
-    loads = probes.groupBy("cell").count().toArrow().sort_by([("count", "descending")])
+    spark, loads = probes.sparkSession, probes.groupBy("cell").count().toArrow()
     if not loads.num_rows:
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-    load, cores = loads["count"].to_numpy(), parallelism(spark)
-    per_lane = np.clip(load.sum() / cores, MIN_LANE_PROBES, MAX_LANE_PROBES)
-    n_lanes = np.ceil(load / per_lane).astype(np.int64)
-    table = pa.table({"cell": loads["cell"], "_first": starts_of(n_lanes), "_lanes": n_lanes})
-    layout = Lookup.from_arrow(spark, table, ["cell"])
-    n_tasks = int(max(min(cores, n_lanes.sum()), math.ceil(n_lanes.sum() / LANES_PER_TASK)))
+    if loads.num_rows <= MAX_LISTED_CELLS:
+        contents = contents.where(f"cell IN ({', '.join(map(str, loads['cell'].to_pylist()))})")
+    lanes, n_tasks = _plan_lanes(loads, parallelism(spark))
+    layout = Lookup.from_arrow(spark, lanes, ["cell"])
 
-    def by_lane(rows: DataFrame, lane: str):
+    def by_lane(rows: DataFrame, lane: str) -> GroupedData:
         dealt = layout.join(rows).selectExpr("*", f"{lane} AS _lane").drop("_first", "_lanes")
         return dealt.repartitionById(n_tasks, "_lane").groupBy("_lane")
 
-    one_lane = "int(_first + pmod(xxhash64(_probe), _lanes))"
-    every_lane = "explode(sequence(int(_first), int(_first + _lanes - 1)))"
-    lanes = by_lane(probes, one_lane).cogroup(by_lane(contents, every_lane))
-    return lanes.applyInArrow(
-        lambda asking, held: answer(asking.drop_columns("_lane"), held), schema
+    asking = by_lane(probes, "int(_first + pmod(xxhash64(_probe), _lanes))")
+    held = by_lane(contents, "explode(sequence(int(_first), int(_first + _lanes - 1)))")
+    return asking.cogroup(held).applyInArrow(
+        lambda some_probes, cell: answer(some_probes.drop_columns("_lane"), cell), schema
     )

@@ -1,12 +1,23 @@
 from __future__ import annotations
 
+from statistics import fmean
+
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pytest import approx
 
-from forecourt.models import ForestRegressor, KnnModel, KnnRegressor, SupportVectorRegressor
+from forecourt.models import (
+    ForestModel,
+    ForestRegressor,
+    KnnModel,
+    KnnRegressor,
+    SupportVectorRegressor,
+)
 from forecourt.models.tuning import grid, random_draws, search, tune_then_refit
 from forecourt.plans.searches import CANDIDATES, FOREST_SPACE, Tuning
 from forecourt.prices import FOREST, KNN, SVM
+from tests.comparing import physical_plan
 from tests.examples import curved, examples, predictions
 
 
@@ -74,3 +85,25 @@ def test_a_loaded_model_predicts_exactly_the_same(spark, tmp_path, regressor):
     if not isinstance(model, KnnModel):
         with pytest.raises(TypeError, match="not a saved nearest-neighbour model"):
             KnnModel.load(str(tmp_path))
+
+
+def test_a_small_batch_reads_only_its_cells_of_a_saved_model(spark, tmp_path):
+    rows = examples(spark, *curved(120))
+    ForestRegressor(cell_points=110).fit(rows).save(str(tmp_path))
+    plan = physical_plan(ForestModel.load(str(tmp_path)).transform(rows.where("row_id = 0")))
+    assert "EqualTo(cell," in plan
+
+
+def test_sparks_own_cross_validator_agrees_with_the_shared_search(spark):
+    rows, regressor = examples(spark, *curved(90)).where("fold < 2"), ForestRegressor()
+    validator = CrossValidator(
+        estimator=regressor,
+        estimatorParamMaps=ParamGridBuilder().addGrid(regressor.max_depth, [1, 2]).build(),
+        evaluator=RegressionEvaluator(predictionCol="predicted", metricName="mse"),
+        numFolds=2,
+        foldCol="fold",
+        parallelism=2,
+    )
+    errors, _ = regressor.cross_validate(rows, grid({"max_depth": [1, 2]}))
+    shared = [fmean(error.mse for error in errors if error.candidate == n) for n in (0, 1)]
+    assert validator.fit(rows).avgMetrics == approx(shared)

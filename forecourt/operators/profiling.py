@@ -99,7 +99,8 @@ def describe_numeric(rows: DataFrame, columns: Sequence[str], exact: bool = True
     )
     if exact:
         values, quartiles = distribution(values, "value", ["feature"]), quantile_aggregates()
-        std = "sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1)) AS std"
+        squares = "if(min(value) = max(value), 0, sum(n * pow(value - mean, 2)))"
+        std = f"sqrt(try_divide({squares}, sum(n) - 1)) AS std"
         moments = ["sum(n) AS n", "first(mean) AS mean", std]
     else:
         quartiles = _estimated_quartiles("value")

@@ -29,6 +29,13 @@ def unpack(blob: pa.Scalar, dtype: type = np.float64) -> np.ndarray:
     return np.frombuffer(blob.as_py(), dtype)
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of one row of each kind, and for every row the place of its kind among those."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    _, first, kind = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return first, kind
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of a sequence of consecutive runs begins."""
     return np.cumsum(sizes) - sizes

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.names import as_column
+from forecourt.functions.numeric import clamp
 from forecourt.runtime import concurrently, materialize
 from forecourt.sources.store import Artifact, SavedWithPipeline, load_artifact, save_artifact
 
@@ -34,6 +35,22 @@ def feature_array(rows: DataFrame, name: str) -> Column:
     return as_column(name).cast("array<double>")
 
 
+def merge_copies(examples: DataFrame) -> DataFrame:
+    """One numbered ``point`` per fold and vector, with its ``n_rows`` and their mean ``label``.
+
+    Equal vectors get equal predictions, so their mean squared error follows from that mean and the
+    labels' ``variance``. Copies merge before the shuffle, however many there are.
+    """
+    points = examples.groupBy("features", "fold").agg(
+        F.count("*").alias("n_rows"),
+        clamp(F.avg("label"), F.min("label"), F.max("label")).alias("label"),
+        F.var_pop("label").alias("variance"),
+        F.min("label").alias("lowest"),
+        F.max("label").alias("highest"),
+    )
+    return materialize(points.withColumn("point", F.monotonically_increasing_id()))
+
+
 class FoldError(NamedTuple):
     """A candidate's mean squared error on the ``n`` rows of a fold; None if it could not be fit."""
 

@@ -28,6 +28,7 @@ from forecourt.models.base import (
     RegressionModel,
     Regressor,
     Settings,
+    merge_copies,
     param,
 )
 from forecourt.models.groves import Planting, fold_errors, grow_subtrees, plan_groves
@@ -71,18 +72,6 @@ def _binned(rows: DataFrame, vector: str, cuts: Cuts) -> DataFrame:
     return rows.withColumn(vector, F.array(*values).cast("array<double>"))
 
 
-def _merge_copies(examples: DataFrame) -> DataFrame:
-    """No split parts equal vectors, so they become one weighted point before any shuffle."""
-    points = examples.groupBy("features", "fold").agg(
-        F.count("*").alias("n_rows"),
-        clamp(F.avg("label"), F.min("label"), F.max("label")).alias("label"),
-        F.var_pop("label").alias("variance"),
-        F.min("label").alias("lowest"),
-        F.max("label").alias("highest"),
-    )
-    return materialize(points.withColumn("point", F.monotonically_increasing_id()))
-
-
 class _Prepared(NamedTuple):
     points: DataFrame
     totals: Totals
@@ -206,7 +195,7 @@ class ForestRegressor(Regressor):
 
     def _prepare(self, examples: DataFrame) -> _Prepared:
         cuts = _quantile_cuts(examples.drop("fold"), self["max_bins"], self["seed"])
-        points = _merge_copies(_binned(examples, "features", cuts))
+        points = merge_copies(_binned(examples, "features", cuts))
         return _Prepared(points, Totals.of(points), cuts)
 
     def _plant(

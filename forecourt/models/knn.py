@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -19,6 +20,7 @@ from forecourt.models.base import (
     RegressionModel,
     Regressor,
     Settings,
+    merge_copies,
     param,
 )
 from forecourt.operators.encoding import feature_weight
@@ -71,6 +73,24 @@ def _predictions_per_setting(settings: Sequence[tuple[int, str]]) -> Column:
     return F.arrow_udf(predict, "array<double>")("neighbors.distance", "neighbors.label")
 
 
+def _fold_errors(
+    index: NeighborIndex, points: DataFrame, metric: str, numbered: Mapping[int, tuple[int, str]]
+) -> list[FoldError]:
+    """The out-of-fold errors on merged ``points`` of each numbered (k, weights) candidate."""
+    settings, queries = list(numbered.values()), points.drop("point", "lowest", "highest")
+    found = index.search(queries, max(k for k, _ in settings), metric, out_of_fold=True)
+    mses = (
+        F.expr(f"sum(n_rows * (pow(label - predicted[{at}], 2) + variance)) / sum(n_rows)")
+        for at in range(len(settings))
+    )
+    scored = found.withColumn("predicted", _predictions_per_setting(settings))
+    return [
+        FoldError(number, fold, n, mse)
+        for fold, n, *of_fold in scored.groupBy("fold").agg(F.sum("n_rows"), *mses).collect()
+        for number, mse in zip(numbered, of_fold)
+    ]
+
+
 class KnnModel(RegressionModel):
     kind = "nearest-neighbour model"
 
@@ -133,25 +153,19 @@ class KnnRegressor(Regressor):
         regressors = [self.with_settings(candidate) for candidate in candidates]
         if any(each["feature_weights"] != self["feature_weights"] for each in regressors):
             return super()._cross_validate(examples, candidates)
-        examples, most = self._weighted(examples), max(each["n_neighbors"] for each in regressors)
-        index = NeighborIndex.build(examples, most, fold="fold")
-
-        def fold_errors(metric: str) -> list[FoldError]:
-            chosen = {n: r._settings() for n, r in enumerate(regressors) if r["metric"] == metric}
-            settings = [(each["n_neighbors"], each["weights"]) for each in chosen.values()]
-            found = index.search(examples.drop("key"), max(settings)[0], metric, out_of_fold=True)
-            mses = (F.expr(f"avg(pow(label - predicted[{at}], 2))") for at in range(len(chosen)))
-            scored = found.withColumn("predicted", _predictions_per_setting(settings))
-            return [
-                FoldError(number, fold, n, mse)
-                for fold, n, *of_fold in scored.groupBy("fold").agg(F.count("*"), *mses).collect()
-                for number, mse in zip(chosen, of_fold)
-            ]
+        by_metric: dict[str, dict[int, tuple[int, str]]] = {}
+        for number, regressor in enumerate(regressors):
+            metric, k, weights = regressor._settings().values()
+            by_metric.setdefault(metric, {})[number] = k, weights
+
+        spark, weighted = examples.sparkSession, self._weighted(examples)
+        most = max(each["n_neighbors"] for each in regressors)
+        build = partial(NeighborIndex.build, weighted, most, fold="fold")
+        index, points = concurrently(spark, [build, partial(merge_copies, weighted)])
+        searches = [partial(_fold_errors, index, points, *each) for each in by_metric.items()]
 
         def refit(settings: Settings) -> RegressionModel:
             chosen = self.with_settings(settings)
             return chosen._finish(chosen._model(index))
 
-        searches = [partial(fold_errors, metric) for metric in {r["metric"] for r in regressors}]
-        found = concurrently(examples.sparkSession, searches)
-        return CrossValidation([error for errors in found for error in errors], refit)
+        return CrossValidation(list(chain(*concurrently(spark, searches))), refit)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.names import as_column, quoted
-from forecourt.kernels.arrays import descend, spans, to_lists, to_matrix
+from forecourt.kernels.arrays import descend, distinct_rows, spans, to_lists, to_matrix
 from forecourt.kernels.boxes import (
     DISTANCE_SCALE,
     Boxes,
@@ -83,6 +83,15 @@ class _CellSearch(NamedTuple):
     is_last: bool
 
     def __call__(self, probes: pa.Table, points: pa.Table) -> pa.Table:
+        """Search once for each distinct question, and hand the answer to all that ask it."""
+        fold, radius = probes["_fold"].fill_null(0).to_numpy(), probes["_radius"].to_numpy()
+        questions = np.column_stack([to_matrix(probes["_vector"]), fold, radius])
+        first, copy_of = distinct_rows(questions)
+        answers = self._search(probes.select(["_vector", "_fold", "_radius"]).take(first), points)
+        kept, answers = probes.drop_columns(["cell", "_radius"]), answers.take(copy_of)
+        return pa.table(kept.columns + answers.columns, kept.column_names + answers.column_names)
+
+    def _search(self, probes: pa.Table, points: pa.Table) -> pa.Table:
         points = points.sort_by([(name, "ascending") for name in self.carried])
         vectors, radius = to_matrix(probes["_vector"]), probes["_radius"].to_numpy().copy()
         folds = (points[self.fold].to_numpy(), probes["_fold"].to_numpy()) if self.fold else None
@@ -97,13 +106,9 @@ class _CellSearch(NamedTuple):
             **{name: points[name].combine_chunks().take(point) for name in self.carried},
             "distance": distance,
         }
-        neighbors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return (
-            probes.drop_columns(["cell", "_radius"])
-            .append_column("_radius", [radius])
-            .append_column("neighbors", to_lists(neighbors, n_found))
-            .append_column("_onward", self._onward(vectors, radius, points["cell"][0].as_py()))
-        )
+        neighbors = to_lists(pa.StructArray.from_arrays([*fields.values()], [*fields]), n_found)
+        onward = self._onward(vectors, radius, here=points["cell"][0].as_py())
+        return pa.table({"_radius": radius, "neighbors": neighbors, "_onward": onward})
 
     def _onward(self, vectors: np.ndarray, radius: np.ndarray, here: int) -> pa.Array:
         """The other cells that lie within each probe's radius."""

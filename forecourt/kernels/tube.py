@@ -17,24 +17,48 @@ import numpy as np
 STEP_SIZES = 2.0 ** np.arange(-12, 5, 0.5)
 # Beyond this many monomials the cubic kernel is approximated through landmarks instead.
 MAX_MONOMIALS = 1_600
+# In how many orders three factors can stand, by how many different ones there are.
+ORDERINGS = {1: 1, 2: 3, 3: 6}
 PROPOSALS = 48
 MAX_CAUTION = 0.3
+VANISHING = 1e-12
 
 BlockSum = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def similarity(
-    kernel: str, gamma: float, dots: np.ndarray, rows: np.ndarray, others: np.ndarray
-) -> np.ndarray:
-    """Kernel values, computed in place from the dot products of ``rows`` with ``others``."""
+def _lifted(kernel: str, rows: np.ndarray) -> np.ndarray:
+    """Rows extended so that their product with ``_against`` is the kernel's whole argument."""
+    lengths = [np.einsum("ij,ij->i", rows, rows)] if kernel == "rbf" else []
+    return np.column_stack([rows, *lengths, np.ones(len(rows))])
+
+
+def _against(kernel: str, gamma: float, points: np.ndarray) -> np.ndarray:
+    """One column per point, and a last column whose kernel value is always 1."""
+    if kernel == "poly":
+        columns = np.pad(gamma * points.T, (0, 1))
+        columns[-1, -1] = 1
+    else:
+        parts = 2 * points.T, -np.ones(len(points)), -np.einsum("ij,ij->i", points, points)
+        columns = np.pad(gamma * np.vstack(parts), ((0, 0), (0, 1)))
+    return np.ascontiguousarray(columns)
+
+
+def _kernel_values(kernel: str, arguments: np.ndarray) -> np.ndarray:
     if kernel == "poly":
-        dots *= gamma
-        return np.power(dots, 3, out=dots)
-    dots *= 2 * gamma
-    dots -= gamma * np.einsum("ij,ij->i", rows, rows)[:, None]
-    dots -= gamma * np.einsum("ij,ij->i", others, others)
+        return np.multiply(np.square(arguments), arguments, out=arguments)
     # Far smaller values would underflow in products, which processors handle very slowly.
-    return np.exp(np.clip(dots, -100, 0, out=dots), out=dots)
+    return np.exp(np.maximum(arguments, -100, out=arguments), out=arguments)
+
+
+def _cubic_monomials(features: np.ndarray, gamma: float) -> np.ndarray:
+    """All products of three features, scaled so that dot products give the kernel, and a 1."""
+    triples = list(combinations_with_replacement(range(features.shape[1]), 3))
+    columns, products = features.T * np.sqrt(gamma), np.empty((len(triples) + 1, len(features)))
+    columns, products[-1] = np.ascontiguousarray(columns), 1
+    for product, (a, b, c) in zip(products, triples):
+        np.multiply(columns[a] * columns[b], columns[c], out=product)
+        product *= ORDERINGS[len({a, b, c})] ** 0.5
+    return products.T
 
 
 class Basis(NamedTuple):
@@ -52,18 +76,13 @@ class Basis(NamedTuple):
     def expand(self, features: np.ndarray, repeatable: bool = False) -> np.ndarray:
         """Basis values per row; if ``repeatable``, identical whatever rows stand beside it."""
         if self.landmarks is not None:
-            across = np.ascontiguousarray(self.landmarks.T)
-            dots = np.einsum("ij,jk->ik", features, across) if repeatable else features @ across
-            values = similarity(self.kernel, self.gamma, dots, features, self.landmarks)
-        elif self.kernel == "poly":
-            a, b, c = np.array(list(combinations_with_replacement(range(self.width), 3))).T
-            orderings = np.choose((a != b).astype(int) + (b != c), [1, 3, 6])
-            values = features.take(a, axis=1) * np.sqrt(orderings * self.gamma**3)
-            values *= features.take(b, axis=1)
-            values *= features.take(c, axis=1)
-        else:
-            values = features
-        return np.column_stack([values, np.ones(len(features))])
+            rows = _lifted(self.kernel, features)
+            against = _against(self.kernel, self.gamma, self.landmarks)
+            arguments = np.einsum("ij,jk->ik", rows, against) if repeatable else rows @ against
+            return _kernel_values(self.kernel, arguments)
+        if self.kernel == "poly":
+            return _cubic_monomials(features, self.gamma)
+        return _lifted(self.kernel, features)
 
     def penalty(self) -> np.ndarray:
         """The matrix whose quadratic form is the model's squared norm; the intercept is free."""
@@ -72,7 +91,8 @@ class Basis(NamedTuple):
         return np.pad(np.eye(self.expand(np.empty((0, self.width))).shape[1] - 1), (0, 1))
 
     def predict(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return (self.expand(features, repeatable=True) * weights).sum(axis=1)
+        values = np.ascontiguousarray(self.expand(features, repeatable=True))
+        return np.multiply(values, weights, out=values).sum(axis=1)
 
 
 def needs_landmarks(kernel: str, width: int) -> bool:
@@ -88,7 +108,7 @@ def choose_landmarks(
     This is randomly pivoted Cholesky (Chen, Epperly, Tropp and Webber, 2023). Unlike a plain
     sample it does not spend most landmarks on the largest group of similar rows.
     """
-    rng = np.random.default_rng(seed)
+    rng, against = np.random.default_rng(seed), _against(kernel, gamma, sample)
     norms = np.einsum("ij,ij->i", sample, sample)
     unexplained = (gamma * norms) ** 3 if kernel == "poly" else np.ones(len(sample))
     negligible = 1e-7 * unexplained.sum()
@@ -97,7 +117,7 @@ def choose_landmarks(
         # Points are proposed in bulk, and accepted as far as they are still unexplained.
         proposed = rng.choice(len(sample), PROPOSALS, p=unexplained / unexplained.sum())
         hurdles, known = rng.random(PROPOSALS) * unexplained[proposed], len(chosen)
-        rests = similarity(kernel, gamma, sample[proposed] @ sample.T, sample[proposed], sample)
+        rests = _kernel_values(kernel, _lifted(kernel, sample[proposed]) @ against)[:, :-1]
         rests -= factor[:known, proposed].T @ factor[:known]
         for pick, rest, hurdle in zip(proposed, rests, hurdles):
             if unexplained[pick] > hurdle and (done := len(chosen)) < len(factor):
@@ -108,9 +128,25 @@ def choose_landmarks(
     return sample[chosen]
 
 
+def _weighted_squares(values: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
+    """The sum of each row's weighted outer product, flattened.
+
+    This is the costliest step, so it skips the functions that vanish on the whole block. For a
+    block of similar rows those are most of the landmarks.
+    """
+    active = np.flatnonzero(np.einsum("ij,ij->j", values, values) > VANISHING**2)
+    scaled = values[:, active] if values.flags.f_contiguous else values.take(active, axis=1)
+    scaled *= np.sqrt(row_weights)[:, None]
+    if len(active) == values.shape[1]:
+        return (scaled.T @ scaled).ravel()
+    squares = np.zeros((values.shape[1],) * 2)
+    squares[np.ix_(active, active)] = scaled.T @ scaled
+    return squares.ravel()
+
+
 def _least_squares_sums(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    joint = np.column_stack([values, labels])
-    return (joint.T @ joint).ravel()
+    squares = _weighted_squares(values, np.ones(len(labels)))
+    return np.concatenate([[labels @ labels], labels @ values, squares])
 
 
 def _edge_distances(residuals: np.ndarray, epsilon: float, softness: float) -> list[np.ndarray]:
@@ -136,8 +172,7 @@ def _newton_sums(
     loss = np.maximum(np.abs(residuals) - epsilon, 0).sum()
     blur = loss - (pull * residuals - epsilon * np.abs(pull)).sum()
     bend = sum((caution + (1 - caution) * (softness / edge) ** 2) / edge for edge in (upper, lower))
-    scaled = values * np.sqrt(bend / 2)[:, None]
-    return np.concatenate([[loss, blur], pull @ values, (scaled.T @ scaled).ravel()])
+    return np.concatenate([[loss, blur], pull @ values, _weighted_squares(values, bend / 2)])
 
 
 def _step_sums(
@@ -166,13 +201,14 @@ def _ridge_start(
     total: Callable[[BlockSum], np.ndarray], penalty: np.ndarray, c: float, epsilon: float
 ) -> tuple[np.ndarray, float, float]:
     """Least-squares weights of about the right stiffness, their typical error and the row count."""
-    moments = total(_least_squares_sums).reshape(len(penalty) + 1, -1)
-    (n_rows, label_sum), (_, label_squares) = moments[-2:, -2:]
-    spread = np.sqrt(max(label_squares / n_rows - (label_sum / n_rows) ** 2, 1e-18))
+    sums = total(_least_squares_sums)
+    (label_squares,), cross, squares = np.split(sums, [1, 1 + len(penalty)])
+    n_rows, squares = squares[-1], squares.reshape(penalty.shape)
+    spread = np.sqrt(max(label_squares / n_rows - (cross[-1] / n_rows) ** 2, 1e-18))
     stiffness = c / (spread + epsilon)
-    weights = _solve(penalty + stiffness * moments[:-1, :-1], stiffness * moments[-1, :-1])
-    misfit = np.append(weights, -1)
-    return weights, np.sqrt(max(misfit @ moments @ misfit / n_rows, 1e-6 * spread**2)), n_rows
+    weights = _solve(penalty + stiffness * squares, stiffness * cross)
+    mse = (label_squares - 2 * weights @ cross + weights @ squares @ weights) / n_rows
+    return weights, np.sqrt(max(mse, 1e-6 * spread**2)), n_rows
 
 
 class Solution(NamedTuple):

@@ -95,12 +95,15 @@ class _Fit(NamedTuple):
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows into matrices, label last, which later passes read without converting them."""
+    """Turn rows into matrices, label last, which later passes read without converting them.
+
+    Sorting a batch along its widest feature first puts similar rows into the same block.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, BLOCK_ROWS):
-            block = to_matrix(batch["values"].slice(at, BLOCK_ROWS))
-            n_rows, n_values = block.shape
-            packed = {"n": [n_rows], "width": [n_values - 1], "block": [block.tobytes()]}
+        rows = to_matrix(batch["values"])
+        rows = rows[np.argsort(rows[:, rows[:, :-1].var(axis=0).argmax()], kind="stable")]
+        for block in np.array_split(rows, math.ceil(len(rows) / BLOCK_ROWS)):
+            packed = {"n": [len(block)], "width": [block.shape[1] - 1], "block": [block.tobytes()]}
             yield pa.record_batch(packed)
 
 
@@ -182,7 +185,7 @@ class SupportVectorModel(RegressionModel):
             return rows.withColumn(output, sum(terms, F.lit(self.intercept)))
 
         def predict(vectors: np.ndarray) -> np.ndarray:
-            pieces = np.array_split(vectors, len(vectors) // 128 + 1)
+            pieces = np.array_split(vectors, len(vectors) // BLOCK_ROWS + 1)
             return np.concatenate([basis.predict(piece, weights) for piece in pieces])
 
         return rows.withColumn(output, on_vectors(predict, features, basis.width, "double"))

@@ -25,7 +25,7 @@ def _branch_sql(nodes: Iterator[tuple[str, str, str]]) -> str:
 def fit_margin_sql(examples: DataFrame, n_trees: int, depth: int, step: float) -> str:
     """Fit on an array ``features`` and a ``label`` of 0 or 1.
 
-    Returns SQL over ``features`` that is positive where the trees expect a 1. Unlike the model's own
+    Returns SQL over ``features`` that is positive where the trees expect a 1. Unlike the model's
     ``transform``, it can score the elements of an array without turning them into rows.
     """
     booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=step, seed=DEFAULT_SEED)

@@ -139,7 +139,7 @@ class PrefixTable:
 
 
 class TextEncoder:
-    """Encodes each match of a split pattern on its own. A piece that is a token stays that token."""
+    """Encodes each match of a split pattern on its own. A piece that is a token stays whole."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.vocabulary, self.pattern = Vocabulary(rank_file), regex.compile(pattern)
@@ -161,7 +161,7 @@ class TextEncoder:
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """Column functions between texts and the token ids of one vocabulary, without special tokens."""
+    """Column functions between texts and a vocabulary's token ids, without special tokens."""
 
     rank_file: bytes
     pattern: str = SPLIT_PATTERN

@@ -27,9 +27,9 @@ class Columns:
 
     def row_key(self, *others: Column | str) -> Column:
         """Never null, and equal for rows that agree in id, text and the ``others``."""
-        rest = F.to_json(F.array(*(as_column(other).cast("string") for other in (self.id, *others))))
-        content = F.hex(F.xxhash64(whole_text(self.text), rest))
-        return F.concat_ws(":", content, as_column(self.id).cast("string")).alias("row_key")
+        named = [as_column(column).cast("string") for column in (self.id, *others)]
+        content = F.hex(F.xxhash64(whole_text(self.text), F.to_json(F.array(*named))))
+        return F.concat_ws(":", content, named[0]).alias("row_key")
 
 
 def _wrapped(docs: DataFrame, row_key: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from forecourt.session import SHUFFLE_PARTITIONS
 from forecourt.sources.store import exists, read_text, write_text
 
 BUCKETS_FILE = "buckets"
+ENTRY = "digest binary, keep_id bigint, batch string"
 
 
 class DigestIndex:
@@ -38,14 +39,14 @@ class DigestIndex:
         location = f"{unquote(qualified).removesuffix(BUCKETS_FILE)}digests"
         self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.table} (digest binary, keep_id bigint, batch string)
+            f"""CREATE TABLE IF NOT EXISTS {self.table} ({ENTRY})
             USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS
             LOCATION {{location}}""",
             location=location,
         )
 
     def entries(self) -> DataFrame:
-        """Each text's ``digest``, the ``keep_id`` that stands for it and the ``batch`` it came in."""
+        """Each text's ``digest``, the ``keep_id`` that stands for it and its first ``batch``."""
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 

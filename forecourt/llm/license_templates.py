@@ -32,22 +32,23 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to {endorse or promote} products derived from this software without specific prior written
-permission."""
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to {endorse or promote} products derived from this software without specific prior
+written permission."""
 
-_APACHE = """Licensed under the {Apache} License, Version {2.0} (the "License"); you may not use this
-file except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE = """Licensed under the {Apache} License, Version {2.0} (the "License"); you may not use
+this file except in compliance with the License. You may obtain a copy of the License at"""
 
-_MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}.
-If a copy of the MPL was not distributed with this file, You can obtain one at"""
+_MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla} Public License, v.
+{2.0}. If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
-_UNLICENSE = """This is free and {unencumbered} software released into the {public domain}. Anyone is
-free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
-form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+_UNLICENSE = """This is free and {unencumbered} software released into the {public domain}. Anyone
+is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means."""
 
-_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the %s
-as published by the Free Software Foundation, either version {%s} of the License"""
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
+%s as published by the Free Software Foundation, either version {%s} of the License"""
 
 # The GNU licences by id, name and version.
 _GNU = (

@@ -94,7 +94,9 @@ class _Wording:
 class LicenseScanner:
     """Finds the matches of all templates in one text."""
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE):
+    def __init__(
+        self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE
+    ):
         self.wordings = [_Wording(template, min_coverage) for template in templates]
         self.telling = set(_COMPARED_AS).union(*(own.required_words for own in self.wordings))
 

@@ -18,13 +18,16 @@ def sigmoid(log_odds: Column) -> Column:
     return (1 + F.tanh(log_odds / 2)) / 2
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, ridge: float
+) -> tuple[np.ndarray, float]:
     """Weights and intercept by damped Newton steps. Without rows all of them are zero."""
     design = np.column_stack([features, np.ones(len(labels))])
     weights = np.zeros(design.shape[1])
 
     def loss(trial: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (design @ trial)).sum() + ridge * trial @ trial / 2
+        surprise = np.logaddexp(0, (1 - 2 * labels) * (design @ trial))
+        return surprise.sum() + ridge * trial @ trial / 2
 
     for _ in range(MAX_STEPS):
         chance = (1 + np.tanh(design @ weights / 2)) / 2

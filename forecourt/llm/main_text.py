@@ -41,15 +41,14 @@ class _Counts:
     density: float = 0.0
     density_sum: float = 0.0
 
-
-def composite_density(chars: int, link_chars: int, tags: int, links: int, page_share: float) -> float:
-    """Characters per tag, weighted by how few are links. ``page_share`` is the page's link text."""
-    if not chars:
-        return 0.0
-    plain_chars, link_chars = max(chars - link_chars, 1), max(link_chars, 1)
-    tags, links = max(tags, 1), max(links, 1)
-    base = math.log(chars / plain_chars * link_chars + page_share * chars + math.e)
-    return chars / tags * math.log(chars / link_chars * tags / links, base)
+    def composite_density(self, page_link_share: float) -> float:
+        """Characters per tag, weighted by how few of either belong to links."""
+        if not (chars := self.chars):
+            return 0.0
+        plain_chars, link_chars = max(chars - self.link_chars, 1), max(self.link_chars, 1)
+        tags, links = max(self.tags, 1), max(self.links, 1)
+        base = math.log(chars / plain_chars * link_chars + page_link_share * chars + math.e)
+        return chars / tags * math.log(chars / link_chars * tags / links, base)
 
 
 def _hide_furniture(nodes: list[Node]) -> None:
@@ -84,9 +83,9 @@ class _Page:
             above.link_chars += own.link_chars
             above.tags += own.tags + bool(node.tag)
             above.links += own.links + (node.tag == "a")
-        page_share = counts[0].link_chars / max(counts[0].chars, 1)
+        page_link_share = counts[0].link_chars / max(counts[0].chars, 1)
         for own in counts.values():
-            own.density = composite_density(own.chars, own.link_chars, own.tags, own.links, page_share)
+            own.density = own.composite_density(page_link_share)
         for node, own in upwards:
             counts[node.parent].density_sum += own.density
 

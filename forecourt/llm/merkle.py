@@ -45,12 +45,14 @@ def _tree(text: str) -> str:
         "ends": f"filter(paragraphs, own -> {ends_section}).number",
         "sections": f"transform(ends, (last, at) -> {section})",
     }
-    return let(levels, f"struct({_node('document', 'sections.hash')} AS root, sections AS sections)")
+    root = _node("document", "sections.hash")
+    return let(levels, f"struct({root} AS root, sections AS sections)")
 
 
 def _likeness(tree: str, other: str) -> str:
     def hashes(of: str) -> str:
-        return f"array_union(array({of}.root), flatten(flatten({of}.sections.paragraphs).sentences))"
+        sentences = f"flatten(flatten({of}.sections.paragraphs).sentences)"
+        return f"array_union(array({of}.root), {sentences})"
 
     return let(
         {"_sets": f"array({hashes(tree)}, {hashes(other)})"},
@@ -86,15 +88,15 @@ def _edits(old: str, new: str) -> str:
 def merkle_tree(text: str) -> Column:
     """The tree of a text column: its ``root`` and its ``sections``.
 
-    A section has a ``hash`` and ``paragraphs``; a paragraph has a ``hash``, its line ``number`` from
-    0 and the hashes of its ``sentences``. Null has the tree of the empty text. Nothing is
+    A section has a ``hash`` and ``paragraphs``; a paragraph has a ``hash``, its line ``number``
+    from 0 and the hashes of its ``sentences``. Null has the tree of the empty text. Nothing is
     normalised, so any difference between two texts changes the root.
     """
     return F.expr(_tree(whole_text_sql(text)))
 
 
 def likeness(tree: str, other: str) -> Column:
-    """The Dice overlap of two tree columns' roots and sentences, which is 1 only for equal texts."""
+    """The Dice overlap of two tree columns' roots and sentences: 1 only for equal texts."""
     return F.expr(_likeness(quoted(tree), quoted(other)))
 
 

@@ -59,7 +59,8 @@ class Mix:
         rows = by_source.attach(self._with_targets(self._with_weights(sources)))
 
         shuffled = rows.withColumn("draw", F.xxhash64(F.lit(self.seed), "row_key"))
-        placed = with_sums_before(shuffled, {"before": "size"}, ["draw", "row_key", "row"], ["source"])
+        order = ["draw", "row_key", "row"]
+        placed = with_sums_before(shuffled, {"before": "size"}, order, by=["source"])
         budget, whole = "bigint(round(target))", "greatest(source_size, 1)"
         last_epoch = clamp(F.expr(f"{budget} % {whole} - before"), 0, F.col("size"))
         taken = (F.expr(f"{budget} div {whole} * size") + last_epoch).alias("taken")
@@ -126,7 +127,8 @@ class Mix:
         total_weight = open_sources.agg(F.zeroifnull(F.sum("weight"))).first()[0]
         order = [F.col("most") / F.col("weight"), "group"]
         filled = with_sums_before(open_sources, {"given": "most", "spent": "weight"}, order)
-        levels = F.try_divide(self.share * total_size - F.col("given"), total_weight - F.col("spent"))
+        remaining = self.share * total_size - F.col("given")
+        levels = F.try_divide(remaining, total_weight - F.col("spent"))
         level = filled.agg(F.zeroifnull(F.max(levels))).first()[0]
         target = F.least(F.col("most").cast("double"), F.col("weight") * level).alias("target")
         return sources.select("group", "_salts", "source_size", target)

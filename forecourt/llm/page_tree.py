@@ -55,7 +55,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a run of ``text`` on the ``line``-th line. Its subtree stops before ``end``."""
+    """An element, or a run of ``text`` on a ``line``. Its subtree stops before ``end``."""
 
     tag: str
     parent: int
@@ -139,5 +139,6 @@ def page_nodes(html: str) -> list[Node]:
     """All nodes, each before its children. The first stands for the body."""
     builder = _TreeBuilder()
     # A number of thousands of digits names no character, and Python refuses to read it.
-    builder.feed(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html.removeprefix("﻿")))
+    html = re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html)
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     return builder.finish()

@@ -37,6 +37,7 @@ CALIBRATION_RIDGE = 0.1
 # Proposed spans are short, so all that overlap one lie within so many places of it in text order.
 RIVALS = 32
 
+_BYTE_ORDER_MARK = "X'0000FEFF'"
 _KIND_NAMES = f"array({', '.join(map(repr, KINDS))})"
 
 
@@ -51,7 +52,7 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) ->
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """Boosted trees as SQL, the line that turns their margin into log odds, and a threshold per kind."""
+    """Boosted trees as SQL, the line from their margin to log odds, and a threshold per kind."""
 
     margin_sql: str
     slope: float
@@ -65,15 +66,15 @@ class PiiDetector:
         min_precision: float = MIN_PRECISION,
         max_examples: int = MAX_EXAMPLES,
     ) -> PiiDetector:
-        """Learn from rows of a ``text`` and its true ``spans``, each a ``kind``, ``start`` and ``end``.
+        """Learn from each ``text`` and its true ``spans`` of ``kind``, ``start`` and ``end``.
 
         At most ``max_examples`` of the spans proposed in those texts are used, chosen by hash. A
         third of them is held out to calibrate the scores and to set each kind's threshold where
         it reaches ``min_precision``. Null ``spans`` mean none.
         """
         proposed = about_text(whole_text_sql("text"), proposals_sql(POSSIBLE))
-        is_true = f"""exists(spans, own ->
-            own.kind = {_KIND_NAMES}[span.kind] AND own.start = span.start AND own.end = span.end)"""
+        is_true = f"""exists(spans, own -> own.kind = {_KIND_NAMES}[span.kind]
+            AND own.start = span.start AND own.end = span.end)"""
         sample = materialize(
             examples.selectExpr("xxhash64(text) AS draw", "spans", f"explode({proposed}) AS span")
             .selectExpr("draw", "span", f"double({is_true} IS TRUE) AS label")
@@ -103,10 +104,10 @@ class PiiDetector:
     def spans(self, text: str = "text") -> Column:
         """The personal data in a text column, ordered by start and then as in ``KINDS``.
 
-        Each span has its ``kind``, its ``start`` and exclusive ``end`` in code points, the ``chance``
-        that it is personal data and whether it ``is_certain`` by its form alone. Certain spans of
-        different kinds may overlap. Any other span gives way to an overlapping one that is certain,
-        likelier, longer or earlier, in that order. Null and empty texts have no spans.
+        Each span has its ``kind``, its ``start`` and exclusive ``end`` in code points, the
+        ``chance`` that it is personal data and whether it ``is_certain`` by its form alone. Certain
+        spans of different kinds may overlap. Any other span gives way to an overlapping one that is
+        certain, likelier, longer or earlier, in that order. Null and empty texts have no spans.
         """
         margin = let({"features": features_sql("span")}, self.margin_sql)
         chance = f"(1 + tanh(({self.slope!r}D * {margin} + {self.intercept!r}D) / 2)) / 2"
@@ -152,7 +153,8 @@ def redact(text: str, spans: str) -> Column:
 
     def between(start: str, end: str) -> str:
         # Fixed-width characters can be cut at an offset without counting from the beginning.
-        return f"decode(X'0000FEFF' || substr(wide, 4 * {start} + 1, 4 * ({end} - {start})), 'UTF-32')"
+        piece = f"substr(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
+        return f"decode({_BYTE_ORDER_MARK} || {piece}, 'UTF-32')"
 
     done = "nvl(get(reach, at - 1), 0)"
     pieces = f"""transform(given.spans, (span, at) -> if(span.start < {done}, '',

@@ -31,7 +31,7 @@ def _finds(subject: str, pattern: str) -> str:
 
 
 class Generator(NamedTuple):
-    """Proposes the leftmost non-overlapping matches of ``pattern`` whose ``value`` passes ``check``.
+    """Proposes each leftmost non-overlapping match whose ``value`` passes ``check``.
 
     ``sign`` names a cheap test of ``SIGNS`` that every text with a match passes.
     """
@@ -87,7 +87,9 @@ POSSIBLE = (
     Generator("ip", "has_colon", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"),
     Generator("ip", "has_digit", r"(?<!\d)\d{1,3}(?:(?:\[\.\]|\(\.\)| dot )\d{1,3}){3}(?!\d)"),
     Generator("card", "has_digit", r"(?<!\d)\d{13,19}+(?!\d)"),
-    Generator("card", "has_digit", r"(?<!\d)\d{4}([ .-])(?:\d{6}\1\d{4,5}|\d{4}\1\d{4}\1\d{4})(?!\d)"),
+    Generator(
+        "card", "has_digit", r"(?<!\d)\d{4}([ .-])(?:\d{6}\1\d{4,5}|\d{4}\1\d{4}\1\d{4})(?!\d)"
+    ),
     Generator(
         "phone",
         "has_digit",
@@ -151,10 +153,11 @@ def _proposals(generator: Generator, number: int) -> str:
     """Offsets are sums of the lengths of matches and gaps, so the text is not searched for each."""
     pattern = pattern_sql(generator.pattern)
     lengths = "transform(found, (value, at) -> length(gaps[at]) + length(value))"
+    preceding = "concat_ws('', get(gaps, at - 1), get(found, at - 1), gaps[at])"
     span = f"""struct(
         ends[at] - length(value) AS start, {KINDS.index(generator.kind)} AS kind, ends[at] AS end,
         {number} AS generator, value AS value,
-        right(concat_ws('', get(gaps, at - 1), get(found, at - 1), gaps[at]), {CHARS_BEFORE}) AS before,
+        right({preceding}, {CHARS_BEFORE}) AS before,
         left(concat_ws('', gaps[at + 1], get(found, at + 1)), {CHARS_AFTER}) AS after)"""
     steps = {
         "found": f"if({generator.sign}, regexp_extract_all(text, {pattern}, 0), array())",

@@ -27,9 +27,29 @@ class _Family(NamedTuple):
     settings: Sequence[str]
 
 
-_PLAIN = ("{}", "~~~ ~~~~~ {} ~~~~ ~~", "~~~~.\n{}, ~~~", "~~~~~, {}. ~~~", "~~ | {} | ~~", "~~ {}***")
-_AMONG_NUMBERS = ("~~~ {} ###.##.###.#", "###.##.#.### {} ~~~", "{} %###############", "%############### {}")
-_GLUED = ('"^^^^a{}f^^^^"', "/~~~~/{}/~~", "?~~={}&~", "~~~_{}.~~~", "0.{}", "^^^^-{}", '"{}c^^^^^"')
+_PLAIN = (
+    "{}",
+    "~~~ ~~~~~ {} ~~~~ ~~",
+    "~~~~.\n{}, ~~~",
+    "~~~~~, {}. ~~~",
+    "~~ | {} | ~~",
+    "~~ {}***",
+)
+_AMONG_NUMBERS = (
+    "~~~ {} ###.##.###.#",
+    "###.##.#.### {} ~~~",
+    "{} %###############",
+    "%############### {}",
+)
+_GLUED = (
+    '"^^^^a{}f^^^^"',
+    "/~~~~/{}/~~",
+    "?~~={}&~",
+    "~~~_{}.~~~",
+    "0.{}",
+    "^^^^-{}",
+    '"{}c^^^^^"',
+)
 _OTHER_NUMBER = (
     "Order {} has shipped",
     "invoice no. {}",
@@ -45,7 +65,14 @@ _OTHER_NUMBER = (
 _MAIL = ("Email: {}", "write to {} for details", "contact {}.", "Kontakt: {}")
 _HOST = ("login from {}", "IP address {} was blocked", "client: {}")
 _PAYMENT = ("Card number: {}", "my Visa is {} ~~~", "paid by credit card {}.", "tarjeta {}")
-_CALL = ("Call {} today", "Tel.: {}", "my phone number is {}.", "Fax {}", "Telefon {}", "mobile: {}")
+_CALL = (
+    "Call {} today",
+    "Tel.: {}",
+    "my phone number is {}.",
+    "Fax {}",
+    "Telefon {}",
+    "mobile: {}",
+)
 
 _CARDS = (
     "4##############!",
@@ -57,6 +84,7 @@ _CARDS = (
     "%###.####.####.###!",
     "37## ###### ####!",
 )
+_ODD_CARDS = ("4###########!", "4###############", "5### #### #### ####")
 _LONG_NUMBERS = (
     "4###############",
     "5###############",
@@ -80,6 +108,7 @@ _PHONES = (
 )
 _WORLD_PHONES = ("+1 (%##) %##-####", "+1-%##-%##-####", "+%# ## #### ####", "+%# ### #######")
 _BARE_NUMBERS = ("%#########", "0##########", "%##-####", "%######", "%## ### ###", "0###/#######")
+_QUANTITIES = ("19##-20##", "##.######", "%#.###.###")
 
 _FAMILIES = (
     _Family(
@@ -96,7 +125,12 @@ _FAMILIES = (
     ),
     _Family(
         None,
-        ("~~~~~~~ at ~~~~~~.com", "available at www.~~~~~.org", "look at ~~~~~.html", "~~ at ~~~.io"),
+        (
+            "~~~~~~~ at ~~~~~~.com",
+            "available at www.~~~~~.org",
+            "look at ~~~~~.html",
+            "~~ at ~~~.io",
+        ),
         _PLAIN,
     ),
     _Family(
@@ -113,13 +147,13 @@ _FAMILIES = (
     ),
     _Family(None, ("1#:##:##", "#:##:##", "##:##:##:##", "#:#:#", "a::b", "::#"), _PLAIN + _HOST),
     _Family("card", _CARDS, _PLAIN + _AMONG_NUMBERS),
-    _Family("card", (*_CARDS, "4###########!", "4###############", "5### #### #### ####"), _PAYMENT),
+    _Family("card", _CARDS + _ODD_CARDS, _PAYMENT),
     _Family(None, _LONG_NUMBERS, _PLAIN + _AMONG_NUMBERS),
     _Family(None, _LONG_NUMBERS + _CARDS, _OTHER_NUMBER + _GLUED),
     _Family("phone", _PHONES, _PLAIN),
     _Family("phone", _WORLD_PHONES, _PLAIN + _AMONG_NUMBERS),
     _Family("phone", _PHONES + _BARE_NUMBERS, _CALL),
-    _Family(None, (*_BARE_NUMBERS, "19##-20##", "##.######", "%#.###.###"), _PLAIN + _AMONG_NUMBERS),
+    _Family(None, _BARE_NUMBERS + _QUANTITIES, _PLAIN + _AMONG_NUMBERS),
     _Family(None, ("1##.1##.1##.1##", "%#.1##.2##.#", "0#.0#.20## 1#.##", "#####-####"), _PLAIN),
     _Family(None, (*_BARE_NUMBERS, "%##-###-####"), _OTHER_NUMBER + _GLUED),
 )
@@ -135,7 +169,8 @@ def invented_examples(
 
     def filled(template: str, purpose: str) -> str:
         alphabet = """CASE mark WHEN '#' THEN '0123456789' WHEN '%' THEN '23456789'
-            WHEN '^' THEN '0123456789abcdef' WHEN '~' THEN 'abcdefghijklmnopqrstuvwxyz' ELSE mark END"""
+            WHEN '^' THEN '0123456789abcdef' WHEN '~' THEN 'abcdefghijklmnopqrstuvwxyz'
+            ELSE mark END"""
         place = draw(f"'{purpose}', at", f"greatest(length({alphabet}), 1)")
         chosen = f"(mark, at) -> substr({alphabet}, {place} + 1, 1)"
         return f"array_join(transform(split({template}, ''), {chosen}), '') AS {purpose}"
@@ -161,5 +196,6 @@ def invented_examples(
             filled("around[1]", "after"),
         )
         .withColumn("value", F.expr(f"replace(value, '!', string(pmod(-{unchecked}, 10)))"))
-        .selectExpr("before || value || after AS text", f"if(kind IS NULL, array(), array({span})) AS spans")
+        .withColumn("spans", F.expr(f"if(kind IS NULL, array(), array({span}))"))
+        .selectExpr("before || value || after AS text", "spans")
     )

@@ -174,7 +174,7 @@ def with_site_priors(rows: DataFrame) -> DataFrame:
 
 
 def site_of(url: Column | str) -> tuple[Column, Column]:
-    """A URL's host, without ``www.``, and its first path segment. Both are null for a broken URL."""
+    """A URL's host without ``www.`` and its first path segment; null for a broken URL."""
     host, path = (F.try_parse_url(as_column(url), F.lit(part)) for part in ("HOST", "PATH"))
     return F.regexp_replace(F.lower(host), r"^www\.", ""), F.regexp_extract(path, "^/([^/]*)/", 1)
 

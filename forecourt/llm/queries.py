@@ -61,7 +61,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_DUPLICATES_SQL = r"""
     WITH digests AS (
-        SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
+        SELECT doc_id,
+            sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
         FROM documents)
     SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
         doc_id IS NOT DISTINCT FROM min(doc_id) OVER same AS kept, digest AS text_sha256
@@ -128,11 +129,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_GROUPS_SQL = r"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     placed AS (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
         FROM worded),
     shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (

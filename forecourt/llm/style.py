@@ -59,4 +59,5 @@ class StyleFeatures:
             math.log1p(len(text) / n_words) / 4,
             math.log(n_words) / 10,
         ]
-        return np.concatenate([np.sqrt(pairs / pairs.sum()), pairs / (pairs + HALF_PRESENT), wording])
+        shares, presence = np.sqrt(pairs / pairs.sum()), pairs / (pairs + HALF_PRESENT)
+        return np.concatenate([shares, presence, wording])

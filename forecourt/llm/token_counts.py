@@ -68,7 +68,7 @@ class JsonEncoder:
 
 
 class PieceEncoder:
-    """A SentencePiece model. One whose pieces span words offers no seams and is given whole texts."""
+    """A SentencePiece model. One whose pieces span words has no seams and gets whole texts."""
 
     longest_special = 0
 
@@ -105,7 +105,7 @@ class _Chunk(NamedTuple):
 
 @dataclass(frozen=True)
 class SplicingCounter:
-    """Counts the tokens of one text. Only a word longer than a chunk makes it encode more at once."""
+    """Counts the tokens of one text. A chunk grows only where very long words leave no seam."""
 
     encoder: Encoder
     chunk_chars: int = CHUNK_CHARS
@@ -159,7 +159,11 @@ def token_count(
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps must hold at least one character")
     load, content = ENCODERS[path.suffix], path.read_bytes()
-    return per_text(lambda: SplicingCounter(load(content), chunk_chars, overlap_chars), text, "bigint")
+
+    def start() -> SplicingCounter:
+        return SplicingCounter(load(content), chunk_chars, overlap_chars)
+
+    return per_text(start, text, "bigint")
 
 
 def with_token_counts(

@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,11 @@ from forecourt.plans import (
     scoring,
     startup,
     study,
+    sweeps,
     training,
 )
 from forecourt.plans.searches import Tuning
+from forecourt.plans.settings import DEFAULT_SETTINGS, TrainingSettings
 from forecourt.prices import KNN, MODEL_NAMES
 from forecourt.session import build_session
 from forecourt.sources.price_files import read_parquet
@@ -30,7 +33,24 @@ from forecourt.streaming.summaries import start_metrics_stream, start_trend_stre
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+
+def _size_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+# One option for each field of the training settings.
+SETTINGS = {
+    "--date-column": {"help": "a date, a timestamp (read in UTC) or text"},
+    "--date-format": {"help": "pattern of dates given as text, e.g. dd.MM.yyyy"},
+    "--test-share": {"type": float, "help": "share of the reports that is held out"},
+    "--folds": {"type": int, "help": "folds in every cross-validation"},
+    "--country-weight": {"type": float, "help": "weight of the country in neighbour distances"},
+    "--svm-tune-size": {"type": int, "help": "rows on which the SVM is tuned"},
+    "--svm-fit-size": {"type": _size_or_all, "help": "rows on which it is refit, or 'all'"},
+    "--forest-draws": {"type": int, "help": "forest settings tried by the full search"},
+}
 ARGUMENTS = {
+    **SETTINGS,
     "source": {"help": "price history: a Parquet table, a CSV file or a folder of CSV files"},
     "uploads": {"help": "CSV file or folder of CSV files"},
     "scenarios": {"help": "Parquet table of what-if scenarios"},
@@ -64,6 +84,10 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _settings(args: Namespace) -> TrainingSettings:
+    return TrainingSettings(**{name: getattr(args, name) for name in asdict(DEFAULT_SETTINGS)})
+
+
 @command("ingest", "uploads", "output")
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV files into one typed table, and show the files that were refused."""
@@ -83,18 +107,22 @@ def _overview(spark: SparkSession, args: Namespace) -> DataFrame:
     return overview.dataset_overview(spark, args.source, args.output).where("section = 'snapshot'")
 
 
-@command("train", "source", "models", "--model", "--tuning", "--registries")
+@command("train", "source", "models", "--model", "--tuning", "--registries", *SETTINGS)
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune, evaluate and save one model or all three."""
     others = read_parquet(spark, args.registries) if args.registries else None
-    job = training.train_models(spark, args.source, args.models, args.model, args.tuning, others)
+    job = training.train_models(
+        spark, args.source, args.models, args.model, args.tuning, others, _settings(args)
+    )
     return job.summary.drop("best_params")
 
 
-@command("ensure-ready", "source", "models", "--force", "--tuning")
+@command("ensure-ready", "source", "models", "--force", "--tuning", *SETTINGS)
 def _ensure_ready(spark: SparkSession, args: Namespace) -> None:
     """Train only if a model is missing. The exit status tells whether the models are ready."""
-    state = startup.ensure_models_ready(spark, args.source, args.models, args.force, args.tuning)
+    state = startup.ensure_models_ready(
+        spark, args.source, args.models, args.force, args.tuning, _settings(args)
+    )
     if not state.ready:
         raise NotReadyError(f"The models are not ready: {state.error}")
     log.info("The models are ready (%s)", "newly trained" if state.trained else "reused")
@@ -120,6 +148,12 @@ def _score_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.score_new_reports(reports, args.models, args.output, args.using)
 
 
+@command("sweep", "source", "models", "output", "--tuning")
+def _sweep(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Trace each country's price as crude oil or tax moves over its range."""
+    return sweeps.what_if_sweep(spark, args.source, args.models, args.output, args.tuning)
+
+
 @command("study", "uploads", "output", "--tuning")
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile CSV files, train three models on them and write a new comparison."""
@@ -174,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subcommand.set_defaults(run=run)
+        subcommand.set_defaults(run=run, **asdict(DEFAULT_SETTINGS))
         for argument in arguments:
             subcommand.add_argument(argument, **ARGUMENTS[argument])
     return parser

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from forecourt.functions.names import as_column
 
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SECONDS_PER_DAY = 86_400
 
 
 def parse_date(column: Column | str, pattern: str | None = None) -> Column:
-    """The day a text names, or null. Without a ``pattern`` it must read exactly ``yyyy-MM-dd``."""
-    text = as_column(column).cast("string")
-    if pattern is not None:
-        return F.try_to_date(text, pattern)
-    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+    """The day that a date, a timestamp in UTC or a text names, or null.
+
+    Without a ``pattern`` a text must read exactly ``yyyy-MM-dd``.
+    """
+    value = as_column(column)
+    text, kind = value.cast("string"), F.typeof(value)
+    iso_day = F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+    utc_days = F.floor(F.unix_seconds(value.try_cast("timestamp_ltz")) / SECONDS_PER_DAY)
+    return (
+        F.when(kind == "timestamp", F.date_from_unix_date(utc_days.cast("int")))
+        .when(kind.isin("date", "timestamp_ntz"), text.try_cast("date"))
+        .otherwise(iso_day if pattern is None else F.try_to_date(text, pattern))
+    )
 
 
 def utc_seconds_text(column: Column | str) -> Column:

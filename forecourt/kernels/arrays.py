@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -24,9 +25,21 @@ def to_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def unpack(blob: pa.Scalar, dtype: type = np.float64) -> np.ndarray:
+def to_blobs(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut ``records`` into consecutive binary values that hold the given numbers of them."""
+    offsets = (np.concatenate([[0], np.cumsum(sizes)]) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def unpack(blob: pa.Scalar | bytes, dtype: DTypeLike = np.float64) -> np.ndarray:
     """Read back an array that was stored in a binary column with ``tobytes``."""
-    return np.frombuffer(blob.as_py(), dtype)
+    return np.frombuffer(blob.as_py() if isinstance(blob, pa.Scalar) else blob, dtype)
+
+
+def unpack_all(blobs: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
+    """The records of all values of a binary column, one after the other."""
+    return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
 
 
 def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,16 +70,21 @@ def midpoint(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def descend(
-    axis: np.ndarray, cut: np.ndarray, left: np.ndarray, points: np.ndarray, n_roots: int = 1
+    axis: np.ndarray,
+    cut: np.ndarray,
+    left: np.ndarray,
+    points: np.ndarray,
+    n_roots: int = 1,
+    first: int = 0,
 ) -> np.ndarray:
-    """The leaf each point reaches from each of the first ``n_roots`` nodes, root by root.
+    """The leaf each point reaches from each of ``n_roots`` nodes from the ``first``, by root.
 
     A node sends a point to child ``left`` if ``point[axis] <= cut`` and to ``left + 1``
     otherwise. Leaves have a negative ``left``.
     """
     n_points, width = points.shape
     cells = np.ascontiguousarray(points).ravel()
-    reached = np.repeat(np.arange(n_roots), n_points)
+    reached = np.repeat(np.arange(first, first + n_roots), n_points)
     moving = np.flatnonzero(left[reached] >= 0)
     node, row_start = reached[moving], moving % max(n_points, 1) * width
     while len(moving):

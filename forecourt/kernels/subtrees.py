@@ -8,13 +8,18 @@ from typing import NamedTuple
 import numpy as np
 
 from forecourt.kernels.arrays import descend, interleave, midpoint, spans, starts_of
+from forecourt.kernels.chance import FeatureDraws, child_draws
+from forecourt.kernels.histograms import blur_for, separations
 
 # A sort key packs (run, value rank, place), the last two with this many bits each.
 FIELD_BITS = 18
 MAX_POINTS = 1 << FIELD_BITS
 # Trees of a small cell grow side by side until they sort about this many values per level.
 VALUES_PER_LEVEL = 120_000
-FEATURE_ORDERS = 4_096
+MAX_THRESHOLDS = 4_096
+# A tally holds a weight above this many bits and a number of rows in them, so one sum serves both.
+ROW_BITS = FIELD_BITS + 1
+ROW_MASK = (1 << ROW_BITS) - 1
 
 
 class Rules(NamedTuple):
@@ -25,6 +30,7 @@ class Rules(NamedTuple):
     min_leaf: int
     n_drawn: int
     bootstrap: bool
+    max_thresholds: int = MAX_THRESHOLDS
 
 
 class Subtrees(NamedTuple):
@@ -55,19 +61,18 @@ def loosest(family: Sequence[Rules]) -> Rules:
     )
 
 
-class _Cell:
+class Cell:
     """A cell's points, with each feature and the label also held as a rank."""
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, rng: np.random.Generator):
-        self.features, self.labels, self.width = features, labels, features.shape[1]
+    def __init__(self, features: np.ndarray, labels: np.ndarray):
+        self.features, self.labels = np.ascontiguousarray(features), np.ascontiguousarray(labels)
+        self.width = features.shape[1]
         # Rows of ranks are padded to whole 64-bit words so that they compare word by word.
-        rank_type = np.uint16 if len(labels) <= 1 << 16 else np.uint32
+        ranks = [np.unique_inverse(column).inverse_indices for column in (*features.T, labels)]
+        self.most_gaps = max(own.max() for own in ranks[:-1])
+        rank_type = np.uint16 if max(self.most_gaps, ranks[-1].max()) < 1 << 16 else np.uint32
         self.ranks = np.zeros((len(labels), (self.width + 4) // 4 * 4), dtype=rank_type)
-        for place, column in enumerate((*features.T, labels)):
-            self.ranks[:, place] = np.unique(column, return_inverse=True)[1]
-        # Each column is one random order of the features. Nodes pick from this stock.
-        turns = np.tile(np.arange(self.width, dtype=np.int16)[:, None], FEATURE_ORDERS)
-        self.turns = rng.permuted(turns, axis=0)
+        self.ranks[:, : len(ranks)] = np.column_stack(ranks)
 
     def varying(self, ranks: np.ndarray, start: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Features by ``nodes``: whether the feature, and the label too, varies in the node."""
@@ -79,18 +84,11 @@ class _Cell:
         varies = np.ascontiguousarray((changed != 0).T)
         return varies[: self.width] & varies[self.width]
 
-    def draw(self, varying: np.ndarray, n_drawn: int, rng: np.random.Generator) -> np.ndarray:
-        """Keep the varying among ``n_drawn`` random features per node, or else the next that is."""
-        if n_drawn == self.width:
-            return varying
-        turn = self.turns.take(rng.integers(FEATURE_ORDERS, size=varying.shape[1]), axis=1)
-        first_varying = (turn + ~varying * np.int16(self.width)).min(axis=0)
-        return varying & (turn <= np.maximum(first_varying, n_drawn - 1))
-
 
 class _Level(NamedTuple):
     """One level's points in node order, and the ``start`` and ``size`` of each node's places."""
 
+    members: np.ndarray
     ranks: np.ndarray
     tally: np.ndarray
     residuals: np.ndarray
@@ -128,8 +126,21 @@ def _sorted_runs(
     return places, keys
 
 
+def _thresholds(
+    cell: Cell, points: np.ndarray, feature: np.ndarray, run: np.ndarray, most: int
+) -> np.ndarray:
+    """Given one point for each value of each run, whether a threshold follows that value."""
+    sizes, is_tried = np.bincount(run), np.ones(len(run), bool)
+    starts = starts_of(sizes)
+    for own in np.flatnonzero(sizes > most + 1):
+        start, end = starts[own], starts[own] + sizes[own]
+        separating = separations(cell.features[points[start:end], feature[own]])
+        is_tried[start : end - 1] = separating > blur_for(separating, most)
+    return is_tried
+
+
 def _best_splits(
-    level: _Level, node: np.ndarray, feature: np.ndarray, row_bits: int, min_leaf: int
+    cell: Cell, level: _Level, node: np.ndarray, feature: np.ndarray, rules: Rules
 ) -> _Splits:
     """Each node's best permitted split on the features that it is paired with."""
     places, values = _sorted_runs(level, node, feature)
@@ -137,17 +148,20 @@ def _best_splits(
 
     # A split can follow the last place of each value, if it leaves enough rows on both sides.
     at = np.flatnonzero(values[1:] != values[:-1])
+    if min(cell.most_gaps, level.size.max()) > rules.max_thresholds:
+        at = np.append(at, len(values) - 1)
+        points, runs = level.members[places[at]], values[at] >> FIELD_BITS
+        at = at[_thresholds(cell, points, feature, runs, rules.max_thresholds)]
     run = values.take(at) >> FIELD_BITS
     running = np.cumsum(level.tally.take(places), out=values)
     bounds = np.concatenate([[0], running.take(run_start + level.size[node] - 1)])
     running = running.take(at)
     below, above = running - bounds.take(run), bounds[1:].take(run) - running
-    row_mask = (1 << row_bits) - 1
-    allowed = np.flatnonzero(np.minimum(below & row_mask, above & row_mask) >= min_leaf)
+    allowed = np.flatnonzero(np.minimum(below & ROW_MASK, above & ROW_MASK) >= rules.min_leaf)
     at, run = at.take(allowed), run.take(allowed)
 
     # Residuals sum to zero within every run, so their running sum never needs resetting.
-    below, above = below.take(allowed) >> row_bits, above.take(allowed) >> row_bits
+    below, above = below.take(allowed) >> ROW_BITS, above.take(allowed) >> ROW_BITS
     gain = np.square(np.cumsum(level.residuals.take(places)).take(at)) * (1 / below + 1 / above)
 
     # Gains are compared in single precision, so that the first of equally good splits wins and
@@ -162,76 +176,48 @@ def _best_splits(
     return _Splits(split, feature[run[won]], gain[won], at[won] + 1 - first, ordered)
 
 
-def _grow_batch(
-    cell: _Cell,
-    tallies: np.ndarray,
-    row_bits: int,
+def trees_at_once(n_points: int, rules: Rules) -> int:
+    return max(VALUES_PER_LEVEL // (n_points * rules.n_drawn), 1)
+
+
+def grow(
+    cell: Cell,
+    weights: np.ndarray,
+    draws: np.ndarray,
     depth: int,
     rules: Rules,
-    rng: np.random.Generator,
+    features: FeatureDraws,
 ) -> Subtrees:
-    """Grow one tree per row of ``tallies``, a level of all of them per step."""
-    members = np.nonzero(tallies)[1]
-    tally, size = tallies[tallies > 0], np.count_nonzero(tallies, axis=1)
-    tree, levels, n_nodes = np.arange(len(tallies)), [], 0
+    """Grow squared-error subtrees from ``depth`` on, a level of all of them per step.
+
+    Each has a row of ``weights`` for the cell's points and the draw of its first node.
+    """
+    members = np.nonzero(weights)[1]
+    tally, size = weights[weights > 0] << ROW_BITS | 1, np.count_nonzero(weights, axis=1)
+    tree, levels, n_nodes = np.arange(len(weights)), [], 0
     while len(size):
         start = starts_of(size)
-        weight, label = (tally >> row_bits).astype(float), cell.labels.take(members)
-        node_tally = np.add.reduceat(tally, start)
-        n_rows = node_tally & (1 << row_bits) - 1
-        value = np.add.reduceat(weight * label, start) / (node_tally >> row_bits)
+        weight, label = (tally >> ROW_BITS).astype(float), cell.labels.take(members)
+        value = np.add.reduceat(weight * label, start) / np.add.reduceat(weight, start)
         axis, left = np.zeros(len(size), dtype=int), np.full(len(size), -1)
         cut, gain = np.zeros(len(size)), np.zeros(len(size))
-        levels.append((tree, np.full(len(size), depth), n_rows, value, axis, cut, left, gain))
+        levels.append((tree, np.full(len(size), depth), size, value, axis, cut, left, gain))
         n_nodes, depth = n_nodes + len(size), depth + 1
 
         ranks = cell.ranks.take(members, axis=0)
-        large = np.flatnonzero(n_rows >= max(rules.min_split, 2 * rules.min_leaf))
-        tried = cell.draw(cell.varying(ranks, start, large), rules.n_drawn, rng)
+        large = np.flatnonzero(size >= max(rules.min_split, 2 * rules.min_leaf))
+        varying = cell.varying(ranks, start, large)
+        tried = varying & features.eligible(draws[large], varying, rules.n_drawn)
         node, feature = np.nonzero(tried.T)
         if depth > rules.max_depth or not len(node):
             break
-        level = _Level(ranks, tally, weight * (label - np.repeat(value, size)), start, size)
-        split, on, gained, n_left, places = _best_splits(
-            level, large[node], feature, row_bits, rules.min_leaf
-        )
+        residuals = weight * (label - np.repeat(value, size))
+        level = _Level(members, ranks, tally, residuals, start, size)
+        split, on, gained, n_left, places = _best_splits(cell, level, large[node], feature, rules)
         members, tally = members.take(places), tally.take(places)
         right = starts_of(size[split]) + n_left
         cut[split] = midpoint(*cell.features[members[[right - 1, right]], on])
         axis[split], gain[split], left[split] = on, gained, n_nodes + 2 * np.arange(len(split))
         size, tree = interleave(n_left, size[split] - n_left), np.repeat(tree[split], 2)
-    return Subtrees(len(tallies), *map(np.concatenate, zip(*levels)))
-
-
-def grow(
-    features: np.ndarray,
-    labels: np.ndarray,
-    counts: np.ndarray,
-    n_trees: int,
-    depth: int,
-    family: Sequence[Rules],
-    seed: Sequence[int],
-    batches: slice = slice(None),
-) -> Iterator[tuple[int, Subtrees]]:
-    """Grow ``n_trees`` squared-error subtrees from ``depth`` on, deep enough for all of ``family``.
-
-    They come in batches, each with the number of its first tree. A batch depends only on that
-    number and the ``seed``, so several tasks can share the work by taking different ``batches``.
-
-    A point stands for ``counts`` rows. A bootstrap draws as many rows as the cell has, with
-    replacement; the size limits then count the different rows drawn, not the draws.
-    """
-    rules, cell = loosest(family), _Cell(features, labels, np.random.default_rng(seed))
-    # A tally holds a point's weight in its high bits and, as far as any size limit can tell,
-    # its number of rows in the low bits, so that one running sum serves both.
-    enough = max(max(each.min_split, 2 * each.min_leaf) for each in family)
-    n_rows = np.minimum(counts, enough)
-    row_bits = int(n_rows.sum()).bit_length()
-    together = max(VALUES_PER_LEVEL // (len(labels) * rules.n_drawn), 1)
-    for first in range(0, n_trees, together)[batches]:
-        rng = np.random.default_rng([*seed, first + 1])
-        weights = np.tile(counts, (min(together, n_trees - first), 1))
-        if rules.bootstrap:
-            weights = rng.multinomial(counts.sum(), counts / counts.sum(), size=len(weights))
-        tallies = weights << row_bits | np.minimum(n_rows, weights)
-        yield first, _grow_batch(cell, tallies, row_bits, depth, rules, rng)
+        draws = child_draws(draws[split])
+    return Subtrees(len(weights), *map(np.concatenate, zip(*levels)))

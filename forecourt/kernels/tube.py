@@ -7,8 +7,7 @@ quantity a step needs is a sum over rows, so blocks are summed wherever they hap
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from contextlib import suppress
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -23,7 +22,9 @@ PROPOSALS = 48
 MAX_CAUTION = 0.3
 VANISHING = 1e-12
 
-BlockSum = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# What a fit's next pass over the rows is for, and the ways in which a fit can end.
+STARTING, AIMING, STEPPING = UNDER_WAY = "starting", "aiming", "stepping"
+CONVERGED, OUT_OF_STEPS, FAILED = "converged", "out of steps", "failed"
 
 
 def _lifted(kernel: str, rows: np.ndarray) -> np.ndarray:
@@ -197,57 +198,79 @@ def _solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return scale * np.linalg.solve(balanced, target * scale)
 
 
-def _ridge_start(
-    total: Callable[[BlockSum], np.ndarray], penalty: np.ndarray, c: float, epsilon: float
-) -> tuple[np.ndarray, float, float]:
-    """Least-squares weights of about the right stiffness, their typical error and the row count."""
-    sums = total(_least_squares_sums)
-    (label_squares,), cross, squares = np.split(sums, [1, 1 + len(penalty)])
-    n_rows, squares = squares[-1], squares.reshape(penalty.shape)
-    spread = np.sqrt(max(label_squares / n_rows - (cross[-1] / n_rows) ** 2, 1e-18))
-    stiffness = c / (spread + epsilon)
-    weights = _solve(penalty + stiffness * squares, stiffness * cross)
-    mse = (label_squares - 2 * weights @ cross + weights @ squares @ weights) / n_rows
-    return weights, np.sqrt(max(mse, 1e-6 * spread**2)), n_rows
+class Descent(NamedTuple):
+    """A damped Newton descent between two passes over the rows.
 
-
-class Solution(NamedTuple):
-    weights: np.ndarray
-    converged: bool
-
-
-def minimise(
-    total: Callable[[BlockSum], np.ndarray],
-    penalty: np.ndarray,
-    c: float,
-    epsilon: float,
-    tolerance: float,
-    max_steps: int,
-) -> Solution:
-    """Damped Newton descent; ``total(f)`` must sum ``f(basis values, labels)`` over all rows.
-
-    It stops once neither another step nor sharper edges would lower the objective by more than
-    ``tolerance`` of its value.
+    A pass adds up ``sums`` over all blocks and hands them to ``advance``. The state is small and
+    holds no rows, so any number of fits can share their passes. A fit converges once neither
+    another step nor sharper edges would lower its objective by more than ``tolerance`` of it.
     """
-    weights, typical_error, n_rows = _ridge_start(total, penalty, c, epsilon)
-    size, softness, caution = len(penalty), (typical_error + epsilon) / 5, MAX_CAUTION
-    for _ in range(max_steps):
-        at = {"weights": weights, "epsilon": epsilon, "softness": softness}
-        sums = c * total(partial(_newton_sums, caution=caution, **at))
-        (loss, blur), pull, curvature = np.split(sums, [2, 2 + size])
-        restoring = penalty @ weights
-        direction = _solve(penalty + curvature.reshape(size, size), pull - restoring)
-        changes = c * total(partial(_step_sums, direction=direction, **at))
-        changes += STEP_SIZES * (direction @ restoring)
+
+    c: float
+    epsilon: float
+    tolerance: float
+    steps_left: int
+    phase: str = STARTING
+    weights: np.ndarray | None = None
+    direction: np.ndarray | None = None
+    n_rows: float = 0.0
+    softness: float = 0.0
+    caution: float = MAX_CAUTION
+    loss: float = 0.0
+    blur: float = 0.0
+
+    def sums(self, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """What a block with these basis values and labels adds to the current pass."""
+        if self.phase == STARTING:
+            return _least_squares_sums(values, labels)
+        at = values, labels, self.weights, self.epsilon, self.softness
+        if self.phase == AIMING:
+            return _newton_sums(*at, self.caution)
+        return _step_sums(*at, self.direction)
+
+    def advance(self, sums: np.ndarray, penalty: np.ndarray) -> Descent:
+        """The state after a pass. Numbers that overflow or cannot be solved fail this fit alone."""
+        proceed = {STARTING: self._start, AIMING: self._aim, STEPPING: self._step}[self.phase]
+        if np.isfinite(sums).all():
+            with suppress(np.linalg.LinAlgError):
+                return proceed(sums, penalty)
+        return self._replace(phase=FAILED)
+
+    def _start(self, sums: np.ndarray, penalty: np.ndarray) -> Descent:
+        """Begin with least-squares weights of about the right stiffness."""
+        (label_squares,), cross, squares = np.split(sums, [1, 1 + len(penalty)])
+        n_rows, squares = squares[-1], squares.reshape(penalty.shape)
+        spread = np.sqrt(max(label_squares / n_rows - (cross[-1] / n_rows) ** 2, 1e-18))
+        stiffness = self.c / (spread + self.epsilon)
+        weights = _solve(penalty + stiffness * squares, stiffness * cross)
+        mse = (label_squares - 2 * weights @ cross + weights @ squares @ weights) / n_rows
+        softness = (np.sqrt(max(mse, 1e-6 * spread**2)) + self.epsilon) / 5
+        return self._replace(phase=AIMING, weights=weights, n_rows=n_rows, softness=softness)
+
+    def _aim(self, sums: np.ndarray, penalty: np.ndarray) -> Descent:
+        (loss, blur), pull, curvature = np.split(self.c * sums, [2, 2 + len(penalty)])
+        stiffness = penalty + curvature.reshape(penalty.shape)
+        direction = _solve(stiffness, pull - penalty @ self.weights)
+        return self._replace(phase=STEPPING, direction=direction, loss=loss, blur=blur)
+
+    def _step(self, sums: np.ndarray, penalty: np.ndarray) -> Descent:
+        weights, direction, restoring = self.weights, self.direction, penalty @ self.weights
+        changes = self.c * sums + STEP_SIZES * (direction @ restoring)
         changes += STEP_SIZES**2 * (direction @ penalty @ direction) / 2
         step, saving = STEP_SIZES[changes.argmin()], max(-changes.min(), 0)
-        allowance = tolerance * (weights @ restoring / 2 + loss) + 1e-15 * c * n_rows
-        if saving > 0:
-            weights = weights + step * direction
-        if max(4 * saving, blur) <= allowance and step <= 2:
-            return Solution(weights, True)
+        objective = weights @ restoring / 2 + self.loss
+        allowance = self.tolerance * objective + 1e-15 * self.c * self.n_rows
+        phase = AIMING if self.steps_left > 1 else OUT_OF_STEPS
+        if max(4 * saving, self.blur) <= allowance and step <= 2:
+            phase = CONVERGED
         # Sharpen the edges when they are the larger error, and grow bolder after a full step.
-        if blur > max(saving / 4, allowance):
-            softness /= 3
-        caution = min(caution / (2 * step) if step >= 0.7 else caution * 2, MAX_CAUTION)
-    return Solution(weights, False)
+        is_blurred = self.blur > max(saving / 4, allowance)
+        caution = self.caution / (2 * step) if step >= 0.7 else self.caution * 2
+        return self._replace(
+            phase=phase,
+            steps_left=self.steps_left - 1,
+            weights=weights + step * direction if saving > 0 else weights,
+            direction=None,
+            softness=self.softness / 3 if is_blurred else self.softness,
+            caution=min(caution, MAX_CAUTION),
+        )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any, ClassVar, NamedTuple, Self
 
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.names import as_column
-from forecourt.functions.numeric import clamp
 from forecourt.runtime import concurrently, materialize
 from forecourt.sources.store import Artifact, SavedWithPipeline, load_artifact, save_artifact
 
@@ -35,22 +35,6 @@ def feature_array(rows: DataFrame, name: str) -> Column:
     return as_column(name).cast("array<double>")
 
 
-def merge_copies(examples: DataFrame) -> DataFrame:
-    """One numbered ``point`` per fold and vector, with its ``n_rows`` and their mean ``label``.
-
-    Equal vectors get equal predictions, so their mean squared error follows from that mean and the
-    labels' ``variance``. Copies merge before the shuffle, however many there are.
-    """
-    points = examples.groupBy("features", "fold").agg(
-        F.count("*").alias("n_rows"),
-        clamp(F.avg("label"), F.min("label"), F.max("label")).alias("label"),
-        F.var_pop("label").alias("variance"),
-        F.min("label").alias("lowest"),
-        F.max("label").alias("highest"),
-    )
-    return materialize(points.withColumn("point", F.monotonically_increasing_id()))
-
-
 class FoldError(NamedTuple):
     """A candidate's mean squared error on the ``n`` rows of a fold; None if it could not be fit."""
 
@@ -67,14 +51,33 @@ class CrossValidation(NamedTuple):
     refit: Callable[[Settings], RegressionModel]
 
 
+class FitError(ArithmeticError):
+    """A model cannot be fitted with these settings. A search scores such a candidate as None."""
+
+
 @dataclass(frozen=True)
 class TrainingRecord:
-    """How a model came about. It is saved and loaded with the model."""
+    """How a model came about and how well it did. It is saved and loaded with the model.
+
+    ``settings`` are those a search chooses among. With the ``fixed_settings`` they are all that
+    affect a prediction, so a regressor given both fits the same model to the same rows.
+    """
 
     settings: Settings = field(default_factory=dict)
+    fixed_settings: Settings = field(default_factory=dict)
+    converged: bool = True
+    encoder_version: str | None = None
+
     cv_mse: float | None = None
+    n_candidates: int | None = None
+    n_tune: int | None = None
+    n_fit: int | None = None
     sampling_note: str | None = None
-    encoder_version: str | None = None
+
+    trained_at: str | None = None
+    train_seconds: float | None = None
+    n_test: int | None = None
+    test_metrics: Mapping[str, float | None] = field(default_factory=dict)
 
 
 class RegressionModel(Model, HasFeaturesCol, HasPredictionCol, SavedWithPipeline):
@@ -120,14 +123,16 @@ class Regressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
 
     keyCol = param("keyCol", "column that identifies a row; it breaks ties and seeds draws")
 
-    # Defaults of the settings that define the model, and of those that only steer the computation.
+    # Defaults of the settings that searches vary, of the others that affect predictions, and of
+    # those that only divide the work.
     model_defaults: ClassVar[Settings]
-    other_defaults: ClassVar[Settings]
+    fixed_defaults: ClassVar[Settings]
+    work_defaults: ClassVar[Settings] = {}
 
     def __init__(self, **settings: Any):
         super().__init__()
         self._setDefault(keyCol="row_id", predictionCol="predicted")
-        self._setDefault(**self.model_defaults, **self.other_defaults)
+        self._setDefault(**self.model_defaults, **self.fixed_defaults, **self.work_defaults)
         self._set(**settings)
 
     def __getitem__(self, name: str) -> Any:
@@ -159,7 +164,9 @@ class Regressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
         return self._finish(self._train(self._examples(dataset)))
 
     def _finish(self, model: RegressionModel) -> RegressionModel:
-        model.record = TrainingRecord({name: self[name] for name in self.model_defaults})
+        settings = {name: self[name] for name in self.model_defaults}
+        as_saved = json.loads(json.dumps({name: self[name] for name in self.fixed_defaults}))
+        model.record = replace(model.record, settings=settings, fixed_settings=as_saved)
         return model._set(featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol())
 
     @abstractmethod
@@ -178,7 +185,10 @@ class Regressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
                 return FoldError(number, fold, sizes[fold], None)
             held_out = F.col("fold") == fold
             regressor = self.with_settings(candidates[number])
-            model = regressor._train(examples.where(~held_out).drop("fold"))
+            try:
+                model = regressor._train(examples.where(~held_out).drop("fold"))
+            except FitError:
+                return FoldError(number, fold, sizes[fold], None)
             scored = model._predict(examples.where(held_out), F.col("features"), "predicted")
             (mse,) = scored.selectExpr("avg(pow(label - predicted, 2))").first()
             return FoldError(number, fold, sizes[fold], mse)

@@ -1,126 +1,113 @@
 """Random forests whose trees may be as deep and as large as the data demands.
 
 MLlib's forest stops at depth 30, has no minimum size for splitting a node, and gathers every node
-on one machine although full-depth trees grow with the data. Here the tops of the trees are grown by
-aggregation, the rows are shuffled to the cells below them, and the subtrees grown there remain a
-table.
+on one machine although full-depth trees grow with the data. Here large nodes are split from
+distributed histograms, the rows then travel to the cells below them, and both the tops and the
+subtrees grown in the cells remain tables. A node is split the same way wherever that happens, so
+the forest depends neither on the size of the cells nor on the cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from typing import Any, NamedTuple
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.draws import DEFAULT_SEED
-from forecourt.functions.numeric import bin_number, clamp
-from forecourt.kernels.arrays import descend, to_matrix, unpack
-from forecourt.kernels.subtrees import MAX_POINTS, Rules, loosest
+from forecourt.functions.numeric import clamp
+from forecourt.kernels.arrays import descend, to_lists, to_matrix, unpack
+from forecourt.kernels.subtrees import MAX_POINTS, MAX_THRESHOLDS, Rules
 from forecourt.models.base import (
     CrossValidation,
     FoldError,
     RegressionModel,
     Regressor,
     Settings,
-    merge_copies,
     param,
 )
-from forecourt.models.groves import Planting, fold_errors, grow_subtrees, plan_groves
-from forecourt.models.tree_tops import Tops, Totals, cells_reached, grow_tops
-from forecourt.operators.cells import meet_in_cells, number_probes
-from forecourt.operators.sampling import sample_features
-from forecourt.runtime import local_table, materialize, spread
+from forecourt.models.groves import plan_groves
+from forecourt.models.tree_cells import Wave, packed_nodes
+from forecourt.models.tree_tops import TopGrower
+from forecourt.operators.blocks import NO_FOLD, Blocks
+from forecourt.operators.cells import meet_in_cells, number_probes, on_vectors
+from forecourt.runtime import local_table, materialize, parallelism, spread
 from forecourt.sources.store import Artifact
 
-NO_FOLD = -1
 UNLIMITED_DEPTH = 1 << 30
-SAMPLED_FOR_CUTS = 20_000
-# A feature with at most this many sampled values is discrete, like a code, and is never binned.
-MAX_DISCRETE_VALUES = 256
+SMALLEST_CELL = 64
+# Even a single tree is cut into this many cells, unless they would be smaller than is worth a task.
+FEWEST_CELLS, WORTHWHILE_ROWS = 3, 4_096
+GROVES_PER_CORE, MAX_GROVE_TREES = 2, 50
+NOWHERE = -1
+# A row holds the routes of one wave. `number` is a cut, or the cell that a route ends in.
+TOPS = "n_trees bigint, axis binary, left binary, number binary"
 
-Cuts = Sequence[Sequence[float] | None]
 
+def _ends(n_trees: int, axis: bytes, left: bytes, number: bytes, vectors: np.ndarray) -> np.ndarray:
+    """Trees by vectors: the number at which each vector arrives in packed trees."""
+    axis, left, number = unpack(axis, np.int16), unpack(left, np.int32), unpack(number)
+    leaves = descend(axis, number, left.astype(np.int64), vectors, n_trees)
+    return number[leaves].reshape(n_trees, -1)
 
-def _quantile_cuts(examples: DataFrame, max_bins: int | None, seed: int) -> Cuts:
-    """Cuts at the quantiles of each continuous feature; None for one that keeps all its values."""
-    if max_bins is None or not (n_rows := examples.count()):
-        return []
-    shares = ", ".join(f"{step}D / {max_bins}" for step in range(1, max_bins))
-    continuous = f"size(collect_set(value)) > {max(MAX_DISCRETE_VALUES, max_bins)}"
-    per_feature = (
-        sample_features(examples, n_rows, SAMPLED_FOR_CUTS, seed)
-        .select(F.posexplode("features").alias("place", "value"))
-        .groupBy("place")
-        .agg(F.expr(f"if({continuous}, array_distinct(percentile(value, array({shares}))), NULL)"))
-    )
-    return [cuts for _, cuts in sorted(per_feature.collect())]
 
-
-def _binned(rows: DataFrame, vector: str, cuts: Cuts) -> DataFrame:
-    if not any(cuts):
-        return rows
-    values = [
-        bin_number(f"{vector}[{at}]", own) if own else F.col(vector)[at]
-        for at, own in enumerate(cuts)
-    ]
-    return rows.withColumn(vector, F.array(*values).cast("array<double>"))
-
-
-class _Prepared(NamedTuple):
-    points: DataFrame
-    totals: Totals
-    cuts: Cuts
+def _cells_reached(routes: tuple, vectors: np.ndarray) -> pa.Array:
+    cells = _ends(*routes, vectors).T.astype(np.int64)
+    return to_lists(cells[cells != NOWHERE], (cells != NOWHERE).sum(axis=1))
 
 
 def _add_leaves(probes: pa.Table, subtrees: pa.Table) -> pa.Table:
     """For each probe, the ``total`` of the leaves it reaches in one cell's subtrees."""
     vectors, total = to_matrix(probes["_vector"]), np.zeros(probes.num_rows)
     stored = subtrees.sort_by("first_tree").select(["n_trees", "axis", "left", "number"])
-    for n_trees, axis, left, number in zip(*stored.columns):
-        axis, left, number = unpack(axis, np.int16), unpack(left, np.int32), unpack(number)
-        leaves = descend(axis, number, left.astype(np.int64), vectors, n_trees.as_py())
-        for values in number[leaves].reshape(n_trees.as_py(), -1):
+    for packed in zip(*stored.columns):
+        for values in _ends(*(field.as_py() for field in packed), vectors):
             total += values
     return probes.select(["_probe"]).append_column("total", [total])
 
 
+def _summed(totals: DataFrame) -> DataFrame:
+    """Adding in a fixed order gives equal rows exactly equal predictions."""
+    in_order = "aggregate(sort_array(collect_list(total)), 0D, (a, b) -> a + b) AS total"
+    return totals.groupBy("_probe").agg(F.expr(in_order))
+
+
 class ForestModel(RegressionModel):
     kind = "random forest model"
 
-    def __init__(self, tops: Tops, subtrees: DataFrame, shape: Settings):
+    def __init__(self, tops: DataFrame, subtrees: DataFrame, shape: Settings):
         super().__init__()
         self.tops, self.subtrees, self.shape = tops, subtrees, shape
 
-    def _predict(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
-        width, n_trees = self.shape["width"], self.shape["n_trees"]
-        rows = _binned(rows.withColumn("_vector", features), "_vector", self.shape["cuts"])
-        cells = cells_reached(self.tops, F.col("_vector"), width)
-        rows = number_probes(rows.withColumn("_cells", cells))
-        probes = rows.select("_probe", "_vector", F.explode("_cells").alias("cell"))
+    def _wave_totals(self, rows: DataFrame, routes: Row) -> DataFrame:
+        route, vectors = partial(_cells_reached, tuple(routes)), F.col("_vector")
+        cells = on_vectors(route, vectors, self.shape["width"], "array<bigint>")
+        probes = rows.select("_probe", vectors, F.explode(cells).alias("cell"))
         schema = StructType.fromDDL("_probe bigint, total double")
-        totals = meet_in_cells(probes, self.subtrees, _add_leaves, schema)
-        if n_trees > self.shape["grove_trees"]:
-            # Adding the groves in a fixed order gives equal rows exactly equal predictions.
-            in_order = "aggregate(sort_array(collect_list(total)), 0D, (a, b) -> a + b) AS total"
-            totals = totals.groupBy("_probe").agg(F.expr(in_order))
+        return meet_in_cells(probes, self.subtrees, _add_leaves, schema)
+
+    def _predict(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
+        """The routes are read and sent one wave at a time, which bounds their size."""
+        n_trees, totals = self.shape["n_trees"], None
+        rows = number_probes(rows.withColumn("_vector", features))
+        for routes in self.tops.toLocalIterator():
+            more = self._wave_totals(rows, routes)
+            totals = more if totals is None else materialize(_summed(totals.union(more)))
         mean = clamp(F.col("total") / n_trees, *self.shape["label_range"]).alias(output)
-        predicted = totals.select("_probe", mean).hint("merge")
-        return rows.join(predicted, "_probe").drop("_probe", "_vector", "_cells")
+        predicted = (_summed(totals) if n_trees > 1 else totals).select("_probe", mean)
+        return rows.join(predicted.hint("merge"), "_probe").drop("_probe", "_vector")
 
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's squared-error reduction, averaged over the trees."""
-        width, n_trees, tops = self.shape["width"], self.shape["n_trees"], self.tops
+        width, gains = self.shape["width"], np.array(self.shape["top_gains"])
         if len(set(self.shape["label_range"])) == 1:
             return np.zeros(width)
-        in_tops = np.zeros((tops.root.max() + 1, width))
-        np.add.at(in_tops, (tops.root, tops.axis), tops.gain)
-        gains = in_tops[np.arange(n_trees) // self.shape["grove_trees"]]
         below = (
             self.subtrees.select("first_tree", F.posexplode("gains").alias("place", "gain"))
             .groupBy((F.col("first_tree") * width + F.col("place")).alias("slot"))
@@ -142,19 +129,18 @@ class ForestModel(RegressionModel):
         return local_table(self.subtrees.sparkSession, rows, schema)
 
     def _contents(self) -> tuple[dict[str, Any], dict[str, DataFrame]]:
-        nodes = pa.table({"node": np.arange(len(self.tops.left)), **self.tops._asdict()})
-        tops = self.subtrees.sparkSession.createDataFrame(nodes)
-        return {"shape": self.shape}, {"tops": tops, "subtrees": self.subtrees}
+        return {"shape": self.shape}, {"tops": self.tops, "subtrees": self.subtrees}
 
     @classmethod
     def _restore(cls, saved: Artifact) -> ForestModel:
-        nodes = saved.table("tops").toArrow().sort_by("node")
-        tops = Tops(*(nodes[name].to_numpy() for name in Tops._fields))
-        return cls(tops, saved.table("subtrees"), saved.state["shape"])
+        return cls(saved.table("tops"), saved.table("subtrees"), saved.state["shape"])
 
 
 class ForestRegressor(Regressor):
-    """The mean of squared-error regression trees. Every feature is treated as an ordered number."""
+    """The mean of squared-error regression trees. Every feature is treated as an ordered number.
+
+    A bootstrap draws each row a Poisson number of times. Size limits count rows, not draws.
+    """
 
     n_estimators = param("n_estimators", "number of trees")
     max_depth = param("max_depth", "greatest depth of a leaf, or None for no limit")
@@ -163,9 +149,8 @@ class ForestRegressor(Regressor):
     max_features = param("max_features", "features per split: 'sqrt', 'log2', 'all' or a count")
     bootstrap = param("bootstrap", "whether each tree sees a resample of the rows")
     seed = param("seed", "seed for drawing rows and features")
-    max_bins = param("max_bins", "quantile bins per continuous feature, or None for every value")
-    cell_points = param("cell_points", "most distinct training vectors that one task splits")
-    trees_per_top = param("trees_per_top", "trees that share the splits of larger nodes")
+    max_thresholds = param("max_thresholds", "most thresholds tried per node and feature")
+    cell_points = param("cell_points", "most training rows that one task splits")
 
     model_defaults = {
         "n_estimators": 300,
@@ -175,12 +160,8 @@ class ForestRegressor(Regressor):
         "max_features": "all",
         "bootstrap": False,
     }
-    other_defaults = {
-        "seed": DEFAULT_SEED,
-        "max_bins": None,
-        "cell_points": 65_536,
-        "trees_per_top": 50,
-    }
+    fixed_defaults = {"seed": DEFAULT_SEED, "max_thresholds": MAX_THRESHOLDS}
+    work_defaults = {"cell_points": 131_072}
 
     def _forest(self, width: int) -> tuple[int, Rules]:
         """The number of different trees and their rules. Without randomness all trees are equal."""
@@ -190,59 +171,78 @@ class ForestRegressor(Regressor):
         limits = self["min_samples_split"], self["min_samples_leaf"]
         if min(*limits, self["n_estimators"]) < 1:
             raise ValueError("The number of trees and the size limits must be at least 1")
+        # Then a node that has a permitted split always has one among its thresholds.
+        if self["max_thresholds"] < 4 * self["min_samples_leaf"]:
+            raise ValueError("max_thresholds must be at least four times min_samples_leaf")
         size = self["n_estimators"] if self["bootstrap"] or n_drawn < width else 1
-        return size, Rules(depth, *limits, n_drawn, bool(self["bootstrap"]))
-
-    def _prepare(self, examples: DataFrame) -> _Prepared:
-        cuts = _quantile_cuts(examples.drop("fold"), self["max_bins"], self["seed"])
-        points = merge_copies(_binned(examples, "features", cuts))
-        return _Prepared(points, Totals.of(points), cuts)
-
-    def _plant(
-        self, data: _Prepared, forests: Sequence[tuple[int, Rules]], folds: Sequence[int]
-    ) -> Planting:
-        cell_points, seed = self["cell_points"], self["seed"]
-        if cell_points > MAX_POINTS:
-            raise ValueError(f"cell_points must not exceed {MAX_POINTS}")
-        groves = plan_groves(forests, folds, self["trees_per_top"])
-        held_out, rules = zip(*((grove.held_out, loosest(grove.family)) for grove in groves))
-        tops = grow_tops(data.points, data.totals, held_out, rules, cell_points, seed)
-        return Planting(tops, groves, data.totals.width, seed)
-
-    def _grow(self, data: _Prepared) -> ForestModel:
-        points, totals, cuts = data
-        size, rules = self._forest(totals.width)
-        planting = self._plant(data, [(size, rules)], [NO_FOLD])
-        subtrees = materialize(grow_subtrees(points, planting))
+        return size, Rules(depth, *limits, n_drawn, bool(self["bootstrap"]), self["max_thresholds"])
+
+    def _grower(
+        self, blocks: Blocks, forests: Sequence[tuple[int, Rules]], folds: Sequence[int]
+    ) -> TopGrower:
+        if not SMALLEST_CELL <= self["cell_points"] <= MAX_POINTS:
+            raise ValueError(f"cell_points must be from {SMALLEST_CELL} to {MAX_POINTS}")
+        groves = plan_groves(forests, folds, grove_trees=1)
+        even_share = max(len(groves) * blocks.n_rows // FEWEST_CELLS, WORTHWHILE_ROWS)
+        cell_rows = min(self["cell_points"], even_share)
+        if blocks.n_rows <= cell_rows:
+            n_tasks = GROVES_PER_CORE * parallelism(blocks.table.sparkSession)
+            together = min(math.ceil(len(groves) / n_tasks), MAX_GROVE_TREES)
+            groves = plan_groves(forests, folds, together)
+        return TopGrower(blocks, groves, cell_rows, self["seed"])
+
+    @staticmethod
+    def _waves(grower: TopGrower) -> Iterator[Wave]:
+        shared = grower.groves, grower.features, grower.cell_rows, grower.seed
+        return (Wave(routes, *shared) for routes in grower.waves())
+
+    def _grow(self, blocks: Blocks) -> ForestModel:
+        size, rules = self._forest(blocks.width)
+        grower = self._grower(blocks, [(size, rules)], [NO_FOLD])
+        tops, subtrees, n_named = [], [], 0
+        for wave in self._waves(grower):
+            routes = wave.routes
+            cells = np.where(routes.is_target, np.arange(len(routes.left)) + n_named, NOWHERE)
+            number = np.where(routes.left < 0, cells, routes.cut)
+            top = routes.n_roots, *packed_nodes(routes.axis, routes.left, number).values()
+            tops.append(materialize(local_table(blocks.table.sparkSession, [top], TOPS)))
+            grown = wave.subtrees(blocks).withColumn("cell", F.col("cell") + n_named)
+            subtrees.append(materialize(grown))
+            n_named += len(cells)
+        top_gains = np.zeros((size, blocks.width))
+        top_gains[[grove.first_tree for grove in grower.groves]] = grower.gains
         shape = {
-            "width": totals.width,
+            "width": blocks.width,
             "n_trees": size,
-            "grove_trees": self["trees_per_top"],
-            "label_range": [float(totals.lowest_label.min()), float(totals.highest_label.max())],
-            "cuts": cuts,
+            "label_range": list(blocks.label_range),
+            "top_gains": top_gains.tolist(),
         }
-        return ForestModel(planting.tops, subtrees, shape)
+        return ForestModel(reduce(DataFrame.union, tops), reduce(DataFrame.union, subtrees), shape)
 
     def _train(self, examples: DataFrame) -> ForestModel:
-        return self._grow(self._prepare(examples.withColumn("fold", F.lit(0))))
+        return self._grow(Blocks.of(examples.withColumn("fold", F.lit(0))))
 
     def _cross_validate(
         self, examples: DataFrame, candidates: Sequence[Settings]
     ) -> CrossValidation:
-        """Grow the trees of all candidates and folds in one job, and score them where they grow."""
+        """Grow the trees of all candidates and folds together, and score them where they grow."""
         if any(set(candidate) - set(self.model_defaults) for candidate in candidates):
             return super()._cross_validate(examples, candidates)
-        data = self._prepare(examples)
-        # Every point is about to be copied for each grove, which is work for all cores.
-        points, totals, _ = data = data._replace(points=spread(data.points))
-        if len(totals.fold) < 2:
+        blocks = Blocks.of(spread(examples))
+        if len(blocks.fold_sizes) < 2:
             return super()._cross_validate(examples, candidates)
 
         def refit(settings: Settings) -> RegressionModel:
             chosen = self.with_settings(settings)
-            return chosen._finish(chosen._grow(data))
-
-        forests = [self.with_settings(candidate)._forest(totals.width) for candidate in candidates]
-        planting = self._plant(data, forests, totals.fold.tolist())
-        errors = fold_errors(points, planting)
+            return chosen._finish(chosen._grow(blocks))
+
+        forests = [self.with_settings(candidate)._forest(blocks.width) for candidate in candidates]
+        so_far = None
+        for wave in self._waves(self._grower(blocks, forests, list(blocks.fold_sizes))):
+            shares = wave.shares(blocks)
+            shares = shares if so_far is None else shares.union(materialize(so_far))
+            by_row = shares.groupBy("candidate", "point", "fold", "label")
+            so_far = by_row.agg(F.sum("share").alias("share"))
+        mse = F.expr("avg(pow(share - label, 2))")
+        errors = so_far.groupBy("candidate", "fold").agg(F.count("*"), mse)
         return CrossValidation([FoldError(*error) for error in errors.collect()], refit)

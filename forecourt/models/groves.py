@@ -1,36 +1,14 @@
-"""Growing many trees in one job.
-
-Trees are planted in groves whose trees share a top. All points are shuffled to the cells below
-each top, and one task per cell grows that grove's subtrees there.
-"""
+"""Which trees a fit or a search has to grow, and which of them one task can grow together."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from forecourt.kernels.arrays import to_matrix
-from forecourt.kernels.subtrees import Rules, Subtrees, grow, loosest
-from forecourt.models.tree_tops import Tops, cells_reached
-from forecourt.operators.lookup import Lookup
-from forecourt.runtime import parallelism
-
-# A row holds the node arrays of a few subtrees of one cell. `number` is a cut, or a leaf's value.
-SUBTREES = (
-    "cell bigint, first_tree bigint, n_trees bigint, "
-    "axis binary, left binary, number binary, gains array<double>"
-)
-# A row holds what one grove contributes to one candidate's prediction for one held-out point.
-SHARES = (
-    "candidate bigint, point bigint, fold int, n_rows bigint, "
-    "label double, variance double, share double"
-)
+
+from forecourt.kernels.chance import bootstrap_weights, root_draws
+from forecourt.kernels.subtrees import Rules, loosest
 
 
 class Member(NamedTuple):
@@ -43,7 +21,11 @@ class Member(NamedTuple):
 
 
 class Grove(NamedTuple):
-    """Trees that share a top and a held-out fold, and the forests they serve."""
+    """Consecutive trees that leave out the same fold, and the forests they serve.
+
+    The trees of a grove share only the trip of their rows to a task. Each has its own resample of
+    the rows and its own feature draws, so how trees are grouped never changes a forest.
+    """
 
     held_out: int
     first_tree: int
@@ -54,8 +36,18 @@ class Grove(NamedTuple):
         return max(member.n_trees for member in self.members)
 
     @property
-    def family(self) -> list[Rules]:
-        return [member.rules for member in self.members]
+    def rules(self) -> Rules:
+        return loosest([member.rules for member in self.members])
+
+    def roots(self, seed: int) -> np.ndarray:
+        return root_draws(seed, self.first_tree, self.n_trees)
+
+    def weights(self, roots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Trees by packed rows: how often the trees with these ``roots`` learn from each row."""
+        known = (rows["fold"] != self.held_out).astype(np.int64)
+        if self.rules.bootstrap:
+            return bootstrap_weights(roots, rows["draw"]) * known
+        return np.tile(known, (len(roots), 1))
 
 
 def plan_groves(
@@ -81,115 +73,3 @@ def plan_groves(
             ]
             groves += [Grove(fold, first, members) for fold in folds]
     return groves
-
-
-def _merge_folds(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A cell's distinct vectors with mean labels and row counts, in a repeatable order."""
-    vectors = to_matrix(points["features"])
-    order = np.lexsort([points["fold"].to_numpy(), *vectors.T])
-    vectors = vectors[order]
-    labels, counts = (points[name].to_numpy()[order] for name in ("label", "n_rows"))
-    is_first = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
-    first, owner = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-    n_rows = np.add.reduceat(counts, first)
-    excess = np.add.reduceat(counts * (labels - labels[first][owner]), first)
-    return vectors[first], labels[first] + excess / n_rows, n_rows
-
-
-class Planting(NamedTuple):
-    """Groves whose tops are grown, and the steps with which a task finishes one of their cells."""
-
-    tops: Tops
-    groves: Sequence[Grove]
-    width: int
-    seed: int
-
-    def _grove(self, cell: int) -> Grove:
-        return self.groves[self.tops.root[cell]]
-
-    def _grow(self, cell: int, points: pa.Table, batches: slice) -> Iterator[tuple[int, Subtrees]]:
-        grove = self._grove(cell)
-        known = points.filter(points["fold"].to_numpy() != grove.held_out)
-        vectors, labels, counts = _merge_folds(known)
-        if (final := self.tops.final_value(cell, loosest(grove.family))) is not None:
-            vectors, labels, counts = vectors[:1], np.array([final]), counts[:1]
-        depth, seed = self.tops.depth[cell], [self.seed, cell]
-        return grow(vectors, labels, counts, grove.n_trees, depth, grove.family, seed, batches)
-
-    def pack_subtrees(self, cell: int, points: pa.Table, batches: slice) -> pa.Table:
-        rows = []
-        for first, trees in self._grow(cell, points, batches):
-            slots = trees.tree * self.width + trees.axis
-            packed = {
-                "cell": cell,
-                "first_tree": self._grove(cell).first_tree + first,
-                "n_trees": trees.n_trees,
-                "axis": trees.axis.astype(np.int16).tobytes(),
-                "left": trees.left.astype(np.int32).tobytes(),
-                "number": np.where(trees.left < 0, trees.value, trees.cut).tobytes(),
-                "gains": np.bincount(slots, trees.gain, trees.n_trees * self.width),
-            }
-            rows.append(packed)
-        return pa.Table.from_pylist(rows)
-
-    def predict_held_out(self, cell: int, points: pa.Table, batches: slice) -> pa.Table:
-        grove = self._grove(cell)
-        unseen = points.filter(points["fold"].to_numpy() == grove.held_out)
-        vectors = to_matrix(unseen["features"], self.width)
-        totals = np.zeros((len(grove.members), len(vectors)))
-        for first, trees in self._grow(cell, points, batches) if len(vectors) else ():
-            for total, member in zip(totals, grove.members):
-                if (n_used := min(trees.n_trees, member.n_trees - first)) > 0:
-                    total += trees.total(vectors, n_used, member.rules)
-        shares, facts = [], unseen.select(["point", "fold", "n_rows", "label", "variance"])
-        for total, member in zip(totals, grove.members):
-            if (final := self.tops.final_value(cell, member.rules)) is not None:
-                total[:] = final * member.n_trees
-            numbered = facts.add_column(0, "candidate", [np.full(len(total), member.candidate)])
-            shares.append(numbered.append_column("share", [total / member.size]))
-        return pa.concat_tables(shares)
-
-
-def _in_every_cell(
-    points: DataFrame,
-    planting: Planting,
-    finish: Callable[[int, pa.Table, slice], pa.Table],
-    schema: str,
-    tasks_per_cell: int = 1,
-) -> DataFrame:
-    """Shuffle the points to the cells of all tops. A cell's tasks take turns at its trees."""
-    tops = planting.tops
-    cells = np.flatnonzero(tops.left < 0)
-    cells = cells[np.lexsort([-tops.n_points[cells], tops.root[cells]])].repeat(tasks_per_cell)
-    tasks = pa.table({"cell": cells, "task": np.arange(len(cells), dtype=np.int32)})
-
-    def run(rows: pa.Table) -> pa.Table:
-        turn = rows["task"][0].as_py() % tasks_per_cell
-        return finish(rows["cell"][0].as_py(), rows, slice(turn, None, tasks_per_cell))
-
-    reached = cells_reached(tops, F.col("features"), planting.width)
-    return (
-        Lookup.from_arrow(points.sparkSession, tasks, ["cell"])
-        .join(points.drop("lowest", "highest").withColumn("cell", F.explode(reached)))
-        .repartitionById(tasks.num_rows, "task")
-        .groupBy("task")
-        .applyInArrow(run, schema)
-    )
-
-
-def grow_subtrees(points: DataFrame, planting: Planting) -> DataFrame:
-    """All subtrees as a table. If there are fewer cells than cores, tasks share a cell."""
-    cores_per_cell = parallelism(points.sparkSession) / (planting.tops.left < 0).sum()
-    sharing = min(math.ceil(cores_per_cell), planting.groves[0].n_trees)
-    return _in_every_cell(points, planting, planting.pack_subtrees, SUBTREES, sharing)
-
-
-def fold_errors(points: DataFrame, planting: Planting) -> DataFrame:
-    """The rows and mean squared error per candidate and fold. Trees are scored, not kept."""
-    return (
-        _in_every_cell(points, planting, planting.predict_held_out, SHARES)
-        .groupBy("candidate", "point", "fold", "n_rows")
-        .agg(F.expr("pow(sum(share) - first(label), 2) + first(variance) AS mse"))
-        .groupBy("candidate", "fold")
-        .agg(F.sum("n_rows").alias("n"), F.expr("sum(n_rows * mse) / sum(n_rows) AS mse"))
-    )

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -20,12 +18,10 @@ from forecourt.models.base import (
     RegressionModel,
     Regressor,
     Settings,
-    merge_copies,
     param,
 )
 from forecourt.operators.encoding import feature_weight
 from forecourt.operators.neighbors import NeighborIndex
-from forecourt.runtime import concurrently
 from forecourt.sources.store import Artifact
 
 WEIGHTINGS = ("uniform", "distance")
@@ -73,21 +69,37 @@ def _predictions_per_setting(settings: Sequence[tuple[int, str]]) -> Column:
     return F.arrow_udf(predict, "array<double>")("neighbors.distance", "neighbors.label")
 
 
+def _merge_copies(examples: DataFrame) -> DataFrame:
+    """One row per fold and vector, with its ``n_rows`` and their mean ``label``.
+
+    Equal vectors get equal predictions, so their mean squared error follows from that mean and the
+    labels' ``variance``. Copies merge before the shuffle, however many there are.
+    """
+    return examples.groupBy("features", "fold").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("label").alias("label"),
+        F.var_pop("label").alias("variance"),
+    )
+
+
 def _fold_errors(
-    index: NeighborIndex, points: DataFrame, metric: str, numbered: Mapping[int, tuple[int, str]]
+    index: NeighborIndex, points: DataFrame, candidates: Sequence[tuple[str, int, str]]
 ) -> list[FoldError]:
-    """The out-of-fold errors on merged ``points`` of each numbered (k, weights) candidate."""
-    settings, queries = list(numbered.values()), points.drop("point", "lowest", "highest")
-    found = index.search(queries, max(k for k, _ in settings), metric, out_of_fold=True)
-    mses = (
-        F.expr(f"sum(n_rows * (pow(label - predicted[{at}], 2) + variance)) / sum(n_rows)")
-        for at in range(len(settings))
+    """The out-of-fold errors on merged ``points`` of each (metric, k, weights) candidate."""
+    metrics = sorted({metric for metric, *_ in candidates})
+    settings = sorted({candidate[1:] for candidate in candidates})
+    found = index.search(points, index.max_k, metrics, out_of_fold=True)
+    errors = (
+        found.drop("features")
+        .select("*", F.posexplode_outer(_predictions_per_setting(settings)).alias("at", "guess"))
+        .groupBy("metric", "at", "fold")
+        .agg(F.sum("n_rows"), F.expr("sum(n_rows * (pow(label - guess, 2) + variance))"))
     )
-    scored = found.withColumn("predicted", _predictions_per_setting(settings))
     return [
-        FoldError(number, fold, n, mse)
-        for fold, n, *of_fold in scored.groupBy("fold").agg(F.sum("n_rows"), *mses).collect()
-        for number, mse in zip(numbered, of_fold)
+        FoldError(number, fold, n, None if squares is None else squares / n)
+        for metric, at, fold, n, squares in errors.collect()
+        for number, candidate in enumerate(candidates)
+        if candidate == (metric, *settings[at])
     ]
 
 
@@ -130,10 +142,14 @@ class KnnRegressor(Regressor):
     feature_weights = param("feature_weights", "factors for single features, by index")
 
     model_defaults = {"metric": "manhattan", "n_neighbors": 4, "weights": "distance"}
-    other_defaults = {"feature_weights": {}}
+    fixed_defaults = {"feature_weights": {}}
+
+    def _scales(self) -> dict[int, float]:
+        """Indices may be text, as they are in a saved record."""
+        return {int(index): factor for index, factor in self["feature_weights"].items()}
 
     def _weighted(self, examples: DataFrame) -> DataFrame:
-        return examples.withColumn("features", feature_weight("features", self["feature_weights"]))
+        return examples.withColumn("features", feature_weight("features", self._scales()))
 
     def _settings(self) -> Settings:
         if self["weights"] not in WEIGHTINGS:
@@ -141,7 +157,7 @@ class KnnRegressor(Regressor):
         return {name: self[name] for name in self.model_defaults}
 
     def _model(self, index: NeighborIndex) -> KnnModel:
-        return KnnModel(index, self._settings(), self["feature_weights"])
+        return KnnModel(index, self._settings(), self._scales())
 
     def _train(self, examples: DataFrame) -> KnnModel:
         return self._model(NeighborIndex.build(self._weighted(examples), self["n_neighbors"]))
@@ -149,23 +165,16 @@ class KnnRegressor(Regressor):
     def _cross_validate(
         self, examples: DataFrame, candidates: Sequence[Settings]
     ) -> CrossValidation:
-        """One search per metric serves all folds and candidates, each of which reads a prefix."""
+        """One search serves all metrics, folds and candidates, each of which reads a prefix."""
         regressors = [self.with_settings(candidate) for candidate in candidates]
         if any(each["feature_weights"] != self["feature_weights"] for each in regressors):
             return super()._cross_validate(examples, candidates)
-        by_metric: dict[str, dict[int, tuple[int, str]]] = {}
-        for number, regressor in enumerate(regressors):
-            metric, k, weights = regressor._settings().values()
-            by_metric.setdefault(metric, {})[number] = k, weights
-
-        spark, weighted = examples.sparkSession, self._weighted(examples)
-        most = max(each["n_neighbors"] for each in regressors)
-        build = partial(NeighborIndex.build, weighted, most, fold="fold")
-        index, points = concurrently(spark, [build, partial(merge_copies, weighted)])
-        searches = [partial(_fold_errors, index, points, *each) for each in by_metric.items()]
+        weighted, most = self._weighted(examples), max(each["n_neighbors"] for each in regressors)
+        settings = [tuple(regressor._settings().values()) for regressor in regressors]
+        index = NeighborIndex.build(weighted, most, fold="fold")
 
         def refit(settings: Settings) -> RegressionModel:
             chosen = self.with_settings(settings)
             return chosen._finish(chosen._model(index))
 
-        return CrossValidation(list(chain(*concurrently(spark, searches))), refit)
+        return CrossValidation(_fold_errors(index, _merge_copies(weighted), settings), refit)

@@ -1,53 +1,52 @@
 """Support-vector regression, solved by Newton steps whose sums over the rows run on Spark.
 
-Only the weight vector and one square matrix of its size are ever held outside the executors. That
-size depends on the features or the number of landmarks, never on the number of rows.
+Only weight vectors and a few square matrices of their size are ever held outside the executors.
+That size depends on the features or the number of landmarks, never on the number of rows.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import cache, partial
+from itertools import product
 from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import DEFAULT_SEED
-from forecourt.kernels.arrays import to_matrix, unpack
 from forecourt.kernels.tube import (
+    CONVERGED,
+    FAILED,
     Basis,
-    BlockSum,
-    Solution,
+    Descent,
     choose_landmarks,
-    minimise,
     needs_landmarks,
 )
 from forecourt.models.base import (
     CrossValidation,
+    FitError,
     FoldError,
     RegressionModel,
     Regressor,
     Settings,
     param,
 )
+from forecourt.models.shared_passes import Team, descend_together, held_out_errors
+from forecourt.operators.blocks import NO_FOLD, Blocks
 from forecourt.operators.cells import on_vectors
 from forecourt.operators.sampling import sample_vectors
-from forecourt.runtime import spread
+from forecourt.runtime import concurrently, spread
 from forecourt.sources.store import Artifact
 
 KERNELS = ("rbf", "poly", "linear")
 GAMMA_MODES = ("auto", "scale")
 BLOCK_ROWS = 1_024
-SUMS_PER_MERGE = 32
 SAMPLED_PER_LANDMARK = 5
-# Up to this many rows, a search gives each task whole fits instead of a share of every fit.
-MAX_ROWS_FOR_TASK_FITS = 5_000
-FITS_PER_TASK = 6
 
 log = logging.getLogger(__name__)
 
@@ -66,93 +65,35 @@ def cell_variance(rows: DataFrame, features: str = "features") -> float | None:
     return rows.select(F.explode(features).alias("cell")).agg(F.var_pop("cell")).first()[0]
 
 
-class _Fit(NamedTuple):
-    """A regressor's settings as plain values that can travel to a task."""
+class _Kernel(NamedTuple):
+    """The settings that decide which basis a fit has."""
 
     kernel: str
     gamma: str | float | None
     n_landmarks: int
     seed: int
-    C: float
-    epsilon: float
-    tolerance: float
-    max_steps: int
 
-    @property
-    def basis_settings(self) -> tuple:
-        return self.kernel, self.gamma, self.n_landmarks, self.seed
-
-    def basis(self, width: int, variance: float | None, sample: np.ndarray | None) -> Basis:
-        gamma = 0.0 if self.kernel == "linear" else gamma_value(self.gamma, width, variance)
-        if not needs_landmarks(self.kernel, width):
-            return Basis(self.kernel, gamma, width)
-        sample = sample[np.lexsort(sample.T)]
-        landmarks = choose_landmarks(sample, self.kernel, gamma, self.n_landmarks, self.seed)
-        return Basis(self.kernel, gamma, width, landmarks)
 
-    def solve(self, total: Callable[[BlockSum], np.ndarray], penalty: np.ndarray) -> Solution:
-        return minimise(total, penalty, self.C, self.epsilon, self.tolerance, self.max_steps)
+def _bases(
+    kernels: Sequence[_Kernel], examples: DataFrame, blocks: Blocks, held_out: int
+) -> dict[_Kernel, Basis]:
+    """Each kernel's basis, learned without the held-out fold."""
+    known, width = examples.where(F.col("fold") != held_out).drop("fold"), blocks.width
+    n_known = blocks.n_rows - blocks.fold_sizes.get(held_out, 0)
+    variance, sample = cache(partial(cell_variance, known)), cache(partial(sample_vectors, known))
 
+    def basis(kernel: str, mode: str | float | None, n_landmarks: int, seed: int) -> Basis:
+        if kernel == "linear":
+            return Basis(kernel, 0.0, width)
+        gamma = gamma_value(mode, width, variance() if mode == "scale" else None)
+        if not needs_landmarks(kernel, width):
+            return Basis(kernel, gamma, width)
+        vectors = sample(n_known, SAMPLED_PER_LANDMARK * n_landmarks, seed)
+        vectors = vectors[np.lexsort(vectors.T)]
+        landmarks = choose_landmarks(vectors, kernel, gamma, n_landmarks, seed)
+        return Basis(kernel, gamma, width, landmarks)
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows into matrices, label last, which later passes read without converting them.
-
-    Sorting a batch along its widest feature first puts similar rows into the same block.
-    """
-    for batch in batches:
-        rows = to_matrix(batch["values"])
-        rows = rows[np.argsort(rows[:, rows[:, :-1].var(axis=0).argmax()], kind="stable")]
-        for block in np.array_split(rows, math.ceil(len(rows) / BLOCK_ROWS)):
-            packed = {"n": [len(block)], "width": [block.shape[1] - 1], "block": [block.tobytes()]}
-            yield pa.record_batch(packed)
-
-
-def _sum_blocks(blocks: DataFrame, n_parts: int, basis: Basis, of_block: BlockSum) -> np.ndarray:
-    """Sum per partition, then merge in a tree so that nobody adds up more than a few sums."""
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = None
-        for blob in (blob for batch in batches for blob in batch["block"]):
-            block = unpack(blob).reshape(-1, basis.width + 1)
-            added = of_block(basis.expand(block[:, :-1]), block[:, -1])
-            sums = added if sums is None else np.add(sums, added, out=sums)
-        if sums is not None:
-            yield pa.record_batch({"sums": [sums.tobytes()]})
-
-    def merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-        sums = sum(map(unpack, parts.sort_by("part")["sums"]))
-        return pa.table({"part": [key[0].as_py()], "sums": [sums.tobytes()]})
-
-    parts = blocks.mapInArrow(sum_partition, "sums binary")
-    if n_parts > SUMS_PER_MERGE:
-        parts = parts.withColumn("part", F.spark_partition_id())
-    while n_parts > SUMS_PER_MERGE:
-        merging = parts.groupBy(F.floor(F.col("part") / SUMS_PER_MERGE))
-        parts = merging.applyInArrow(merge, "part bigint, sums binary")
-        n_parts = math.ceil(n_parts / SUMS_PER_MERGE)
-    return sum(map(unpack, parts.toArrow()["sums"]))
-
-
-def _validate_in_task(rows: pa.Table, fits: Sequence[tuple[int, _Fit]], fold: int) -> pa.Table:
-    """The errors on one fold of numbered fits that all have the same basis settings."""
-    rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
-    vectors, labels = to_matrix(rows["features"]), rows["label"].to_numpy()
-    known = rows["fold"].to_numpy() != fold
-    _, any_fit = fits[0]
-    basis = any_fit.basis(vectors.shape[1], vectors[known].var(), vectors[known])
-    expanded = basis.expand(vectors)
-    # Products of flags that exclude each other are zero in every row, and would get no weight.
-    used = np.flatnonzero(expanded[known].any(axis=0))
-    values, unseen = expanded[np.ix_(known, used)], expanded[np.ix_(~known, used)]
-    penalty, errors = basis.penalty()[np.ix_(used, used)], []
-    for number, fit in fits:
-        try:
-            weights, _ = fit.solve(lambda sums: sums(values, labels[known]), penalty)
-            mse = float(np.mean((labels[~known] - unseen @ weights) ** 2))
-        except np.linalg.LinAlgError:
-            mse = np.nan
-        errors.append(FoldError(number, fold, len(unseen), mse)._asdict())
-    return pa.Table.from_pylist(errors)
+    return {kernel: basis(*kernel) for kernel in dict.fromkeys(kernels)}
 
 
 class SupportVectorModel(RegressionModel):
@@ -220,65 +161,54 @@ class SupportVectorRegressor(Regressor):
     seed = param("seed", "seed for choosing landmarks")
 
     model_defaults = {"C": 100, "epsilon": 0.01, "gamma": "auto", "kernel": "rbf"}
-    other_defaults = {"n_landmarks": 768, "tolerance": None, "max_steps": 100, "seed": DEFAULT_SEED}
+    fixed_defaults = {"n_landmarks": 768, "tolerance": None, "max_steps": 100, "seed": DEFAULT_SEED}
 
-    def _as_fit(self) -> _Fit:
+    def _kernel(self) -> _Kernel:
         if self["kernel"] not in KERNELS:
             raise ValueError(f"kernel must be one of {KERNELS}")
-        fit = _Fit(*(self[name] for name in _Fit._fields))
-        return fit._replace(tolerance=fit.tolerance or (1e-3 if fit.kernel == "linear" else 2e-2))
+        return _Kernel(*(self[name] for name in _Kernel._fields))
+
+    def _start(self) -> Descent:
+        tolerance = self["tolerance"] or (1e-3 if self["kernel"] == "linear" else 2e-2)
+        return Descent(self["C"], self["epsilon"], tolerance, self["max_steps"])
 
     def _train(self, examples: DataFrame) -> SupportVectorModel:
-        fit = self._as_fit()
-        values = spread(examples.select(F.array_append("features", F.col("label")).alias("values")))
-        blocks = values.mapInArrow(_pack, "n bigint, width bigint, block binary").persist()
-        try:
-            placed = blocks.withColumn("part", F.spark_partition_id())
-            shape = placed.selectExpr("sum(n)", "max(width)", "max(part) + 1")
-            n_rows, width, n_parts = shape.first()
-            if not n_rows:
-                raise ValueError("There are no rows to train on")
-            variance = sample = None
-            if fit.kernel != "linear" and fit.gamma == "scale":
-                variance = cell_variance(examples)
-            if needs_landmarks(fit.kernel, width):
-                wanted = SAMPLED_PER_LANDMARK * fit.n_landmarks
-                sample = sample_vectors(examples, n_rows, wanted, fit.seed)
-            basis = fit.basis(width, variance, sample)
-            solution = fit.solve(partial(_sum_blocks, blocks, n_parts, basis), basis.penalty())
-        finally:
-            blocks.unpersist()
-        if not solution.converged:
-            log.warning("The support-vector fit has not converged after %d steps", fit.max_steps)
-        return SupportVectorModel(basis, solution.weights)
+        kernel, examples = self._kernel(), examples.withColumn("fold", F.lit(0))
+        blocks = Blocks.of(spread(examples))
+        basis = _bases([kernel], examples, blocks, NO_FOLD)[kernel]
+        (end,) = descend_together(blocks, [Team(basis, NO_FOLD, [0])], [self._start()])
+        if end.phase == FAILED:
+            raise FitError("The support-vector fit has no finite solution")
+        model = SupportVectorModel(basis, end.weights)
+        model.record = replace(model.record, converged=end.phase == CONVERGED)
+        if not model.record.converged:
+            log.warning("The support-vector fit has not converged in %d steps", self["max_steps"])
+        return model
 
     def _cross_validate(
         self, examples: DataFrame, candidates: Sequence[Settings]
     ) -> CrossValidation:
-        """On a tuning sample, each task fits a few candidates that share a basis to one fold."""
-        sizes = dict(examples.groupBy("fold").count().collect())
-        if len(sizes) < 2 or sum(sizes.values()) > MAX_ROWS_FOR_TASK_FITS:
+        """The fits of all candidates and folds advance together, in the same passes."""
+        blocks = Blocks.of(examples)
+        if len(sizes := blocks.fold_sizes) < 2:
             return super()._cross_validate(examples, candidates)
-        sharing: dict[tuple, list[tuple[int, _Fit]]] = {}
-        for number, candidate in enumerate(candidates):
-            fit = self.with_settings(candidate)._as_fit()
-            sharing.setdefault(fit.basis_settings, []).append((number, fit))
-        tasks = [
-            (fits[at : at + FITS_PER_TASK], fold)
-            for fits in sharing.values()
-            for at in range(0, len(fits), FITS_PER_TASK)
-            for fold in sizes
-        ]
-
-        def validate(rows: pa.Table) -> pa.Table:
-            return _validate_in_task(rows, *tasks[rows["task"][0].as_py()])
-
-        errors = (
-            examples.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(tasks) - 1))))
-            .repartitionById(len(tasks), "task")
-            .groupBy("task")
-            .applyInArrow(validate, "candidate bigint, fold bigint, n bigint, mse double")
-            .withColumn("mse", F.expr("nanvl(mse, NULL)"))
-        )
-        refit = partial(self._refit, examples)
-        return CrossValidation([FoldError(*error) for error in errors.collect()], refit)
+        regressors = [self.with_settings(candidate) for candidate in candidates]
+        kernels = [regressor._kernel() for regressor in regressors]
+        learning = [partial(_bases, kernels, examples, blocks, fold) for fold in sizes]
+        bases = dict(zip(sizes, concurrently(examples.sparkSession, learning)))
+
+        fits, sharing = list(product(range(len(candidates)), sizes)), {}
+        for fit, (number, fold) in enumerate(fits):
+            sharing.setdefault((kernels[number], fold), []).append(fit)
+        teams = [Team(bases[fold][kernel], fold, own) for (kernel, fold), own in sharing.items()]
+        # Lanes take teams in turn, so equally costly ones should stand together.
+        teams.sort(key=lambda team: KERNELS.index(team.basis.kernel))
+        ends = descend_together(blocks, teams, [regressors[number]._start() for number, _ in fits])
+        squares = held_out_errors(blocks, teams, ends)
+
+        def fold_error(fit: int, number: int, fold: int) -> FoldError:
+            mse = squares.get(fit, math.nan) / sizes[fold]
+            return FoldError(number, fold, sizes[fold], mse if math.isfinite(mse) else None)
+
+        errors = [fold_error(fit, *of_fit) for fit, of_fit in enumerate(fits)]
+        return CrossValidation(errors, partial(self._refit, examples))

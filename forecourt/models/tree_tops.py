@@ -1,231 +1,217 @@
 """The upper levels of regression trees, grown from histograms over all rows.
 
-As in PLANET (Panda, Herbach, Basu and Bayardo, 2009), every node that is too large for one task is
-split by a distributed aggregation, one level of all trees per pass. The leaves of these tops are
-cells of bounded size, which tasks then finish on their own.
+As in PLANET (Panda, Herbach, Basu and Bayardo, 2009), nodes too large for one task are split by
+distributed passes, many nodes at a time. The rows stay where they are and only histograms move. A
+node that is small enough, or that cannot be split, is a cell. Cells are handed on in waves of
+bounded size, and a branch is forgotten once its cells are, so no whole top is ever held or sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.kernels.arrays import descend, interleave, midpoint, to_lists, to_matrix
+from forecourt.kernels.arrays import descend, spans, starts_of, to_blobs, unpack_all
+from forecourt.kernels.chance import FeatureDraws, child_draws
+from forecourt.kernels.histograms import BIN, Split, best_split, merge_bins, single_rows
 from forecourt.kernels.subtrees import Rules
-from forecourt.operators.cells import corners, on_vectors
-from forecourt.operators.lookup import Lookup
-
-BINS = 256
-MAX_TOP_NODES = 4_000_000
-# How often a node without a permitted split looks again, with finer bins where its rows crowd.
-MAX_ZOOMS = 3
-
-BEST_SPLIT_PER_CELL = """
-WITH sides AS (
-    SELECT *,
-        lead(low) OVER up_to_bin AS next_low,
-        sum(n_points) OVER up_to_bin AS left_points,
-        sum(n_rows) OVER up_to_bin AS left_rows,
-        sum(n_rows) OVER all_bins - sum(n_rows) OVER up_to_bin AS right_rows,
-        sum(excess) OVER up_to_bin AS left_excess,
-        min(low) OVER all_bins AS lowest,
-        max(struct(n_rows, low, high)) OVER all_bins AS fullest
-    FROM {bins}
-    WINDOW all_bins AS (PARTITION BY cell, axis),
-        up_to_bin AS (PARTITION BY cell, axis ORDER BY low)
-), splits AS (
-    SELECT *,
-        right_rows > 0 AS possible,
-        least(left_rows, right_rows) >= min_leaf AS permitted,
-        pow(left_excess, 2) * (1 / left_rows + 1 / greatest(right_rows, 1)) AS gain
-    FROM sides
-)
-SELECT cell,
-    max(struct(
-        possible, permitted, -turn AS drawn_early, float(gain) AS merit,
-        axis, high, next_low, gain, left_points, left_rows, left_excess
-    )) AS best,
-    sort_array(
-        collect_list(struct(axis, lowest, high, fullest.low AS zoom_low, fullest.high AS zoom_high))
-        FILTER (WHERE NOT possible)
-    ) AS ranges
-FROM splits
-GROUP BY cell
-"""
+from forecourt.models.groves import Grove
+from forecourt.operators.blocks import RESULTS, Blocks, merge_parts, read_blocks
+
+# A pass or a wave ends at this many nodes, or at this many rows or one table's worth if more.
+NODES_PER_WAVE = 32_768
+ROWS_PER_WAVE = 32_000_000
+SPLITS = """node bigint, excess double, axis bigint, cut double, gain double,
+    left_rows bigint, right_rows bigint, left_excess double, right_excess double"""
+
 
+@dataclass(eq=False, slots=True)
+class _Node:
+    """A node knows its parent but not its children, so finished branches are freed."""
 
-class Tops(NamedTuple):
-    """Node arrays of several tops, whose roots come first.
+    grove: int
+    draw: int
+    n_rows: int
+    value: float
+    depth: int = 0
+    parent: _Node | None = None
+    side: int = 0
+    axis: int = 0
+    cut: float = 0.0
+    is_leaf: bool = False
 
-    A node is ``frozen`` if its tree ends there or above. It is then split only to bound the cells.
-    """
 
-    root: np.ndarray
+class Routes(NamedTuple):
+    """Node arrays of the paths from some roots, which come first, to the nodes marked as targets."""
+
     parent: np.ndarray
-    depth: np.ndarray
-    n_points: np.ndarray
+    left: np.ndarray
+    is_target: np.ndarray
+    draw: np.ndarray
+    grove: np.ndarray
     n_rows: np.ndarray
     value: np.ndarray
-    frozen: np.ndarray
+    depth: np.ndarray
     axis: np.ndarray
     cut: np.ndarray
-    left: np.ndarray
-    gain: np.ndarray
+    is_leaf: np.ndarray
 
     @classmethod
-    def of_leaves(cls, root, parent, depth, n_points, n_rows, value, frozen) -> Tops:
-        n = len(root)
-        unsplit = np.zeros(n, dtype=int), np.zeros(n), np.full(n, -1), np.zeros(n)
-        return cls(root, parent, depth, n_points, n_rows, value, frozen, *unsplit)
+    def to(cls, targets: Sequence[_Node]) -> Routes:
+        elsewhere, roots, below = _Node(0, 0, 0, 0.0), {}, {}
+        for node in targets:
+            while node.parent:
+                siblings = below.setdefault(node.parent, [elsewhere, elsewhere])
+                siblings[node.side], node = node, node.parent
+            roots[node] = None
+        nodes, parent, left = list(roots), [-1] * len(roots), []
+        for at, node in enumerate(nodes):
+            children = below.get(node, ())
+            left.append(len(nodes) if children else -1)
+            nodes += children
+            parent += [at] * len(children)
+        marks = list(map(set(targets).__contains__, nodes))
+        draws = np.array([node.draw for node in nodes], np.uint64)
+        others = ([getattr(node, name) for node in nodes] for name in cls._fields[4:])
+        return cls(*map(np.array, (parent, left, marks, draws, *others)))
+
+    @property
+    def n_roots(self) -> int:
+        return int((self.parent < 0).sum())
+
+    def deal(
+        self, root: int, rows: np.ndarray, chosen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the ``chosen`` rows that reach a target under a root, and those targets.
+
+        Both are in the order of the targets.
+        """
+        members = np.flatnonzero(chosen)
+        reached = descend(self.axis, self.cut, self.left, rows["features"][members], first=root)
+        order = np.argsort(reached, kind="stable")
+        order = order[self.is_target[reached[order]]]
+        return members[order], reached[order]
 
     def final_value(self, cell: int, rules: Rules) -> float | None:
-        """The prediction for a whole cell if ``rules`` end the tree above it, else None."""
-        value, node = None, cell
+        """The prediction for a whole cell if the tree ends at it or above it, else None."""
+        value, node = self.value[cell] if self.is_leaf[cell] else None, cell
         while (node := self.parent[node]) >= 0:
-            too_deep = self.depth[node] >= rules.max_depth
-            if self.frozen[node] or too_deep or self.n_rows[node] < rules.min_split:
+            if self.depth[node] >= rules.max_depth or self.n_rows[node] < rules.min_split:
                 value = self.value[node]
         return value
 
 
-def cells_reached(tops: Tops, vectors: Column, width: int) -> Column:
-    """An array with the cell that a vector falls into under each top."""
-    axis, cut, left, n_roots = tops.axis, tops.cut, tops.left, int((tops.parent < 0).sum())
-    if len(left) == n_roots:
-        return F.expr(f"sequence(0L, {n_roots - 1}L)")
-
-    def route(points: np.ndarray) -> pa.Array:
-        cells = descend(axis, cut, left, points, n_roots).reshape(n_roots, -1)
-        return to_lists(cells.T.ravel(), np.full(len(points), n_roots))
-
-    return on_vectors(route, vectors, width, "array<bigint>")
-
-
-class Totals(NamedTuple):
-    """Per fold of the points: counts, label sum and the corners of the box around them."""
-
-    fold: np.ndarray
-    n_points: np.ndarray
-    n_rows: np.ndarray
-    label_sum: np.ndarray
-    lowest_label: np.ndarray
-    highest_label: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def of(cls, points: DataFrame) -> Totals:
-        first = points.select(F.size("features")).first()
-        if first is None:
-            raise ValueError("There are no rows to train on")
-        (width,) = first
-        sums = ["count(*)", "sum(n_rows)", "sum(n_rows * label)", "min(lowest)", "max(highest)"]
-        table = points.groupBy("fold").agg(*map(F.expr, sums), *corners(width)).toArrow()
-        *numbers, low, high = table.sort_by("fold").columns
-        return cls(*(column.to_numpy() for column in numbers), to_matrix(low), to_matrix(high))
-
-    @property
-    def width(self) -> int:
-        return self.low.shape[1]
-
-
-def _best_splits(points: DataFrame, tops: Tops, width: int, plan: pa.Table) -> pa.Table:
-    """Bin every feature of every planned cell and choose each cell's split between two bins."""
-    cell = F.explode(cells_reached(tops, F.col("features"), width)).alias("cell")
-    bins = (
-        Lookup.from_arrow(points.sparkSession, plan, ["cell"])
-        .join(points.select("features", "label", "n_rows", "fold", cell))
-        .where("fold != held_out")
-        .withColumn("value", F.expr("features[axis]"))
-        .groupBy("cell", "axis", "turn", "min_leaf", F.width_bucket("value", "low", "high", BINS))
-        .agg(
-            F.count("*").alias("n_points"),
-            F.sum("n_rows").alias("n_rows"),
-            F.expr("sum(n_rows * (label - mean)) AS excess"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-        .repartition("cell")
-    )
-    best = points.sparkSession.sql(BEST_SPLIT_PER_CELL, bins=bins)
-    ranges = ["ranges.lowest", "ranges.high AS highest", "ranges.zoom_low", "ranges.zoom_high"]
-    return best.selectExpr("cell", "best.*", *ranges).toArrow().sort_by("cell")
-
-
-def _add_children(tops: Tops, nodes: np.ndarray, splits: pa.Table, limits: Rules) -> Tops:
-    """Split ``nodes`` as found. ``limits`` holds one array entry per top."""
-    split = {name: splits[name].to_numpy() for name in splits.column_names}
-    root = tops.root[nodes]
-    tops.frozen[nodes] |= (
-        ~split["permitted"]
-        | (tops.depth[nodes] >= limits.max_depth[root])
-        | (tops.n_rows[nodes] < limits.min_split[root])
-    )
-    tops.axis[nodes], tops.cut[nodes] = split["axis"], midpoint(split["high"], split["next_low"])
-    tops.gain[nodes] = np.where(tops.frozen[nodes], 0, split["gain"])
-    tops.left[nodes] = len(tops.left) + 2 * np.arange(len(nodes))
-
-    parent = nodes.repeat(2)
-    n_points = interleave(split["left_points"], tops.n_points[nodes] - split["left_points"])
-    n_rows = interleave(split["left_rows"], tops.n_rows[nodes] - split["left_rows"])
-    value = tops.value[parent] + interleave(split["left_excess"], -split["left_excess"]) / n_rows
-    depth, frozen = tops.depth[parent] + 1, tops.frozen[parent]
-    children = Tops.of_leaves(tops.root[parent], parent, depth, n_points, n_rows, value, frozen)
-    return Tops(*map(np.concatenate, zip(tops, children)))
-
-
-def grow_tops(
-    points: DataFrame,
-    totals: Totals,
-    held_out: Sequence[int],
-    rules: Sequence[Rules],
-    cell_points: int,
-    seed: int,
-) -> Tops:
-    """Grow one top per pair of ``held_out`` fold and ``rules`` until no cell is too large."""
-    limits, held_out = Rules(*map(np.array, zip(*rules))), np.array(held_out)
-    used, roots, width = held_out[:, None] != totals.fold, np.arange(len(rules)), totals.width
-    n_rows, zeros = used @ totals.n_rows, np.zeros_like(roots)
-    value = used @ totals.label_sum / n_rows
-    tops = Tops.of_leaves(roots, zeros - 1, zeros, used @ totals.n_points, n_rows, value, zeros > 0)
-
-    rng = np.random.default_rng(seed)
-    nodes, zooms = roots, zeros
-    low = np.tile(totals.low.min(axis=0), (len(roots), 1))
-    high = np.tile(totals.high.max(axis=0), (len(roots), 1))
-    while (large := tops.n_points[nodes] > cell_points).any():
-        nodes, zooms, low, high = nodes[large], zooms[large], low[large], high[large]
-        if len(tops.left) + 2 * len(nodes) > MAX_TOP_NODES:
-            raise ValueError("Too many cells; raise cell_points or trees_per_top")
-        cells, axes = nodes.repeat(width), np.tile(np.arange(width), (len(nodes), 1))
-        root = tops.root[cells]
-        plan = {
-            "cell": cells,
-            "axis": axes.ravel().astype(np.int32),
-            # The drawn features share one turn. Later turns count only if those cannot split.
-            "turn": np.maximum(rng.permuted(axes, axis=1).ravel() + 1, limits.n_drawn[root]),
-            "low": low.ravel(),
-            "high": high.ravel(),
-            "mean": tops.value[cells],
-            "min_leaf": limits.min_leaf[root],
-            "held_out": held_out[root],
-        }
-        found = _best_splits(points, tops, width, pa.table(plan))
-        low, high, zoom_low, zoom_high = (
-            to_matrix(found[name]) for name in ("lowest", "highest", "zoom_low", "zoom_high")
-        )
-        crowded = (zoom_low < zoom_high).any(axis=1) & (zooms < MAX_ZOOMS)
-        again = crowded & ~found["permitted"].to_numpy()
-        splits = found["possible"].to_numpy() & ~again
-        children = np.arange(2 * splits.sum()) + len(tops.left)
-        tops = _add_children(tops, nodes[splits], found.filter(splits), limits)
-        nodes = np.concatenate([nodes[again], children])
-        zooms = np.concatenate([zooms[again] + 1, np.zeros_like(children)])
-        low = np.concatenate([zoom_low[again], low[splits].repeat(2, axis=0)])
-        high = np.concatenate([zoom_high[again], high[splits].repeat(2, axis=0)])
-    return tops
+class _SplitPass(NamedTuple):
+    """What the tasks do to find the best split of every target."""
+
+    routes: Routes
+    groves: Sequence[Grove]
+    features: FeatureDraws
+    max_thresholds: int
+
+    def histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in read_blocks(batches, self.features.width):
+            for root in range(self.routes.n_roots):
+                grove = self.groves[self.routes.grove[root]]
+                (weights,) = grove.weights(self.routes.draw[[root]], rows)
+                members, reached = self.routes.deal(root, rows, weights > 0)
+                if len(members):
+                    nodes, packed = self._summarise(rows[members], weights[members], reached, grove)
+                    parts = np.full(len(nodes), part)
+                    yield pa.record_batch({"key": nodes, "part": parts, "result": packed})
+
+    def _summarise(
+        self, rows: np.ndarray, weights: np.ndarray, reached: np.ndarray, grove: Grove
+    ) -> tuple[np.ndarray, pa.Array]:
+        """Fewer features vary in a block than in the node, so these include all that it needs."""
+        nodes, sizes = np.unique_counts(reached)
+        starts, vectors = starts_of(sizes), rows["features"]
+        varying = np.minimum.reduceat(vectors, starts) < np.maximum.reduceat(vectors, starts)
+        eligible = self.features.eligible(self.routes.draw[nodes], varying.T, grove.rules.n_drawn)
+        owner, axis = np.nonzero(eligible.T)
+        at, run = spans(starts[owner], sizes[owner]), np.arange(len(owner)).repeat(sizes[owner])
+        means = self.routes.value[reached[at]]
+        bins = single_rows(axis[run], vectors[at, axis[run]], rows["label"][at], weights[at], means)
+        bins, run = merge_bins(bins, run, self.max_thresholds)
+        return nodes, to_blobs(bins, np.bincount(owner[run]))
+
+    def merge(self, histograms: pa.ChunkedArray) -> np.ndarray:
+        bins = unpack_all(histograms, BIN)
+        return merge_bins(bins, bins["axis"], self.max_thresholds)[0]
+
+    def choose(self, parts: pa.Table) -> pa.Table:
+        node, bins = parts["key"][0].as_py(), self.merge(parts.sort_by("part")["result"])
+        rules = self.groves[self.routes.grove[node]].rules
+        varying = np.bincount(bins["axis"], minlength=self.features.width)[:, None] > 1
+        eligible = self.features.eligible(self.routes.draw[[node]], varying, rules.n_drawn)
+        split = best_split(bins, np.flatnonzero(eligible), rules.min_split, rules.min_leaf)
+        return pa.Table.from_pylist([{"node": node, **split._asdict()}])
+
+    def run(self, blocks: Blocks) -> dict[int, Split]:
+        """The best split of each target."""
+        parts = blocks.table.mapInArrow(self.histograms, RESULTS)
+        by_node = merge_parts(parts, blocks.n_parts, self.merge).groupBy("key")
+        found = by_node.applyInArrow(lambda some: self.choose(some), SPLITS)
+        return {node: Split(*split) for node, *split in found.collect()}
+
+
+class TopGrower:
+    """Grows the tops of groves. A grove whose root is larger than a cell must be a single tree."""
+
+    def __init__(self, blocks: Blocks, groves: Sequence[Grove], cell_rows: int, seed: int):
+        self.blocks, self.groves, self.cell_rows, self.seed = blocks, groves, cell_rows, seed
+        self.features = FeatureDraws(seed, blocks.width)
+        # Groves by features: the squared error that the splits made so far have removed.
+        self.gains = np.zeros((len(groves), blocks.width))
+
+    def waves(self) -> Iterator[Routes]:
+        """Routes to all cells. Deep nodes are split first, which keeps few nodes waiting."""
+        most_rows = max(ROWS_PER_WAVE, self.blocks.n_rows)
+        waiting = [self._root(number) for number in reversed(range(len(self.groves)))]
+        cells, rows_in_cells = [], 0
+        while waiting:
+            large, rows_in_large = [], 0
+            while waiting and len(large) < NODES_PER_WAVE and rows_in_large < most_rows:
+                node = waiting.pop()
+                if node.n_rows > self.cell_rows and not node.is_leaf:
+                    large.append(node)
+                    rows_in_large += node.n_rows
+                    continue
+                if len(cells) == NODES_PER_WAVE or rows_in_cells >= most_rows:
+                    yield Routes.to(cells)
+                    cells, rows_in_cells = [], 0
+                cells.append(node)
+                rows_in_cells += node.n_rows
+            waiting += self._children(large) if large else ()
+        yield Routes.to(cells)
+
+    def _root(self, number: int) -> _Node:
+        """Its size is an upper bound and its value a guess, until a pass has seen its rows."""
+        grove, blocks = self.groves[number], self.blocks
+        n_rows = blocks.n_rows - blocks.fold_sizes.get(grove.held_out, 0)
+        return _Node(number, int(grove.roots(self.seed)[0]), n_rows, blocks.label_range[0])
+
+    def _children(self, nodes: Sequence[_Node]) -> Iterator[_Node]:
+        routes, limit = Routes.to(nodes), self.groves[0].rules.max_thresholds
+        found = _SplitPass(routes, self.groves, self.features, limit).run(self.blocks)
+        splits = {(routes.grove[at], int(routes.draw[at])): split for at, split in found.items()}
+        for node in nodes:
+            split, rules = splits[node.grove, node.draw], self.groves[node.grove].rules
+            mean, node.value = node.value, node.value + split.excess
+            node.is_leaf = split.axis < 0 or node.depth >= rules.max_depth
+            if node.is_leaf:
+                yield node
+                continue
+            node.axis, node.cut = split.axis, split.cut
+            node.n_rows = split.left_rows + split.right_rows
+            self.gains[node.grove, split.axis] += split.gain
+            draws, depth = child_draws(np.array([node.draw], np.uint64)).tolist(), node.depth + 1
+            sides = (split.left_rows, split.left_excess), (split.right_rows, split.right_excess)
+            for side, (n_rows, excess) in enumerate(sides):
+                child = _Node(node.grove, draws[side], n_rows, mean + excess, depth, node, side)
+                child.is_leaf = depth >= rules.max_depth
+                yield child

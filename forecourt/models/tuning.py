@@ -84,7 +84,8 @@ def search(
         model = refit(candidates[best])
     else:
         model, n_fit = regressor.with_settings(candidates[best]).fit(refit_rows), refit_rows.count()
-    model.record = replace(model.record, cv_mse=scores[best])
+    sizes = {"n_candidates": len(candidates), "n_tune": n_tune, "n_fit": n_fit}
+    model.record = replace(model.record, cv_mse=scores[best], **sizes)
     return Search(candidates, scores, best, model, n_tune, n_fit)
 
 
@@ -94,12 +95,13 @@ def tune_then_refit(
     rows: DataFrame,
     tune_size: int = TUNE_SIZE,
     fit_size: int | None = FIT_SIZE,
+    n_folds: int = N_FOLDS,
 ) -> Search:
     """Search on a small sample and refit on a larger one around it, or on all rows for None."""
     key, n_rows = regressor["keyCol"], rows.count()
     larger = rows if fit_size is None else sample_n(rows, key, fit_size, n_rows=n_rows)
     smaller = sample_n(larger, key, tune_size, n_rows=min(n_rows, fit_size or n_rows))
-    found = search(regressor, candidates, smaller, refit_rows=larger)
+    found = search(regressor, candidates, smaller, refit_rows=larger, n_folds=n_folds)
     note = (
         f"{len(candidates)} settings searched on {found.n_tune:,} rows; "
         f"winner fitted on {found.n_fit:,} of {n_rows:,} rows"

@@ -29,12 +29,12 @@ def has_calendar(rows: DataFrame) -> bool:
     return set(CALENDAR) <= set(rows.columns)
 
 
-def date_parts(rows: DataFrame, date: str = "date") -> DataFrame:
+def date_parts(rows: DataFrame, date: str = "date", pattern: str | None = None) -> DataFrame:
     """Derive ``year`` and ``month`` from the date, unless the table already has both."""
     if has_calendar(rows):
         return rows
     require_columns(rows, [date])
-    day = parse_date(date)
+    day = parse_date(date, pattern)
     return rows.withColumns({"year": F.year(day), "month": F.month(day)})
 
 

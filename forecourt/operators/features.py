@@ -37,7 +37,8 @@ class FeatureSpec:
     """The role of each input column.
 
     Features are, in order: the ``one_hot`` column's flags, the ``ordinals``' ranks, the ``coded``
-    column's label code, and the standardised ``measures``, year and month.
+    column's label code, and the standardised ``measures``, year and month. The ``date`` is a date,
+    a timestamp, or text in ``date_format``, which is strict ISO by default.
     """
 
     key: str
@@ -47,6 +48,7 @@ class FeatureSpec:
     ordinals: Levels
     coded: str
     measures: Sequence[str]
+    date_format: str | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -60,6 +62,18 @@ class FeatureSpec:
         """The columns from which this table's year and month come."""
         return list(CALENDAR) if has_calendar(rows) else [self.date]
 
+    def with_calendar(self, rows: DataFrame) -> DataFrame:
+        return date_parts(rows, self.date, self.date_format)
+
+    def day(self, rows: DataFrame) -> Column:
+        """A row's date, or else the first day of the year and month that it gives."""
+        require_columns(rows, self.time_columns(rows))
+        days = [parse_date(self.date, self.date_format)] if self.date in rows.columns else []
+        if has_calendar(rows):
+            numbers = (F.col(name).try_cast("int") for name in CALENDAR)
+            days.append(parse_date(F.format_string("%04d-%02d-01", *numbers)))
+        return F.coalesce(*days)
+
     def checks(self, rows: DataFrame, for_training: bool = True) -> Checks:
         """What a row must satisfy to be encoded. Fails at once if a needed column is absent."""
         labelled = [self.key, self.target] if for_training else []
@@ -68,7 +82,7 @@ class FeatureSpec:
         if has_calendar(rows):
             checks |= {name: is_finite(name) for name in CALENDAR}
         else:
-            checks[self.date] = parse_date(self.date).isNotNull()
+            checks[self.date] = parse_date(self.date, self.date_format).isNotNull()
         checks |= {name: as_column(name).isin(*levels) for name, levels in self.ordinals.items()}
         return checks | {name: is_finite(name) for name in [*self.measures, *labelled[1:]]}
 
@@ -88,7 +102,7 @@ class FeatureEncoder(Estimator):
         texts = {name: category(name) for name in (spec.one_hot, spec.coded)}
         scalings = F.array(*map(Scaling.aggregate, spec.scaled))
         summary = (
-            date_parts(dataset, spec.date)
+            spec.with_calendar(dataset)
             .withColumns(texts)
             .groupingSets([[spec.one_hot], [spec.coded], []], *texts)
             .agg(F.count("*").alias("n_rows"), scalings.alias("scalings"))
@@ -153,7 +167,7 @@ class FittedEncoder(Model, SavedWithPipeline):
         return encoded.alias("encoded"), features
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = date_parts(dataset.drop("encoded", "features"), self.spec.date)
+        rows = self.spec.with_calendar(dataset.drop("encoded", "features"))
         coded = self.codes.apply(rows, "_label_code", f"unseen_{self.spec.coded}")
         return coded.select("*", *self._outputs).drop("_label_code")
 
@@ -227,7 +241,7 @@ def fit_features(
     rows = spread(rows) if checkpoint else rows
     usable, unusable = screen_and_split(rows, spec, test_share, seed)
     if checkpoint:
-        usable = materialize(date_parts(usable, spec.date))
+        usable = materialize(spec.with_calendar(usable))
     encoder = FeatureEncoder(spec).fit(usable.where(F.col("split") == TRAIN))
     return Design(encoder, encoder.transform(usable), unusable)
 

@@ -6,24 +6,54 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from forecourt.functions.names import quoted
 from forecourt.runtime import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
+# A first look takes at most so many rows, each within an equal share of the byte limit.
+GLANCE_ROWS = 4_096
 SALTS = 16
 
 
-def _is_small(table: pa.Table) -> bool:
-    return table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES
+def _is_small(n_rows: int, n_bytes: int) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About the size of a row in memory: a word for each field, and the text of the longer ones."""
+    texts = [
+        f"nvl(octet_length(string({quoted(field.name)})), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return F.expr(" + ".join([f"{8 * len(table.columns)}L", *texts]))
+
+
+def _glance(table: DataFrame) -> pa.Table | None:
+    """All rows if they are few and short, in one job. A long row stays behind in its task."""
+    most = min(GLANCE_ROWS, MAX_BROADCAST_ROWS)
+    short = F.when(_row_bytes(table) <= MAX_BROADCAST_BYTES // GLANCE_ROWS, F.struct("*"))
+    (rows,) = table.select(short.alias("row")).limit(most + 1).toArrow().columns
+    if len(rows) > most or rows.null_count:
+        return None
+    return pa.table(rows.combine_chunks().flatten(), table.columns)
+
+
+def _measures_small(table: DataFrame) -> bool:
+    sizes = table.select(_row_bytes(table).alias("size"))
+    return _is_small(*sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first())
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """All rows of a table within the broadcast limits; None for a larger one."""
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    return head.combine_chunks() if _is_small(head) else None
+    """All rows of a table within the broadcast limits; None for a larger one, which stays put."""
+    if (rows := _glance(table)) is None and _measures_small(table):
+        return table.toArrow().combine_chunks()
+    return rows
 
 
 @dataclass(frozen=True)
@@ -39,13 +69,14 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        if (rows := collect_if_small(table)) is None:
-            return cls(materialize(table), keys, is_small=False)
+        if (rows := _glance(table)) is None:
+            table = materialize(table)
+            return cls(table, keys, _measures_small(table))
         return cls(table.sparkSession.createDataFrame(rows, table.schema), keys, is_small=True)
 
     @classmethod
     def from_arrow(cls, spark: SparkSession, table: pa.Table, keys: Sequence[str]) -> Lookup:
-        return cls(spark.createDataFrame(table), keys, _is_small(table))
+        return cls(spark.createDataFrame(table), keys, _is_small(table.num_rows, table.nbytes))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows``."""

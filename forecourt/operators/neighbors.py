@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,26 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.names import as_column, quoted
-from forecourt.kernels.arrays import descend, distinct_rows, spans, to_lists, to_matrix
-from forecourt.kernels.boxes import (
-    DISTANCE_SCALE,
-    Boxes,
-    closest_leaf,
-    leaves_within,
-    nearest,
-    split_space,
-)
+from forecourt.kernels.arrays import descend, distinct_rows, starts_of, to_lists, to_matrix
+from forecourt.kernels.boxes import DISTANCE_SCALE, Boxes, closest_leaf, leaves_within, nearest
 from forecourt.operators.cells import corners, meet_in_cells, number_probes, on_vectors
-from forecourt.operators.lookup import Lookup
 from forecourt.operators.sampling import sample_vectors
-from forecourt.runtime import materialize, parallelism
+from forecourt.runtime import materialize
 
 METRICS = ("euclidean", "manhattan")
-# Cells aim for a size in this range. One that comes out above the hard limit is cut into shards.
-CELL_POINTS = (1_000, 32_000)
+# Cells aim for a size in this range, and to be at least so many. One that comes out above the hard
+# limit is cut again.
+CELL_POINTS = (1_000, 64_000)
+FEWEST_CELLS = 16
 MAX_CELL_POINTS = 250_000
 SAMPLED_PER_CELL = 100
-MAX_SAMPLED_VALUES = 16_000_000
+MAX_SAMPLED = 250_000
+# An approximate search visits other cells only within this share of its radius.
+APPROXIMATE_REACH = 0.5
 
 
 def _drop_spare_copies(candidates: DataFrame, k: int, fold: str | None) -> DataFrame:
@@ -55,48 +52,67 @@ def _drop_spare_copies(candidates: DataFrame, k: int, fold: str | None) -> DataF
     )
 
 
-def _plan_cells(points: DataFrame) -> Boxes:
-    """Cut space into cells of about equal size, judging by a bounded sample."""
-    n_points, width = points.agg(F.count("*"), F.max(F.size("features"))).first()
-    if n_points == 0:
-        raise ValueError("There are no rows to find neighbours among")
-    n_cells = n_points / np.clip(n_points / (2 * parallelism(points.sparkSession)), *CELL_POINTS)
-    n_sampled = int(min(max(n_cells, 1) * SAMPLED_PER_CELL, MAX_SAMPLED_VALUES / width))
-    vectors = sample_vectors(points, n_points, n_sampled)
-    boxes, _, _ = split_space(vectors, max(int(n_sampled / n_cells), SAMPLED_PER_CELL // 4))
-    return boxes
+def _with_cell(points: DataFrame, boxes: Boxes) -> DataFrame:
+    route = partial(descend, boxes.axis, boxes.cut, boxes.left)
+    return points.withColumn("cell", on_vectors(route, F.col("features"), boxes.width, "bigint"))
+
+
+def _cut(boxes: Boxes | None, points: DataFrame, n_points: int, cell_points: float) -> Boxes:
+    """Cut the cells that hold these points into smaller ones, judging by a bounded sample."""
+    n_cells = max(n_points / cell_points, 1)
+    vectors = sample_vectors(points, n_points, int(min(n_cells * SAMPLED_PER_CELL, MAX_SAMPLED)))
+    per_cell = max(int(len(vectors) / n_cells), min(SAMPLED_PER_CELL // 4, len(vectors) // 2))
+    return (boxes or Boxes.everywhere(vectors.shape[1])).subdivided(vectors, per_cell)
+
+
+def _cut_again(boxes: Boxes, points: DataFrame, sizes: np.ndarray, cell_points: float) -> Boxes:
+    """Cut as many of the cells with a size above 0 as one sample can judge, the largest first."""
+    cells = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
+    earlier = starts_of(sizes[cells])
+    cells = cells[earlier * SAMPLED_PER_CELL < MAX_SAMPLED * cell_points]
+    inside = points.where(f"cell IN ({', '.join(map(str, cells))})")
+    finer = _cut(boxes, inside, int(sizes[cells].sum()), cell_points)
+    # Where the sample showed too little variety, a cell is halved between its own corners.
+    uncut = cells[finer.left[cells] < 0]
+    return finer.subdivided(np.concatenate([boxes.low[uncut], boxes.high[uncut]]), 1)
 
 
 class _CellSearch(NamedTuple):
     """What a task does with the probes that visit one cell.
 
-    A probe is a query with its ``_vector``, ``_fold`` and the ``_radius`` known so far. Shard ``s``
-    of the box ``b`` counts as the cell ``b + s * len(shards)``.
+    A probe is a query with its ``_vector``, the number of its ``_metric``, its ``_fold`` and the
+    ``_radius`` known so far. It goes on to the cells within ``reach`` times its radius.
     """
 
-    boxes: Boxes
-    shards: np.ndarray
+    boxes: Boxes | None
     carried: Sequence[str]
     k: int
-    metric: str
     fold: str | None
-    is_last: bool
+    reach: float
 
     def __call__(self, probes: pa.Table, points: pa.Table) -> pa.Table:
+        points = points.sort_by([(name, "ascending") for name in self.carried])
+        metrics = probes["_metric"].to_numpy()
+        return pa.concat_tables(
+            self._answer(probes.filter(metrics == number), points, METRICS[number])
+            for number in np.unique(metrics)
+        )
+
+    def _answer(self, probes: pa.Table, points: pa.Table, metric: str) -> pa.Table:
         """Search once for each distinct question, and hand the answer to all that ask it."""
         fold, radius = probes["_fold"].fill_null(0).to_numpy(), probes["_radius"].to_numpy()
         questions = np.column_stack([to_matrix(probes["_vector"]), fold, radius])
         first, copy_of = distinct_rows(questions)
-        answers = self._search(probes.select(["_vector", "_fold", "_radius"]).take(first), points)
-        kept, answers = probes.drop_columns(["cell", "_radius"]), answers.take(copy_of)
+        distinct = probes.select(["_vector", "_fold", "_radius"]).take(first)
+        answers = self._search(distinct, points, metric).take(copy_of)
+        kept = probes.drop_columns(["cell", "_radius"])
         return pa.table(kept.columns + answers.columns, kept.column_names + answers.column_names)
 
-    def _search(self, probes: pa.Table, points: pa.Table) -> pa.Table:
-        points = points.sort_by([(name, "ascending") for name in self.carried])
+    def _search(self, probes: pa.Table, points: pa.Table, metric: str) -> pa.Table:
         vectors, radius = to_matrix(probes["_vector"]), probes["_radius"].to_numpy().copy()
         folds = (points[self.fold].to_numpy(), probes["_fold"].to_numpy()) if self.fold else None
         probe, point, distance = nearest(
-            to_matrix(points["features"]), vectors, radius, self.k, self.metric, folds
+            to_matrix(points["features"]), vectors, radius, self.k, metric, folds
         )
         n_found = np.bincount(probe, minlength=len(vectors))
         full = n_found == self.k
@@ -107,17 +123,16 @@ class _CellSearch(NamedTuple):
             "distance": distance,
         }
         neighbors = to_lists(pa.StructArray.from_arrays([*fields.values()], [*fields]), n_found)
-        onward = self._onward(vectors, radius, here=points["cell"][0].as_py())
+        onward = self._onward(vectors, radius, metric, here=points["cell"][0].as_py())
         return pa.table({"_radius": radius, "neighbors": neighbors, "_onward": onward})
 
-    def _onward(self, vectors: np.ndarray, radius: np.ndarray, here: int) -> pa.Array:
-        """The other cells that lie within each probe's radius."""
-        if self.is_last:
+    def _onward(self, vectors: np.ndarray, radius: np.ndarray, metric: str, here: int) -> pa.Array:
+        """The other cells that each probe has to visit. Without boxes there are none."""
+        if self.boxes is None:
             return pa.nulls(len(vectors), pa.list_(pa.int64()))
-        probe, box = leaves_within(self.boxes, vectors, radius, self.metric)
-        n_shards = self.shards[box]
-        cell = box.repeat(n_shards) + spans(np.zeros_like(box), n_shards) * len(self.shards)
-        probe, cell = probe.repeat(n_shards)[cell != here], cell[cell != here]
+        probe, cell = leaves_within(self.boxes, vectors, self.reach * radius, metric)
+        elsewhere = (cell != here) & np.isfinite(self.boxes.low[cell, 0])
+        probe, cell = probe[elsewhere], cell[elsewhere]
         return to_lists(cell[np.argsort(probe)], np.bincount(probe, minlength=len(vectors)))
 
 
@@ -128,7 +143,6 @@ class NeighborIndex:
     points: DataFrame
     boxes: Boxes
     sizes: np.ndarray
-    shards: np.ndarray
     max_k: int
     fold: str | None = None
 
@@ -137,61 +151,67 @@ class NeighborIndex:
         """Index the ``features`` of ``candidates`` for searches of up to ``max_k`` neighbours.
 
         All other columns are returned with each neighbour, and break ties in their order. With a
-        ``fold`` column, a search can leave out each query's own fold.
+        ``fold`` column, a search can leave out each query's own fold. The cells depend on the
+        candidates alone, and there are as many as it takes to keep each of them small.
         """
-        points = materialize(_drop_spare_copies(candidates, max_k, fold))
-        axis, cut, left, low, high = boxes = _plan_cells(points)
-        width = low.shape[1]
-        cell = on_vectors(lambda x: descend(axis, cut, left, x), F.col("features"), width, "bigint")
-        points = materialize(points.withColumn("cell", cell))
-
-        # The sample only placed the cuts. Exactness rests on these boxes around all the points.
-        found = points.groupBy("cell").agg(F.count("*").alias("size"), *corners(width)).toArrow()
-        filled, sizes = found["cell"].to_numpy(), np.zeros(len(left), dtype=np.int64)
-        sizes[filled] = found["size"].to_numpy()
-        low[filled], high[filled] = to_matrix(found["low"]), to_matrix(found["high"])
-
-        shards = np.ceil(sizes / MAX_CELL_POINTS).astype(np.int64)
-        if shards.max() > 1:
-            counts = pa.table({"cell": filled, "_shards": shards[filled]})
-            shard = F.pmod(F.xxhash64(*points.columns), "_shards")
-            points = Lookup.from_arrow(points.sparkSession, counts, ["cell"]).join(points)
-            points = points.withColumn("cell", F.col("cell") + shard * len(left)).drop("_shards")
-        return cls(points, boxes.around(sizes > 0), sizes, shards, max_k, fold)
+        if not (n_points := candidates.count()):
+            raise ValueError("There are no rows to find neighbours among")
+        cell_points = min(np.clip(n_points / FEWEST_CELLS, *CELL_POINTS), MAX_CELL_POINTS / 2)
+        boxes = _cut(None, candidates, n_points, cell_points)
+        needed = _drop_spare_copies(candidates, max_k, fold)
+        stored = points = materialize(_with_cell(needed, boxes))
+        while True:
+            # Samples only place the cuts. Exactness rests on these boxes around all the points.
+            measures = F.count("*").alias("size"), *corners(boxes.width)
+            found = points.groupBy("cell").agg(*measures).toArrow()
+            filled, sizes = found["cell"].to_numpy(), np.zeros(len(boxes.left), dtype=np.int64)
+            sizes[filled] = found["size"].to_numpy()
+            boxes.low[filled] = to_matrix(found["low"])
+            boxes.high[filled] = to_matrix(found["high"])
+            too_large = (sizes > MAX_CELL_POINTS) & (boxes.low < boxes.high).any(axis=1)
+            if not too_large.any():
+                points = points if points is stored else materialize(points)
+                return cls(points, boxes.around(sizes > 0), sizes, max_k, fold)
+            boxes = _cut_again(boxes, points, sizes * too_large, cell_points)
+            points = _with_cell(stored, boxes)
 
     def search(
         self,
         queries: DataFrame,
         k: int,
-        metric: str,
+        metric: str | Sequence[str],
         features: Column | str = "features",
         out_of_fold: bool = False,
         exact: bool = True,
     ) -> DataFrame:
         """Add ``neighbors``: an array of each query's nearest candidates with their ``distance``.
 
-        They are ordered by distance at nine decimals, then by the candidates' other columns.
-        Unless ``exact``, a query stays in its own cell. That saves the second shuffle and errs only
-        close to a cell's edge. An index with sharded cells is always searched exactly.
+        They are ordered by distance at nine decimals, then by the candidates' other columns. Given
+        several metrics, one visit answers them all, and each query has one row per ``metric``.
+        Unless ``exact``, fewer cells are visited. A candidate that is missed that way is at least
+        half as far away as the last one returned.
         """
-        if metric not in METRICS or not 1 <= k <= self.max_k:
+        metrics = [metric] if isinstance(metric, str) else list(metric)
+        if not set(metrics) <= set(METRICS) or not 1 <= k <= self.max_k:
             raise ValueError(f"A search needs one of {METRICS} and 1 to {self.max_k} neighbours")
         if out_of_fold and not self.fold:
             raise ValueError("The index was built without folds")
-        fold = self.fold if out_of_fold else None
-        stay = not exact and self.shards.max() == 1 and self.sizes.max() >= k
-        visit = _CellSearch(self.boxes, self.shards, list(self._carried), k, metric, fold, stay)
-        at_home = self._visit(self._probes(queries, features, visit), visit)
-        if stay:
-            return at_home.select("_row.*", "neighbors")
-        at_home = materialize(at_home)
+        if isinstance(metric, str):
+            own_metric = F.lit(metric)
+        else:
+            queries = queries.withColumn("metric", F.explode(F.lit(metrics)))
+            own_metric = F.col("metric")
+        fold, reach = self.fold if out_of_fold else None, 1.0 if exact else APPROXIMATE_REACH
+        visit = _CellSearch(self.boxes, list(self._carried), k, fold, reach)
+        probes = self._probes(queries, features, own_metric, visit)
+        at_home = materialize(self._visit(probes, visit))
         settled = at_home.where("size(_onward) = 0").select("_row", "neighbors")
 
         onward = at_home.withColumnRenamed("neighbors", "_at_home")
         onward = onward.withColumn("cell", F.explode("_onward")).drop("_onward")
         found = "concat(first(_at_home), flatten(collect_list(neighbors)))"
         travelled = (
-            self._visit(onward, visit._replace(is_last=True))
+            self._visit(onward, visit._replace(boxes=None))
             .groupBy("_probe")
             .agg(F.first("_row"), F.expr(f"slice(sort_array({found}), 1, {k})"))
         )
@@ -202,14 +222,17 @@ class NeighborIndex:
         own = "cell", "features", self.fold
         return {name: kind for name, kind in self.points.dtypes if name not in own}
 
-    def _probes(self, queries: DataFrame, features: Column | str, visit: _CellSearch) -> DataFrame:
+    def _probes(
+        self, queries: DataFrame, features: Column | str, metric: Column, visit: _CellSearch
+    ) -> DataFrame:
         # Starting in a cell with too few points would leave a query without a radius.
         roomy = self.boxes.around(self.sizes >= min(2 * visit.k, self.sizes.max()))
-        metric, width = visit.metric, roomy.low.shape[1]
-        home = on_vectors(lambda x: closest_leaf(roomy, x, metric), F.col("_vector"), width, "long")
+        closest = partial(closest_leaf, roomy, metric="manhattan")
+        home = on_vectors(closest, F.col("_vector"), roomy.width, "bigint")
         probes = queries.select(
             F.struct("*").alias("_row"),
             as_column(features).alias("_vector"),
+            (F.array_position(F.lit(list(METRICS)), metric) - 1).alias("_metric"),
             F.expr(f"int({quoted(visit.fold) if visit.fold else 'NULL'}) AS _fold"),
             F.expr("double('Infinity') AS _radius"),
         )
@@ -224,8 +247,8 @@ class NeighborIndex:
 
     def cells_table(self) -> DataFrame:
         """The boxes and sizes as a table, from which ``restore`` rebuilds the index."""
-        columns = self.boxes._asdict() | {"size": self.sizes, "shards": self.shards}
-        widths = np.full(len(self.sizes), self.boxes.low.shape[1])
+        columns = self.boxes._asdict() | {"size": self.sizes}
+        widths = np.full(len(self.sizes), self.boxes.width)
         columns |= {corner: to_lists(columns[corner].ravel(), widths) for corner in ("low", "high")}
         table = pa.table({"node": np.arange(len(self.sizes)), **columns})
         return self.points.sparkSession.createDataFrame(table)
@@ -235,16 +258,15 @@ class NeighborIndex:
         cls, points: DataFrame, cells: DataFrame, max_k: int, fold: str | None
     ) -> NeighborIndex:
         nodes = cells.toArrow().sort_by("node")
-        axis, cut, left, sizes, shards = (
-            nodes[name].to_numpy() for name in ("axis", "cut", "left", "size", "shards")
-        )
+        axis, cut, left, sizes = (nodes[own].to_numpy() for own in ("axis", "cut", "left", "size"))
         boxes = Boxes(axis, cut, left, to_matrix(nodes["low"]), to_matrix(nodes["high"]))
-        return cls(points, boxes, sizes, shards, max_k, fold)
+        return cls(points, boxes, sizes, max_k, fold)
 
 
-def neighbor_pairs(found: DataFrame, key: str) -> DataFrame:
+def neighbor_pairs(found: DataFrame, key: str, *leading: str) -> DataFrame:
     """A search result as one row per query and neighbour."""
-    return found.select(key, F.posexplode("neighbors").alias("place", "neighbor")).select(
+    return found.select("*", F.posexplode("neighbors").alias("place", "neighbor")).select(
+        *leading,
         key,
         (F.col("place") + 1).alias("neighbor_rank"),
         F.col("neighbor")[key].alias("neighbor_id"),

@@ -41,7 +41,7 @@ def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
     return rows.orderBy(key).limit(n)
 
 
-def dataset_snapshot(rows: DataFrame, counted: Mapping[str, str], date: str) -> DataFrame:
+def dataset_snapshot(rows: DataFrame, counted: Mapping[str, str], date: Column | str) -> DataFrame:
     """One row: the table's size and period, and a distinct count per ``{output name: column}``."""
     day = parse_date(date)
     combinations_seen = rows.groupBy(*counted.values()).agg(
@@ -137,7 +137,7 @@ def group_means(rows: DataFrame, group: str, column: str) -> tuple[DataFrame, fl
     return means, overall
 
 
-def monthly_mean(rows: DataFrame, date: str, column: str) -> DataFrame:
+def monthly_mean(rows: DataFrame, date: Column | str, column: str) -> DataFrame:
     """``n`` and ``mean`` per calendar month, named by its last day. ``rows`` may be a stream."""
     return (
         rows.where(is_finite(column))

@@ -26,6 +26,12 @@ def mae_by_level(scored: DataFrame) -> DataFrame:
     return diagnostics.segment_mae(scored, LEVELS, _columns("mae"))
 
 
+def points_by_region(scored: DataFrame) -> DataFrame:
+    return diagnostics.actual_vs_predicted(
+        scored.select(KEY, "model", "region", "actual", "predicted")
+    )
+
+
 def analyse_errors(spark: SparkSession, model_folder: str, output: str) -> DataFrame:
     """Write the analysis tables to ``output``; return the errors per model and segment.
 
@@ -61,4 +67,7 @@ def analyse_errors(spark: SparkSession, model_folder: str, output: str) -> DataF
         rows = diagnostics.worst_predictions(scored, best, raw.drop("label"), KEY)
         write_table(rows, f"{output}/worst_predictions")
 
-    return concurrently(spark, [comparisons, residual_shape, normality, worst])[0]
+    def points() -> None:
+        write_table(points_by_region(scored), f"{output}/actual_vs_predicted")
+
+    return concurrently(spark, [comparisons, residual_shape, normality, worst, points])[0]

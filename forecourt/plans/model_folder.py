@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models import ForestModel, KnnModel, SupportVectorModel
 from forecourt.models.base import RegressionModel
+from forecourt.operators import registry
 from forecourt.operators.features import Design, FittedEncoder
+from forecourt.operators.metrics import METRICS
 from forecourt.prices import FOREST, KNN, MODEL_NAMES, SVM
-from forecourt.runtime import concurrently
+from forecourt.runtime import concurrently, local_table, materialize
 from forecourt.sources import store
 from forecourt.sources.registry_json import read_documents, read_entries, to_documents
 
@@ -48,6 +51,39 @@ def score_all_models(
     return reduce(DataFrame.unionByName, scored).withColumnRenamed("label", "actual")
 
 
+def as_runs(
+    spark: SparkSession, models: Mapping[str, RegressionModel], registries: DataFrame | None = None
+) -> DataFrame:
+    """What the models record of their training, as runs for each ``registry_id``.
+
+    By default that is the one registry of a model folder.
+    """
+
+    def describe(number: int, name: str) -> Column:
+        record = models[name].record
+        metrics = (F.lit(record.test_metrics.get(m)).cast("double").alias(m) for m in METRICS)
+        texts = {key: None if own is None else str(own) for key, own in record.settings.items()}
+        settings = (
+            F.struct(F.lit(key).alias("name"), F.lit(text).alias("value"))
+            for key, text in texts.items()
+        )
+        finished = record.trained_at and datetime.fromisoformat(record.trained_at)
+        return F.struct(
+            F.lit(number).cast("bigint").alias("run_id"),
+            F.lit(name).alias("model"),
+            F.struct(*metrics).alias("metrics"),
+            F.array(*settings).alias("best_params"),
+            F.lit(record.train_seconds).cast("double").alias("train_seconds"),
+            F.lit(finished).cast("timestamp").alias("trained_at"),
+            F.lit(record.sampling_note).cast("string").alias("subsample_info"),
+        )
+
+    if registries is None:
+        registries = local_table(spark, [(OWN_REGISTRY,)], "registry_id bigint")
+    described = F.array(*(describe(*numbered) for numbered in enumerate(models)))
+    return registries.select("registry_id", F.inline(described))
+
+
 @dataclass(frozen=True)
 class ModelFolder:
     spark: SparkSession
@@ -107,6 +143,34 @@ class ModelFolder:
         return read_entries(document.withColumn("registry_id", F.lit(OWN_REGISTRY)))
 
     def save_registry(self, entries: DataFrame, feature_names: Sequence[str]) -> None:
-        (document,) = to_documents(entries, F.lit(list(feature_names))).collect()
+        """Write the comparison as tables, and last as the document that later jobs read."""
+        comparisons = {
+            "comparison": registry.comparison_table(entries).drop("registry_id"),
+            "best_per_metric": registry.best_per_metric(entries).drop("registry_id"),
+        }
+        documents = to_documents(entries, F.lit(list(feature_names)))
+        write_tables = partial(store.write_tables, comparisons, self.path("reports"))
+        (document,), _ = concurrently(self.spark, [documents.collect, write_tables])
         with store.new_version(self.spark, self.path("registry")) as version:
             store.write_text(self.spark, f"{version}/{REGISTRY_FILE}", document.content)
+
+    def register(
+        self, models: Mapping[str, RegressionModel], feature_names: Sequence[str]
+    ) -> DataFrame:
+        """Merge the models' own records into the registry and return all its entries."""
+        stored = registry.from_document_entries(self.load_registry())
+        entries = materialize(registry.registry_upsert(stored, as_runs(self.spark, models)))
+        self.save_registry(entries, feature_names)
+        return entries
+
+    def restore_registry(self, saved: Mapping[str, SavedModel]) -> None:
+        """Register the tested models whose training stopped before it had done so."""
+        registered = dict(self.load_registry().select("model", "trained_at").collect())
+        missing = {
+            name: model
+            for name, (_, model) in saved.items()
+            if model.record.trained_at
+            and not (registered.get(name) and model.record.trained_at.startswith(registered[name]))
+        }
+        if missing:
+            self.register(missing, saved[next(iter(missing))].encoder.feature_names)

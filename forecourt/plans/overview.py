@@ -9,23 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import profiling
+from forecourt.operators.features import FeatureSpec
 from forecourt.operators.validation import numeric_names, require_columns
 from forecourt.plans.ingest import load_prices
-from forecourt.prices import KEY, PRICE
+from forecourt.prices import KEY, PRICE, PRICE_FEATURES
 from forecourt.runtime import concurrently, materialize
 from forecourt.sources.store import is_written, write_table
 
 OVERVIEW_TABLES = ("snapshot", "describe", "histogram", "trend", "region", "outliers", "report")
 
 
-def price_snapshot(reports: DataFrame) -> DataFrame:
+def price_snapshot(reports: DataFrame, date: Column | str = "date") -> DataFrame:
     counted = {"n_countries": "country", "n_regions": "region"}
-    return profiling.dataset_snapshot(reports, counted, "date")
+    return profiling.dataset_snapshot(reports, counted, date)
 
 
-def price_trend(reports: DataFrame) -> DataFrame:
+def price_trend(reports: DataFrame, date: Column | str = "date") -> DataFrame:
     """The mean price per month. ``reports`` may be a stream."""
-    return profiling.monthly_mean(reports, "date", PRICE).withColumnRenamed("mean", "mean_price")
+    return profiling.monthly_mean(reports, date, PRICE).withColumnRenamed("mean", "mean_price")
 
 
 def _long_form(
@@ -39,16 +40,19 @@ def _long_form(
     return wide.unpivot(["section", "item"], list(statistics), "statistic", "value")
 
 
-def write_overview(reports: DataFrame, folder: str) -> DataFrame:
+def write_overview(
+    reports: DataFrame, folder: str, spec: FeatureSpec = PRICE_FEATURES
+) -> DataFrame:
     """Write each section as its own table, and return all of them, unrounded, in long form."""
-    require_columns(reports, ["date", "country", "region", PRICE])
+    require_columns(reports, [*spec.time_columns(reports), "country", "region", PRICE])
+    day = spec.day(reports)
 
     def section(name: str, table: DataFrame, item: Column, *statistics: str) -> DataFrame:
         return _long_form(write_table(table, f"{folder}/{name}"), name, item, statistics)
 
     def snapshot() -> DataFrame:
         counts = "n_rows", "n_countries", "n_regions"
-        return section("snapshot", price_snapshot(reports), F.lit("all"), *counts)
+        return section("snapshot", price_snapshot(reports, day), F.lit("all"), *counts)
 
     def describe() -> DataFrame:
         table = materialize(profiling.describe_numeric(reports, numeric_names(reports, [KEY])))
@@ -60,7 +64,7 @@ def write_overview(reports: DataFrame, folder: str) -> DataFrame:
         return section("histogram", table, F.col("bin"), "lower_edge", "upper_edge", "n")
 
     def trend() -> DataFrame:
-        return section("trend", price_trend(reports), F.col("month_end"), "mean_price")
+        return section("trend", price_trend(reports, day), F.col("month_end"), "mean_price")
 
     def region() -> DataFrame:
         boxes = write_table(profiling.box_stats(reports, "region", PRICE), f"{folder}/region")
@@ -76,6 +80,8 @@ def overview_is_written(spark: SparkSession, folder: str) -> bool:
     return all(is_written(spark, f"{folder}/{table}") for table in OVERVIEW_TABLES)
 
 
-def dataset_overview(spark: SparkSession, source: str, folder: str) -> DataFrame:
+def dataset_overview(
+    spark: SparkSession, source: str, folder: str, spec: FeatureSpec = PRICE_FEATURES
+) -> DataFrame:
     """Build the report in ``folder`` from the Parquet table or the CSV files at ``source``."""
-    return write_overview(load_prices(spark, source, f"{folder}/upload"), folder)
+    return write_overview(load_prices(spark, source, f"{folder}/upload", spec), folder, spec)

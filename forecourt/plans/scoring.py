@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numeric import at_least_zero, round_half_even
+from forecourt.operators import registry
 from forecourt.operators.features import FittedEncoder
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.metrics import accuracy_scores, confidence_band
 from forecourt.operators.profiling import group_means
 from forecourt.operators.validation import problems, require_columns, screen, select_required
 from forecourt.plans.ingest import load_prices
-from forecourt.plans.model_folder import ModelFolder, SavedModel
+from forecourt.plans.model_folder import ModelFolder, SavedModel, as_runs
 from forecourt.plans.searches import Tuning
-from forecourt.plans.training import train_models
+from forecourt.plans.training import train_if_missing
 from forecourt.prices import INPUT_TYPES, KEY, KNN, PRICE, SCENARIO_TYPES, scenario_checks
 from forecourt.runtime import concurrently, materialize
 from forecourt.sources.store import write_table
@@ -69,13 +70,12 @@ class ScenarioScorer:
 
     @classmethod
     def load(cls, spark: SparkSession, model_folder: str, history: DataFrame) -> ScenarioScorer:
-        folder = ModelFolder(spark, model_folder)
-
-        def test_metrics() -> Lookup:
-            return Lookup.of(folder.load_registry().select("model", "r2", "mape"), ["model"])
-
-        loads = [folder.load_models, test_metrics, partial(Baselines.of, history)]
-        return cls(*concurrently(spark, loads))
+        """Test metrics are read from the models themselves, so they always belong to them."""
+        loads = [ModelFolder(spark, model_folder).load_models, partial(Baselines.of, history)]
+        models, baselines = concurrently(spark, loads)
+        runs = as_runs(spark, {name: saved.model for name, saved in models.items()})
+        test_metrics = registry.from_runs(runs).select("model", "r2", "mape")
+        return cls(models, Lookup(test_metrics, ["model"], is_small=True), baselines)
 
     def answer(self, scenarios: DataFrame) -> DataFrame:
         """Price each scenario with the model it asks for. An invalid one only gets an ``error``."""
@@ -96,8 +96,7 @@ def load_scorer(
     spark: SparkSession, source: str, model_folder: str, tuning: Tuning = Tuning.NONE
 ) -> ScenarioScorer:
     """Load the scorer, first training on the price history at ``source`` if a model is missing."""
-    if not ModelFolder(spark, model_folder).has_all_artifacts():
-        train_models(spark, source, model_folder, tuning=tuning)
+    train_if_missing(spark, source, model_folder, tuning)
     return ScenarioScorer.load(spark, model_folder, load_prices(spark, source))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,8 @@ from forecourt.models.base import RegressionModel, Regressor, Settings
 from forecourt.models.tuning import Search, grid, random_draws, search, tune_then_refit
 from forecourt.operators.features import Design
 from forecourt.operators.metrics import regression_metrics
-from forecourt.prices import COUNTRY_WEIGHT, FOREST, KNN, SVM
+from forecourt.plans.settings import DEFAULT_SETTINGS, TrainingSettings
+from forecourt.prices import FOREST, KNN, SVM
 from forecourt.runtime import local_table
 
 # The search space of each model. Candidates are numbered in the order of these lists.
@@ -36,9 +36,6 @@ FOREST_SPACE = {
     "max_features": ("sqrt", "log2", "all"),
     "bootstrap": (True, False),
 }
-FOREST_DRAWS = 30
-# A search grows thousands of trees. With binned features their cost stops growing with the rows.
-FOREST_SEARCH_BINS = 32
 KNN_TIE_DECIMALS = 12
 
 
@@ -50,48 +47,64 @@ class Tuning(StrEnum):
     NONE = "none"
 
 
-CANDIDATES: dict[Tuning, dict[str, Sequence[Settings]]] = {
-    Tuning.FULL: {
-        KNN: grid(KNN_SPACE),
-        SVM: grid(KERNEL_SPACE) + grid(LINEAR_SPACE),
-        FOREST: random_draws(FOREST_SPACE, FOREST_DRAWS),
-    },
-    Tuning.QUICK: {
-        KNN: grid({"n_neighbors": (4, 7), "weights": ("uniform", "distance")}),
-        SVM: grid({"C": (10, 100), "epsilon": (0.01, 0.1)}),
-        FOREST: grid({"n_estimators": (10,), "min_samples_split": (5, 10), "bootstrap": (True,)}),
-    },
+QUICK_SPACES = {
+    KNN: {"n_neighbors": (4, 7), "weights": ("uniform", "distance")},
+    SVM: {"C": (10, 100), "epsilon": (0.01, 0.1)},
+    FOREST: {"n_estimators": (10,), "min_samples_split": (5, 10), "bootstrap": (True,)},
 }
 
 
-def price_regressor(name: str, design: Design) -> Regressor:
-    """The named regressor with its default settings."""
-    key = design.encoder.spec.key
+def candidates_for(
+    name: str, tuning: Tuning = Tuning.FULL, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> list[Settings]:
+    if tuning == Tuning.QUICK:
+        return grid(QUICK_SPACES[name])
+    if name == FOREST:
+        return random_draws(FOREST_SPACE, settings.forest_draws)
+    return grid(KNN_SPACE) if name == KNN else grid(KERNEL_SPACE) + grid(LINEAR_SPACE)
+
+
+def price_regressor(
+    name: str, design: Design, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> Regressor:
+    """The named regressor, untuned."""
+    key, weights = design.encoder.spec.key, {design.encoder.code_index: settings.country_weight}
     if name == KNN:
-        return KnnRegressor(keyCol=key, feature_weights={design.encoder.code_index: COUNTRY_WEIGHT})
+        return KnnRegressor(keyCol=key, feature_weights=weights)
     return {SVM: SupportVectorRegressor, FOREST: ForestRegressor}[name](keyCol=key)
 
 
-def tune(name: str, design: Design, tuning: Tuning = Tuning.FULL) -> Search:
+def tune(
+    name: str,
+    design: Design,
+    tuning: Tuning = Tuning.FULL,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> Search:
     """Search the named model's settings on the training rows, and refit the winner."""
-    regressor, candidates = price_regressor(name, design), CANDIDATES[tuning][name]
+    regressor = price_regressor(name, design, settings)
+    candidates = candidates_for(name, tuning, settings)
     rows = design.train.select(design.encoder.spec.key, "features", "label")
     if name == SVM:
-        return tune_then_refit(regressor, candidates, rows)
-    if name == KNN:
-        return search(regressor, candidates, rows, tie_decimals=KNN_TIE_DECIMALS)
-    return search(regressor.with_settings({"max_bins": FOREST_SEARCH_BINS}), candidates, rows)
-
-
-def fit_model(name: str, design: Design, tuning: Tuning = Tuning.NONE) -> RegressionModel:
+        sizes = settings.svm_tune_size, settings.svm_fit_size
+        return tune_then_refit(regressor, candidates, rows, *sizes, settings.folds)
+    ties = KNN_TIE_DECIMALS if name == KNN else None
+    return search(regressor, candidates, rows, n_folds=settings.folds, tie_decimals=ties)
+
+
+def fit_model(
+    name: str,
+    design: Design,
+    tuning: Tuning = Tuning.NONE,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> RegressionModel:
     if tuning == Tuning.NONE:
-        return price_regressor(name, design).fit(design.train)
-    return tune(name, design, tuning).model
+        return price_regressor(name, design, settings).fit(design.train)
+    return tune(name, design, tuning, settings).model
 
 
-def holdout_predictions(model: RegressionModel, design: Design) -> DataFrame:
-    """The key, ``actual`` and ``predicted`` of every test row."""
-    held_out = design.test.selectExpr(design.encoder.spec.key, "label AS actual", "features")
+def holdout_predictions(model: RegressionModel, design: Design, *kept: str) -> DataFrame:
+    """The key, the ``kept`` columns, ``actual`` and ``predicted`` of every test row."""
+    held_out = design.test.selectExpr(design.encoder.spec.key, *kept, "label AS actual", "features")
     return model.transform(held_out).drop("features")
 
 

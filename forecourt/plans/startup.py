@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from forecourt.operators.features import FeatureSpec
 from forecourt.plans.model_folder import ModelFolder, SavedModel
 from forecourt.plans.overview import dataset_overview, overview_is_written
 from forecourt.plans.searches import Tuning
+from forecourt.plans.settings import DEFAULT_SETTINGS, TrainingSettings
 from forecourt.plans.training import train_models
 
 log = logging.getLogger(__name__)
@@ -29,12 +31,12 @@ class Readiness:
         return self.models is not None
 
 
-def _restore_overview(spark: SparkSession, source: str, folder: str) -> bool:
+def _restore_overview(spark: SparkSession, source: str, folder: str, spec: FeatureSpec) -> bool:
     """Rebuild a missing overview. The models can serve without one, so a failure is only logged."""
     if overview_is_written(spark, folder):
         return False
     try:
-        dataset_overview(spark, source, folder)
+        dataset_overview(spark, source, folder, spec)
     except Exception:
         log.exception("The dataset overview could not be rebuilt")
         return False
@@ -42,17 +44,28 @@ def _restore_overview(spark: SparkSession, source: str, folder: str) -> bool:
 
 
 def ensure_models_ready(
-    spark: SparkSession, source: str, output: str, force: bool = False, tuning: Tuning = Tuning.FULL
+    spark: SparkSession,
+    source: str,
+    output: str,
+    force: bool = False,
+    tuning: Tuning = Tuning.FULL,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> Readiness:
-    """Reuse the saved encoder and models if all are complete, and otherwise train them all."""
+    """Reuse the saved encoder and models if all are complete, and otherwise train them all.
+
+    Registry entries and overview tables that a stopped training left out are rebuilt without it.
+    """
     folder, trained = ModelFolder(spark, output), False
     try:
         if force or not folder.has_all_artifacts():
-            train_models(spark, source, output, tuning=tuning)
+            train_models(spark, source, output, tuning=tuning, settings=settings)
             trained = True
         models = folder.load_models()
+        if not trained:
+            folder.restore_registry(models)
     except Exception as error:
         log.exception("The models are not ready")
         return Readiness(trained, trained, error=error)
-    overview_written = trained or _restore_overview(spark, source, folder.path("overview"))
+    overview = folder.path("overview")
+    overview_written = trained or _restore_overview(spark, source, overview, settings.spec)
     return Readiness(trained, overview_written, models)

@@ -7,9 +7,9 @@ import logging
 import math
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,113 +18,104 @@ from forecourt.models.base import RegressionModel
 from forecourt.operators import registry
 from forecourt.operators.features import Design, fit_features
 from forecourt.operators.metrics import METRICS, regression_metrics, residuals
+from forecourt.plans.analysis import points_by_region
 from forecourt.plans.ingest import load_prices
-from forecourt.plans.model_folder import OWN_REGISTRY, SHORT_NAMES, ModelFolder
+from forecourt.plans.model_folder import SHORT_NAMES, ModelFolder, as_runs
 from forecourt.plans.overview import write_overview
 from forecourt.plans.searches import Tuning, fit_model, holdout_predictions
-from forecourt.prices import FOREST, MODEL_NAMES, PRICE_FEATURES
-from forecourt.runtime import concurrently, local_table, materialize
+from forecourt.plans.settings import DEFAULT_SETTINGS, TrainingSettings
+from forecourt.prices import FOREST, MODEL_NAMES
+from forecourt.runtime import concurrently, local_table
 from forecourt.sources.registry_json import read_entries, to_documents
 from forecourt.sources.store import write_table
 
 SELECTIONS = {"all": MODEL_NAMES} | {short: (name,) for name, short in SHORT_NAMES.items()}
+# The measures for which a model's wins are listed, in this order.
+CONTESTS = ("mae", "rmse", "r2", "mape")
 
-log = logging.getLogger(__name__)
-
+Models = Mapping[str, RegressionModel]
 
-@dataclass(frozen=True)
-class Run:
-    """A trained model. ``seconds`` covers search and refit; evaluation adds the ``metrics``."""
-
-    name: str
-    model: RegressionModel
-    seconds: float
-    n_test: int = 0
-    metrics: Mapping[str, float | None] = field(default_factory=dict)
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Training:
-    """One ``summary`` row per trained model, and the other registries' documents if any."""
+    """The trained models, the registry they went into, and other registries' documents if any."""
 
-    summary: DataFrame
+    models: Models
+    n_train: int
+    entries: DataFrame
     documents: DataFrame | None
 
-
-def fit_models(design: Design, names: Sequence[str], tuning: Tuning = Tuning.NONE) -> list[Run]:
+    @property
+    def details(self) -> DataFrame:
+        """Per trained model: its entry, the size of its search and the measures that it ``wins``."""
+
+        def facts(name: str) -> tuple:
+            record = self.models[name].record
+            sizes = record.n_test, record.n_candidates, record.n_tune, record.n_fit or self.n_train
+            cv_rmse = None if record.cv_mse is None else math.sqrt(record.cv_mse)
+            return name, self.n_train, *sizes, json.dumps(record.settings), cv_rmse
+
+        schema = """model string, n_train bigint, n_test bigint, n_candidates int, n_tune bigint,
+            n_fit bigint, best_params string, cv_rmse double"""
+        trained = local_table(self.entries.sparkSession, map(facts, self.models), schema)
+        winners = registry.best_per_metric(self.entries).groupBy("model")
+        won = winners.agg(F.collect_list("metric").alias("won"))
+        wins = F.filter(F.lit(list(CONTESTS)), lambda measure: F.array_contains("won", measure))
+        recorded = *METRICS, "train_seconds", wins.alias("wins"), "is_best"
+        joined = trained.join(self.entries.drop("best_params"), "model").join(won, "model", "left")
+        return joined.select("model", "model_order", *trained.columns[1:], *recorded)
+
+    @property
+    def summary(self) -> DataFrame:
+        return self.details.drop("n_candidates", "n_tune", "n_fit", "wins")
+
+
+def fit_models(
+    design: Design,
+    names: Sequence[str],
+    tuning: Tuning = Tuning.NONE,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> Models:
     """Fit the named models. Searches run one at a time so that their durations can be compared."""
 
-    def fit(name: str) -> Run:
+    def fit(name: str) -> RegressionModel:
         started = time.perf_counter()
-        model = fit_model(name, design, tuning)
+        model = fit_model(name, design, tuning, settings)
         seconds = time.perf_counter() - started
         log.info("Trained %s in %.1f s with %s", name, seconds, model.record.settings)
-        return Run(name, model, seconds)
+        model.record = replace(model.record, train_seconds=seconds)
+        return model
 
     if tuning == Tuning.NONE:
-        return concurrently(design.rows.sparkSession, [partial(fit, name) for name in names])
-    return [fit(name) for name in names]
+        fits = [partial(fit, name) for name in names]
+        return dict(zip(names, concurrently(design.rows.sparkSession, fits)))
+    return {name: fit(name) for name in names}
 
 
-def evaluate_and_save(runs: Sequence[Run], design: Design, folder: ModelFolder) -> list[Run]:
-    """Write each model's test predictions with residuals, then save the design and the models."""
+def evaluate_and_save(models: Models, design: Design, folder: ModelFolder) -> None:
+    """Write the models' test predictions, then save the design and each model with its metrics."""
+    finished = datetime.now(UTC).isoformat()
 
-    def evaluate(run: Run) -> Run:
-        path = folder.path("reports", f"{SHORT_NAMES[run.name]}_predictions")
-        written = write_table(residuals(holdout_predictions(run.model, design)), path)
-        if run.name == FOREST:
-            importances = run.model.feature_importance(design.encoder.feature_names)
+    def evaluate(name: str, model: RegressionModel) -> DataFrame:
+        path = folder.path("reports", f"{SHORT_NAMES[name]}_predictions")
+        written = write_table(residuals(holdout_predictions(model, design, "region")), path)
+        if name == FOREST:
+            importances = model.feature_importance(design.encoder.feature_names)
             write_table(importances, folder.path("reports", "feature_importance"))
         n_test, *measures = regression_metrics(written, by=()).first()
-        return replace(run, n_test=n_test, metrics=dict(zip(METRICS, measures)))
-
-    steps = [partial(folder.save_design, design), *(partial(evaluate, run) for run in runs)]
-    encoder_version, *runs = concurrently(folder.spark, steps)
-    saves = [partial(folder.save_model, run.name, run.model, encoder_version) for run in runs]
-    concurrently(folder.spark, saves)
-    return runs
-
-
-def as_registry_runs(runs: Sequence[Run], finished: datetime, registries: DataFrame) -> DataFrame:
-    """The runs, addressed to each ``registry_id``. Sharing one time keeps them in their order."""
-
-    def describe(number: int, run: Run):
-        record = run.model.record
-        metrics = (F.lit(value).cast("double").alias(name) for name, value in run.metrics.items())
-        texts = {name: None if v is None else str(v) for name, v in record.settings.items()}
-        settings = (
-            F.struct(F.lit(name).alias("name"), F.lit(text).alias("value"))
-            for name, text in texts.items()
-        )
-        return F.struct(
-            F.lit(number).cast("bigint").alias("run_id"),
-            F.lit(run.name).alias("model"),
-            F.struct(*metrics).alias("metrics"),
-            F.array(*settings).alias("best_params"),
-            F.lit(run.seconds).alias("train_seconds"),
-            F.lit(finished).alias("trained_at"),
-            F.lit(record.sampling_note).cast("string").alias("subsample_info"),
-        )
+        tested = {"n_test": n_test, "test_metrics": dict(zip(METRICS, measures))}
+        model.record = replace(model.record, trained_at=finished, **tested)
+        return written.withColumn("model", F.lit(name))
 
-    described = F.array(*(describe(*numbered) for numbered in enumerate(runs)))
-    return registries.select("registry_id", F.inline(described))
+    def write_points(scored: DataFrame) -> None:
+        write_table(points_by_region(scored), folder.path("reports", "actual_vs_predicted"))
 
-
-def own_registry(spark: SparkSession) -> DataFrame:
-    return local_table(spark, [(OWN_REGISTRY,)], "registry_id bigint")
-
-
-def _summary(runs: Sequence[Run], n_train: int, entries: DataFrame) -> DataFrame:
-    def facts(run: Run) -> tuple:
-        record = run.model.record
-        cv_rmse = None if record.cv_mse is None else math.sqrt(record.cv_mse)
-        return run.name, n_train, run.n_test, json.dumps(record.settings), cv_rmse
-
-    schema = "model string, n_train bigint, n_test bigint, best_params string, cv_rmse double"
-    trained = local_table(entries.sparkSession, map(facts, runs), schema)
-    recorded = [*METRICS, "train_seconds", "is_best"]
-    joined = trained.join(entries.select("model", "model_order", *recorded), "model")
-    return joined.select("model", "model_order", *trained.columns[1:], *recorded)
+    tests = [partial(evaluate, *named) for named in models.items()]
+    version, *scored = concurrently(folder.spark, [partial(folder.save_design, design), *tests])
+    saves = [partial(folder.save_model, *named, version) for named in models.items()]
+    concurrently(folder.spark, [*saves, partial(write_points, reduce(DataFrame.union, scored))])
 
 
 def train_models(
@@ -134,6 +125,7 @@ def train_models(
     selection: str = "all",
     tuning: Tuning = Tuning.FULL,
     other_registries: DataFrame | None = None,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> Training:
     """Train the selected models on the table or CSV files at ``source`` and fill ``output``.
 
@@ -142,28 +134,30 @@ def train_models(
     """
     if selection not in SELECTIONS:
         raise ValueError(f"Unknown selection {selection!r}; choose one of {', '.join(SELECTIONS)}")
-    folder = ModelFolder(spark, output)
-    reports = load_prices(spark, source, folder.path("upload"))
-    design = fit_features(reports, PRICE_FEATURES, checkpoint=True)
-    fitted = fit_models(design, SELECTIONS[selection], Tuning(tuning))
+    folder, spec = ModelFolder(spark, output), settings.spec
+    reports = load_prices(spark, source, folder.path("upload"), spec)
+    design = fit_features(reports, spec, settings.test_share, checkpoint=True)
+    models = fit_models(design, SELECTIONS[selection], Tuning(tuning), settings)
 
     def record() -> Training:
-        finished, runs = datetime.now(UTC), evaluate_and_save(fitted, design, folder)
-        feature_names = design.encoder.feature_names
-
-        def merged(entries: DataFrame, registries: DataFrame) -> DataFrame:
-            stored = registry.from_document_entries(entries)
-            return registry.registry_upsert(stored, as_registry_runs(runs, finished, registries))
-
-        own = materialize(merged(folder.load_registry(), own_registry(spark)))
-        folder.save_registry(own, feature_names)
-        documents = None
+        evaluate_and_save(models, design, folder)
+        feature_names, documents = design.encoder.feature_names, None
+        entries = folder.register(models, feature_names)
         if other_registries is not None:
-            others = merged(read_entries(other_registries), other_registries)
-            documents = to_documents(others, F.lit(feature_names))
+            stored = registry.from_document_entries(read_entries(other_registries))
+            merged = registry.registry_upsert(stored, as_runs(spark, models, other_registries))
+            documents = to_documents(merged, F.lit(feature_names))
             documents = write_table(documents, folder.path("registries"))
-        return Training(_summary(runs, design.encoder.n_train, own), documents)
+        return Training(models, design.encoder.n_train, entries, documents)
 
-    overview = partial(write_overview, reports, folder.path("overview"))
+    overview = partial(write_overview, reports, folder.path("overview"), spec)
     training, _ = concurrently(spark, [record, overview])
     return training
+
+
+def train_if_missing(spark: SparkSession, source: str, output: str, tuning: Tuning) -> ModelFolder:
+    """The model folder, after training all models unless all are completely saved."""
+    folder = ModelFolder(spark, output)
+    if not folder.has_all_artifacts():
+        train_models(spark, source, output, tuning=tuning)
+    return folder

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from forecourt.plans.searches import fit_model, price_regressor, search_report,
 from forecourt.prices import COUNTRY_WEIGHT, KEY, KNN
 from forecourt.queries.errors import MEASURES
 from forecourt.queries.features import STANDARDISED, WITH_DESIGN, training_design
-from forecourt.runtime import concurrently
 
 N_NEIGHBORS = 4
 
@@ -71,17 +68,12 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact four nearest training reports of every test report, under both metrics."""
     queries, candidates = _weighted_sides(spark, data_dir)
     index = neighbors.NeighborIndex.build(candidates.drop("label"), N_NEIGHBORS)
-
-    def pairs(metric: str) -> DataFrame:
-        found = index.search(queries.drop("label"), N_NEIGHBORS, metric)
-        return neighbors.neighbor_pairs(found, KEY).select(F.lit(metric).alias("metric"), "*")
-
-    searches = [partial(pairs, metric) for metric in neighbors.METRICS]
-    return reduce(DataFrame.union, concurrently(spark, searches))
+    found = index.search(queries.drop("label"), N_NEIGHBORS, neighbors.METRICS)
+    return neighbors.neighbor_pairs(found, KEY, "metric")
 
 
 def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the nearest training reports, found by searching only each query's own cell."""
+    """Nearly the nearest training reports, found by visiting fewer cells of the index."""
     queries, candidates = _weighted_sides(spark, data_dir)
     return neighbors.knn_join(queries, candidates, KEY, N_NEIGHBORS, "manhattan", exact=False)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import scoring
+from forecourt.plans import scoring, sweeps
 from forecourt.plans.model_folder import ModelFolder, SavedModel
 from forecourt.plans.searches import fit_model
 from forecourt.prices import KNN
@@ -26,6 +26,12 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def what_if_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's price under all three models as crude oil or tax moves over its range."""
+    models, curves = scratch_folder(spark, "models"), scratch_folder(spark, "curves")
+    return sweeps.what_if_sweep(spark, table_path(data_dir, "observations"), models, curves)
+
+
 ASKED = f"SELECT {AMPLIFIED.format(10)} FROM asked"
 PRICED = f"""priced AS (
     SELECT row_id, greatest({WEIGHTED_MEAN}, 0) AS predicted

@@ -3,6 +3,9 @@
 Each write goes to a new version subfolder and ends by creating a marker file in it. Readers take
 the newest marked version. A rerun thus replaces the earlier output, a stop during a write leaves
 the earlier output readable, and a job may read the very folder it writes to. Nothing is deleted.
+
+A small hint file names the last version begun and the complete one before it, so a folder that a
+stream has written a million times opens as fast as a new one. Without it the versions are listed.
 """
 
 from __future__ import annotations
@@ -10,17 +13,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.util import DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import concurrently
 
 COMPLETE_MARKER = "_COMPLETE"
+HINT_FILE = "_LATEST"
 ARTIFACT_FILE = "artifact.json"
 VERSION_DIGITS = 9
 VERSION_GLOB = "v" + "[0-9]" * VERSION_DIGITS + "-*"
@@ -46,16 +51,30 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return _last_match(spark, pattern) is not None
 
 
+def file_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files at any depth that Spark's readers would open, listed on demand."""
+    files, location = _locate(spark, pattern)
+    waiting = [iter(files.globStatus(location) or [])]
+    while waiting:
+        if (status := next(waiting[-1], None)) is None:
+            waiting.pop()
+        elif not (name := status.getPath().getName()).startswith(("_", ".")):
+            if status.isDirectory():
+                waiting.append(iter(files.listStatus(status.getPath())))
+            else:
+                yield name
+
+
 def require_path(spark: SparkSession, path: str) -> str:
     if not exists(spark, path):
         raise FileNotFoundError(f"Input not found: {path}")
     return path
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small new file."""
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Create a small file."""
     files, location = _locate(spark, path)
-    stream = files.create(location, False)
+    stream = files.create(location, overwrite)
     try:
         stream.write(bytearray(text.encode()))
     finally:
@@ -71,12 +90,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _hinted_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The names in the folder's hint, the newest first; none if it is missing or torn."""
+    if exists(spark, hint := f"{folder}/{HINT_FILE}"):
+        with suppress(Py4JJavaError, ValueError):
+            return json.loads(read_text(spark, hint))
+    return []
+
+
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a path to write to. It becomes the folder's content if the block ends normally."""
-    earlier = _last_match(spark, f"{folder}/{VERSION_GLOB}")
+    hinted = _hinted_versions(spark, folder)
+    earlier = hinted[0] if hinted else _last_match(spark, f"{folder}/{VERSION_GLOB}")
     number = int(version_name(earlier)[1 : 1 + VERSION_DIGITS]) + 1 if earlier else 1
     path = f"{folder}/v{number:0{VERSION_DIGITS}d}-{uuid.uuid4().hex[:8]}"
+    complete = earlier and current_version(spark, folder)
+    names = [version_name(version) for version in (path, complete) if version]
+    write_text(spark, f"{folder}/{HINT_FILE}", json.dumps(names), overwrite=True)
     yield path
     write_text(spark, f"{path}/{COMPLETE_MARKER}", "")
 
@@ -85,10 +116,12 @@ def version_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def current_version(spark: SparkSession, folder: str, name: str = VERSION_GLOB) -> str | None:
+def current_version(spark: SparkSession, folder: str, name: str | None = None) -> str | None:
     """The path of the newest completely written version, or of the one called ``name``."""
-    marker = _last_match(spark, f"{folder}/{name}/{COMPLETE_MARKER}")
-    return marker and marker.rpartition("/")[0]
+    for candidate in [name] if name else [*_hinted_versions(spark, folder), VERSION_GLOB]:
+        if marker := _last_match(spark, f"{folder}/{candidate}/{COMPLETE_MARKER}"):
+            return marker.rpartition("/")[0]
+    return None
 
 
 def current_versions(spark: SparkSession, folders: str) -> list[str]:
@@ -102,7 +135,7 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return current_version(spark, folder) is not None
 
 
-def _require_version(spark: SparkSession, folder: str, name: str = VERSION_GLOB) -> str:
+def _require_version(spark: SparkSession, folder: str, name: str | None = None) -> str:
     path = current_version(spark, folder, name)
     if path is None:
         raise FileNotFoundError(f"Nothing is completely saved in {folder}")
@@ -161,7 +194,7 @@ def load_artifact(
     spark: SparkSession, folder: str, kind: str, version: str | None = None
 ) -> Artifact:
     """Open the folder's artifact, refusing one of another kind."""
-    path = _require_version(spark, folder, version or VERSION_GLOB)
+    path = _require_version(spark, folder, version)
     file = f"{path}/{ARTIFACT_FILE}"
     description = json.loads(read_text(spark, file)) if exists(spark, file) else {"kind": "table"}
     if description["kind"] != kind:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -66,9 +64,8 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints. Capturing that would mix up the plans of threads."""
+    return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def within_rank_error(estimate: float, values, share: float, error: float = 0.001) -> bool:

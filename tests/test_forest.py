@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from forecourt.kernels.subtrees import Rules, grow
-from forecourt.models import ForestModel, ForestRegressor
-from forecourt.models.forest import plan_groves
+from forecourt.kernels.arrays import unpack
+from forecourt.kernels.chance import FeatureDraws, bootstrap_weights, root_draws
+from forecourt.kernels.subtrees import Cell, Rules, grow
+from forecourt.models import ForestModel, ForestRegressor, tree_tops
+from forecourt.models.groves import plan_groves
+from forecourt.operators import blocks
 from tests.comparing import tuples
 from tests.examples import curved, examples, predictions, r2
 
@@ -40,19 +43,24 @@ def coarse(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return (vectors * 4).round(), labels
 
 
+def grow_unweighted(vectors, labels, n_trees: int, rules: Rules):
+    weights, features = np.ones((n_trees, len(labels)), int), FeatureDraws(0, vectors.shape[1])
+    return grow(Cell(vectors, labels), weights, root_draws(0, 0, n_trees), 0, rules, features)
+
+
 @pytest.mark.parametrize("limits", [(99, 2, 1), (3, 2, 1), (99, 20, 1), (99, 2, 7), (0, 2, 1)])
 def test_a_subtree_equals_the_plain_tree(limits):
     vectors, labels = coarse(150)
-    rules, ones = Rules(*limits, n_drawn=4, bootstrap=False), np.ones(150, dtype=int)
-    ((_, trees),) = grow(vectors, labels, ones, 2, 0, [rules], seed=[0])
+    rules = Rules(*limits, n_drawn=4, bootstrap=False)
+    trees = grow_unweighted(vectors, labels, 2, rules)
     expected = plain_tree(vectors, labels, vectors, *limits)
     assert trees.total(vectors, 2, rules) / 2 == approx(expected)
 
 
 def test_drawing_goes_on_past_constant_features():
     vectors, labels = np.column_stack([np.zeros((50, 9)), np.arange(50)]), np.arange(50.0)
-    rules, ones = Rules(99, 2, 1, n_drawn=1, bootstrap=False), np.ones(50, dtype=int)
-    ((_, trees),) = grow(vectors, labels, ones, 5, 0, [rules], seed=[0])
+    rules = Rules(99, 2, 1, n_drawn=1, bootstrap=False)
+    trees = grow_unweighted(vectors, labels, 5, rules)
     assert trees.total(vectors, 5, rules) / 5 == approx(labels)
 
 
@@ -63,7 +71,7 @@ def test_a_tree_grown_across_cells_equals_the_plain_tree(spark, depth, min_split
         max_depth=depth, min_samples_split=min_split, min_samples_leaf=min_leaf, cell_points=150
     ).fit(examples(spark, vectors, labels))
     expected = plain_tree(vectors, labels, queries, depth, min_split, min_leaf, gains)
-    assert model.tops.n_points[model.tops.left < 0].max() <= 150
+    assert model.subtrees.select("cell").distinct().count() > 1
     assert predictions(model, examples(spark, queries)) == approx(expected)
     assert model.importances() == approx(gains / gains.sum())
 
@@ -71,7 +79,7 @@ def test_a_tree_grown_across_cells_equals_the_plain_tree(spark, depth, min_split
 def test_an_extreme_value_does_not_hide_the_other_splits(spark):
     values = np.append(np.arange(200.0), 1e15)
     rows = examples(spark, values[:, None], values >= 70)
-    model = ForestRegressor(min_samples_leaf=2, cell_points=150).fit(rows)
+    model = ForestRegressor(min_samples_leaf=2, max_thresholds=32, cell_points=150).fit(rows)
     assert predictions(model, rows) == approx((values >= 70).astype(float))
 
 
@@ -84,9 +92,7 @@ def test_trees_may_be_deeper_than_thirty_levels(spark):
 def test_a_random_forest_is_repeatable_and_beats_one_tree(spark):
     train, (vectors, labels) = examples(spark, *curved(900)), curved(300, seed=1)
     test = examples(spark, [*vectors, *vectors[:7]])
-    regressor = ForestRegressor(
-        n_estimators=25, bootstrap=True, max_features=3, cell_points=600, trees_per_top=10
-    )
+    regressor = ForestRegressor(n_estimators=25, bootstrap=True, max_features=3, cell_points=600)
     model = regressor.fit(train)
     predicted = predictions(model, test)
     assert predicted == approx(predictions(regressor.fit(train.repartition(3)), test))
@@ -127,19 +133,48 @@ def test_smaller_forests_are_prefixes_of_larger_ones(spark):
     groves = plan_groves([(120, rules), (60, rules._replace(max_depth=5))], [0], grove_trees=50)
     taken = [[member.n_trees for member in grove.members] for grove in groves]
     assert taken == [[50, 50], [50, 10], [20]]
-    regressor = ForestRegressor(bootstrap=True, trees_per_top=8)
+    regressor = ForestRegressor(bootstrap=True)
     sizes = [{"n_estimators": 1}, {"n_estimators": 20}]
     errors, _ = regressor.cross_validate(examples(spark, *curved(600)), sizes)
     one_tree, twenty = (np.mean([e.mse for e in errors if e.candidate == n]) for n in (0, 1))
     assert twenty < 0.7 * one_tree < 0.3
 
 
-def test_binning_bounds_the_points_but_spares_discrete_features(spark, tmp_path):
-    rng = np.random.default_rng(4)
-    vectors = np.column_stack([rng.uniform(size=6000), rng.integers(0, 40, 6000)])
-    labels = vectors[:, 0] + vectors[:, 1] % 2
-    rows = examples(spark, vectors, labels)
-    ForestRegressor(max_bins=8).fit(rows).save(str(tmp_path))
-    model = ForestModel.load(str(tmp_path))
-    assert (model.tops.n_points[0], model.tops.n_rows[0]) == (8 * 40, 6000)
-    assert r2(labels, predictions(model, rows)) > 0.99
+def test_a_forest_is_the_same_in_one_cell_and_across_cells_and_waves(spark, monkeypatch, tmp_path):
+    train, test = examples(spark, *curved(900)), examples(spark, *curved(200, seed=1))
+    regressor = ForestRegressor(
+        n_estimators=50, max_depth=2, bootstrap=True, max_features="sqrt", max_thresholds=40
+    )
+    whole = regressor.fit(train)
+    monkeypatch.setattr(tree_tops, "NODES_PER_WAVE", 90)
+    monkeypatch.setattr(blocks, "PARTS_PER_MERGE", 2)
+    regressor.with_settings({"cell_points": 300}).fit(train.repartition(3)).save(str(tmp_path))
+    in_cells = ForestModel.load(str(tmp_path))
+
+    assert predictions(in_cells, test) == approx(predictions(whole, test))
+    assert in_cells.importances() == approx(whole.importances())
+    waves = in_cells.tops.collect()
+    first_cuts = [cut for wave in waves for cut in unpack(wave.number)[: wave.n_trees]]
+    assert len(waves) > 1 and len(set(first_cuts)) > 10
+
+
+def test_a_search_scores_the_forest_that_a_fit_grows(spark):
+    rows, settings = examples(spark, *curved(450)), {"n_estimators": 3, "max_depth": 3}
+    regressor = ForestRegressor(bootstrap=True, max_features=2, min_samples_leaf=9)
+    in_cells = regressor.with_settings({"cell_points": 150})
+    errors, _ = in_cells.cross_validate(rows, [settings, {"n_estimators": 4}])
+    model = regressor.with_settings(settings).fit(rows.where("fold > 0"))
+    missed = predictions(model, rows.where("fold = 0")) - curved(450)[1][::3]
+    assert min(errors) == (0, 0, 150, approx(np.mean(missed**2)))
+
+
+def test_a_bootstrap_draws_each_row_once_on_average():
+    weights = bootstrap_weights(root_draws(1, 0, 2), np.arange(50_000, dtype=np.uint64))
+    assert [weights.mean(), weights.var(), (weights == 0).mean()] == approx([1, 1, 0.368], abs=0.02)
+    assert abs(np.corrcoef(weights)[0, 1]) < 0.02
+
+
+def test_rows_with_equal_features_are_resampled_singly(spark):
+    rows = examples(spark, np.zeros((40, 1)), np.arange(40))
+    trees = ForestRegressor(n_estimators=8, bootstrap=True).fit(rows).subtrees.collect()
+    assert len({value for batch in trees for value in unpack(batch.number)}) == 8

@@ -33,6 +33,16 @@ def test_only_exact_iso_days_are_dates(evaluate):
     assert evaluate(parse_date, [*good, *bad], "string") == [*good.values()] + [None] * len(bad)
 
 
+def test_a_timestamp_names_its_day_in_utc(evaluate, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    late, early = datetime(2024, 1, 31, 23, 30), datetime(1969, 12, 31, 23, 59, 59, 5)
+    days = [late.date(), early.date(), None]
+    instants = [late.replace(tzinfo=UTC), early.replace(tzinfo=UTC), None]
+    assert evaluate(parse_date, instants, "timestamp") == days
+    assert evaluate(parse_date, [late, early, None], "timestamp_ntz") == days
+    assert evaluate(lambda x: parse_date(x, "dd/MM/yyyy"), days, "date") == days
+
+
 def test_dates_may_follow_another_pattern(evaluate):
     days = evaluate(lambda x: parse_date(x, "dd/MM/yyyy"), ["17/05/2021", "junk"], "string")
     assert days == [date(2021, 5, 17), None]

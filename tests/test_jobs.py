@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from forecourt import cli
+from forecourt.operators.encoding import date_parts
 from forecourt.operators.validation import MissingColumnsError
 from forecourt.plans.analysis import analyse_errors
 from forecourt.plans.model_folder import ModelFolder
-from forecourt.plans.scoring import score_scenarios
+from forecourt.plans.scoring import load_scorer, score_scenarios
 from forecourt.plans.searches import Tuning
+from forecourt.plans.settings import TrainingSettings
 from forecourt.plans.startup import ensure_models_ready
 from forecourt.plans.study import run_study
+from forecourt.plans.sweeps import what_if_sweep
 from forecourt.plans.training import train_models
 from forecourt.prices import FOREST, KNN, MODEL_NAMES, SVM
-from forecourt.queries import features, quality, serving
+from forecourt.queries import features, modelling, profile, quality, serving
 from forecourt.queries.tables import table
 from forecourt.sources.store import COMPLETE_MARKER, read_table
-from tests.comparing import run_sql, tuples
+from tests.comparing import assert_matches_sql, run_sql, tuples
 
 VERBATIM_CSV = {
     "header": True,
@@ -60,6 +63,9 @@ def test_training_records_what_it_reports(spark, trained, data_dir):
     assert "searched on" in document["models"][SVM]["subsample_info"]
     importances = read_table(spark, f"{folder}/reports/feature_importance")
     assert {row.feature for row in importances.collect()} == set(document["feature_names"])
+    reports = {"comparison": 3, "best_per_metric": 5, "actual_vs_predicted": 3 * sizes[0]}
+    for name, size in reports.items():
+        assert read_table(spark, f"{folder}/reports/{name}").count() == size
     for (mean,) in read_table(spark, f"{folder}/overview/describe").select("mean").collect():
         assert mean == round(mean, 3)
 
@@ -108,6 +114,57 @@ def test_the_guard_does_only_what_is_needed(spark, history, own_copy):
     assert start() == (True, True, True)
 
 
+def test_a_stop_before_the_registry_is_saved_loses_no_metrics(spark, history, own_copy):
+    before, saved = comparison(own_copy), files_in(own_copy / "models")
+    next(own_copy.glob(f"registry/*/{COMPLETE_MARKER}")).unlink()
+    metrics = load_scorer(spark, history, str(own_copy)).test_metrics.table
+    assert dict(tuples(metrics, "model", "r2")) == {
+        name: entry["metrics"]["R2"] for name, entry in before["models"].items()
+    }
+    state = ensure_models_ready(spark, history, str(own_copy))
+    assert (state.ready, state.trained, files_in(own_copy / "models")) == (True, False, saved)
+    assert ModelFolder(spark, str(own_copy)).load_registry().count() == 3
+    assert comparison(own_copy) | {"generated_at": None} == before | {"generated_at": None}
+
+
+def test_a_table_may_give_year_and_month_in_place_of_a_date(spark, history, data_dir, tmp_path):
+    date_parts(spark.read.parquet(history)).drop("date").write.parquet(f"{tmp_path}/monthly")
+    train_models(spark, f"{tmp_path}/monthly", f"{tmp_path}/models", "rf", Tuning.NONE)
+    trend = read_table(spark, f"{tmp_path}/models/overview/trend")
+    assert_matches_sql(trend, profile.MONTHLY_MEAN_SQL, data_dir)
+
+
+def test_the_command_line_passes_on_the_training_settings():
+    options = """--date-column received_at --test-share 0.25 --folds 3 --country-weight 5
+        --svm-tune-size 2000 --svm-fit-size all --forest-draws 10"""
+    for given, expected in [("", TrainingSettings()), (options, modelling.BY_ARRIVAL)]:
+        arguments = cli.build_parser().parse_args(["train", "prices", "models", *given.split()])
+        assert cli._settings(arguments) == expected
+    for unusable in ({"test_share": 1}, {"folds": 1}, {"svm_fit_size": 0}):
+        with pytest.raises(ValueError):
+            TrainingSettings(**unusable)
+
+
+def test_sweeps_start_from_the_latest_reports(spark, history, data_dir, trained, tmp_path):
+    saved = files_in(Path(trained[0]))
+    curves = what_if_sweep(spark, history, trained[0], str(tmp_path)).toArrow().to_pandas()
+    latest = f"""{features.WITH_DESIGN}
+        FROM observations SEMI JOIN design USING (row_id) WHERE country IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY country ORDER BY date DESC, row_id DESC) = 1"""
+    bases = run_sql(latest, data_dir).to_pandas()
+    points = curves.merge(bases, on="country", validate="m:1")
+    assert len(points) == len(curves) == len(bases) * 3 * (261 + 1001)
+    assert not curves.duplicated(["country", "model", "varied", "step_no"]).any()
+    assert points.base_row_id.equals(points.row_id) and (points.predicted >= 0).all()
+    for varied, first, per_unit in [("brent_crude_usd", 20, 2), ("tax_percentage", 0, 10)]:
+        curve = points[points.varied == varied]
+        unmoved = curve[curve.value == curve[varied]]
+        assert curve.value.equals(first + curve.step_no / per_unit)
+        assert unmoved.predicted.equals(unmoved.base_predicted)
+        assert (curve.predicted != curve.base_predicted).groupby(curve.model).any().all()
+    assert len(unmoved) and files_in(Path(trained[0])) == saved
+
+
 def test_the_guards_exit_status_tells_whether_models_are_ready(spark, own_copy, tmp_path):
     arguments = ["ensure-ready", f"{tmp_path}/absent", str(own_copy)]
     assert cli.main(arguments) == 0
@@ -128,6 +185,7 @@ def test_the_analysis_agrees_with_training_and_adds_up(spark, trained, tmp_path)
     n_test = summary[KNN].n_test
     sizes = {"predictions": 3 * n_test, "qq_points": n_test, "residual_histogram": 45, "qq_fit": 1}
     sizes |= {"ranking": 3, "worst_predictions": 5, "rmse_by_region": 7, "mae_by_level": 7}
+    sizes |= {"actual_vs_predicted": 3 * n_test}
     assert {name: read_table(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 

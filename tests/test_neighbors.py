@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pytest import approx
 
-from forecourt.kernels.boxes import nearest
+from forecourt.kernels.boxes import leaves_within, nearest
 from forecourt.models import KnnRegressor
 from forecourt.models.base import Regressor
 from forecourt.operators import cells, neighbors
@@ -43,9 +43,10 @@ def awkward_points(n: int, seed: int) -> np.ndarray:
 
 @pytest.fixture
 def tiny_cells(monkeypatch):
-    """Forces many cells, sharded cells and several lanes per cell on a few hundred rows."""
+    """Forces many cells, some cut repeatedly, and several lanes per cell on a few hundred rows."""
     monkeypatch.setattr(neighbors, "CELL_POINTS", (60, 60))
     monkeypatch.setattr(neighbors, "MAX_CELL_POINTS", 50)
+    monkeypatch.setattr(neighbors, "MAX_SAMPLED", 400)
     monkeypatch.setattr(cells, "MIN_LANE_PROBES", 40)
     monkeypatch.setattr(cells, "MAX_LANE_PROBES", 40)
 
@@ -60,7 +61,7 @@ def test_the_search_inside_a_cell_is_exact(n, k, metric, seed):
 
 
 @pytest.mark.parametrize("metric", METRICS)
-def test_the_join_is_exact_across_cells_shards_and_lanes(spark, tiny_cells, metric):
+def test_the_join_is_exact_across_cells_and_lanes(spark, tiny_cells, metric):
     points, vectors = awkward_points(1500, 1), awkward_points(300, 2) + [4, 0, 0.05, 0]
     found = knn_join(examples(spark, vectors), examples(spark, points), "row_id", 7, metric)
     assert tuples(found) == brute_force(points, vectors, 7, metric)
@@ -72,10 +73,24 @@ def test_neighbours_can_be_kept_out_of_the_own_fold(spark, tiny_cells):
     index = NeighborIndex.build(rows, 5, fold="fold")
     found = neighbor_pairs(index.search(rows, 5, "manhattan", out_of_fold=True), "row_id")
     assert tuples(found) == brute_force(points, points, 5, "manhattan", out_of_fold=True)
-    assert index.shards.max() > 1
+    assert index.sizes.max() <= 50
     assert index.points.groupBy("features").count().agg(F.max("count")).first()[0] == 3 * 5
 
 
+def test_visits_per_query_stay_flat_at_ten_times_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_CELL_POINTS", 200)
+    monkeypatch.setattr(neighbors, "MAX_SAMPLED", 3_000)
+    rng, visits = np.random.default_rng(5), []
+    for n in (2_000, 20_000):
+        points, vectors = rng.random((n, 2)), rng.random((300, 2))
+        index = NeighborIndex.build(examples(spark, points), 4)
+        *_, distances = nearest(points, vectors, np.full(300, np.inf), 4, "manhattan")
+        _, visited = leaves_within(index.boxes, vectors, distances[3::4], "manhattan")
+        assert index.sizes.max() <= 200
+        visits.append(len(visited) / 300)
+    assert visits[1] < 1.25 * visits[0] < 2.5
+
+
 def test_too_few_candidates_or_queries(spark):
     two, none = examples(spark, [[0], [3]]), examples(spark, [])
     pairs = knn_join(two.where("row_id = 0"), two, "row_id", 4, "manhattan")

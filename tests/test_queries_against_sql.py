@@ -106,11 +106,26 @@ def odd_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of everything that is checkpointed or written, which a result only scans."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
+    return plans
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, odd_dir, query):
+def test_query_matches_its_sql(spark, data_dir, odd_dir, stored_plans, query):
     folders = data_dir, odd_dir
     results = concurrently(spark, [partial(query, spark, folder) for folder in folders])
     for result, folder in zip(results, folders):
-        plan = physical_plan(result)
+        plan = "".join([physical_plan(result), *stored_plans])
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
         assert_matches_sql(result, SQL_OF[query], folder)

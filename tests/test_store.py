@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from forecourt import runtime
+from forecourt.operators import lookup
 from forecourt.sources import store
 from forecourt.sources.price_files import read_parquet
 from tests.comparing import tuples
@@ -35,6 +36,38 @@ def test_a_half_written_output_counts_as_missing(spark, tmp_path):
         store.read_table(spark, str(tmp_path))
 
 
+def test_a_folder_is_listed_only_without_a_usable_hint(spark, tmp_path, monkeypatch):
+    def write() -> str:
+        with store.new_version(spark, str(tmp_path)) as path:
+            return store.version_name(path)
+
+    patterns, last_match = [write()], store._last_match
+    monkeypatch.setattr(store, "_last_match", lambda s, p: patterns.append(p) or last_match(s, p))
+    newest = [write() for _ in range(5)][-1]
+    assert store.current_version(spark, str(tmp_path)).endswith(newest)
+    assert not any("*" in pattern for pattern in patterns)
+
+    (tmp_path / store.HINT_FILE).write_text('["v0000')
+    assert store.current_version(spark, str(tmp_path)).endswith(newest)
+    assert write().startswith("v000000007-")
+
+
+def test_a_lookup_is_measured_before_any_row_is_collected(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1 << 20)
+    collected, to_arrow = [], type(spark.range(0)).toArrow
+
+    def watched(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", watched)
+    wide = spark.range(30).selectExpr("id", "repeat('x', 100000) AS note")
+    assert lookup.collect_if_small(wide) is None and not lookup.Lookup.of(wide, ["id"]).is_small
+    assert lookup.Lookup.of(wide.limit(3), ["id"]).is_small
+    assert sum(table.nbytes for table in collected) < 10_000
+    assert lookup.collect_if_small(spark.range(5_000)).num_rows == 5_000
+
+
 def test_an_empty_table_keeps_its_schema(spark, frame, tmp_path):
     store.write_table(frame([], "a int, b string"), str(tmp_path))
     assert store.read_table(spark, str(tmp_path)).dtypes == [("a", "int"), ("b", "string")]

@@ -5,7 +5,10 @@ import pytest
 from pytest import approx
 
 from forecourt.kernels import tube
-from forecourt.models import SupportVectorRegressor, svr
+from forecourt.models import SupportVectorModel, SupportVectorRegressor, svr
+from forecourt.models.base import FitError, Regressor
+from forecourt.models.tuning import search
+from forecourt.operators import blocks
 from tests.examples import curved, examples, predictions, r2
 
 
@@ -58,9 +61,10 @@ def test_the_linear_solver_copes_with_odd_labels(seed):
     noise = [0, 1e-3, 1, 30][seed % 4] * rng.standard_cauchy(len(vectors))
     labels, basis = vectors @ [1, -2, 0] + noise + 1e3 * (seed % 2), tube.Basis("linear", 0, 3)
     values, penalty = basis.expand(vectors), basis.penalty()
-    weights, converged = tube.minimise(
-        lambda sums: sums(values, labels), penalty, c=3, epsilon=0.01, tolerance=1e-3, max_steps=100
-    )
+    fit = tube.Descent(c=3, epsilon=0.01, tolerance=1e-3, steps_left=100)
+    while fit.phase in tube.UNDER_WAY:
+        fit = fit.advance(fit.sums(values, labels), penalty)
+    weights, converged = fit.weights, fit.phase == tube.CONVERGED
     loss = np.maximum(np.abs(labels - values @ weights) - 0.01, 0).sum()
     bound = dual_bound(vectors @ vectors.T, labels, 3, 0.01)
     assert converged and weights @ penalty @ weights / 2 + 3 * loss <= 1.005 * bound
@@ -79,7 +83,7 @@ def test_landmarks_are_not_wasted_on_copies():
 
 
 def test_few_landmarks_and_merged_sums_learn_a_curve(spark, monkeypatch):
-    monkeypatch.setattr(svr, "SUMS_PER_MERGE", 3)
+    monkeypatch.setattr(blocks, "PARTS_PER_MERGE", 3)
     train = examples(spark, *curved(3000)).repartition(10)
     model = SupportVectorRegressor(n_landmarks=80).fit(train)
     vectors, labels = curved(300, seed=1)
@@ -104,10 +108,23 @@ def test_kernel_widths(spark):
     assert svr.gamma_value("scale", 2, 0.0) == 1
 
 
-def test_searching_in_tasks_equals_distributed_fits(spark, monkeypatch):
+def test_shared_passes_equal_separate_fits_under_any_partitioning(spark):
     rows = examples(spark, *curved(120)).where("fold < 2")
     regressor, candidates = SupportVectorRegressor(C=1), [{"gamma": "scale"}, {"kernel": "linear"}]
-    in_tasks, _ = regressor.cross_validate(rows, candidates)
-    monkeypatch.setattr(svr, "MAX_ROWS_FOR_TASK_FITS", 0)
-    distributed, _ = regressor.cross_validate(rows, candidates)
-    assert np.array(sorted(in_tasks)) == approx(np.array(sorted(distributed)), rel=1e-3)
+    separate, _ = Regressor._cross_validate(regressor, regressor._examples(rows, "fold"), candidates)
+    for n_parts in (1, 2):
+        shared, _ = regressor.cross_validate(rows.repartition(n_parts), candidates)
+        assert np.array(sorted(shared)) == approx(np.array(sorted(separate)), rel=1e-3)
+
+
+def test_a_fit_that_fails_has_no_score_and_stops_no_search(spark):
+    rows, overflowing = examples(spark, *curved(60)), {"kernel": "poly", "gamma": 1e200}
+    found = search(SupportVectorRegressor(C=1), [overflowing, {}], rows.coalesce(1))
+    assert (found.scores[0], found.best) == (None, 1) and found.model.record.converged
+    with pytest.raises(FitError):
+        SupportVectorRegressor(**overflowing).fit(rows)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, tmp_path):
+    SupportVectorRegressor(max_steps=1).fit(examples(spark, *curved(60))).save(str(tmp_path))
+    assert not SupportVectorModel.load(str(tmp_path)).record.converged

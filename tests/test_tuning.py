@@ -15,7 +15,7 @@ from forecourt.models import (
     SupportVectorRegressor,
 )
 from forecourt.models.tuning import grid, random_draws, search, tune_then_refit
-from forecourt.plans.searches import CANDIDATES, FOREST_SPACE, Tuning
+from forecourt.plans.searches import FOREST_SPACE, candidates_for
 from forecourt.prices import FOREST, KNN, SVM
 from tests.comparing import physical_plan
 from tests.examples import curved, examples, predictions
@@ -35,7 +35,7 @@ def test_random_draws_are_distinct_and_repeatable():
 
 
 def test_the_full_searches():
-    full = CANDIDATES[Tuning.FULL]
+    full = {name: candidates_for(name) for name in (KNN, SVM, FOREST)}
     assert [len(full[name]) for name in (KNN, SVM, FOREST)] == [32, 60, 30]
     assert full[SVM][1] == {"C": 0.1, "epsilon": 0.01, "gamma": "scale", "kernel": "poly"}
     assert full[SVM][48] == {"C": 0.1, "epsilon": 0.01, "gamma": None, "kernel": "linear"}
@@ -68,13 +68,13 @@ def test_tuning_on_a_sample_notes_both_sizes(spark, fit_size, n_fit):
     "regressor",
     [
         KnnRegressor(feature_weights={1: 3}),
-        SupportVectorRegressor(C=1),
+        SupportVectorRegressor(C=1, n_landmarks=30),
         SupportVectorRegressor(kernel="poly"),
-        ForestRegressor(n_estimators=5, max_features="sqrt", cell_points=110, trees_per_top=3),
+        ForestRegressor(n_estimators=5, max_features="sqrt", cell_points=110, seed=7),
     ],
     ids=["knn", "rbf", "poly", "forest"],
 )
-def test_a_loaded_model_predicts_exactly_the_same(spark, tmp_path, regressor):
+def test_a_model_predicts_the_same_when_loaded_or_refit_from_its_record(spark, tmp_path, regressor):
     with pytest.raises(RuntimeError, match="not trained"):
         regressor.save(str(tmp_path))
     model = search(regressor, [{}], examples(spark, *curved(120))).model
@@ -82,6 +82,9 @@ def test_a_loaded_model_predicts_exactly_the_same(spark, tmp_path, regressor):
     loaded, unseen = type(model).load(str(tmp_path)), examples(spark, *curved(50, seed=1))
     assert loaded.record == model.record and loaded.record.cv_mse > 0
     assert list(predictions(loaded, unseen)) == list(predictions(model, unseen))
+    again = type(regressor)(**loaded.record.settings, **loaded.record.fixed_settings)
+    refit = again.fit(examples(spark, *curved(120)))
+    assert predictions(refit, unseen) == approx(predictions(model, unseen))
     if not isinstance(model, KnnModel):
         with pytest.raises(TypeError, match="not a saved nearest-neighbour model"):
             KnnModel.load(str(tmp_path))

@@ -6,7 +6,8 @@ the body is what other parts of the page must reach (Sun, Song and Liao, "DOM Ba
 Extraction via Text Density", 2011).
 
 Density cannot tell an article from a long comment or notice, so the page's own markup is heard
-first: what it calls furniture is not counted, and the heart lies in what it calls the main content.
+too: what it calls furniture is not counted, and sums weigh more in what it calls the main content
+and under the headline.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ from forecourt.llm.per_text import per_text
 
 # Elements that are a part of an article and never the whole of it.
 PARTS = frozenset("blockquote dd dl figure li ol section table tbody tfoot thead tr ul".split())
-# Elements that are a menu if they have several links and little else.
+# Elements that are a menu or an advert if they hold links and little else.
 POSSIBLE_MENUS = frozenset("div dl ol section table ul".split())
 MENU_LINK_SHARE = 0.8
-# A part away from the heart must have this share of the heart's density sum.
-LEAST_SUM_SHARE = 0.25
+# How many times a density sum counts within marked content, and next to a heading.
+MARKED_WEIGHT = 8
+HEADING_WEIGHTS = {"h1": 4, "h2": 2}
+# A block that is styled like the heart continues the article if it has this share of its density
+# sum. Where both have the same class name, reaching the threshold is enough.
+LEAST_SUM_SHARE = 0.5
 
 
 @dataclass(slots=True)
@@ -40,6 +45,7 @@ class _Counts:
     links: int = 0
     density: float = 0.0
     density_sum: float = 0.0
+    heading_weight: int = 1
 
     def composite_density(self, page_link_share: float) -> float:
         """Characters per tag, weighted by how few of either belong to links."""
@@ -54,18 +60,19 @@ class _Counts:
 def _hide_furniture(nodes: list[Node]) -> None:
     """Hide what the markup calls furniture, unless it is a wrapper around the article."""
     chars = [len(node.text.strip()) for node in nodes]
-    has_headline, has_article = [node.tag == "h1" for node in nodes], [False] * len(nodes)
+    has_article = [False] * len(nodes)
     for at in range(len(nodes) - 1, 0, -1):
         node = nodes[at]
-        has_article[at] |= node.is_main or node.tag == "article" and has_headline[at]
+        node.has_headline |= node.tag == "h1"
+        has_article[at] |= node.is_main or node.tag == "article" and node.has_headline
         if not node.is_hidden:
             chars[node.parent] += chars[at]
-            has_headline[node.parent] |= has_headline[at]
+            nodes[node.parent].has_headline |= node.has_headline
             has_article[node.parent] |= has_article[at]
     for at, node in enumerate(nodes):
         if node.is_furniture and not has_article[at]:
             may_wrap = not has_article[0] and (node.tag == "form" or node.tag not in FURNITURE)
-            node.is_hidden |= not (may_wrap and has_headline[at] and 2 * chars[at] > chars[0])
+            node.is_hidden |= not (may_wrap and node.has_headline and 2 * chars[at] > chars[0])
 
 
 class _Page:
@@ -87,7 +94,10 @@ class _Page:
         for own in counts.values():
             own.density = own.composite_density(page_link_share)
         for node, own in upwards:
-            counts[node.parent].density_sum += own.density
+            above = counts[node.parent]
+            above.density_sum += own.density
+            if node.tag in HEADING_WEIGHTS and own.chars > own.link_chars:
+                above.heading_weight = max(above.heading_weight, HEADING_WEIGHTS[node.tag])
 
     def walk(self, top: int, skip: Callable[[int], bool] | None = None) -> Iterator[int]:
         """A subtree in page order, without hidden branches and those to ``skip``."""
@@ -105,48 +115,56 @@ class _Page:
             path.append(self.nodes[path[-1]].parent)
         return path
 
-    def densest(self, candidates: Iterator[int]) -> int | None:
-        """The first container with the largest density sum."""
-        containers = (at for at in candidates if self.nodes[at].tag in CONTAINERS)
-        return max(containers, key=lambda at: self.counts[at].density_sum, default=None)
-
-    def marked_as_content(self) -> Iterator[int]:
-        """The nodes within articles, or else within the main content, if those have any text."""
-        for is_marked in (lambda node: node.tag == "article", lambda node: node.is_main):
-            end = 0
-            for at, own in self.counts.items():
-                if at >= end and own.chars > own.link_chars and is_marked(self.nodes[at]):
-                    end = self.nodes[at].end
-                    yield from self.walk(at)
-            if end:
-                return
+    def heart(self) -> int:
+        """The first container with the largest weighted density sum.
+
+        If the content that the page marks has the headline, nothing outside of it competes.
+        """
+        best, end, has_headline = (False, 0.0, 0), 0, False
+        for at, own in self.counts.items():
+            node = self.nodes[at]
+            if node.tag not in CONTAINERS or own.chars == own.link_chars:
+                continue
+            if at >= end and (node.is_main or node.tag == "article"):
+                end, has_headline = node.end, node.has_headline
+            marks = (at < end) + (node.tag == "article" and node.has_headline)
+            weight = own.heading_weight * MARKED_WEIGHT**marks
+            best = max(best, (at < end and has_headline, weight * own.density_sum, -at))
+        return -best[-1]
 
     def is_menu(self, at: int) -> bool:
         own = self.counts[at]
-        mostly_links = own.links > 1 and own.link_chars > MENU_LINK_SHARE * own.chars
-        return mostly_links and self.nodes[at].tag in POSSIBLE_MENUS
+        return own.link_chars > MENU_LINK_SHARE * own.chars and self.nodes[at].tag in POSSIBLE_MENUS
+
+    def is_running_text(self, top: int) -> bool:
+        """Whether a block is mostly its own paragraphs, unlike a list of comments or teasers."""
+        nested = (at for at in self.walk(top) if self.nodes[at].parent == top)
+        boxed = sum(self.counts[at].chars for at in nested if self.nodes[at].tag in CONTAINERS)
+        return 2 * boxed < self.counts[top].chars
 
     def article_parts(self) -> list[int]:
         """The tops of the subtrees that make up the article, in page order."""
         nodes, counts = self.nodes, self.counts
-        eligible = dict.fromkeys(self.marked_as_content()) or counts
-        heart = self.densest(iter(eligible)) or 0
-        path = self.path_from(heart)
+        path = self.path_from(self.heart())
         threshold = min(counts[at].density for at in path)
         articles = (at for at in path if nodes[at].tag == "article")
         whole = next(articles, None) or next(at for at in path if nodes[at].tag not in PARTS)
+        style = nodes[whole].tag, nodes[whole].classes
+        least_sum = 0 if nodes[whole].classes else LEAST_SUM_SHARE * counts[whole].density_sum
+
+        def continues(at: int) -> bool:
+            is_dense = counts[at].density >= threshold and counts[at].density_sum >= least_sum
+            is_alike = (nodes[at].tag, nodes[at].classes) == style and nodes[at].tag != "article"
+            return is_dense and is_alike and self.is_running_text(at)
 
-        above, parts = set(path[path.index(whole) + 1 :]), [whole]
-        beside = [at for at in eligible if nodes[at].parent in above and at not in above]
+        above = set(path[path.index(whole) + 1 :])
+        beside = [at for at in counts if nodes[at].parent in above and at not in above]
         beside = [at for at in beside if nodes[at].tag in BLOCKS and counts[at].chars]
-        for at, following in zip(beside, [*beside[1:], None]):
-            if nodes[at].tag in HEADINGS and following == whole:
-                parts.append(at)
-            elif at != whole and counts[at].density >= threshold:
-                best = self.densest(self.walk(at)) or at
-                if counts[best].density_sum >= LEAST_SUM_SHARE * counts[heart].density_sum:
-                    parts.append(best)
-        return sorted(parts)
+        parts = sorted({whole, *filter(continues, beside)})
+        headline = [at for at in beside if at < parts[0]][-1:]
+        if nodes[parts[0]].has_headline or not all(nodes[at].tag in HEADINGS for at in headline):
+            return parts
+        return headline + parts
 
 
 def extract_main_text(html: str) -> str:

@@ -63,6 +63,8 @@ class Node:
     text: str = ""
     line: int = 0
     in_link: bool = False
+    classes: str = ""
+    has_headline: bool = False
     is_hidden: bool = False
     is_furniture: bool = False
     is_main: bool = False
@@ -92,7 +94,7 @@ class _TreeBuilder(HTMLParser):
         marks |= FURNITURE & {node.tag}
         if self.n_open["article"] or words & ARTICLE_WORDS:
             marks -= {"header"}
-        node.is_furniture = bool(marks)
+        node.classes, node.is_furniture = attributes.get("class") or "", bool(marks)
         node.is_main = "main" in (node.tag, attributes.get("role"))
         node.is_hidden |= "hidden" in attributes
         node.is_hidden |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -23,18 +23,22 @@ HEADLINE = "<h1>Tides &amp; ferries</h1>"
 FIRST = f"<p>{LINES[1].replace(' hour ', '\n  <em>hour</em> ')}</p><p>{LINES[2]}</p>"
 SECOND = f"<p>{LINES[3].replace('timetable', '<a href=/t>time</a>table')}</p>"
 STORY = HEADLINE + FIRST + SECOND
+UNCLOSED = STORY.replace("</p>", "<br>").replace("<p>", "<p><b>")
 LINKS = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8))
 CHATTER = "<p>" + "I disagree with every word of this and will now explain why. " * 20 + "</p>"
+REMARK = "<p>This is about as long as a paragraph of the article, but it is no part of it.</p>"
 
 LAYOUTS = {
     "semantic": f"""<head><title>Site</title><style>p {{}}</style><script>a = "</p>"</script></head>
         <header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}</article>
         <section id=comments><article>{CHATTER}</article></section></main>
         <aside>{CHATTER}</aside><footer>&copy; Site</footer>""",
-    "named divs": f"""<div class="cookieNotice">{CHATTER}</div><div class="page has-sidebar">
-        <div>{STORY}{"<div class=ad-slot>Buy</div>"}</div><div id=sidebar>More</div></div>""".replace(
-        CHATTER, "We use cookies."
-    ),
+    "named divs": f"""<div class="cookieNotice">We use cookies.</div>
+        <div class="page has-sidebar"><div>{STORY}<div class=ad-slot>Buy</div></div>
+        <div id=sidebar>More</div></div>""",
+    "meaningless names": f"""<div class=a1>{REMARK}</div><div class=b2><div class=c3>{HEADLINE}
+        {FIRST}<div class=d4><a href=/buy>Buy now</a></div>{SECOND}</div>
+        <div class=e5>{f"<div class=f6><a href=/u>Sam</a>{REMARK}</div>" * 5}</div></div>""",
     "unnamed divs": f"""<div><ul>{LINKS}</ul></div><div><div>{STORY}</div>
         <div><ul>{LINKS}</ul></div></div><div>Imprint <a href=/i>here</a></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Home</a></table>",
@@ -44,7 +48,7 @@ LAYOUTS = {
         <div class=advert>Buy</div><form>Sign up<input></form><p hidden>No</p><ul>{LINKS}</ul>
         <div style="display: none">No</div>{SECOND}</article><div>{CHATTER}</div>""",
     "inside a form": f"<form><ul>{LINKS}</ul><div>{STORY}</div></form>",
-    "unclosed": f"<nav><ul>{LINKS}<article>{STORY.replace('</p>', '<br>').replace('<p>', '<p><b>')}",
+    "unclosed": f"<nav><ul>{LINKS}<article>{UNCLOSED}",
     "cut off": f"<![if x]><![oddity]><div>{STORY}<img alt='never closed",
 }
 
@@ -64,7 +68,7 @@ def test_lists_quotations_and_breaks_are_blocks():
     assert extract_main_text(page) == "a\nb\nc\nd e\nf\ng"
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[&#; x'", "p", "a", "<td>", "</a>", "<article>", "<main>"])))
+@given(st.lists(st.sampled_from([*"<>/!-[&#; x'pa", "<td>", "</a>", "<article>", "<main>"])))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = extract_main_text("".join(pieces))
     assert all(line == " ".join(line.split()) != "" for line in text.splitlines())
@@ -78,7 +82,7 @@ def test_awkward_pages(corpus):
         "plain text": "plain text",
         "<div>" * 20_000 + "deep": "deep",
         "<p>long</p>" * 30_000: "\n".join(["long"] * 30_000),
-        f"<p>&#{'9' * 5_000};": "�",
+        f"<p>&#{'9' * 5_000};": "\ufffd",
     }
     found = corpus([*pages, *pages]).select("text", main_text("text")).collect()
     assert len(found) == 2 * len(pages) and dict(found) == pages

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.names import as_column
 from forecourt.llm.text import whole_text
+from forecourt.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,11 @@ class Columns:
         return F.concat_ws(":", content, named[0]).alias("row_key")
 
 
-def _wrapped(docs: DataFrame, row_key: Column) -> DataFrame:
-    """Inside the struct ``row``, no input column can clash with a working column."""
-    return docs.select(row_key, F.struct("*").alias("row"))
-
-
 def one_row_per_key(docs: DataFrame, row_key: Column) -> DataFrame:
-    """``row_key`` and one whole ``row`` that has it. Repeats are dropped before the shuffle."""
+    """``row_key`` and one whole ``row`` that has it. Repeats are dropped before the shuffle.
+
+    Inside the struct ``row``, no input column can clash with a working column.
+    """
     others = F.xxhash64(*(as_column(name).cast("string") for name in docs.columns))
     ranked = docs.select(row_key, F.struct("*").alias("row"), others.alias("tie_break"))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("tie_break"))
@@ -47,5 +46,10 @@ def one_row_per_key(docs: DataFrame, row_key: Column) -> DataFrame:
 
 def chosen_rows(docs: DataFrame, row_key: Column, chosen: DataFrame, *, once: bool) -> DataFrame:
     """The unchanged rows whose ``row_key`` is in ``chosen``: all of them, or one for each key."""
-    rows = one_row_per_key(docs, row_key) if once else _wrapped(docs, row_key)
-    return rows.join(chosen.select("row_key").hint("merge"), "row_key", "left_semi").select("row.*")
+    keys = chosen.select("row_key").distinct()
+    if once:
+        rows = one_row_per_key(docs, row_key)
+    else:
+        # Against a plain table of keys, adaptive execution can split a much repeated row.
+        rows, keys = docs.select(row_key, F.struct("*").alias("row")), materialize(keys)
+    return rows.join(keys.hint("merge"), "row_key", "left_semi").select("row.*")

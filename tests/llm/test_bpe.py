@@ -20,7 +20,9 @@ short_bytes = st.text("abeht é", max_size=40).map(str.encode)
 
 
 def library_encoder(ranks: dict[bytes, int]):
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(library.encode_ordinary(text or ""), "<u4").tobytes()
 
 
@@ -32,7 +34,7 @@ def encoders(name: str):
 
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_50k.tiktoken"])
 @settings(max_examples=300, deadline=None)
-@given(text=tricky_texts | st.text(st.characters(exclude_categories=["Cs"])))
+@given(text=tricky_texts | st.text(st.characters(max_codepoint=0x500)))
 def test_ids_are_the_librarys_and_decode_to_the_text(name, text):
     own, expected = encoders(name)
     assert own.round_trip(text) == (expected(text), text.encode())

@@ -16,7 +16,7 @@ def test_the_query_matches_its_sql(spark, data_dir):
 
 
 def test_only_ascii_white_space_is_normalised(spark, corpus, tmp_path):
-    texts = [*AWKWARD, "a b", "a \t\x0b\x0c b", "a\nb", " a b", "a b", "A b"]
+    texts = [*AWKWARD, "a b", "a \t\x0b\x0c b", "a\nb", " a b", "a\u00a0b", "A b"]
     found = DigestIndex(spark, str(tmp_path)).add(corpus(texts), "first")
     expected = [sha256(re.sub(r"[ \t-\r]+", " ", text or "")) for text in texts]
     assert tuples(found, "doc_id", "text_sha256", "keep_id") == [
@@ -25,7 +25,8 @@ def test_only_ascii_white_space_is_normalised(spark, corpus, tmp_path):
 
 
 def test_null_ids_and_repeated_rows(spark, corpus, tmp_path):
-    rows = [(5, "a b", "s"), (5, "a b", "t"), (5, "a  b", "s"), (None, "a b", None), (None, "c", "s")]
+    rows = [(5, "a b", "s"), (5, "a b", "t"), (5, "a  b", "s")]
+    rows += [(None, "a b", None), (None, "c", "s")]
     docs, index = corpus(rows), DigestIndex(spark, str(tmp_path))
     assert tuples(index.add(docs, "first"), *VERDICT) == [
         (None, None, 1, True),

@@ -17,17 +17,17 @@ from tests.comparing import tuples
 def test_a_hot_group_gets_its_aggregate_in_many_tasks(spark, many_partitions):
     rows = spark.range(3_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
     groups = SaltedGroups(rows, ["key"], "id")
-    sized = groups.with_aggregates(F.count("*").alias("n")).withColumn("task", F.spark_partition_id())
-    found = sized.collect()
-    assert sorted((row.id, row.n) for row in found) == [(n, 1 if n % 3 else 1_000) for n in range(3_000)]
+    sized = groups.with_aggregates(F.count("*").alias("n"))
+    found = sized.withColumn("task", F.spark_partition_id()).collect()
+    assert tuples(sized, "id", "n") == [(n, 1 if n % 3 else 1_000) for n in range(3_000)]
     assert max(Counter(row.task for row in found if row.key == -1).values()) < 300
     copies = groups.summary().selectExpr("sum(bit_count(_salts))").first()[0]
     assert copies == 2_000 + SALTS
 
 
 def test_sums_are_carried_across_slices(frame, many_partitions):
-    rng = random.Random(1)
-    rows = [(rng.choice(["hot", "hot", "hot", "rare", None]), n, rng.randrange(9)) for n in range(500)]
+    rng, names = random.Random(1), ["hot", "hot", "hot", "rare", None]
+    rows = [(rng.choice(names), n, rng.randrange(9)) for n in range(500)]
     table = frame(rows, "name string, place int, amount int")
     expected, so_far = {}, Counter()
     for name, place, amount in rows:

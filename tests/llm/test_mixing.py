@@ -12,7 +12,7 @@ from forecourt.llm.mixing import Mix
 from tests.comparing import tuples
 from tests.llm.texts import AWKWARD, prose
 
-SOURCES = ["hot"] * 12 + ["Zed", "a", "a", "é", "🙂", "￮", None]
+SOURCES = ["hot"] * 12 + ["Zed", "a", "a", "é", "🙂", "\uffee", None]
 
 
 def n_words(text: str | None) -> int:

@@ -48,8 +48,8 @@ def detector(spark) -> PiiDetector:
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(detector, corpus):
-    pieces = [*"@.+- ()_\n0179é🙂", "a", "b.c", "x@y.z", "255", "256", "10.0.0.1", "+1 555", "0123456"]
-    pieces += ["4111111111111111", "4111 1111-1111 1111", "0000000000000"]
+    pieces = [*"@.+- ()_\n0179é🙂", "a", "b.c", "x@y.z", "255", "256", "10.0.0.1"]
+    pieces += ["+1 555", "0123456", "4111111111111111", "4111 1111-1111 1111", "0000000000000"]
     rng = random.Random(6)
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(1_500)]
     for row in detector.scan(corpus(texts)).select("text", "spans").collect():
@@ -76,7 +76,7 @@ def test_format_and_context_decide_what_is_redacted(detector, corpus):
         "seen on 2001:db8::8a2e:370 and 192.0.2.7": "seen on [IP] and [IP]",
         "so 4111111111111111 5500000000000004 too": "so [CARD] [CARD] too",
         "so +1 (202) 555-0143 198.151.100.204 too": "so [PHONE] [IP] too",
-        "﻿root@192.0.2.7﻿!": "﻿[EMAIL]﻿!",
+        "\ufeffroot@192.0.2.7\ufeff!": "\ufeff[EMAIL]\ufeff!",
     }
     harmless = [
         "Order 2025550143 is on its way",

@@ -36,7 +36,7 @@ def test_sparse_sites_are_drawn_toward_the_level_above(frame):
         rate = rng.betavariate(3, 3)
         for path in range(4):
             own = min(max(rng.gauss(rate, 0.1), 0), 1)
-            rows += [("other", f"h{host}", f"p{path}", float(rng.random() < own)) for _ in range(30)]
+            rows += [("", f"h{host}", f"p{path}", float(rng.random() < own)) for _ in range(30)]
     rows += [("large", "bad", "main", 0.0)] * 200 + [("small", "tiny", "main", 0.0)] * 3
     rows += [("new path", "bad", "new", 1.0), ("alone", None, None, 1.0)]
     found = {row.name: row for row in with_site_priors(frame(rows, SITES)).collect()}
@@ -58,7 +58,7 @@ def test_the_site_decides_a_doubtful_text(corpus, frame):
     # Made-up spam, and a text that is labelled good as often as bad.
     good, bad, doubtful = "The river runs to the sea.", "BUY!!! NOW!!! $$$ WIN!!!", "12 34 56"
     examples = [good] * 10 + [bad] * 10 + [doubtful] * 10
-    labels = [(at, int(text == good or text == doubtful and at % 2)) for at, text in enumerate(examples)]
+    labels = list(enumerate([1] * 10 + [0] * 10 + [0, 1] * 5))
     fitted = TextClassifier.fit(corpus(examples), frame(labels, LABELS))
     rows = [(10, good, "library")] * 20 + [(20, bad, "spam")] * 20
     docs = corpus([*rows, (1, doubtful, "library"), (2, doubtful, "spam")])

@@ -14,14 +14,15 @@ AWKWARD = [
     "\n\t \r\n",
     "one",
     "It's   two  spaces\n\n\nand I'll say <|endoftext|> so",
-    "naïve café 東京 🙂👩‍👩‍👧 é İstanbul ẞ\x00\x1f﻿",
+    "naïve café 東京 🙂👩\u200d👩\u200d👧 e\u0301 İstanbul\u00a0ẞ\x00\x1f\ufeff",
     "x" * 40_000,
     "7" * 40_000,
     " " * 20_000 + "end",
     "lorem ipsum dolor. " * 15_000,
 ]
 
-FRAGMENTS = [*"ab é1.,'\n\t", "  ", "'ll", "'s", "the", " the", "🙂", "東", "<|endoftext|>", "<|", "aaaa"]
+FRAGMENTS = [*"ab é1.,'\n\t", "  ", "'ll", "'s", "the", " the"]
+FRAGMENTS += ["🙂", "東", "<|endoftext|>", "<|", "aaaa"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=300).map("".join)
 
 

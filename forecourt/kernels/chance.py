@@ -33,7 +33,7 @@ def child_draws(draws: np.ndarray) -> np.ndarray:
 
 
 def bootstrap_weights(roots: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Trees by rows: how often each tree draws each row, once on average (Oza and Russell, 2001)."""
+    """Trees by rows: how often a tree draws a row, once on average (Oza and Russell, 2001)."""
     return np.searchsorted(_POISSON, scramble(roots[:, None] ^ rows) >> 32)
 
 

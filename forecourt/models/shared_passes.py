@@ -35,7 +35,7 @@ class Team(NamedTuple):
 
 
 def _pieces(rows: np.ndarray) -> list[np.ndarray]:
-    """Few enough rows to expand at once. Similar rows share a piece, where most landmarks vanish."""
+    """Few enough rows to expand at once, and so similar that most landmarks vanish on them."""
     if not len(rows):
         return []
     widest = rows["features"][:, rows["features"].var(axis=0).argmax()]
@@ -48,7 +48,7 @@ def _add_up(results: pa.ChunkedArray) -> np.ndarray:
 
 
 class _Pass(NamedTuple):
-    """One pass. If the table has fewer parts than there are cores, lanes take turns at the teams."""
+    """One pass. If there are more cores than parts of the table, lanes take turns at the teams."""
 
     teams: Sequence[Team]
     states: Mapping[int, Descent]

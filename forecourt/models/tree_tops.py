@@ -46,7 +46,7 @@ class _Node:
 
 
 class Routes(NamedTuple):
-    """Node arrays of the paths from some roots, which come first, to the nodes marked as targets."""
+    """Node arrays of the paths from some roots, which come first, to some target nodes."""
 
     parent: np.ndarray
     left: np.ndarray

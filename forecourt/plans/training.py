@@ -49,7 +49,7 @@ class Training:
 
     @property
     def details(self) -> DataFrame:
-        """Per trained model: its entry, the size of its search and the measures that it ``wins``."""
+        """Per trained model: its entry, the size of its search and the measures it ``wins``."""
 
         def facts(name: str) -> tuple:
             record = self.models[name].record

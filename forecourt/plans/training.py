@@ -100,14 +100,15 @@ def evaluate_and_save(models: Models, design: Design, folder: ModelFolder) -> No
 
     def evaluate(name: str, model: RegressionModel) -> DataFrame:
         path = folder.path("reports", f"{SHORT_NAMES[name]}_predictions")
-        written = write_table(residuals(holdout_predictions(model, design, "region")), path)
+        scored = residuals(holdout_predictions(model, design, "region"))
+        written = write_table(scored.withColumn("model", F.lit(name)), path)
         if name == FOREST:
             importances = model.feature_importance(design.encoder.feature_names)
             write_table(importances, folder.path("reports", "feature_importance"))
         n_test, *measures = regression_metrics(written, by=()).first()
         tested = {"n_test": n_test, "test_metrics": dict(zip(METRICS, measures))}
         model.record = replace(model.record, trained_at=finished, **tested)
-        return written.withColumn("model", F.lit(name))
+        return written
 
     def write_points(scored: DataFrame) -> None:
         write_table(points_by_region(scored), folder.path("reports", "actual_vs_predicted"))

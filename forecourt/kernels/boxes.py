@@ -6,12 +6,12 @@ The same boxes route rows to cells across the cluster and prune comparisons insi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from forecourt.kernels.arrays import descend, interleave, midpoint, spans, starts_of
+from forecourt.kernels.arrays import interleave, midpoint, spans, starts_of
 
 # Distances are compared at nine decimals, so a search looks slightly beyond its radius.
 DISTANCE_SCALE = 1e9
@@ -30,29 +30,19 @@ class Boxes(NamedTuple):
     low: np.ndarray
     high: np.ndarray
 
-    @classmethod
-    def everywhere(cls, width: int) -> Boxes:
-        """A single box that holds all of space."""
-        high = np.full((1, width), np.inf)
-        return cls(np.array([0]), np.array([0.0]), np.array([-1]), -high, high)
-
     @property
     def width(self) -> int:
         return self.low.shape[1]
 
-    def subdivided(self, points: np.ndarray, leaf_points: int) -> Boxes:
-        """Split the leaves until each holds few of these points. Nodes keep their numbers."""
-        kept, added, n_nodes = Boxes(*map(np.copy, self)), [], len(self.left)
-        reached = descend(self.axis, self.cut, self.left, points)
-        leaves, sizes = np.unique_counts(reached)
-        for leaf, own in zip(leaves, np.split(points[np.argsort(reached)], np.cumsum(sizes))):
-            inner, _, _ = split_space(own, leaf_points)
-            inner.left[inner.left >= 0] += n_nodes - 1
-            for old, new in zip(kept, inner):
-                old[leaf] = new[0]
-            added.append([array[1:] for array in inner])
-            n_nodes += len(inner.left) - 1
-        return Boxes(*map(np.concatenate, zip(kept, *added)))
+    def grafted(self, subtrees: Iterable[tuple[int, list, list, list]]) -> Boxes:
+        """Put each (leaf, axis, cut, left) subtree in its leaf's place. All boxes become unset."""
+        axis, cut, left = self.axis.tolist(), self.cut.tolist(), self.left.tolist()
+        for leaf, own_axis, own_cut, own_left in subtrees:
+            own_left = [child + len(left) - 1 if child >= 0 else child for child in own_left]
+            for whole, own in zip((axis, cut, left), (own_axis, own_cut, own_left)):
+                whole[leaf] = own[0]
+                whole += own[1:]
+        return Boxes(*map(np.array, (axis, cut, left)), *np.zeros((2, len(left), self.width)))
 
     def around(self, leaves: np.ndarray) -> Boxes:
         """The tightest boxes around the leaves marked true. Empty boxes are infinitely far away."""

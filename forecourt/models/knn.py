@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numeric import clamp
-from forecourt.kernels.arrays import to_lists
 from forecourt.models.base import (
     CrossValidation,
     FoldError,
@@ -26,6 +26,9 @@ from forecourt.sources.store import Artifact
 
 WEIGHTINGS = ("uniform", "distance")
 
+# A metric, a number of neighbours and a weighting.
+Candidate = tuple[str, int, str]
+
 
 def neighbor_prediction(weights: str) -> Column:
     """The mean label of a row's ``neighbors``; null if it has none.
@@ -44,29 +47,33 @@ def neighbor_prediction(weights: str) -> Column:
     return clamp(unclamped, F.array_min(labels), F.array_max(labels))
 
 
-def _predictions_per_setting(settings: Sequence[tuple[int, str]]) -> Column:
-    """``neighbor_prediction`` for many (k, weights) at once, from running sums."""
-    most = max(k for k, _ in settings)
-
-    def predict(distances: pa.Array, labels: pa.Array) -> pa.Array:
-        present = np.arange(most) < distances.value_lengths().to_numpy()[:, None]
-        distance, label = np.full(present.shape, np.inf), np.zeros(present.shape)
-        distance[present], label[present] = distances.flatten(), labels.flatten()
-
-        def running_mean(weight: np.ndarray) -> np.ndarray:
-            return np.cumsum(weight * label, axis=1) / np.cumsum(weight, axis=1)
+def _squared_errors(candidates: Sequence[Candidate], found: pa.Table) -> pa.Table:
+    """Per candidate and fold, the rows ``n`` behind some merged points and their ``squares``.
 
-        with np.errstate(divide="ignore", invalid="ignore"):
-            coincident = running_mean(distance == 0)
-            means = {
-                "uniform": running_mean(present),
-                "distance": np.where(np.isnan(coincident), running_mean(1 / distance), coincident),
-            }
-        chosen = np.column_stack([means[weights][:, k - 1] for k, weights in settings])
-        nan_as_null = pa.array(chosen.ravel(), from_pandas=True)
-        return to_lists(nan_as_null, np.full(len(chosen), len(settings)))
-
-    return F.arrow_udf(predict, "array<double>")("neighbors.distance", "neighbors.label")
+    The predictions are those of ``neighbor_prediction``, for every k at once from running sums.
+    """
+    neighbors, most = found["neighbors"].combine_chunks(), max(k for _, k, _ in candidates)
+    present = np.arange(most) < neighbors.value_lengths().to_numpy()[:, None]
+    distance, label = np.full(present.shape, np.inf), np.zeros(present.shape)
+    distance[present], label[present] = map(neighbors.flatten().field, ("distance", "label"))
+
+    def running_mean(weight: np.ndarray) -> np.ndarray:
+        return np.cumsum(weight * label, axis=1) / np.cumsum(weight, axis=1)
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        coincident = running_mean(distance == 0)
+        means = {
+            "uniform": running_mean(present),
+            "distance": np.where(np.isnan(coincident), running_mean(1 / distance), coincident),
+        }
+    own = {name: found[name].to_numpy() for name in found.column_names if name != "neighbors"}
+    (folds, place), sums = np.unique_inverse(own["fold"]), []
+    for number, (metric, k, weights) in enumerate(candidates):
+        n_rows = own["n_rows"] * (own["metric"] == metric)
+        squares = n_rows * (np.square(own["label"] - means[weights][:, k - 1]) + own["variance"])
+        by_fold = (np.bincount(place, values).astype(float) for values in (n_rows, squares))
+        sums.append([np.full(len(folds), number), folds, *by_fold])
+    return pa.table(list(map(np.concatenate, zip(*sums))), ["candidate", "fold", "n", "squares"])
 
 
 def _merge_copies(examples: DataFrame) -> DataFrame:
@@ -83,24 +90,17 @@ def _merge_copies(examples: DataFrame) -> DataFrame:
 
 
 def _fold_errors(
-    index: NeighborIndex, points: DataFrame, candidates: Sequence[tuple[str, int, str]]
+    index: NeighborIndex, points: DataFrame, candidates: Sequence[Candidate]
 ) -> list[FoldError]:
-    """The out-of-fold errors on merged ``points`` of each (metric, k, weights) candidate."""
+    """The candidates' out-of-fold errors on merged ``points``."""
     metrics = sorted({metric for metric, *_ in candidates})
-    settings = sorted({candidate[1:] for candidate in candidates})
-    found = index.search(points, index.max_k, metrics, out_of_fold=True)
+    schema = "candidate bigint, fold int, n double, squares double"
     errors = (
-        found.drop("features")
-        .select("*", F.posexplode_outer(_predictions_per_setting(settings)).alias("at", "guess"))
-        .groupBy("metric", "at", "fold")
-        .agg(F.sum("n_rows"), F.expr("sum(n_rows * (pow(label - guess, 2) + variance))"))
+        index.summarise_out_of_fold(points, metrics, partial(_squared_errors, candidates), schema)
+        .groupBy("candidate", "fold")
+        .agg(F.expr("bigint(sum(n))"), F.expr("nanvl(sum(squares) / sum(n), NULL)"))
     )
-    return [
-        FoldError(number, fold, n, None if squares is None else squares / n)
-        for metric, at, fold, n, squares in errors.collect()
-        for number, candidate in enumerate(candidates)
-        if candidate == (metric, *settings[at])
-    ]
+    return [FoldError(*error) for error in errors.collect()]
 
 
 class KnnModel(RegressionModel):

@@ -65,13 +65,16 @@ def meet_in_cells(
     contents: DataFrame,
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
+    loads: pa.Table | None = None,
 ) -> DataFrame:
     """Call ``answer`` with some probes of one ``cell`` and all the contents of that cell.
 
     The number of cells and the contents of each must be bounded. The probes need not be: those of
     a busy cell are dealt to several lanes, each of which gets its own copy of the contents.
+    Passing ``loads``, the approximate ``count`` for every probed ``cell``, saves counting them.
     """
-    spark, loads = probes.sparkSession, probes.groupBy("cell").count().toArrow()
+    spark = probes.sparkSession
+    loads = probes.groupBy("cell").count().toArrow() if loads is None else loads
     if not loads.num_rows:
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
     if loads.num_rows <= MAX_LISTED_CELLS:

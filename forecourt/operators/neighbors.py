@@ -7,30 +7,40 @@ box lies within that radius, which for most queries is none.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.functions.names import as_column, quoted
-from forecourt.kernels.arrays import descend, distinct_rows, starts_of, to_lists, to_matrix
-from forecourt.kernels.boxes import DISTANCE_SCALE, Boxes, closest_leaf, leaves_within, nearest
+from forecourt.kernels.arrays import descend, distinct_rows, to_lists, to_matrix
+from forecourt.kernels.boxes import (
+    DISTANCE_SCALE,
+    Boxes,
+    closest_leaf,
+    leaves_within,
+    nearest,
+    split_space,
+)
 from forecourt.operators.cells import corners, meet_in_cells, number_probes, on_vectors
+from forecourt.operators.lookup import Lookup
 from forecourt.operators.sampling import sample_vectors
 from forecourt.runtime import materialize
 
 METRICS = ("euclidean", "manhattan")
-# Cells aim for a size in this range, and to be at least so many. One that comes out above the hard
-# limit is cut again.
-CELL_POINTS = (1_000, 64_000)
-FEWEST_CELLS = 16
-MAX_CELL_POINTS = 250_000
+# Cells aim for a size and a number in these ranges. One above the hard limit is cut again.
+CELL_POINTS = (1_000, 32_000)
+CELLS = (16, 50_000)
+MAX_CELL_POINTS = 1_000_000
 SAMPLED_PER_CELL = 100
 MAX_SAMPLED = 250_000
 # An approximate search visits other cells only within this share of its radius.
@@ -57,31 +67,50 @@ def _with_cell(points: DataFrame, boxes: Boxes) -> DataFrame:
     return points.withColumn("cell", on_vectors(route, F.col("features"), boxes.width, "bigint"))
 
 
-def _cut(boxes: Boxes | None, points: DataFrame, n_points: int, cell_points: float) -> Boxes:
-    """Cut the cells that hold these points into smaller ones, judging by a bounded sample."""
-    n_cells = max(n_points / cell_points, 1)
-    vectors = sample_vectors(points, n_points, int(min(n_cells * SAMPLED_PER_CELL, MAX_SAMPLED)))
-    per_cell = max(int(len(vectors) / n_cells), min(SAMPLED_PER_CELL // 4, len(vectors) // 2))
-    return (boxes or Boxes.everywhere(vectors.shape[1])).subdivided(vectors, per_cell)
+def _cell_size(n_points: int) -> float:
+    usual = np.clip(n_points / CELLS[0], *CELL_POINTS)
+    return min(max(usual, n_points / CELLS[1]), MAX_CELL_POINTS / 2)
 
 
-def _cut_again(boxes: Boxes, points: DataFrame, sizes: np.ndarray, cell_points: float) -> Boxes:
-    """Cut as many of the cells with a size above 0 as one sample can judge, the largest first."""
-    cells = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
-    earlier = starts_of(sizes[cells])
-    cells = cells[earlier * SAMPLED_PER_CELL < MAX_SAMPLED * cell_points]
-    inside = points.where(f"cell IN ({', '.join(map(str, cells))})")
-    finer = _cut(boxes, inside, int(sizes[cells].sum()), cell_points)
-    # Where the sample showed too little variety, a cell is halved between its own corners.
-    uncut = cells[finer.left[cells] < 0]
-    return finer.subdivided(np.concatenate([boxes.low[uncut], boxes.high[uncut]]), 1)
+def _sample_size(n_cells: float | np.ndarray) -> np.ndarray:
+    return np.minimum(np.ceil(n_cells) * SAMPLED_PER_CELL, MAX_SAMPLED).astype(np.int64)
+
+
+def _cut(sample: np.ndarray, n_cells: float) -> Boxes:
+    """About ``n_cells`` cells of equal size, or as many as the sample can judge."""
+    fewest = min(SAMPLED_PER_CELL // 4, len(sample) // 2)
+    return split_space(sample, max(int(len(sample) / n_cells), fewest))[0]
+
+
+def _cut_again(
+    boxes: Boxes, points: DataFrame, sizes: np.ndarray, cell_size: float, seed: int
+) -> Boxes:
+    """Cut every cell with a size above 0. One task each judges it by a bounded sample."""
+
+    def cut_cell(sample: pa.Table) -> pa.Table:
+        inner = _cut(to_matrix(sample["features"]), sample["_size"][0].as_py() / cell_size)
+        nodes = {name: [getattr(inner, name)] for name in ("axis", "cut", "left")}
+        return pa.table({"cell": sample["cell"][:1], **nodes})
+
+    cells = np.flatnonzero(sizes)
+    plan = {"cell": cells, "_size": sizes[cells], "_wanted": _sample_size(sizes[cells] / cell_size)}
+    draw = F.xxhash64(F.lit(seed), *map(quoted, points.columns))
+    cuts = (
+        Lookup.from_arrow(points.sparkSession, pa.table(plan), ["cell"])
+        .join(points)
+        .where(F.pmod(draw, "_size") < F.col("_wanted"))
+        .select("cell", "_size", "features")
+        .groupBy("cell")
+        .applyInArrow(cut_cell, "cell long, axis array<long>, cut array<double>, left array<long>")
+    )
+    return boxes.grafted(sorted(cuts.collect()))
 
 
 class _CellSearch(NamedTuple):
     """What a task does with the probes that visit one cell.
 
-    A probe is a query with its ``_vector``, the number of its ``_metric``, its ``_fold`` and the
-    ``_radius`` known so far. It goes on to the cells within ``reach`` times its radius.
+    A probe is a query with its ``_vector``, ``_metric``, ``_fold`` and the ``_radius`` known so
+    far. It goes on to the cells within ``reach`` times its radius.
     """
 
     boxes: Boxes | None
@@ -92,10 +121,9 @@ class _CellSearch(NamedTuple):
 
     def __call__(self, probes: pa.Table, points: pa.Table) -> pa.Table:
         points = points.sort_by([(name, "ascending") for name in self.carried])
-        metrics = probes["_metric"].to_numpy()
         return pa.concat_tables(
-            self._answer(probes.filter(metrics == number), points, METRICS[number])
-            for number in np.unique(metrics)
+            self._answer(probes.filter(pc.equal(probes["_metric"], metric)), points, metric)
+            for metric in probes["_metric"].unique().to_pylist()
         )
 
     def _answer(self, probes: pa.Table, points: pa.Table, metric: str) -> pa.Table:
@@ -156,11 +184,11 @@ class NeighborIndex:
         """
         if not (n_points := candidates.count()):
             raise ValueError("There are no rows to find neighbours among")
-        cell_points = min(np.clip(n_points / FEWEST_CELLS, *CELL_POINTS), MAX_CELL_POINTS / 2)
-        boxes = _cut(None, candidates, n_points, cell_points)
+        n_cells = n_points / (cell_size := _cell_size(n_points))
+        boxes = _cut(sample_vectors(candidates, n_points, int(_sample_size(n_cells))), n_cells)
         needed = _drop_spare_copies(candidates, max_k, fold)
         stored = points = materialize(_with_cell(needed, boxes))
-        while True:
+        for attempt in count():
             # Samples only place the cuts. Exactness rests on these boxes around all the points.
             measures = F.count("*").alias("size"), *corners(boxes.width)
             found = points.groupBy("cell").agg(*measures).toArrow()
@@ -172,7 +200,7 @@ class NeighborIndex:
             if not too_large.any():
                 points = points if points is stored else materialize(points)
                 return cls(points, boxes.around(sizes > 0), sizes, max_k, fold)
-            boxes = _cut_again(boxes, points, sizes * too_large, cell_points)
+            boxes = _cut_again(boxes, points, sizes * too_large, cell_size, attempt)
             points = _with_cell(stored, boxes)
 
     def search(
@@ -191,59 +219,110 @@ class NeighborIndex:
         Unless ``exact``, fewer cells are visited. A candidate that is missed that way is at least
         half as far away as the last one returned.
         """
-        metrics = [metric] if isinstance(metric, str) else list(metric)
-        if not set(metrics) <= set(METRICS) or not 1 <= k <= self.max_k:
-            raise ValueError(f"A search needs one of {METRICS} and 1 to {self.max_k} neighbours")
-        if out_of_fold and not self.fold:
-            raise ValueError("The index was built without folds")
-        if isinstance(metric, str):
-            own_metric = F.lit(metric)
-        else:
-            queries = queries.withColumn("metric", F.explode(F.lit(metrics)))
-            own_metric = F.col("metric")
-        fold, reach = self.fold if out_of_fold else None, 1.0 if exact else APPROXIMATE_REACH
-        visit = _CellSearch(self.boxes, list(self._carried), k, fold, reach)
-        probes = self._probes(queries, features, own_metric, visit)
-        at_home = materialize(self._visit(probes, visit))
+        visit = self._cell_search(k, out_of_fold, 1.0 if exact else APPROXIMATE_REACH)
+        probes = number_probes(self._probes(queries, features, metric, visit))
+        at_home = materialize(meet_in_cells(probes, self.points, visit, self._answered(probes)))
         settled = at_home.where("size(_onward) = 0").select("_row", "neighbors")
+        return settled.union(self._travel(at_home, visit)).select("_row.*", "neighbors")
 
-        onward = at_home.withColumnRenamed("neighbors", "_at_home")
-        onward = onward.withColumn("cell", F.explode("_onward")).drop("_onward")
-        found = "concat(first(_at_home), flatten(collect_list(neighbors)))"
-        travelled = (
-            self._visit(onward, visit._replace(boxes=None))
-            .groupBy("_probe")
-            .agg(F.first("_row"), F.expr(f"slice(sort_array({found}), 1, {k})"))
-        )
-        return settled.union(travelled.drop("_probe")).select("_row.*", "neighbors")
+    def summarise_out_of_fold(
+        self,
+        own: DataFrame,
+        metrics: Sequence[str],
+        summarise: Callable[[pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Search out of fold for the index's ``own`` vectors, each at most once per fold.
+
+        ``summarise`` reduces any part of what ``search`` would return to a few rows of ``schema``.
+        Most queries are settled in their own cell, and their neighbours never leave that task.
+        """
+        visit, summary = self._cell_search(self.max_k, True, 1.0), StructType.fromDDL(schema)
+        probes = self._probes(own, "features", metrics, visit)
+        probes = probes.withColumn("_row", F.col("_row").dropFields("features"))
+        probes = probes.withColumn("_probe", F.xxhash64("_vector"))
+        either = StructType([*self._answered(probes), *summary]).toNullable()
+        with_nulls = to_arrow_schema(either)
+
+        def reduce_found(found: pa.Table) -> pa.Table:
+            rows = pa.Table.from_struct_array(found["_row"].combine_chunks())
+            return summarise(rows.append_column("neighbors", found["neighbors"]))
+
+        def settle(some: pa.Table, points: pa.Table) -> pa.Table:
+            found = visit(some, points)
+            goes_on = found["_onward"].combine_chunks().value_lengths().to_numpy() > 0
+            parts = found.filter(goes_on), reduce_found(found.filter(~goes_on))
+            return pa.concat_tables(parts, promote_options="default").cast(with_nulls)
+
+        def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from reduce_found(pa.table(batch)).to_batches()
+
+        cells = np.flatnonzero(self.sizes)
+        loads = pa.table({"cell": cells, "count": self.sizes[cells] * len(metrics)})
+        at_home = number_probes(meet_in_cells(probes, self.points, settle, either, loads))
+        travelled = self._travel(at_home.drop(*summary.names), visit)
+        settled = at_home.where("_onward IS NULL").select(summary.names)
+        return settled.union(travelled.mapInArrow(reduce_batches, summary))
 
     @property
     def _carried(self) -> dict[str, str]:
         own = "cell", "features", self.fold
         return {name: kind for name, kind in self.points.dtypes if name not in own}
 
+    def _cell_search(self, k: int, out_of_fold: bool, reach: float) -> _CellSearch:
+        if not 1 <= k <= self.max_k:
+            raise ValueError(f"This index finds 1 to {self.max_k} neighbours")
+        if out_of_fold and not self.fold:
+            raise ValueError("The index was built without folds")
+        fold = self.fold if out_of_fold else None
+        return _CellSearch(self.boxes, list(self._carried), k, fold, reach)
+
     def _probes(
-        self, queries: DataFrame, features: Column | str, metric: Column, visit: _CellSearch
+        self,
+        queries: DataFrame,
+        features: Column | str,
+        metric: str | Sequence[str],
+        visit: _CellSearch,
     ) -> DataFrame:
+        metrics = [metric] if isinstance(metric, str) else list(metric)
+        if not set(metrics) <= set(METRICS):
+            raise ValueError(f"A search needs one of {METRICS}")
         # Starting in a cell with too few points would leave a query without a radius.
         roomy = self.boxes.around(self.sizes >= min(2 * visit.k, self.sizes.max()))
-        closest = partial(closest_leaf, roomy, metric="manhattan")
-        home = on_vectors(closest, F.col("_vector"), roomy.width, "bigint")
-        probes = queries.select(
-            F.struct("*").alias("_row"),
-            as_column(features).alias("_vector"),
-            (F.array_position(F.lit(list(METRICS)), metric) - 1).alias("_metric"),
-            F.expr(f"int({quoted(visit.fold) if visit.fold else 'NULL'}) AS _fold"),
-            F.expr("double('Infinity') AS _radius"),
+        closest = partial(closest_leaf, roomy, metric=metrics[0])
+        probes = (
+            queries.select(
+                F.struct("*").alias("_row"),
+                as_column(features).alias("_vector"),
+                F.expr(f"int({quoted(visit.fold) if visit.fold else 'NULL'}) AS _fold"),
+                F.expr("double('Infinity') AS _radius"),
+            )
+            .withColumn("cell", on_vectors(closest, F.col("_vector"), roomy.width, "bigint"))
+            .withColumn("_metric", F.explode(F.lit(metrics)))
         )
-        return number_probes(probes.withColumn("cell", home))
+        named = F.col("_row").withField("metric", F.col("_metric"))
+        return probes if isinstance(metric, str) else probes.withColumn("_row", named)
 
-    def _visit(self, probes: DataFrame, visit: _CellSearch) -> DataFrame:
+    def _answered(self, probes: DataFrame) -> StructType:
+        """The columns that probes have after a visit."""
         carried = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._carried.items())
         neighbors = f"array<struct<rounded double, {carried}, distance double>>"
         added = StructType.fromDDL(f"_radius double, neighbors {neighbors}, _onward array<bigint>")
-        schema = StructType([*probes.drop("cell", "_radius").schema, *added])
-        return meet_in_cells(probes, self.points, visit, schema)
+        return StructType([*probes.drop("cell", "_radius").schema, *added])
+
+    def _travel(self, at_home: DataFrame, visit: _CellSearch) -> DataFrame:
+        """The ``_row`` and ``neighbors`` of the probes that have further cells to visit."""
+        onward = at_home.withColumnRenamed("neighbors", "_at_home")
+        onward = onward.withColumn("cell", F.explode("_onward")).drop("_onward")
+        found = "concat(first(_at_home), flatten(collect_list(neighbors)))"
+        nearest_found = F.expr(f"slice(sort_array({found}), 1, {visit.k}) AS neighbors")
+        return (
+            meet_in_cells(onward, self.points, visit._replace(boxes=None), self._answered(onward))
+            .groupBy("_probe")
+            .agg(F.first("_row").alias("_row"), nearest_found)
+            .drop("_probe")
+        )
 
     def cells_table(self) -> DataFrame:
         """The boxes and sizes as a table, from which ``restore`` rebuilds the index."""

@@ -98,11 +98,10 @@ def sample_features(
 ) -> DataFrame:
     """The distinct ``features`` of about ``wanted`` of ``n_rows`` rows; at most twice as many.
 
-    Such a sample only steers how all the rows are partitioned or represented. Features enter the
-    draw in single precision, so that rounding noise in a fitted mean does not change the sample.
+    Such a sample only steers how all the rows are partitioned or represented. Rows are drawn by
+    their other columns, such as a key, so that the features of the rest are never computed.
     """
-    others = map(quoted, rows.drop("features").columns)
-    content = F.xxhash64(F.lit(seed), F.col("features").cast("array<float>"), *others)
+    content = F.xxhash64(F.lit(seed), *map(quoted, rows.drop("features").columns or rows.columns))
     drawn = rows.where(F.pmod(content, F.lit(n_rows)) < wanted)
     return drawn.select("features").distinct().limit(2 * wanted)
 

@@ -49,6 +49,8 @@ FURNITURE_WORDS = _names(
 )
 ARTICLE_WORDS = _names("article entry post story")
 
+# A class such as "has-sidebar" or "tag-ads" says what an element has, not what it is.
+_MODIFIER = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -89,7 +91,7 @@ class _TreeBuilder(HTMLParser):
 
     def _describe(self, node: Node, attributes: dict[str, str | None]) -> None:
         named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_PART.findall(named)}
+        words = {word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", named))}
         marks = words & FURNITURE_WORDS if node.tag in CONTAINERS or node.tag == "p" else set()
         marks |= FURNITURE & {node.tag}
         if self.n_open["article"] or words & ARTICLE_WORDS:

@@ -34,8 +34,9 @@ LAYOUTS = {
         <section id=comments><article>{CHATTER}</article></section></main>
         <aside>{CHATTER}</aside><footer>&copy; Site</footer>""",
     "named divs": f"""<div class="cookieNotice">We use cookies.</div>
-        <div class="page has-sidebar"><div>{STORY}<div class=ad-slot>Buy</div></div>
+        <div class="sidebar-layout"><div>{STORY}<div class=ad-slot>Buy</div></div>
         <div id=sidebar>More</div></div>""",
+    "modifiers": f'<div class="text with-comments tag-ads">{STORY.replace("h1", "h2")}</div>',
     "meaningless names": f"""<div class=a1>{REMARK}</div><div class=b2><div class=c3>{HEADLINE}
         {FIRST}<div class=d4><a href=/buy>Buy now</a></div>{SECOND}</div>
         <div class=e5>{f"<div class=f6><a href=/u>Sam</a>{REMARK}</div>" * 5}</div></div>""",

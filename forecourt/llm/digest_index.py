@@ -57,6 +57,8 @@ class DigestIndex:
         ``kept``, ``text_sha256`` and ``row_key``. A text belongs to the first batch that brings it,
         and there to the smallest of the integer ids; null comes after all others. Null and empty
         texts are equal. Rows that repeat an id and its text all count and share one verdict.
+        Texts of any length are hashed whole, other columns are ignored whatever they are called,
+        and an empty batch gives an empty result.
 
         Adding a batch again under its name changes nothing and gives the same answer, so a job
         that was stopped at any point can simply be rerun.

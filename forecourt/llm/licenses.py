@@ -141,7 +141,9 @@ def with_licenses(
 ) -> DataFrame:
     """Add the ``matches``, and the ``license`` and ``coverage`` of the first best-covered one.
 
-    Without a match the licence is null and the coverage 0.
+    Without a match, as for a null or empty text, the licence is null and the coverage 0. Texts of
+    any length are scanned whole. Every row gives one row, also a repeated one, and input columns
+    with the three new names are replaced.
     """
     best = "get(matches, int(array_position(matches.coverage, array_max(matches.coverage))) - 1)"
     return docs.withColumn("matches", license_matches(text, templates, min_coverage)).withColumns(

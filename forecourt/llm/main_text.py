@@ -181,6 +181,6 @@ def main_text(html: Column | str) -> Column:
     Character references are decoded. Each block becomes one trimmed line in which every run of
     white space is one space. Broken or cut-off markup is read as far as it goes, at any depth. A
     null page, or one without an article, gives an empty text; of equally dense parts the first is
-    taken as the heart.
+    taken as the heart. A page of any length is read whole, and no other row or column matters.
     """
     return per_text(lambda: extract_main_text, html, "string")

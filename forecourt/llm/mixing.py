@@ -50,6 +50,8 @@ class Mix:
         repeats counted), ``source`` and ``row_key``. A source's budget is its rounded target. It is
         filled with whole epochs, and then with documents in an order hashed from the seed, the
         last of which is cut. Repeated rows each count. Reruns agree under any partitioning.
+        Null and empty texts have size 0, a text longer than the budget is cut like any other, other
+        columns are ignored whatever they are called, and an empty table gives an empty plan.
         """
         source = as_column(self.source).cast("string").alias("source")
         sized = docs.select(self.columns.doc_id(), self._row_key(), source, self._size())

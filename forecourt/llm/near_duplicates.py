@@ -176,6 +176,8 @@ def near_duplicates(
     ``kept`` (whether that is its own id) and ``row_key``. A text that is null or has no words is a
     group of its own. A null id comes after all others, and rows of a group that repeat its smallest
     id are all marked as kept. ``block_shingles`` bounds a task's memory and changes no result.
+    Texts of any length are compared whole, a pair exactly on the threshold is linked, other columns
+    are ignored whatever they are called, and an empty table gives an empty result.
     """
     sketch = per_text(lambda: Sketcher(settings), columns.text, SKETCH).alias("sketch")
     sketches = docs.select(columns.doc_id(), columns.row_key(), sketch)

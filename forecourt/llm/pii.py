@@ -138,7 +138,10 @@ class PiiDetector:
         return F.expr(about_text(whole_text_sql(text), let(steps, named)))
 
     def scan(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add the ``spans`` and the ``redacted`` text."""
+        """Add the ``spans`` and the ``redacted`` text, replacing input columns of those names.
+
+        Every row gives one row, also a repeated one, and a text of any length is scanned whole.
+        """
         # A generator is evaluated once per row, however often its result is used later.
         found = docs.withColumn("spans", F.explode_outer(F.array(self.spans(text))))
         return found.withColumn("redacted", redact(text, "spans"))

@@ -184,7 +184,9 @@ class QualityFilter:
     """Keeps documents whose posterior chance of being good is at least ``threshold``.
 
     ``host`` and ``path`` are any two nested groupings, such as those of ``site_of``. Null is a site
-    like any other. Repeated rows each count toward their site and share one verdict.
+    like any other. Repeated rows each count toward their site and share one verdict. A null text
+    is judged as an empty one and a long one as a whole. Other columns are ignored whatever they are
+    called, and an empty table gives an empty result.
     """
 
     classifier: TextClassifier

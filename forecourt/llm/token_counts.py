@@ -169,7 +169,11 @@ def token_count(
 def with_token_counts(
     docs: DataFrame, tokenizer: str | Path, limit: int, text: str = "text"
 ) -> DataFrame:
-    """Add ``n_bytes`` in UTF-8, ``n_tokens`` and whether they are ``over_limit``."""
+    """Add ``n_bytes`` in UTF-8, ``n_tokens`` and whether they are ``over_limit``.
+
+    A null text has 0 of both, and a count equal to the limit is not over it. Every row gives one
+    row, also a repeated one, and input columns with the three new names are replaced.
+    """
     sizes = {
         "n_bytes": F.octet_length(whole_text(text)).cast("bigint"),
         "n_tokens": token_count(text, tokenizer),

@@ -1,18 +1,26 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept and the data folder. All
-but the last return rows of the documents table.
+but the last return whole rows of the documents table, with any extra columns. A null text counts as
+empty and leaves at the mix, which takes nothing without words. A null source is a source, a null id
+loses ties to every other id, and repeated rows become one at the second stage. No text is ever cut,
+and an empty table passes through as an empty table.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--resume]
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import queries
 from forecourt.llm.bpe import id_count
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.runtime import scratch_folder, spread
-from forecourt.sources.store import write_table
+from forecourt.session import build_session
+from forecourt.sources.store import is_written, read_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +59,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    folder, docs = scratch_folder(spark, "corpus"), queries.documents(spark, sf_dir)
+def write_stages(spark: SparkSession, sf_dir: str, output: str, resume: bool = False) -> DataFrame:
+    """Write each stage's result to the subfolder of its name, and return the last.
+
+    With ``resume``, work starts at the first stage that an earlier run did not finish.
+    """
+    docs = queries.documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        folder = f"{output}/{name}"
+        if resume := resume and is_written(spark, folder):
+            docs = read_table(spark, folder)
+        else:
+            docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents, keeping their results in the shared folder."""
+    return write_stages(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages already finished")
+    args = parser.parse_args()
+    encoded = write_stages(build_session(), args.data, args.output, args.resume)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

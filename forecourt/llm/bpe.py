@@ -29,7 +29,8 @@ from forecourt.llm.per_text import per_text, per_value
 # The published pattern that cuts a text into the pieces within which bytes may merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
-# Bounds on what one task remembers of the pieces and token pairs that it has seen.
+NO_RANK = 1 << 8 * ID_BYTES
+# Bounds on what one worker remembers of the pieces and token pairs that it has seen.
 MEMO_ENTRIES = 400_000
 LONGEST_MEMO_KEY = 64
 
@@ -68,15 +69,19 @@ class Vocabulary:
 
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether the pair is the encoding of its bytes. Its first token is empty at the start."""
-        parts, rank_of = [bytes([byte]) for byte in b"".join(pair)], self.ranks.get
-        while merges := [
-            (rank, at)
-            for at in range(len(parts) - 1)
-            if (rank := rank_of(parts[at] + parts[at + 1])) is not None
-        ]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [token for token in pair if token]
+        data, seam, rank_of = b"".join(pair), len(pair[0]), self.ranks.get
+        edges = list(range(len(data) + 1))
+        ranks = [rank_of(data[at : at + 2], NO_RANK) for at in edges[:-2]]
+        while ranks and (lowest := min(ranks)) < NO_RANK:
+            at = ranks.index(lowest)
+            if edges[at + 1] == seam:
+                return False
+            del edges[at + 1], ranks[at]
+            if at > 0:
+                ranks[at - 1] = rank_of(data[edges[at - 1] : edges[at + 1]], NO_RANK)
+            if at < len(ranks):
+                ranks[at] = rank_of(data[edges[at] : edges[at + 2]], NO_RANK)
+        return len(ranks) == (seam > 0)
 
     def decode(self, ids: bytes) -> bytes | None:
         """The bytes that the ids stand for, or None if one is cut off or unknown."""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,14 +20,21 @@ StartStep = Callable[[], Callable[[Any], Any]]
 
 
 def per_value(start: StartStep, values: Column, returns: str) -> Column:
-    """Apply a step to non-null strings or bytes. ``start`` makes the step, once in each task."""
+    """Apply a step to non-null strings or bytes. ``start`` makes it, once in each Python worker.
+
+    A worker keeps its copy of a broadcast value from task to task. The step is put there, so that a
+    loaded vocabulary and whatever the step has memoised serve all the worker's tasks.
+    """
+    shelf = SparkSession.active().sparkContext.broadcast([])
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply_step(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step = None
+        if not shelf.value:
+            shelf.value.append(start())
+        (step,) = shelf.value
         for batch in batches:
-            step, results, length = step or start(), [], 0
+            results, length = [], 0
             for scalar in batch:
                 if length > PORTION_LENGTH:
                     yield pa.array(results, arrow_type)

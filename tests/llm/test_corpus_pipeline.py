@@ -33,6 +33,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path,
     assert set(mixed) < set(unlike) and 1 < max(Counter(mixed).values()) <= 3
     decoded = queries.multilingual_codec().decode("token_ids").cast("string")
     assert tuples(encoded.select("doc_id", decoded)) == mixed
+    resumed = corpus_pipeline.write_stages(spark, str(tmp_path), f"{tmp_path}/stages", resume=True)
+    assert sorted(resumed.inputFiles()) == sorted(encoded.inputFiles())
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, data_dir):

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -55,7 +56,7 @@ class _Pass(NamedTuple):
     n_lanes: int
     n_parts: int
 
-    def _team_sums(self, team: Team, blocks: Sequence[np.ndarray]) -> dict[int, np.ndarray]:
+    def _team_sums(self, team: Team, blocks: Iterable[np.ndarray]) -> dict[int, np.ndarray]:
         sums = {}
         for rows in blocks:
             for piece in _pieces(rows[rows["fold"] != team.held_out]):
@@ -70,14 +71,18 @@ class _Pass(NamedTuple):
 
     def _sum_part(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A part's sums. Those of a table's only part are complete, and are solved on the spot."""
-        if not (batches := list(batches)):
+        if (first := next(batches, None)) is None:
             return
-        parts, blocks = zip(*read_blocks(batches, self.teams[0].basis.width))
-        for team in self.teams[batches[0]["lane"][0].as_py() :: self.n_lanes]:
+        part, teams = first["part"][0].as_py(), self.teams[first["lane"][0].as_py() :: self.n_lanes]
+        width = self.teams[0].basis.width
+        blocks = (rows for _, rows in read_blocks(chain([first], batches), width))
+        # Several teams read the part in turn, which takes less memory than all their sums would.
+        blocks = list(blocks) if len(teams) != 1 else blocks
+        for team in teams:
             penalty = team.basis.penalty() if self.n_parts == 1 else None
             for fit, sums in self._team_sums(team, blocks).items():
                 result = sums.tobytes() if penalty is None else self._next_state(fit, sums, penalty)
-                yield pa.record_batch({"key": [fit], "part": parts[:1], "result": [result]})
+                yield pa.record_batch({"key": [fit], "part": [part], "result": [result]})
 
     def _solve(self, parts: pa.Table) -> pa.Table:
         fit, sums = parts["key"][0].as_py(), _add_up(parts.sort_by("part")["result"])

@@ -89,7 +89,7 @@ class _Page:
             above.chars += own.chars
             above.link_chars += own.link_chars
             above.tags += own.tags + bool(node.tag)
-            above.links += own.links + (node.tag == "a")
+            above.links += own.links + node.is_link
         page_link_share = counts[0].link_chars / max(counts[0].chars, 1)
         for own in counts.values():
             own.density = own.composite_density(page_link_share)

@@ -65,6 +65,7 @@ class Node:
     text: str = ""
     line: int = 0
     in_link: bool = False
+    is_link: bool = False
     classes: str = ""
     has_headline: bool = False
     is_hidden: bool = False
@@ -94,7 +95,7 @@ class _TreeBuilder(HTMLParser):
         words = {word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", named))}
         marks = words & FURNITURE_WORDS if node.tag in CONTAINERS or node.tag == "p" else set()
         marks |= FURNITURE & {node.tag}
-        if self.n_open["article"] or words & ARTICLE_WORDS:
+        if self.n_open["article"] or self.n_open["main"] or words & ARTICLE_WORDS:
             marks -= {"header"}
         node.classes, node.is_furniture = attributes.get("class") or "", bool(marks)
         node.is_main = "main" in (node.tag, attributes.get("role"))
@@ -111,6 +112,8 @@ class _TreeBuilder(HTMLParser):
             self._close_last()
         self.line += tag in BLOCKS or tag in LINE_BREAKS
         node = Node(tag, self.path[-1], len(nodes) + 1, is_hidden=tag in NEVER_READ)
+        node.is_link = tag == "a" and "href" in dict(attrs)
+        node.in_link = node.is_link or nodes[node.parent].in_link
         if attrs and tag != "a" or tag in FURNITURE or tag == "main":
             self._describe(node, dict(attrs))
         if tag not in WITHOUT_CONTENT:
@@ -123,8 +126,8 @@ class _TreeBuilder(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        nodes = self.nodes
-        nodes.append(Node("", self.path[-1], len(nodes) + 1, data, self.line, self.n_open["a"] > 0))
+        nodes, parent = self.nodes, self.path[-1]
+        nodes.append(Node("", parent, len(nodes) + 1, data, self.line, nodes[parent].in_link))
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""

@@ -48,6 +48,8 @@ LAYOUTS = {
     "interrupted": f"""<article><header>{HEADLINE}</header><div>{FIRST}</div><!-- ad -->
         <div class=advert>Buy</div><form>Sign up<input></form><p hidden>No</p><ul>{LINKS}</ul>
         <div style="display: none">No</div>{SECOND}</article><div>{CHATTER}</div>""",
+    "anchor": f"<a name=top><div>{STORY}</div>",
+    "own header": f"<header>Site</header><main><header>{HEADLINE}</header>{FIRST}{SECOND}</main>",
     "inside a form": f"<form><ul>{LINKS}</ul><div>{STORY}</div></form>",
     "unclosed": f"<nav><ul>{LINKS}<article>{UNCLOSED}",
     "cut off": f"<![if x]><![oddity]><div>{STORY}<img alt='never closed",

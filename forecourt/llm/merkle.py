@@ -1,9 +1,10 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches lead to edits.
 
-A document is made of sections, a section of paragraphs and a paragraph, which is a line, of
-sentences. Every node is the SHA-256 of its level's name and of its children's hashes. A section
-ends at a blank line or at a paragraph chosen by its own hash, so inserting or removing a paragraph
-leaves the other sections as they were.
+A document is made of sections and a section of paragraphs, which are its lines. Every node is the
+SHA-256 of its level's name and its text or its children's hashes. A section ends at a line without
+sentences or at a paragraph chosen by its own hash, so inserting or removing a paragraph leaves the
+other sections as they were. A paragraph also notes short hashes of its sentences, which tell how
+much of it an edit has left.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from forecourt.functions.names import quoted
 from forecourt.llm.in_row import let, pattern_sql, running_maxima
 from forecourt.llm.text import whole_text_sql
 
-# The matches cover a paragraph completely. Text without sentence ends is cut every 256 characters.
-SENTENCE = r"[^.!?。！？]{1,256}+[.!?。！？]*+ *+|[.!?。！？]++ *+"
+# Sentences end at full stops. A longer one is cut into pieces of this many characters.
+FULL_STOP, LONGEST_SENTENCE = r"\.", 256
 # One paragraph in eight has a hash that sorts before this.
 SECTION_END_BOUND = "2"
 
@@ -27,12 +28,17 @@ def _node(level: str, content: str) -> str:
     return f"sha2(concat_ws('', '{level}:', {content}), 256)"
 
 
+def _sentences(line: str) -> str:
+    """Splitting at one plain character is several times as fast as matching a pattern."""
+    between_stops = f"split(replace({line}, '。', '.'), {pattern_sql(FULL_STOP)})"
+    pieces = f"""if(octet_length(words) BETWEEN 1 AND {LONGEST_SENTENCE}, array(words),
+        regexp_extract_all(words, '(?s).{{1,{LONGEST_SENTENCE}}}', 0))"""
+    return f"flatten(transform({between_stops}, words -> {pieces}))"
+
+
 def _tree(text: str) -> str:
-    sentences = f"regexp_extract_all(line, {pattern_sql(SENTENCE)}, 0)"
-    paragraph = let(
-        {"sentences": f"transform({sentences}, words -> {_node('sentence', 'words')})"},
-        f"struct({_node('paragraph', 'sentences')} AS hash, at AS number, sentences AS sentences)",
-    )
+    paragraph = f"""struct({_node("paragraph", "line")} AS hash, at AS number,
+        transform({_sentences("line")}, words -> xxhash64(words)) AS sentences)"""
     ends_section = f"""own.hash < '{SECTION_END_BOUND}' OR size(own.sentences) = 0
         OR own.number = size(paragraphs) - 1"""
     members = "transform(sequence(coalesce(get(ends, at - 1), -1) + 1, last), n -> paragraphs[n])"
@@ -52,7 +58,7 @@ def _tree(text: str) -> str:
 def _likeness(tree: str, other: str) -> str:
     def hashes(of: str) -> str:
         sentences = f"flatten(flatten({of}.sections.paragraphs).sentences)"
-        return f"array_union(array({of}.root), {sentences})"
+        return f"array_union(array(xxhash64({of}.root)), {sentences})"
 
     return let(
         {"_sets": f"array({hashes(tree)}, {hashes(other)})"},

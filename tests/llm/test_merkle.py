@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from forecourt.llm.merkle import SENTENCE, compare_versions, edits, likeness, merkle_tree
+from forecourt.llm.merkle import compare_versions, edits, likeness, merkle_tree
 from tests.comparing import physical_plan
 from tests.llm.texts import AWKWARD, prose, sha256
 
@@ -14,11 +14,8 @@ LINES = [f"{' '.join(prose(rng, 8))}. {' '.join(prose(rng, 5))}!" for _ in range
 def root_by_hand(text: str) -> str:
     sections, paragraphs = [], []
     for line in text.split("\n"):
-        sentences = re.findall(SENTENCE, line)
-        assert "".join(sentences) == line
-        leaves = "".join(sha256(f"sentence:{sentence}") for sentence in sentences)
-        paragraphs.append(sha256(f"paragraph:{leaves}"))
-        if not line or paragraphs[-1][0] in "01":
+        paragraphs.append(sha256(f"paragraph:{line}"))
+        if not line.strip(".") or paragraphs[-1][0] in "01":
             sections, paragraphs = [*sections, paragraphs], []
     hashes = (sha256(f"section:{''.join(own)}") for own in [*sections, paragraphs] if own)
     return sha256(f"document:{''.join(hashes)}")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple, Protocol
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.per_text import per_text
 from forecourt.llm.text import whole_text
@@ -32,6 +34,9 @@ CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
 # So many words at either edge of a chunk are never trusted.
 EDGE_WORDS = 2
+BEFORE_SPACE = re.compile(r"(?=[ \n])(?<=\S)")
+# Bounds on the words whose token counts one worker remembers.
+KNOWN_WORDS, LONGEST_KNOWN_WORD = 500_000, 64
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -45,6 +50,14 @@ class Encoder(Protocol):
         """The number of tokens, and for each offset where a word starts the tokens before it."""
 
 
+def _always_cuts_before_spaces(tokenizer: Tokenizer) -> bool:
+    """The byte-level pattern does, unless a normaliser or a special token gets there first."""
+    cutter, specials = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_plain = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
+    takes_space = any(own.lstrip or own.rstrip or re.search(r"\s", own.content) for own in specials)
+    return is_plain and tokenizer.normalizer is None and not takes_space
+
+
 class JsonEncoder:
     """A ``tokenizers`` file. Special strings in a text are the single tokens it makes of them."""
 
@@ -56,9 +69,25 @@ class JsonEncoder:
         self.tokenizer.no_padding()
         specials = self.tokenizer.get_added_tokens_decoder().values()
         self.longest_special = max((len(token.content) for token in specials), default=0)
+        self.known = {} if _always_cuts_before_spaces(self.tokenizer) else None
+
+    def _counts(self, texts: list[str]) -> Iterator[int]:
+        return map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def count(self, text: str) -> int:
-        return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+        """Where every space after a word is a seam, only words not seen lately are encoded."""
+        if self.known is None:
+            return sum(self._counts([text]))
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        words = BEFORE_SPACE.split(text)
+        new = list(set(words).difference(self.known))
+        self.known.update(zip(new, self._counts(new)))
+        n_tokens = sum(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_KNOWN_WORD:
+                del self.known[word]
+        return n_tokens
 
     def words(self, text: str) -> tuple[int, dict[int, int]]:
         tokens = self.tokenizer.encode(text, add_special_tokens=False)

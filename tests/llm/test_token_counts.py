@@ -41,6 +41,13 @@ def test_splicing_gives_the_count_of_the_whole_text(name, text, chunk, overlap):
     assert SplicingCounter(encoder(name), chunk, overlap)(text) == whole_text_counter(name)(text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(tricky_texts | st.text(" \n\r\t\x1c\x85\xa0\u3000a1'.s"))
+def test_remembered_words_add_up_to_the_count_of_the_whole_text(text):
+    assert encoder(BYTES).count(text) == whole_text_counter(BYTES)(text)
+    assert encoder(BYTES).known and encoder(FILES[1]).known is None
+
+
 def test_chunks_stay_small_and_widen_only_around_a_long_word():
     lengths = []
 

@@ -22,6 +22,7 @@ from forecourt.models.base import (
 )
 from forecourt.operators.encoding import feature_weight
 from forecourt.operators.neighbors import NeighborIndex
+from forecourt.runtime import concurrently, materialize
 from forecourt.sources.store import Artifact
 
 WEIGHTINGS = ("uniform", "distance")
@@ -171,10 +172,12 @@ class KnnRegressor(Regressor):
             return super()._cross_validate(examples, candidates)
         weighted, most = self._weighted(examples), max(each["n_neighbors"] for each in regressors)
         settings = [tuple(regressor._settings().values()) for regressor in regressors]
-        index = NeighborIndex.build(weighted, most, fold="fold")
+        build = partial(NeighborIndex.build, weighted, most, fold="fold")
+        merge = partial(materialize, _merge_copies(weighted))
+        index, points = concurrently(examples.sparkSession, [build, merge])
 
         def refit(settings: Settings) -> RegressionModel:
             chosen = self.with_settings(settings)
             return chosen._finish(chosen._model(index))
 
-        return CrossValidation(_fold_errors(index, _merge_copies(weighted), settings), refit)
+        return CrossValidation(_fold_errors(index, points, settings), refit)

@@ -82,12 +82,14 @@ def meet_in_cells(
     lanes, n_tasks = _plan_lanes(loads, parallelism(spark))
     layout = Lookup.from_arrow(spark, lanes, ["cell"])
 
-    def by_lane(rows: DataFrame, lane: str) -> GroupedData:
-        dealt = layout.join(rows).selectExpr("*", f"{lane} AS _lane").drop("_first", "_lanes")
+    def by_lane(placed: DataFrame, lane: str) -> GroupedData:
+        dealt = placed.selectExpr("*", f"{lane} AS _lane").drop("_first", "_lanes")
         return dealt.repartitionById(n_tasks, "_lane").groupBy("_lane")
 
-    asking = by_lane(probes, "int(_first + pmod(xxhash64(_probe), _lanes))")
-    held = by_lane(contents, "explode(sequence(int(_first), int(_first + _lanes - 1)))")
+    # An inner join would add a null check that computes every probe's cell a second time.
+    asking = by_lane(layout.join(probes, "left"), "int(_first + pmod(xxhash64(_probe), _lanes))")
+    every_lane = "explode(sequence(int(_first), int(_first + _lanes - 1)))"
+    held = by_lane(layout.join(contents), every_lane)
     return asking.cogroup(held).applyInArrow(
         lambda some_probes, cell: answer(some_probes.drop_columns("_lane"), cell), schema
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.kernels.arrays import starts_of, to_matrix
@@ -90,6 +91,9 @@ def meet_in_cells(
     asking = by_lane(layout.join(probes, "left"), "int(_first + pmod(xxhash64(_probe), _lanes))")
     every_lane = "explode(sequence(int(_first), int(_first + _lanes - 1)))"
     held = by_lane(layout.join(contents), every_lane)
-    return asking.cogroup(held).applyInArrow(
-        lambda some_probes, cell: answer(some_probes.drop_columns("_lane"), cell), schema
-    )
+    unasked = to_arrow_schema(schema).empty_table()
+
+    def answer_lane(some_probes: pa.Table, cell: pa.Table) -> pa.Table:
+        return answer(some_probes.drop_columns("_lane"), cell) if some_probes.num_rows else unasked
+
+    return asking.cogroup(held).applyInArrow(answer_lane, schema)

@@ -134,6 +134,15 @@ def test_shared_cross_validation_equals_separate_fits(spark):
     assert np.array(sorted(shared)) == approx(np.array(sorted(separate)))
 
 
+def test_cross_validation_is_exact_across_cells_of_which_some_get_no_query(spark, tiny_cells):
+    points, labels = awkward_points(600, 3), np.random.default_rng(6).random(600)
+    regressor = KnnRegressor(n_neighbors=5, weights="uniform")
+    errors, _ = regressor.cross_validate(examples(spark, points, labels), [{}])
+    found = [n for _, _, n, _ in brute_force(points, points, 5, "manhattan", out_of_fold=True)]
+    missed = labels - labels[found].reshape(-1, 5).mean(axis=1)
+    assert sorted(errors) == [(0, n, 200, approx(np.mean(missed[n::3] ** 2))) for n in range(3)]
+
+
 def test_the_approximate_join_is_nearly_exact(spark, larger_data_dir):
     exact = run_sql(queries.NEIGHBOR_PAIRS_SQL, larger_data_dir).to_pandas()
     exact = exact[exact.metric == "manhattan"]

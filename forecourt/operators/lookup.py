@@ -37,11 +37,13 @@ def _row_bytes(table: DataFrame) -> Column:
 def _glance(table: DataFrame) -> pa.Table | None:
     """All rows if they are few and short, in one job. A long row stays behind in its task."""
     most = min(GLANCE_ROWS, MAX_BROADCAST_ROWS)
-    short = F.when(_row_bytes(table) <= MAX_BROADCAST_BYTES // GLANCE_ROWS, F.struct("*"))
-    (rows,) = table.select(short.alias("row")).limit(most + 1).toArrow().columns
-    if len(rows) > most or rows.null_count:
+    is_short = _row_bytes(table) <= MAX_BROADCAST_BYTES // GLANCE_ROWS
+    marked = table.select(is_short.alias("is_short"), F.struct("*").alias("row"))
+    fields = (f"if(is_short, row.{quoted(name)}, NULL)" for name in table.columns)
+    shortness, *columns = marked.selectExpr("is_short", *fields).limit(most + 1).toArrow().columns
+    if len(shortness) > most or not all(shortness.to_pylist()):
         return None
-    return pa.table(rows.combine_chunks().flatten(), table.columns)
+    return pa.table(columns, table.columns).combine_chunks()
 
 
 def _measures_small(table: DataFrame) -> bool:

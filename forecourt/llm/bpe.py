@@ -18,16 +18,14 @@ from pathlib import Path
 from typing import Any
 
 import numpy as np
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.names import as_column
 from forecourt.kernels.arrays import spans, starts_of
 from forecourt.llm.per_text import per_text, per_value
+from forecourt.llm.pieces import SPLIT_PATTERN, Splitter, newer_characters
 
-# The published pattern that cuts a text into the pieces within which bytes may merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
 NO_RANK = 1 << 8 * ID_BYTES
 # Bounds on what one worker remembers of the pieces and token pairs that it has seen.
@@ -147,9 +145,7 @@ class TextEncoder:
     """Encodes each match of a split pattern on its own. A piece that is a token stays whole."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        self.vocabulary, self.pattern = Vocabulary(rank_file), regex.compile(pattern)
-        if self.pattern.groups:
-            raise ValueError("A split pattern may have no capturing groups")
+        self.vocabulary, self.split = Vocabulary(rank_file), Splitter(pattern, newer_characters())
         self.pieces = _Memo(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -157,7 +153,7 @@ class TextEncoder:
         return self.vocabulary.ids.get(data) or PrefixTable(self.vocabulary, data).ids()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text, concurrent=False)))
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def round_trip(self, text: str) -> tuple[bytes, bytes | None]:
         ids = self.encode(text)

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import base64
+import sys
 from functools import cache
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import queries
-from forecourt.llm.bpe import SPLIT_PATTERN, PrefixTable, TextEncoder, Vocabulary, id_count
+from forecourt.llm.bpe import PrefixTable, TextEncoder, Vocabulary, id_count
+from forecourt.llm.pieces import SPLIT_PATTERN, Splitter
 from forecourt.llm.vocabularies import tokenizer_file
 from tests.comparing import tuples
 from tests.llm.texts import AWKWARD, sha256, tricky_texts
@@ -34,12 +37,27 @@ def encoders(name: str):
 
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_50k.tiktoken"])
 @settings(max_examples=300, deadline=None)
-@given(text=tricky_texts | st.text(st.characters(max_codepoint=0x500)))
+@given(text=tricky_texts | st.text())
 def test_ids_are_the_librarys_and_decode_to_the_text(name, text):
     own, expected = encoders(name)
     assert own.round_trip(text) == (expected(text), text.encode())
 
 
+def test_every_letter_and_digit_is_split_as_the_library_splits_it():
+    own, expected = encoders(RANKS)
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A contraction is a piece of its own after a letter or digit, but not after a symbol.
+    texts = ("'s".join(characters[at : at + 101]) for at in range(0, len(characters), 100))
+    assert [hex(ord(text[0])) for text in texts if own.encode(text) != expected(text)] == []
+
+
+def test_newer_characters_count_as_symbols():
+    assert Splitter(SPLIT_PATTERN, "")("aéb 1²") == ["aéb", " 1²"]
+    assert Splitter(SPLIT_PATTERN, "²-³é-é")("aé!b 1²") == ["a", "é!", "b", " 1", "²"]
+    with pytest.raises(ValueError, match="capturing"):
+        Splitter("(a)", "")
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=30))
 def test_ranks_need_not_follow_the_order_of_merges(merged, text):

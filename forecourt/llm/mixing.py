@@ -16,6 +16,34 @@ from forecourt.llm.groups import SaltedGroups, numbered, with_sums_before
 from forecourt.llm.text import first_words, word_count
 from forecourt.runtime import materialize
 
+# The copies of one row are made in portions of about this total size, and of at least so many.
+PORTION_SIZE = 100_000
+SMALLEST_PORTION = 8
+
+
+def _copies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each ``row`` ``n_whole`` times, and once more with ``n_words`` if it has a ``rest``.
+
+    A row that is wanted more often than one ``portion`` is dealt out to many tasks before it is
+    copied. All other rows are copied where the join finds them, without a further shuffle.
+    """
+    wanted = materialize(wanted.withColumn("n_copies", F.expr("n_whole + int(rest > 0)")))
+
+    def portions(condition: str) -> DataFrame:
+        joined = rows.join(wanted.where(condition).hint("merge"), "row_key")
+        return joined.withColumn("first", F.expr("explode(sequence(1L, n_copies, portion))"))
+
+    # Portions are small until they are copied, so only a stated number of tasks keeps them apart.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = portions("n_copies > portion").repartition(n_tasks, "row_key", "first")
+    last = F.expr("least(first + portion - 1, n_copies)")
+    return (
+        portions("n_copies BETWEEN 1 AND portion")
+        .union(dealt)
+        .withColumn("copy", F.explode(F.sequence("first", last)))
+        .selectExpr("row", "if(copy > n_whole, rest, NULL) AS n_words")
+    )
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -72,7 +100,8 @@ class Mix:
         """The mixed corpus: the input's columns, each row as often as the plan takes it.
 
         The one document of a source that straddles its budget is taken whole if at least half of
-        it fits. With ``cut_texts`` its text ends at the budget's last word instead.
+        it fits. With ``cut_texts`` its text ends at the budget's last word instead. The copies of a
+        much repeated row are spread over many tasks.
         """
         if cut_texts and self.size:
             raise ValueError("Texts can be cut only where sizes are word counts")
@@ -80,17 +109,14 @@ class Mix:
         wanted = (
             self.plan(docs)
             .where("taken > 0")
-            .select(
-                "row_key",
-                F.expr(f"array_repeat(bigint(NULL), int({rounded})) AS whole"),
-                F.expr(f"filter(array(taken % size), rest -> rest > 0 AND {cut_texts}) AS cut"),
+            .groupBy("row_key")
+            .agg(
+                F.expr(f"sum({rounded}) AS n_whole"),
+                F.expr(f"max(if({cut_texts}, taken % size, 0)) AS rest"),
+                F.expr(f"greatest({PORTION_SIZE} div max(size), {SMALLEST_PORTION}) AS portion"),
             )
         )
-        copies = (
-            one_row_per_key(docs, self._row_key())
-            .join(wanted.hint("merge"), "row_key")
-            .select("row", F.explode(F.concat("whole", "cut")).alias("n_words"))
-        )
+        copies = _copies(one_row_per_key(docs, self._row_key()), wanted)
         fields = {name: F.col("row").getField(name) for name in docs.columns}
         if cut_texts:
             text, n_words = fields[self.columns.text], F.col("n_words")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.mixing import Mix
@@ -91,6 +92,15 @@ def test_whole_documents_are_repeated_as_planned(corpus, rows):
     assert Counter(doc_id for (doc_id,) in tuples(mixed, "doc_id")) == expected
 
 
+def test_a_much_repeated_row_is_copied_by_many_tasks(corpus, monkeypatch):
+    monkeypatch.setattr("forecourt.llm.mixing.PORTION_SIZE", 40)
+    docs = corpus([(1, "one two three four", "hot")] * 1_001)
+    mixed = Mix([1], share=1.5).apply(docs, cut_texts=True)
+    found = mixed.select("text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.text for row in found) == {"one two three four": 1_501, "one two": 1}
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_sizes_from_a_column_and_a_mix_that_cannot_be_filled(frame):
     rows = [(1, "", "a", 10), (2, "", "a", None), (3, "", "b", -4), (4, "", "b", 30)]
     docs = frame(rows, "doc_id bigint, text string, source string, n_tokens int")

@@ -25,6 +25,7 @@ from forecourt.functions.names import as_column
 from forecourt.kernels.arrays import spans, starts_of
 from forecourt.llm.per_text import per_text, per_value
 from forecourt.llm.pieces import SPLIT_PATTERN, Splitter, newer_characters
+from forecourt.llm.text import whole_text
 
 ID_BYTES = 4
 NO_RANK = 1 << 8 * ID_BYTES
@@ -159,10 +160,27 @@ class TextEncoder:
         ids = self.encode(text)
         return ids, self.vocabulary.decode(ids)
 
+    def edit(self, ids: bytes, start: int | None, end: int | None, new: str) -> bytes | None:
+        """The ids of the edited text. Only the pieces within the edit's reach are encoded."""
+        data = self.vocabulary.decode(ids)
+        if data is None or (text := data.decode(errors="replace")).encode() != data:
+            return None
+        start = len(text) if start is None else min(max(start, 0), len(text))
+        end = len(text) if end is None else min(max(end, start), len(text))
+        low, high = self.split.reach(text, start, end)
+        token_ends = np.cumsum(self.vocabulary.sizes[np.frombuffer(ids, "<u4")])
+        seams = len(text[:low].encode()), len(text[:high].encode())
+        head, tail = ID_BYTES * np.searchsorted(token_ends, seams, side="right")
+        return ids[:head] + self.encode(text[low:start] + new + text[end:high]) + ids[tail:]
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """Column functions between texts and a vocabulary's token ids, without special tokens."""
+    """Column functions between texts and a vocabulary's token ids, without special tokens.
+
+    Texts of any length are encoded whole. A result depends on the named columns of its own row
+    alone, so repeated rows get equal ids and an empty table gives an empty result.
+    """
 
     rank_file: bytes
     pattern: str = SPLIT_PATTERN
@@ -188,6 +206,34 @@ class BytePairCodec:
         both = "struct<ids: binary, decoded: binary>"
         return per_text(lambda: self._encoder().round_trip, text, both)
 
+    def edit(
+        self, ids: Column | str, start: Column | str, end: Column | str, new: Column | str
+    ) -> Column:
+        """From ids that ``encode`` made, those of the text with a range replaced by ``new``.
+
+        The range counts code points, excludes its ``end`` and is clamped to the text; a null bound
+        is the text's end. Null ids and texts are empty. Ids that spell no text give null.
+        """
+        change = F.struct(
+            F.coalesce(as_column(ids), F.lit(b"")).alias("ids"),
+            as_column(start).cast("bigint").alias("start"),
+            as_column(end).cast("bigint").alias("end"),
+            F.make_valid_utf8(whole_text(new)).alias("new"),
+        )
+
+        def start_editing() -> Callable[[dict], bytes | None]:
+            encoder = self._encoder()
+            return lambda own: encoder.edit(**own)
+
+        def length_of(own: dict) -> int:
+            return len(own["ids"]) + len(own["new"])
+
+        return per_value(start_editing, change, "binary", length_of)
+
+    def append(self, ids: Column | str, more: Column | str) -> Column:
+        """The ids of the text with ``more`` at its end, which joining two encodings need not be."""
+        return self.edit(ids, F.lit(None), F.lit(None), more)
+
 
 def id_count(ids: Column | str) -> Column:
     return (F.octet_length(as_column(ids)) / ID_BYTES).cast("bigint")

@@ -19,8 +19,10 @@ PORTION_LENGTH = 2 << 20
 StartStep = Callable[[], Callable[[Any], Any]]
 
 
-def per_value(start: StartStep, values: Column, returns: str) -> Column:
-    """Apply a step to non-null strings or bytes. ``start`` makes it, once in each Python worker.
+def per_value(
+    start: StartStep, values: Column, returns: str, length_of: Callable[[Any], int] = len
+) -> Column:
+    """Apply a step to values that are not null. ``start`` makes it, once in each Python worker.
 
     A worker keeps its copy of a broadcast value from task to task. The step is put there, so that a
     loaded vocabulary and whatever the step has memoised serve all the worker's tasks.
@@ -41,7 +43,7 @@ def per_value(start: StartStep, values: Column, returns: str) -> Column:
                     results, length = [], 0
                 value = scalar.as_py()
                 results.append(step(value))
-                length += len(value)
+                length += length_of(value)
             yield pa.array(results, arrow_type)
 
     return F.arrow_udf(apply_step, spark_type)(values)

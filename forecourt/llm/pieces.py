@@ -19,6 +19,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LETTERS_OR_DIGITS = r"[\p{L}\p{N}]+"
 # A code point that no Unicode version will ever assign.
 UNASSIGNED = "\uffff"
+# Under the published pattern no piece reaches across the start of a run of white space.
+LAST_SEAM, NEXT_SEAM = regex.compile(r"(?r)(?<=\S)\s"), regex.compile(r"\S(?=\s)")
 
 
 @cache
@@ -51,3 +53,10 @@ class Splitter:
             return self.pattern.findall(text, concurrent=False)
         matches = self.pattern.finditer(self.newer.sub(UNASSIGNED, text), concurrent=False)
         return [text[match.start() : match.end()] for match in matches]
+
+    def reach(self, text: str, start: int, end: int) -> tuple[int, int]:
+        """The range outside of which all pieces stay, whatever replaces ``text[start:end]``."""
+        if self.pattern.pattern != SPLIT_PATTERN:
+            return 0, len(text)
+        before, after = LAST_SEAM.search(text, 0, start), NEXT_SEAM.search(text, end)
+        return before.start() if before else 0, after.end() if after else len(text)

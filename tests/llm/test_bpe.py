@@ -83,6 +83,36 @@ def test_an_edit_is_re_encoded_only_nearby():
     assert table.replace(5_000, 5_003, b"lazy") < 100
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("ab1's!é語 \n\x1c\u3000", max_size=12), min_size=4, max_size=4))
+def test_edited_ids_are_those_of_the_edited_text(parts):
+    (own, expected), (head, old, new, tail) = encoders(RANKS), parts
+    edited = own.edit(expected(head + old + tail), len(head), len(head + old), new)
+    assert edited == expected(head + new + tail)
+
+
+def test_an_edit_reaches_only_the_words_beside_it():
+    text = "one two three four five"
+    assert Splitter(SPLIT_PATTERN, "").reach(text, 9, 11) == (7, 13)
+    assert Splitter(".{1,3}", "").reach(text, 9, 11) == (0, len(text))
+
+
+def test_stored_ids_are_edited_and_appended_to(frame):
+    codec, (_, ids_of) = queries.multilingual_codec(), encoders(RANKS)
+    cases = [
+        ((ids_of("the quick fox"), 4, 9, "es"), ("the es fox", "the quick foxes")),
+        ((ids_of("é語 b"), -5, 1, None), ("語 b", "é語 b")),
+        ((ids_of("a b"), 99, 0, "c"), ("a bc", "a bc")),
+        ((ids_of("a b"), 1, None, "n"), ("an", "a bn")),
+        ((None, None, None, "new"), ("new", "new")),
+    ]
+    half_a_character = encoders(RANKS)[0].vocabulary.ids[b"\xc3"]
+    broken = [(b"\1\0", 0, 0, ""), (half_a_character, 0, 0, "")]
+    rows = frame([*(row for row, _ in cases), *broken], "ids binary, low int, high int, new string")
+    found = rows.select(codec.edit("ids", "low", "high", "new"), codec.append("ids", "new"))
+    assert found.collect() == [tuple(map(ids_of, texts)) for _, texts in cases] + [(None, None)] * 2
+
+
 def test_awkward_rows(corpus):
     codec, (_, expected) = queries.multilingual_codec(), encoders(RANKS)
     texts = [*AWKWARD, "one"]

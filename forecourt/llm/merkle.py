@@ -122,6 +122,10 @@ def compare_versions(
 
     A comparison is a struct of the other text's ``fingerprint``, their ``likeness`` and, if
     ``locate`` is set, the ``edits`` between them. Each tree is built once.
+
+    A null text is an empty one, and texts of any length are hashed whole. Every row gives one row,
+    also a repeated one, so an empty table stays empty. Input columns that have the name of a new
+    one are replaced, and all others are kept whatever they are called.
     """
     facts = ["_other.root AS fingerprint", f"{_likeness('_own', '_other')} AS likeness"]
     facts += [f"{_edits('_own', '_other')} AS edits"] if locate else []

@@ -15,6 +15,7 @@ from forecourt.llm.corpus import Columns, one_row_per_key
 from forecourt.llm.groups import SaltedGroups, numbered, with_sums_before
 from forecourt.llm.text import first_words, word_count
 from forecourt.runtime import materialize
+from forecourt.session import SHUFFLE_PARTITIONS
 
 # The copies of one row are made in portions of about this total size, and of at least so many.
 PORTION_SIZE = 100_000
@@ -34,7 +35,7 @@ def _copies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return joined.withColumn("first", F.expr("explode(sequence(1L, n_copies, portion))"))
 
     # Portions are small until they are copied, so only a stated number of tasks keeps them apart.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     dealt = portions("n_copies > portion").repartition(n_tasks, "row_key", "first")
     last = F.expr("least(first + portion - 1, n_copies)")
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.mixing import Mix
-from tests.comparing import tuples
+from tests.comparing import physical_plan, tuples
 from tests.llm.texts import AWKWARD, prose
 
 SOURCES = ["hot"] * 12 + ["Zed", "a", "a", "é", "🙂", "\uffee", None]
@@ -101,6 +101,14 @@ def test_a_much_repeated_row_is_copied_by_many_tasks(corpus, monkeypatch):
     assert max(Counter(row.task for row in found).values()) < len(found) / 4
 
 
+def test_texts_that_are_not_much_repeated_are_read_and_joined_once(spark, data_dir):
+    mixed = queries.SOURCE_MIX.apply(queries.documents(spark, data_dir))
+    assert mixed.collect()
+    executed = physical_plan(mixed).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == executed.count("SortMergeJoin") == 1
+    assert not re.search("Python|Arrow", executed)
+
+
 def test_sizes_from_a_column_and_a_mix_that_cannot_be_filled(frame):
     rows = [(1, "", "a", 10), (2, "", "a", None), (3, "", "b", -4), (4, "", "b", 30)]
     docs = frame(rows, "doc_id bigint, text string, source string, n_tokens int")

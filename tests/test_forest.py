@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -178,3 +181,25 @@ def test_rows_with_equal_features_are_resampled_singly(spark):
     rows = examples(spark, np.zeros((40, 1)), np.arange(40))
     trees = ForestRegressor(n_estimators=8, bootstrap=True).fit(rows).subtrees.collect()
     assert len({value for batch in trees for value in unpack(batch.number)}) == 8
+
+
+def root_pass(n_rows: int, width: int):
+    """A pass that splits one tree's root, and a block whose label jumps with the second feature."""
+    rows = np.zeros(n_rows, blocks.row_type(width))
+    rows["features"] = np.random.default_rng(0).integers(0, 50, (n_rows, width))
+    rows["label"] = rows["features"][:, 1] > 20
+    groves = plan_groves([(1, Rules(99, 2, 1, width, False))], [blocks.NO_FOLD], 1)
+    routes = tree_tops.Routes.to([tree_tops._Node(0, 0, n_rows, 0.0)])
+    step = tree_tops._SplitPass(routes, groves, FeatureDraws(0, width), 4_096)
+    return step, rows, pa.record_batch({"part": [0], "block": [rows.tobytes()]})
+
+
+def test_histograms_are_counted_without_a_bin_for_every_row():
+    step, rows, block = root_pass(40_000, 12)
+    tracemalloc.start()
+    parts = pa.Table.from_batches(list(step.histograms(iter([block]))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    (split,) = step.choose(parts).to_pylist()
+    assert (split["axis"], split["cut"], split["right_rows"]) == (1, 20.5, rows["label"].sum())
+    assert peak < 4 * rows.nbytes

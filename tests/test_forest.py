@@ -203,3 +203,14 @@ def test_histograms_are_counted_without_a_bin_for_every_row():
     (split,) = step.choose(parts).to_pylist()
     assert (split["axis"], split["cut"], split["right_rows"]) == (1, 20.5, rows["label"].sum())
     assert peak < 4 * rows.nbytes
+
+
+def test_a_task_sends_one_histogram_however_many_blocks_it_reads(monkeypatch):
+    step, rows, block = root_pass(2_000, 3)
+    merged = pa.Table.from_batches(list(step.histograms(iter([block] * 6))))
+    monkeypatch.setattr(tree_tops, "MAX_BINS_HELD", 10)
+    sent_early = pa.Table.from_batches(list(step.histograms(iter([block] * 6))))
+    assert (merged.num_rows, sent_early.num_rows) == (1, 6)
+    (split,), (other,) = step.choose(merged).to_pylist(), step.choose(sent_early).to_pylist()
+    assert split == approx(other)
+    assert (split["cut"], split["right_rows"]) == (20.5, 6 * rows["label"].sum())

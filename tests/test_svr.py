@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -129,3 +130,21 @@ def test_a_fit_that_fails_has_no_score_and_stops_no_search(spark):
 def test_a_fit_that_runs_out_of_steps_says_so(spark, tmp_path):
     SupportVectorRegressor(max_steps=1).fit(examples(spark, *curved(60))).save(str(tmp_path))
     assert not SupportVectorModel.load(str(tmp_path)).record.converged
+
+
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_a_large_part_reaches_python_a_few_rows_at_a_time(spark, configure, large_types):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    configure("spark.sql.execution.arrow.useLargeVarTypes", large_types)
+    columns = "id AS key", "double(id) AS label", "array_repeat(1D, 12) AS features", "id % 2 fold"
+    packed = blocks.Blocks.of(spark.range(0, 10_000, numPartitions=1).selectExpr(*columns))
+
+    def measure(batches, read_blocks=blocks.read_blocks):
+        for batch in batches:
+            total = sum(rows["label"].sum() for _, rows in read_blocks([batch], 12))
+            yield pa.record_batch({"size": [batch.nbytes], "total": [total]})
+
+    sizes, totals = zip(*packed.table.mapInArrow(measure, "size bigint, total double").collect())
+    assert max(sizes) < 170_000
+    assert sum(totals) == sum(range(10_000))
+    assert (packed.fold_sizes, packed.label_range) == ({0: 5_000, 1: 5_000}, (0, 9_999))

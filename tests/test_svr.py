@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pytest import approx
 
 from forecourt.kernels import tube
-from forecourt.models import SupportVectorModel, SupportVectorRegressor, svr
+from forecourt.models import SupportVectorModel, SupportVectorRegressor, shared_passes, svr
 from forecourt.models.base import FitError, Regressor
 from forecourt.models.tuning import search
 from forecourt.operators import blocks
@@ -148,3 +150,20 @@ def test_a_large_part_reaches_python_a_few_rows_at_a_time(spark, configure, larg
     assert max(sizes) < 170_000
     assert sum(totals) == sum(range(10_000))
     assert (packed.fold_sizes, packed.label_range) == ({0: 5_000, 1: 5_000}, (0, 9_999))
+
+
+def pass_sums(basis: tube.Basis, fit: tube.Descent, rows: np.ndarray) -> np.ndarray:
+    team = shared_passes.Team(basis, blocks.NO_FOLD, [0])
+    return shared_passes._Pass([team], {0: fit}, 1, 1)._team_sums(team, [rows])[0]
+
+
+def test_a_pass_makes_no_copy_of_its_block():
+    rows = np.zeros(60_000, blocks.row_type(14))
+    rows["features"], rows["label"] = np.random.default_rng(0).random((60_000, 14)), 2
+    basis, fit = tube.Basis("linear", 0, 14), tube.Descent(1, 0.1, 1e-3, 9)
+    tracemalloc.start()
+    sums = pass_sums(basis, fit, rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sums == approx(fit.sums(basis.expand(rows["features"]), rows["label"]))
+    assert peak < rows.nbytes / 2

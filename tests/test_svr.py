@@ -167,3 +167,23 @@ def test_a_pass_makes_no_copy_of_its_block():
     tracemalloc.stop()
     assert sums == approx(fit.sums(basis.expand(rows["features"]), rows["label"]))
     assert peak < rows.nbytes / 2
+
+
+def test_a_pass_skips_far_landmarks_and_gives_the_same_sums(monkeypatch):
+    rows, rng = np.zeros(12_000, blocks.row_type(2)), np.random.default_rng(0)
+    rows["features"] = rng.random((12_000, 2)) * [100, 1]
+    rows["label"] = np.sin(rows["features"][:, 0])
+    basis = tube.Basis("rbf", 1.0, 2, np.column_stack([np.arange(70.0), np.zeros(70)]))
+    values, penalty, computed = basis.expand(rows["features"]), basis.penalty(), []
+
+    def counting(kernel, arguments, evaluate=tube._kernel_values):
+        computed.append(arguments.size)
+        return evaluate(kernel, arguments)
+
+    monkeypatch.setattr(tube, "_kernel_values", counting)
+    fit = tube.Descent(1, 0.1, 1e-3, 9)
+    for phase in tube.UNDER_WAY:
+        sums = pass_sums(basis, fit, rows)
+        assert fit.phase == phase and sums == approx(fit.sums(values, rows["label"]), abs=1e-7)
+        fit = fit.advance(sums, penalty)
+    assert sum(computed) < values.size

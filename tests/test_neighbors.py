@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pytest import approx
 
+from forecourt.kernels import boxes
 from forecourt.kernels.boxes import leaves_within, nearest
 from forecourt.models import KnnRegressor
 from forecourt.models.base import Regressor
@@ -152,3 +153,20 @@ def test_the_approximate_join_is_nearly_exact(spark, larger_data_dir):
     assert (found.distance <= found.row_id.map(radius) + 1e-9).mean() >= 0.95
     shared = found.merge(exact, on=["row_id", "neighbor_id"])
     assert shared.distance_x.to_numpy() == approx(shared.distance_y.to_numpy())
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_a_short_radius_finds_its_leaves_without_measuring_every_level(monkeypatch, metric):
+    points, measured = np.random.default_rng(7).random((20_000, 2)), []
+    tree, vectors = boxes.split_space(points, 24)[0], points[:200]
+    offsets = vectors[:, None].clip(tree.low, tree.high) - vectors[:, None]
+    gaps = np.linalg.norm(offsets, 1 if metric == "manhattan" else 2, axis=2)
+
+    def counting(offsets, metric, length=boxes.length):
+        measured.append(len(offsets))
+        return length(offsets, metric)
+
+    monkeypatch.setattr(boxes, "length", counting)
+    found = leaves_within(tree, vectors, np.full(200, 0.002), metric)
+    assert sorted(zip(*found)) == list(zip(*np.nonzero((gaps <= 0.002) & (tree.left < 0))))
+    assert sum(measured) < 8 * len(vectors)

@@ -9,6 +9,7 @@ from pytest import approx
 
 from forecourt.kernels.arrays import unpack
 from forecourt.kernels.chance import FeatureDraws, bootstrap_weights, root_draws
+from forecourt.kernels.histograms import Ranked
 from forecourt.kernels.subtrees import Cell, Rules, grow
 from forecourt.models import ForestModel, ForestRegressor, tree_tops
 from forecourt.models.groves import plan_groves
@@ -214,3 +215,18 @@ def test_a_task_sends_one_histogram_however_many_blocks_it_reads(monkeypatch):
     (split,), (other,) = step.choose(merged).to_pylist(), step.choose(sent_early).to_pylist()
     assert split == approx(other)
     assert (split["cut"], split["right_rows"]) == (20.5, 6 * rows["label"].sum())
+
+
+def test_ranking_sorts_only_the_distinct_values(monkeypatch):
+    vectors = np.column_stack([np.tile([2.5, -0.0, 0.0, -1], 900), np.arange(3_600) % 300])
+    sorted_sizes = []
+
+    def counting(values, rank=np.unique_inverse):
+        sorted_sizes.append(len(values))
+        return rank(values)
+
+    monkeypatch.setattr(np, "unique_inverse", counting)
+    values, ranks = Ranked.of(vectors)
+    assert [list(own) for own in values] == [[-1, 0, 2.5], list(range(300))]
+    assert np.array_equal([own[rank] for own, rank in zip(values, ranks)], vectors.T)
+    assert max(sorted_sizes) == 300

@@ -11,7 +11,7 @@ from forecourt.kernels.arrays import unpack
 from forecourt.kernels.chance import FeatureDraws, bootstrap_weights, root_draws
 from forecourt.kernels.histograms import Ranked
 from forecourt.kernels.subtrees import Cell, Rules, grow
-from forecourt.models import ForestModel, ForestRegressor, tree_tops
+from forecourt.models import ForestModel, ForestRegressor, shares, tree_tops
 from forecourt.models.groves import plan_groves
 from forecourt.operators import blocks
 from tests.comparing import tuples
@@ -230,3 +230,29 @@ def test_ranking_sorts_only_the_distinct_values(monkeypatch):
     assert [list(own) for own in values] == [[-1, 0, 2.5], list(range(300))]
     assert np.array_equal([own[rank] for own, rank in zip(values, ranks)], vectors.T)
     assert max(sorted_sizes) == 300
+
+
+def test_held_out_predictions_travel_packed(spark):
+    regressor = ForestRegressor()
+    packed = blocks.Blocks.of(regressor._examples(examples(spark, *curved(900)), "fold"))
+    (wave,) = regressor._waves(regressor._grower(packed, [regressor._forest(4)], [0, 1, 2]))
+    assert wave.shares(packed).count() == 3
+
+
+def test_a_wave_rewrites_only_the_totals_that_it_adds_to(spark, monkeypatch):
+    rows, regressor = examples(spark, *curved(300)), ForestRegressor(bootstrap=True)
+    sizes = [(2, 1), (1, 1), (1, 5)]
+    candidates = [{"n_estimators": n, "min_samples_leaf": leaf} for n, leaf in sizes]
+    (at_once, _), written = regressor.cross_validate(rows, candidates), []
+
+    def recording(totals, materialize=shares.materialize):
+        totals = materialize(totals)
+        written.append({candidate for (candidate,) in totals.select("candidate").collect()})
+        return totals
+
+    monkeypatch.setattr(shares, "materialize", recording)
+    monkeypatch.setattr("forecourt.models.forest.MAX_GROVE_TREES", 1)
+    monkeypatch.setattr(tree_tops, "NODES_PER_WAVE", 3)
+    in_waves, _ = regressor.cross_validate(rows, candidates)
+    assert written == [{0, 1}, {0}, {2}]
+    assert np.array(sorted(in_waves)) == approx(np.array(sorted(at_once)), rel=1e-12)

@@ -11,7 +11,7 @@ from forecourt.kernels.arrays import unpack
 from forecourt.kernels.chance import FeatureDraws, bootstrap_weights, root_draws
 from forecourt.kernels.histograms import Ranked
 from forecourt.kernels.subtrees import Cell, Rules, grow
-from forecourt.models import ForestModel, ForestRegressor, shares, tree_tops
+from forecourt.models import ForestModel, ForestRegressor, ranked_blocks, shares, tree_tops
 from forecourt.models.groves import plan_groves
 from forecourt.operators import blocks
 from tests.comparing import tuples
@@ -256,3 +256,22 @@ def test_a_wave_rewrites_only_the_totals_that_it_adds_to(spark, monkeypatch):
     in_waves, _ = regressor.cross_validate(rows, candidates)
     assert written == [{0, 1}, {0}, {2}]
     assert np.array(sorted(in_waves)) == approx(np.array(sorted(at_once)), rel=1e-12)
+
+
+def test_the_passes_over_a_large_table_read_only_its_ranks(spark):
+    (vectors, labels), regressor = coarse(6_000), ForestRegressor(cell_points=1_000)
+    rows = examples(spark, np.tile(vectors, 3), labels)
+    packed = blocks.Blocks.of(regressor._examples(rows, "fold"))
+    stored = regressor._grower(packed, [regressor._forest(12)], [0]).blocks.table.toArrow()
+    plain = packed.table.toArrow().combine_chunks()
+    assert stored["block"].nbytes < plain["block"].nbytes / 3
+
+    def contents(batches):
+        return [
+            (part, [own[rank].tolist() for own, rank in zip(*ranked)], [*map(list, facts.values())])
+            for part, ranked, facts in ranked_blocks.read_ranked(batches, 12)
+        ]
+
+    for n_records in (1, 7, 10_000):
+        batches = stored.combine_chunks().to_batches(n_records)
+        assert contents(batches) == contents(plain.to_batches())

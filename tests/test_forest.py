@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from forecourt.kernels import chance
 from forecourt.kernels.arrays import unpack
 from forecourt.kernels.chance import FeatureDraws, bootstrap_weights, root_draws
 from forecourt.kernels.histograms import Ranked
 from forecourt.kernels.subtrees import Cell, Rules, grow
 from forecourt.models import ForestModel, ForestRegressor, ranked_blocks, shares, tree_tops
 from forecourt.models.groves import plan_groves
+from forecourt.models.tree_cells import _in_draw_order
 from forecourt.operators import blocks
 from tests.comparing import tuples
 from tests.examples import curved, examples, predictions, r2
@@ -275,3 +277,30 @@ def test_the_passes_over_a_large_table_read_only_its_ranks(spark):
     for n_records in (1, 7, 10_000):
         batches = stored.combine_chunks().to_batches(n_records)
         assert contents(batches) == contents(plain.to_batches())
+
+
+def test_a_cell_is_prepared_without_sorting_every_column(monkeypatch):
+    vectors, sorted_sizes = np.random.default_rng(0).integers(0, 9, (2_000, 3)), []
+
+    def counting(values, rank=np.unique_inverse):
+        sorted_sizes.append(len(values))
+        return rank(values)
+
+    monkeypatch.setattr(np, "unique_inverse", counting)
+    cell = Cell(vectors[:, :2] / 4, vectors[:, 2] - 3.0)
+    assert np.array_equal(cell.ranks[:, :3], vectors) and max(sorted_sizes) == 9
+
+
+@pytest.mark.parametrize("draws", [[7, 2**63, 3, 5], [7, 3, 7, 3]])
+def test_the_order_of_a_cells_rows_does_not_depend_on_their_arrival(draws):
+    rows = np.zeros(4, blocks.row_type(1))
+    rows["draw"], rows["label"] = draws, [4, 3, 2, 1]
+    expected = sorted(zip(draws, rows["label"]))
+    for arrived in (rows, rows[::-1]):
+        assert _in_draw_order(arrived)[["draw", "label"]].tolist() == expected
+
+
+def test_bootstrap_weights_invert_the_poisson_distribution():
+    roots, rows = root_draws(1, 0, 2), np.arange(50_000, dtype=np.uint64)
+    expected = np.searchsorted(chance._POISSON, chance.scramble(roots[:, None] ^ rows) >> 32)
+    assert np.array_equal(bootstrap_weights(roots, rows), expected)

@@ -170,3 +170,21 @@ def test_a_short_radius_finds_its_leaves_without_measuring_every_level(monkeypat
     found = leaves_within(tree, vectors, np.full(200, 0.002), metric)
     assert sorted(zip(*found)) == list(zip(*np.nonzero((gaps <= 0.002) & (tree.left < 0))))
     assert sum(measured) < 8 * len(vectors)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_features_on_which_all_agree_are_measured_only_for_close_pairs(monkeypatch, metric):
+    rng, measured = np.random.default_rng(0), {}
+    points, vectors = (np.insert(rng.random((n, 2)), [0] * 8, 3, axis=1) for n in (900, 50))
+
+    def counting(offsets, metric, length=boxes.length):
+        measured[offsets.shape[1]] = measured.get(offsets.shape[1], 0) + len(offsets)
+        return length(offsets, metric)
+
+    monkeypatch.setattr(boxes, "length", counting)
+    for first_feature in (3, 5):
+        vectors[0, 0] = first_feature
+        found = nearest(points, vectors, np.full(50, np.inf), 4, metric)
+        expected = brute_force(points, vectors, 4, metric)
+        assert list(zip(*found)) == [(query, point, d) for query, _, point, d in expected]
+    assert measured[10] < sum(measured.values()) / 5

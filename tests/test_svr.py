@@ -187,3 +187,14 @@ def test_a_pass_skips_far_landmarks_and_gives_the_same_sums(monkeypatch):
         assert fit.phase == phase and sums == approx(fit.sums(values, rows["label"]), abs=1e-7)
         fit = fit.advance(sums, penalty)
     assert sum(computed) < values.size
+
+
+def test_the_first_pass_makes_no_copy_of_the_kernel_values():
+    rng = np.random.default_rng(0)
+    values, labels = rng.random((5_000, 40)), rng.random(5_000)
+    tracemalloc.start()
+    sums = tube.Descent(1, 0.1, 1e-3, 9).sums(values, labels)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sums[41:] == approx(np.einsum("ij,ik->jk", values, values).ravel())
+    assert peak < values.nbytes / 10

@@ -198,3 +198,19 @@ def test_the_first_pass_makes_no_copy_of_the_kernel_values():
     tracemalloc.stop()
     assert sums[41:] == approx(np.einsum("ij,ik->jk", values, values).ravel())
     assert peak < values.nbytes / 10
+
+
+def test_a_prediction_skips_far_landmarks_and_is_the_same_in_any_company(monkeypatch):
+    rng, computed = np.random.default_rng(0), []
+    vectors, weights = rng.random((600, 2)) * [130, 1] - [30, 0], rng.normal(size=71)
+    basis = tube.Basis("rbf", 1.0, 2, np.column_stack([np.arange(70.0), np.zeros(70)]))
+    expected = basis.predict(vectors, weights)
+
+    def counting(kernel, arguments, evaluate=tube._kernel_values):
+        computed.append(arguments.size)
+        return evaluate(kernel, arguments)
+
+    monkeypatch.setattr(tube, "_kernel_values", counting)
+    predicted = svr._predictions(basis, weights, vectors)
+    assert predicted == approx(expected, rel=0, abs=1e-14) and sum(computed) < 600 * 71 / 4
+    assert [svr._predictions(basis, weights, row[None])[0] for row in vectors] == list(predicted)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date
 from math import inf, nan
 
@@ -9,7 +10,10 @@ import pytest
 from pytest import approx
 
 from forecourt.operators import profiling
+from forecourt.plans import overview
+from forecourt.prices import PRICE_FEATURES
 from forecourt.queries import profile
+from forecourt.runtime import materialize
 from tests.comparing import physical_plan, tuples, within_rank_error
 
 GROUPED = "g string, x double"
@@ -120,3 +124,17 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir):
     plan = physical_plan(profile.monthly_mean(spark, data_dir))
     assert "ReadSchema: struct<date:string,petrol_usd_liter:double>" in plan
     assert "LessThan(petrol_usd_liter,Infinity)" in plan
+
+
+@pytest.mark.parametrize("pattern, day", [(None, "2024-02-03"), ("dd.MM.yyyy", "03.02.2024")])
+def test_the_overview_parses_a_plain_date_once(frame, monkeypatch, pattern, day):
+    rows = frame(
+        [(1, day, "A", "North", 1.5), (2, "soon", "A", "North", 2.5)],
+        "row_id long, date string, country string, region string, petrol_usd_liter double",
+    )
+    written = {}
+    monkeypatch.setattr(overview, "write_table", lambda table, at: written.setdefault(at, table))
+    overview.write_overview(materialize(rows), "", replace(PRICE_FEATURES, date_format=pattern))
+    assert tuples(written["/trend"]) == [(date(2024, 2, 29), 1, 1.5)]
+    assert tuples(written["/snapshot"], "first_date", "last_date") == [(date(2024, 2, 3),) * 2]
+    assert ("as string)" in physical_plan(written["/trend"])) == bool(pattern)

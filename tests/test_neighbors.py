@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -188,3 +189,9 @@ def test_features_on_which_all_agree_are_measured_only_for_close_pairs(monkeypat
         expected = brute_force(points, vectors, 4, metric)
         assert list(zip(*found)) == [(query, point, d) for query, _, point, d in expected]
     assert measured[10] < sum(measured.values()) / 5
+
+
+@pytest.mark.parametrize("n_cells, expected", [(3, 3), (128, 8), (170, 16), (257, 24)])
+def test_every_core_gets_equally_many_tasks(n_cells, expected):
+    loads = pa.table({"cell": np.arange(n_cells), "count": np.full(n_cells, 1_000)})
+    assert cells._plan_lanes(loads, cores=8)[1] == expected
